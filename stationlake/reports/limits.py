@@ -1,0 +1,159 @@
+"""How bad the air was: exceedances, episodes, the index, ozone peaks and the worst days."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stationlake.functions import clock
+from stationlake.functions.rules import comparable, exceeds
+from stationlake.operators.cleaning import Limits, exceeding_hours, limit_for_parameter
+from stationlake.operators.reshape import codes_in, summarize_parameters
+from stationlake.operators.sequences import merge_spans
+from stationlake.reports.summaries import MIN_HOURS_PER_DAY, daily_statistics
+
+OZONE_WINDOW_HOURS = 8
+MIN_OZONE_HOURS = 6
+MIN_EPISODE_STATIONS = 3
+
+
+def ozone_8h_maximum(hourly: DataFrame) -> DataFrame:
+    """Each day's highest running eight-hour ozone mean.
+
+    Every clock hour closes a window, measured or not. A window needs six hourly means and
+    belongs to the day of its closing hour.
+    """
+    hour = F.col("hour")
+    closing_hours = F.explode(F.sequence(hour, hour + (OZONE_WINDOW_HOURS - 1)))
+    windows = (
+        hourly.where(F.col("o3").isNotNull())
+        .repartition("station")
+        .select("station", closing_hours.alias("closing"), "o3")
+        .groupBy("station", "closing")
+        .agg(F.avg("o3").alias("mean"), F.count("*").alias("n_hours"))
+        .where(F.col("n_hours") >= MIN_OZONE_HOURS)
+    )
+    return (
+        windows.groupBy("station", clock.day_of_hour("closing").alias("day"))
+        .agg(F.count("*").alias("n_windows"), F.max("mean").alias("max_8h"))
+        .withColumn("complete", F.col("n_windows") >= MIN_HOURS_PER_DAY)
+    )
+
+
+def limit_exceedances(hourly: DataFrame, limits: Limits) -> DataFrame:
+    """The yearly report: hours and days above the limits, the mean and the 98th percentile.
+
+    A count is null where the parameter has no such limit. The percentile is exact: a sensor has
+    at most 8,784 hourly means a year.
+    """
+    hourly_limit = limit_for_parameter(limits, "hourly")
+    daily_limit = limit_for_parameter(limits, "daily")
+
+    def hours_over(name: str) -> Column:
+        limit = limits.get(name.upper())
+        return F.count_if(exceeds(F.col(name), F.lit(limit and limit.hourly).cast("double")))
+
+    days = summarize_parameters(
+        hourly.withColumn("day", clock.day_of_hour("hour")),
+        ["station", "day"],
+        n_hours=F.count,
+        n_hours_over=hours_over,
+        total=F.sum,
+        means=F.collect_list,
+    ).where((F.col("n_hours") > 0) & F.coalesce(hourly_limit, daily_limit).isNotNull())
+
+    complete = F.col("n_hours") >= MIN_HOURS_PER_DAY
+    days_over = F.count_if(complete & exceeds(F.col("total") / F.col("n_hours"), daily_limit))
+    n_hours = F.sum("n_hours")
+    ascending = F.sort_array(F.flatten(F.collect_list("means")))
+    return days.groupBy("station", F.year("day").alias("year"), "parameter").agg(
+        n_hours.alias("n_hours"),
+        F.when(hourly_limit.isNotNull(), F.sum("n_hours_over")).alias("n_hours_over"),
+        F.count_if(complete).alias("n_days"),
+        F.when(daily_limit.isNotNull(), days_over).alias("n_days_over"),
+        (F.sum("total") / n_hours).alias("annual_mean"),
+        F.element_at(ascending, F.ceil(98 * n_hours / 100).cast("int")).alias("p98"),
+    )
+
+
+def pollution_episodes(hourly: DataFrame, limits: Limits) -> DataFrame:
+    """Runs of consecutive hours in which at least three stations were above an hourly limit."""
+    polluted = (
+        exceeding_hours(hourly, limits)
+        .groupBy("parameter", "hour")
+        .agg(F.collect_list("station").alias("stations"), F.max("value").alias("peak"))
+        .where(F.size("stations") >= MIN_EPISODE_STATIONS)
+    )
+    # Consecutive hours all lie the same distance ahead of their rank.
+    rank = F.row_number().over(Window.partitionBy("parameter").orderBy("hour"))
+    first, last = F.min("hour"), F.max("hour")
+    return (
+        polluted.withColumn("episode", F.col("hour") - rank)
+        .withColumn("station", F.explode("stations"))
+        .groupBy("parameter", "episode")
+        .agg(
+            clock.hour_start(first).alias("first_hour"),
+            clock.hour_start(last).alias("last_hour"),
+            (last - first + 1).alias("n_hours"),
+            F.count_distinct("station").alias("n_stations"),
+            F.max("peak").alias("peak"),
+        )
+        .drop("episode")
+    )
+
+
+def limit_alerts(hourly: DataFrame, limits: Limits, min_hours: int = 3) -> DataFrame:
+    """Runs of at least ``min_hours`` consecutive hours with one station above an hourly limit."""
+    hours = exceeding_hours(hourly, limits).withColumns({"start": F.col("hour"), "end": F.col("hour")})
+    runs = merge_spans(hours, ["station", "parameter"], gap=F.lit(1), peak=F.max("value"))
+    return runs.where(F.col("end") - F.col("start") + 1 >= min_hours).select(
+        "station",
+        "parameter",
+        clock.hour_start("start").alias("first_hour"),
+        clock.hour_start("end").alias("last_hour"),
+        "peak",
+    )
+
+
+def air_quality_index(hourly: DataFrame, limits: Limits) -> DataFrame:
+    """Each hour's highest mean as a percentage of its hourly limit, and the parameter behind it.
+
+    Of parameters with the same figure, the first in the alphabet is named.
+    """
+
+    def sub_index(code: str) -> Column:
+        limit = F.lit(limits[code].hourly if code in limits else None).cast("double")
+        return F.when(limit > 0, 100 * F.col(code.lower()) / limit)
+
+    codes = sorted(codes_in(hourly))
+    figures, highest = F.col("figures"), F.col("index_value")
+    leaders = [
+        F.when(comparable(figures[position]) == comparable(highest), code)
+        for position, code in enumerate(codes)
+    ]
+    return (
+        hourly.withColumn("figures", F.array(*map(sub_index, codes)))
+        .withColumn("index_value", F.array_max(figures))
+        .where(highest.isNotNull())
+        .select(
+            "station",
+            clock.hour_start("hour").alias("hour_start"),
+            highest,
+            F.coalesce(*leaders).alias("parameter"),
+            F.size(F.array_compact(figures)).cast("bigint").alias("n_parameters"),
+        )
+    )
+
+
+def worst_days(hourly: DataFrame, stations: DataFrame, top: int = 10) -> DataFrame:
+    """Each year's complete station-days with the highest mean. Earlier days win ties."""
+    worst_first = Window.partitionBy("year", "parameter").orderBy(
+        comparable("mean_value").desc(), "day", "station_id"
+    )
+    return (
+        daily_statistics(hourly)
+        .where("complete")
+        .join(stations, "station")
+        .withColumn("year", F.year("day"))
+        .withColumn("rank", F.row_number().over(worst_first))
+        .where(F.col("rank") <= top)
+        .select("year", "parameter", "rank", "station", "day", "mean_value")
+    )
