@@ -7,7 +7,7 @@ from stationlake.functions import clock
 from stationlake.functions.rules import first_that_applies
 from stationlake.operators.catalog import with_slugs
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.operators.sequences import values_at_ranks
+from stationlake.operators.sequences import bracket, values_at_ranks
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule
 
 COMPLETE_PERCENT = 99
@@ -19,27 +19,27 @@ _SKETCH_PRECISION = 15
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """How late each station's month arrived, and when 99 in 100 of its readings were there."""
     keys, received = ["station", "month_start"], F.col("received_at")
-    arrivals = (
-        readings.select("reading_id", "station", "ts", received)
-        .distinct()
-        .withColumn("month_start", clock.month_start("ts"))
+    arrivals = readings.select(
+        "reading_id", "station", "ts", received, clock.month_start("ts").alias("month_start")
     )
     delay = received - F.col("ts")
     next_month = clock.midnight(F.add_months("month_start", 1))
-    delays = arrivals.groupBy(keys).agg(
-        F.count("*").alias("n_readings"),
-        F.count_if(delay > clock.hours(1)).alias("n_over_hour"),
-        F.count_if(received >= next_month).alias("n_after_month"),
-        clock.in_seconds(F.max(delay)).alias("max_delay_seconds"),
+    months = (
+        arrivals.distinct()
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(delay > clock.hours(1)).alias("n_over_hour"),
+            F.count_if(received >= next_month).alias("n_after_month"),
+            clock.in_seconds(F.max(delay)).alias("max_delay_seconds"),
+            bracket("received_at", COMPLETE_PERCENT / 100).alias("bracket"),
+        )
     )
-    complete = values_at_ranks(
-        arrivals,
-        keys,
-        "received_at",
-        band=clock.minute_number(received),
-        complete_at=lambda n: F.ceil(n * COMPLETE_PERCENT / 100),
+    complete = F.ceil(F.col("n") * COMPLETE_PERCENT / 100)
+    delays = values_at_ranks(
+        arrivals, months, keys, "received_at", F.count_distinct("reading_id"), complete_at=complete
     )
-    return delays.join(complete, keys)
+    return delays.withColumnRenamed("n", "n_readings")
 
 
 def unlanded_readings(

@@ -1,60 +1,74 @@
 """The audit trail of values that changed through re-sent readings or corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.clock import hour_number
 from stationlake.operators.cleaning import newest
+from stationlake.operators.layout import broadcast_if_small
 from stationlake.parameters import CODES
 from stationlake.storage.scratch import checkpointed
 
-_CELL = ["ts", "station", "parameter"]
+_PLACE = ["ts", "station"]
+_CELL = [*_PLACE, "parameter"]
+
+MAX_EVENTS_PER_SORT = 100_000
 
 
-def value_history(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+def value_history(
+    readings: DataFrame, corrections: DataFrame, max_events_per_sort: int = MAX_EVENTS_PER_SORT
+) -> DataFrame:
     """Every version of each value that had at least two, with the time for which it held.
 
     A reading sets all values of its station and time when it is received, and a correction sets
     one when it is issued. Setting a value to what it already is opens no version.
+
+    A station with a stuck clock re-sends one time without end. The histories of a station and
+    time with more than ``max_events_per_sort`` events are therefore built hour by hour.
     """
-    origin = F.when(F.col("corrected"), "correction").otherwise("reading")
-    return _versions(_events(readings, corrections)).select(
-        "station",
-        "ts",
-        "parameter",
-        "version",
-        "value",
-        origin.alias("origin"),
-        "valid_from",
-        "valid_to",
-    )
+    readings = readings.dropna(subset=_PLACE)
+    corrections = corrections.where(F.col("code").isin(*CODES))
+    places = checkpointed(_eventful_places(readings, corrections))
+    crowded = F.col("n_events") > max_events_per_sort
 
+    versions = _versions(_events(readings, corrections, places.where(~crowded)))
+    if not places.where(crowded).isEmpty():
+        long_ones = _versions_by_hour(_events(readings, corrections, places.where(crowded)))
+        versions = versions.unionByName(long_ones.select(versions.columns))
 
-def _events(readings: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One event per value and instant. Corrections beat readings, then the higher id wins.
+    origin = F.when(F.col("corrected"), "correction").otherwise("reading").alias("origin")
+    return versions.where((F.col("version") > 1) | F.col("valid_to").isNotNull()).select(
+        "station", "ts", "parameter", "version", "value", origin, "valid_from", "valid_to"
+    )
 
-    Only the few readings that were re-sent or corrected are expanded to their 13 values.
-    """
-    place = ["station", "ts"]
-    readings = readings.dropna(subset=place)
-    corrections = corrections.where(F.col("code").isin(*CODES))
-    ids = readings.groupBy(place).agg((F.min("reading_id") < F.max("reading_id")).alias("several"))
-    resent = ids.where("several").select(place)
-    revised = readings.join(corrections, "reading_id", "left_semi").select(place).distinct()
-    changing = checkpointed(
-        readings.join(resent.union(revised), place, "left_semi").dropDuplicates(
-            ["reading_id", *place]
-        )
+
+def _eventful_places(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The few stations and times that were re-sent or corrected, with ``n_events`` at most."""
+    per_reading = corrections.groupBy("reading_id").agg(F.count("*").alias("n_corrections"))
+    n_corrections = F.coalesce(F.sum("n_corrections"), F.lit(0))
+    eventful = (F.min("reading_id") < F.max("reading_id")) | (n_corrections > 0)
+    return (
+        readings.join(per_reading, "reading_id", "left")
+        .groupBy(_PLACE)
+        .agg((F.count("*") + n_corrections).alias("n_events"), eventful.alias("eventful"))
+        .where("eventful")
     )
 
+
+def _events(readings: DataFrame, corrections: DataFrame, places: DataFrame) -> DataFrame:
+    """One event per value and instant. Corrections beat readings, then the higher id wins."""
+    in_places = readings.join(broadcast_if_small(places.select(_PLACE)), _PLACE, "left_semi")
+    changing = checkpointed(in_places.dropDuplicates(["reading_id", *_PLACE]))
     sent = changing.unpivot(
-        [*place, F.col("received_at").alias("valid_from"), F.col("reading_id").alias("id")],
+        [*_PLACE, F.col("received_at").alias("valid_from"), F.col("reading_id").alias("id")],
         [F.col(code.lower()).alias(code) for code in CODES],
         "parameter",
         "value",
     ).withColumn("corrected", F.lit(False))
     issued = corrections.join(changing, "reading_id").select(
-        *place,
+        *_PLACE,
         F.col("issued_at").alias("valid_from"),
         F.col("correction_id").alias("id"),
         F.col("code").alias("parameter"),
@@ -64,21 +78,20 @@ def _events(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     return newest(sent.unionByName(issued), [*_CELL, "valid_from"], ["corrected", "id"]).drop("id")
 
 
-def _versions(events: DataFrame) -> DataFrame:
-    """Number each value's changes and close each with the next.
-
-    A station with a stuck clock re-sends one time without end. Events are therefore put in order
-    hour by hour, and only one summary per hour is ordered across a value's whole history.
-    """
-    in_hour = Window.partitionBy(*_CELL, "hour").orderBy("valid_from")
-    repeats = F.lag(F.struct("value")).over(in_hour).eqNullSafe(F.struct("value"))
-    steps = checkpointed(
-        events.withColumn("hour", hour_number("valid_from"))
-        .withColumn("repeats", repeats)
-        .where(~F.col("repeats"))
-        .withColumn("step", F.row_number().over(in_hour))
-        .withColumn("valid_to", F.lead("valid_from").over(in_hour))
+def _versions(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the events that change a value, number them, and close each with the next."""
+    in_order = Window.partitionBy(*_CELL, *within).orderBy("valid_from")
+    repeats = F.lag(F.struct("value")).over(in_order).eqNullSafe(F.struct("value"))
+    changes = events.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
+    return changes.withColumns(
+        {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
     )
+
+
+def _versions_by_hour(events: DataFrame) -> DataFrame:
+    """:func:`_versions` within each hour, linked up through one summary per hour."""
+    hourly = _versions(events.withColumn("hour", hour_number("valid_from")), within=["hour"])
+    steps = checkpointed(hourly.withColumnRenamed("version", "step"))
     hours = steps.groupBy(*_CELL, "hour").agg(
         F.count("*").alias("n_steps"),
         F.min("valid_from").alias("first_at"),
@@ -107,5 +120,4 @@ def _versions(events: DataFrame) -> DataFrame:
         .where(F.col("step") > F.col("n_carried"))
         .withColumn("version", (F.col("offset") + F.col("step")).cast("int"))
         .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
-        .where((F.col("version") > 1) | F.col("valid_to").isNotNull())
     )

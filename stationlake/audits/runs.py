@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import clock
 from stationlake.functions.rules import first_that_applies
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.operators.sequences import values_at_ranks
+from stationlake.operators.sequences import bracket, values_at_ranks
 from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, WEATHER_FAMILY
 from stationlake.plans.backfill import FAILED, SUCCESS
 from stationlake.storage.scratch import checkpointed
@@ -50,30 +50,25 @@ def task_reliability(task_runs: DataFrame) -> DataFrame:
     succeeded, failed = F.col("run_state") == SUCCESS, F.col("run_state") == FAILED
     duration = F.when(succeeded, F.col("ended_at") - F.col("started_at"))
     runs = task_runs.withColumn("duration", duration)
-
-    first_line = F.when(failed, F.substring_index("error_text", "\n", 1)).alias("error")
-    by_error = runs.groupBy(*_TASK, first_line).agg(
+    totals = runs.groupBy(_TASK).agg(
         F.count("*").alias("n_attempts"),
         F.count_if(succeeded).alias("n_success"),
         F.count_if(failed).alias("n_failed"),
         F.max("duration").alias("longest"),
+        F.count("duration").alias("n"),
+        bracket("duration", 0.5).alias("bracket"),
     )
-    commonest_first = F.when(F.col("error").isNotNull(), F.struct(-F.col("n_failed"), "error"))
-    totals = by_error.groupBy(*_TASK).agg(
-        *(F.sum(name).alias(name) for name in ("n_attempts", "n_success", "n_failed")),
-        F.max("longest").alias("longest"),
-        F.min_by("error", commonest_first).alias("top_error"),
-    )
+    middle = {"lower": F.ceil(F.col("n") / 2), "upper": F.floor(F.col("n") / 2) + 1}
+    timed = values_at_ranks(runs, totals, _TASK, "duration", F.count("*"), **middle)
 
-    middle = values_at_ranks(
-        runs.where(F.col("duration").isNotNull()),
-        _TASK,
-        "duration",
-        band=F.col("duration").cast("bigint"),
-        lower=lambda n: F.floor((n + 1) / 2),
-        upper=lambda n: F.floor(n / 2) + 1,
+    errors = (
+        runs.where(failed & F.col("error_text").isNotNull())
+        .groupBy(*_TASK, F.substring_index("error_text", "\n", 1).alias("first_line"))
+        .count()
+        .groupBy(_TASK)
+        .agg(F.min_by("first_line", F.struct(-F.col("count"), "first_line")).alias("top_error"))
     )
-    return totals.join(middle, _TASK, "left").select(
+    return timed.join(errors, _TASK, "left").select(
         *_TASK,
         "n_attempts",
         "n_success",

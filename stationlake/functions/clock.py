@@ -115,7 +115,8 @@ def months_covering(first: ColumnOrName, last: ColumnOrName) -> Column:
 
 def span_start(day: ColumnOrName, time: ColumnOrName) -> Column:
     """The first instant of a range that starts on ``day`` at ``HH:MM``."""
-    return midnight(day) + _column(time).try_cast("interval hour to minute")
+    hour, minute = (F.substring(time, at, 2).cast("int") for at in (1, 4))
+    return midnight(day) + (hour * 60 + minute).cast("interval minute")
 
 
 def span_end(day: ColumnOrName, time: ColumnOrName) -> Column:

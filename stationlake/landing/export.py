@@ -5,20 +5,21 @@ one writer, but that writer only streams sorted rows into it and never holds an
 """
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.naming import slug_key
-from stationlake.operators.extraction import FOLDER_COLUMNS, match_readings
+from stationlake.operators.extraction import match_readings
 from stationlake.operators.layout import spread
-from stationlake.parameters import family_codes
+from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.session import ship_with_tasks
 from stationlake.sources.workbooks import TIME_HEADING
-from stationlake.sources.xlsx import MAX_ROWS, read_sheets, write_workbook
+from stationlake.sources.xlsx import MAX_ROWS, measure_sheets, write_workbook
 from stationlake.storage.objects import open_store
 from stationlake.storage.scratch import checkpointed
 
@@ -36,17 +37,17 @@ def export_workbooks(
     Rows are ordered by time, then id, and continue on further sheets, each with the header. An
     extract without readings gets the header alone.
     """
-    spark, extracts = readings.sparkSession, checkpointed(extracts)
-    store = open_store(spark, root)
-    families = [row.family for row in extracts.select("family").distinct().collect()]
-    headers = {family: _header(family_codes(family)) for family in families}
+    extracts = checkpointed(extracts)
+    store = open_store(readings.sparkSession, root)
+    pollutant_header, weather_header = _header(POLLUTANTS), _header(WEATHER)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        for (key, family), workbook in groupby(rows, itemgetter(0, 1)):
+        pieces = chain.from_iterable(map(_joined_by_sheet, batches))
+        for (key, family), workbook in groupby(pieces, itemgetter("landing_key", "family")):
+            header = pollutant_header if family == POLLUTANT_FAMILY else weather_header
             sheets = (
-                chain([headers[family]], (markup for *_, markup in sheet if markup))
-                for _, sheet in groupby(workbook, itemgetter(2))
+                chain([header], map(itemgetter("markup"), sheet))
+                for _, sheet in groupby(workbook, itemgetter("sheet"))
             )
             with store.replace(key) as stream:
                 write_workbook(stream, sheets)
@@ -54,21 +55,17 @@ def export_workbooks(
 
     written = _sheet_rows(readings, extracts, sheet_rows).mapInArrow(write, "landing_key string")
     written.write.format("noop").mode("append").save()
-    return describe_workbooks(extracts.select("landing_key"), root)
+    return describe_workbooks(extracts, root)
 
 
 def describe_workbooks(keys: DataFrame, root: str) -> DataFrame:
-    """Open the workbook at each ``landing_key`` and count its data rows and filled value cells."""
+    """Open the exported workbook at each ``landing_key`` and count its rows and filled values."""
     store = open_store(keys.sparkSession, root)
 
     def describe(key: str) -> dict:
-        n_readings = n_values = 0
         with store.open(key) as file:
-            for row_no, cells in chain.from_iterable(read_sheets(file)):
-                if row_no > 1:
-                    n_readings += 1
-                    n_values += sum(n > 1 and cell != "" for n, cell in cells.items())
-            counts = {"n_readings": n_readings, "n_values": n_values, "n_bytes": file.size()}
+            n_rows, n_cells = map(sum, zip(*measure_sheets(file)))
+            counts = {"n_readings": n_rows, "n_values": n_cells - n_rows, "n_bytes": file.size()}
         return {"landing_key": key, **counts}
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,22 +77,40 @@ def describe_workbooks(keys: DataFrame, root: str) -> DataFrame:
 
 
 def _sheet_rows(readings: DataFrame, extracts: DataFrame, sheet_rows: int) -> DataFrame:
-    """Key, family, sheet and markup of every row, in file order. A blank row opens each file."""
+    """The ``sheet`` and ``markup`` of every row, in file order.
+
+    Each file opens with a row of no markup, so that an extract without readings has one too.
+    """
     spark = readings.sparkSession
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    rows = match_readings(readings, extracts).drop("station")
-    rows = rows.unionByName(extracts.select(*FOLDER_COLUMNS), allowMissingColumns=True)
-    in_file = Window.partitionBy(*FOLDER_COLUMNS).orderBy("ts", "reading_id")
-    index = F.greatest(F.row_number().over(in_file) - 2, F.lit(0))
-    numbered = rows.repartition(tasks, *FOLDER_COLUMNS).withColumn("index", index)
-    return numbered.select(
-        slug_key(F.make_date("year", "month", F.lit(1)), "family", "station_slug").alias("key"),
-        "family",
-        F.floor(F.col("index") / (sheet_rows - 1)).alias("sheet"),
-        _data_row((F.col("index") % (sheet_rows - 1) + 2).cast("string")).alias("markup"),
+    rows = match_readings(readings, extracts).unionByName(
+        extracts.select("landing_key", "family"), allowMissingColumns=True
     )
+    in_file = Window.partitionBy("landing_key").orderBy("ts", "reading_id")
+    counted = F.count("*").over(in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    index, data_rows = F.col("index"), sheet_rows - 1
+    return (
+        rows.repartition(tasks, "landing_key")
+        .withColumn("index", F.greatest(counted - 2, F.lit(0)))
+        .withColumn("row_no", (index % data_rows + 2).cast("string"))
+        .select(
+            "landing_key",
+            "family",
+            F.floor(index / data_rows).alias("sheet"),
+            (index % data_rows == 0).alias("opens_sheet"),
+            F.coalesce(_data_row(), F.lit("")).alias("markup"),
+        )
+    )
+
+
+def _joined_by_sheet(batch: pa.RecordBatch) -> list[dict]:
+    """The rows of a batch with the markup of neighbours on one sheet joined into one piece."""
+    starts = np.union1d([0], np.flatnonzero(batch["opens_sheet"].to_numpy(zero_copy_only=False)))
+    stretches = pa.ListArray.from_arrays(np.append(starts, batch.num_rows), batch["markup"])
+    heads = batch.drop_columns("markup").take(starts)
+    return heads.append_column("markup", pc.binary_join(stretches, "")).to_pylist()
 
 
 def _header(codes: tuple[str, ...]) -> str:
@@ -106,19 +121,18 @@ def _header(codes: tuple[str, ...]) -> str:
     return f'<row r="1">{cells}</row>'
 
 
-def _data_row(row_no: Column) -> Column:
-    def cell(letter: str, start: str, content: Column, end: str) -> Column:
-        return F.concat(F.lit(f'<c r="{letter}'), row_no, F.lit(start), content, F.lit(end))
+def _data_row() -> Column:
+    def cell(letter: str, start: str, content: str, end: str) -> str:
+        return f"""concat('<c r="{letter}', row_no, '{start}', {content}, '{end}')"""
 
-    # Whole minutes are written as the portal writes them; other times keep their seconds.
-    time = F.regexp_replace(F.col("ts").cast("string"), ":00$", "")
-    values = []
-    for position, letter in enumerate(_COLUMN_LETTERS[1:]):
-        value = F.get("values", position)
-        text = value.cast("string")
+    def value_cell(position: int, letter: str) -> str:
+        value = f"get(values, {position})"
+        as_number = cell(letter, '"><v>', f"string({value})", "</v></c>")
         # The format has no number for NaN or infinity, so those are kept as text.
-        number = F.when(F.abs(value) < float("inf"), cell(letter, '"><v>', text, "</v></c>"))
-        values.append(number.otherwise(cell(letter, _TEXT_START, text, _TEXT_END)))
-    opening = F.concat(F.lit('<row r="'), row_no, F.lit('">'))
-    time_cell = cell("A", _TEXT_START, time, _TEXT_END)
-    return F.concat(opening, time_cell, F.concat_ws("", *values), F.lit("</row>"))
+        as_text = cell(letter, _TEXT_START, f"string({value})", _TEXT_END)
+        return f"if(abs({value}) < double('inf'), {as_number}, {as_text})"
+
+    # Whole minutes are written as the portal writes them; other times keep their seconds.
+    time = cell("A", _TEXT_START, "regexp_replace(string(ts), ':00$', '')", _TEXT_END)
+    values = ", ".join(starmap(value_cell, enumerate(_COLUMN_LETTERS[1:])))
+    return F.expr(f"""concat('<row r="', row_no, '">', {time}, concat_ws('', {values}), '</row>')""")

@@ -19,8 +19,8 @@ def catalog_labels(stations: DataFrame) -> DataFrame:
 
 def catalog_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The readings that have a time and exactly a catalog label."""
-    timed = readings.where(F.col("ts").isNotNull())
-    return timed.join(catalog_labels(stations), "station", "left_semi").select(readings.columns)
+    known = readings.where("ts IS NOT NULL").join(catalog_labels(stations), "station", "left_semi")
+    return known.selectExpr(*readings.columns)
 
 
 def screen_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import clock
 from stationlake.functions.rules import exceeds
-from stationlake.operators.reshape import by_parameter, codes_in
+from stationlake.operators.reshape import by_parameter, for_each_value
 from stationlake.parameters import CODES, POLLUTANTS, value_columns
 
 READING_KEY = ("ts", "station")
@@ -45,20 +45,25 @@ def limited_codes(limits: Limits) -> Sequence[str]:
     return [code for code in CODES if code in limited] or POLLUTANTS
 
 
+def sql_number(value: float | None) -> str:
+    """A setting as an SQL literal of type double."""
+    return "double(NULL)" if value is None else f"double('{value!r}')"
+
+
 def limit_for_parameter(limits: Limits, period: str) -> Column:
     """The ``hourly`` or ``daily`` limit of each row's ``parameter``; null if it has none."""
-    value = F.lit(None).cast("double")
-    for code, limit in limits.items():
-        if getattr(limit, period) is not None:
-            value = F.when(F.col("parameter") == code, getattr(limit, period)).otherwise(value)
-    return value
+    cases = (
+        f"WHEN '{code}' THEN {sql_number(getattr(limits.get(code), period, None))}" for code in CODES
+    )
+    return F.expr(f"CASE parameter {' '.join(cases)} END")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that sorts last by ``order`` within each key."""
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(rows.columns)
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    winner = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS winner")
+    restored = (name if name in keys else f"winner.`{name}`" for name in rows.columns)
+    return rows.groupBy(*keys).agg(winner).selectExpr(*restored)
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
@@ -66,11 +71,12 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return newest(readings, READING_KEY, READING_VERSION)
 
 
-def measurable(name: str, limits: Limits) -> Column:
-    """A value column with null for whatever its sensor cannot have measured."""
+def measurable(name: str, limits: Limits) -> str:
+    """SQL for a value column with null for whatever its sensor cannot have measured."""
     limit = limits.get(name.upper())
-    in_range = F.col(name).between(limit.low, limit.high) if limit else F.lit(False)
-    return F.when(in_range, F.col(name))
+    if limit is None:
+        return sql_number(None)
+    return f"if({name} >= {sql_number(limit.low)} AND {name} <= {sql_number(limit.high)}, {name}, NULL)"
 
 
 def clean_values(readings: DataFrame, limits: Limits, codes: Sequence[str] = CODES) -> DataFrame:
@@ -79,18 +85,23 @@ def clean_values(readings: DataFrame, limits: Limits, codes: Sequence[str] = COD
     A re-sent reading replaces the whole earlier one: its gaps do not bring older values back.
     """
     names = value_columns(codes)
-    current = current_readings(readings.select(*READING_KEY, *READING_VERSION, *names))
-    values = [measurable(name, limits).alias(name) for name in names]
-    return current.select("reading_id", "station", "ts", *values)
+    current = current_readings(readings.selectExpr(*READING_KEY, *READING_VERSION, *names))
+    values = (f"{measurable(name, limits)} AS {name}" for name in names)
+    return current.selectExpr("reading_id", "station", "ts", *values)
+
+
+def mean_values(clean: DataFrame, period: Column) -> DataFrame:
+    """The arithmetic mean of each value column per station and period."""
+    means = for_each_value(clean, "avg({0}) AS {0}")
+    return clean.groupBy("station", period).agg(*map(F.expr, means))
 
 
-def hourly_values(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The mean of each value column, and of any ``extra`` one, per station and ``hour`` number."""
-    means = [F.avg(name).alias(name) for name in (*value_columns(codes_in(clean)), *extra)]
-    return clean.groupBy("station", clock.hour_number("ts").alias("hour")).agg(*means)
+def hourly_values(clean: DataFrame) -> DataFrame:
+    """The means per station and ``hour``, which is a :func:`clock.hour_number`."""
+    return mean_values(clean, clock.hour_number("ts").alias("hour"))
 
 
 def exceeding_hours(hourly: DataFrame, limits: Limits) -> DataFrame:
     """The hourly means above their hourly limit, one row per station, hour and parameter."""
     above = exceeds(F.col("value"), limit_for_parameter(limits, "hourly"))
-    return by_parameter(hourly).where(above)
+    return by_parameter(hourly, ["station", "hour"]).where(above)

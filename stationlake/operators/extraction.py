@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from stationlake.functions import clock
 from stationlake.functions.naming import slug_key, station_slug
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER, value_columns
+from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 
 FOLDER_COLUMNS = ("year", "month", "family", "station_slug")
 
+_PLACE = ("landing_key", *FOLDER_COLUMNS)
+_READING = ("reading_id", "station", "ts")
+
 
 def as_extracts(requests: DataFrame, named_after: str = "station") -> DataFrame:
     """Add to valid requests where they are filed: their folder columns and ``landing_key``.
@@ -33,30 +36,34 @@ def match_readings(readings: DataFrame, extracts: DataFrame) -> DataFrame:
     An extract is repeated for each month it touches, which turns the range into an equi-join.
     """
     wanted = extracts.select(
-        *FOLDER_COLUMNS,
+        *_PLACE,
         "station",
         clock.span_start("date_from", "time_from").alias("start"),
         clock.span_end("date_to", "time_to").alias("end"),
         F.explode(clock.months_covering("date_from", "date_to")).alias("month_start"),
     )
-    values = F.when(
-        F.col("family") == POLLUTANT_FAMILY, F.array(*value_columns(POLLUTANTS))
-    ).otherwise(F.array(*value_columns(WEATHER)))
     return (
         readings.withColumn("month_start", clock.month_start("ts"))
         .join(broadcast_if_small(wanted), ["station", "month_start"])
-        .where((F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end")))
-        .select(*FOLDER_COLUMNS, "reading_id", "station", "ts", values.alias("values"))
+        .where("ts >= start AND ts < end")
+        .selectExpr(*_PLACE, *_READING, f"{_family_array('{column}')} AS values")
     )
 
 
 def one_row_per_value(matched: DataFrame) -> DataFrame:
     """Expand :func:`match_readings` to ``parameter`` and ``value`` rows, nulls included."""
-    codes = F.when(F.col("family") == POLLUTANT_FAMILY, F.lit(list(POLLUTANTS)))
-    parameter = F.get(codes.otherwise(F.lit(list(WEATHER))), "position")
-    return matched.select("*", F.posexplode("values").alias("position", "value")).select(
-        *FOLDER_COLUMNS, "reading_id", "station", "ts", parameter.alias("parameter"), "value"
+    parameter = f"get({_family_array('{code!r}')}, position) AS parameter"
+    values = matched.selectExpr("*", "posexplode(values) AS (position, value)")
+    return values.selectExpr(*FOLDER_COLUMNS, *_READING, parameter, "value")
+
+
+def _family_array(template: str) -> str:
+    """SQL for an array with an entry for each ``code`` and ``column`` of the row's family."""
+    pollutants, weather = (
+        ", ".join(template.format(code=code, column=code.lower()) for code in codes)
+        for codes in (POLLUTANTS, WEATHER)
     )
+    return f"if(family = '{POLLUTANT_FAMILY}', array({pollutants}), array({weather}))"
 
 
 def backfill_extract(readings: DataFrame, requests: DataFrame) -> DataFrame:

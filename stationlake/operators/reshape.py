@@ -1,58 +1,61 @@
-"""Moving between one column per parameter and one row per parameter."""
+"""Moving between one column per parameter and one row per parameter.
+
+Expressions that repeat for every parameter are SQL templates in which ``{0}`` stands for the
+value column. One parsed expression is far quicker to plan than hundreds of Column calls.
+"""
 
 from collections.abc import Callable, Sequence
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.parameters import CODES, value_columns
 
+Template = str | Callable[[str], str]
+
 
-def codes_in(wide: DataFrame) -> list[str]:
-    """The codes that have a value column in the frame."""
+def values_in(wide: DataFrame) -> list[str]:
+    """The names of the value columns that a frame has."""
     present = set(wide.columns)
-    return [code for code in CODES if code.lower() in present]
+    return [name for name in value_columns() if name in present]
+
 
+def for_each_value(wide: DataFrame, *templates: str) -> list[str]:
+    """The SQL templates filled in for every value column of a frame."""
+    return [template.format(name) for name in values_in(wide) for template in templates]
 
-def by_parameter(wide: DataFrame, **companions: str) -> DataFrame:
-    """Turn the value columns into ``parameter`` and ``value`` rows, leaving nulls out.
 
-    Each companion is a pattern for columns that go along with the values: ``network="{}_median"``
-    puts ``no2_median`` into the column ``network`` of the NO2 rows. Unlike ``unpivot``, this
-    keeps the frame's partitioning, so a following window or aggregate may need no shuffle.
+def by_parameter(wide: DataFrame, keys: Sequence[str], **companions: str) -> DataFrame:
+    """One row of ``keys``, ``parameter`` and ``value`` for each value that is not null.
+
+    A companion goes along with the values: ``network="{0}_median"`` puts ``no2_median`` into
+    the column ``network`` of the NO2 rows. Unlike ``unpivot``, this keeps the frame's
+    partitioning, so a following window or aggregate may need no shuffle.
     """
-    patterns, codes = {"value": "{}", **companions}, codes_in(wide)
-    sources = {code: [pattern.format(code.lower()) for pattern in patterns.values()] for code in codes}
-    cells = [cell for code, names in sources.items() for cell in (F.lit(code), *names)]
-    stacked = F.stack(F.lit(len(codes)), *cells).alias("parameter", *patterns)
-    others = wide.drop(*chain.from_iterable(sources.values())).columns
-    return wide.select(*others, stacked).where(F.col("value").isNotNull())
+    columns, names = {"parameter": "upper('{0}')", "value": "{0}", **companions}, values_in(wide)
+    cells = ", ".join(for_each_value(wide, *columns.values()))
+    stacked = f"stack({len(names)}, {cells}) AS ({', '.join(columns)})"
+    return wide.selectExpr(*keys, stacked).where("value IS NOT NULL")
 
 
-def summarize_parameters(
-    wide: DataFrame, keys: Sequence[str], **aggregates: Callable[[str], Column]
-) -> DataFrame:
-    """Aggregate every value column per group and give one row per group and ``parameter``.
+def summarize_parameters(wide: DataFrame, keys: Sequence[str], **aggregates: Template) -> DataFrame:
+    """Aggregate every value column per group, and give one row per group and ``parameter``.
 
-    Each aggregate is built from the name of a value column. Aggregating before unpivoting looks
-    a group up once per reading instead of once per value.
+    Aggregating before unpivoting looks a group up once per reading instead of once per value.
     """
-    summaries = [
-        F.struct(
-            F.lit(code).alias("parameter"),
-            *(aggregate(code.lower()).alias(name) for name, aggregate in aggregates.items()),
+
+    def summary(column: str) -> str:
+        fields = (
+            f"{template(column) if callable(template) else template.format(column)} AS {name}"
+            for name, template in aggregates.items()
         )
-        for code in codes_in(wide)
-    ]
-    grouped = wide.groupBy(*keys).agg(F.array(*summaries).alias("summaries"))
-    return grouped.select(*keys, F.inline("summaries"))
+        return f"struct('{column.upper()}' AS parameter, {', '.join(fields)})"
+
+    summaries = F.expr(f"array({', '.join(map(summary, values_in(wide)))}) AS summaries")
+    return wide.groupBy(*keys).agg(summaries).selectExpr(*keys, "inline(summaries)")
 
 
 def side_by_side(long: DataFrame, keys: Sequence[str], codes: Sequence[str] = CODES) -> DataFrame:
     """One row per group with a column for each code. A group's copies of a value collapse."""
-    values = [
-        F.max(F.when(F.col("parameter") == code, F.col("value"))).alias(code.lower())
-        for code in codes
-    ]
-    return long.groupBy(*keys).agg(*values)
+    values = (f"max(value) FILTER (WHERE parameter = '{code}') AS {code.lower()}" for code in codes)
+    return long.groupBy(*keys).agg(*map(F.expr, values))

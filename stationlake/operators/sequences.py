@@ -1,10 +1,15 @@
 """Order-dependent steps that never sort a whole group of raw rows in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.operators.layout import broadcast_if_small
+from stationlake.storage.scratch import checkpointed
+
+_SKETCH_ACCURACY = 10_000
+
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: Column, **totals: Column) -> DataFrame:
     """Merge a key's spans from ``start`` to ``end`` that lie at most ``gap`` apart.
@@ -23,39 +28,33 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: Column, **totals: Co
     )
 
 
+def bracket(value: str, share: float) -> Column:
+    """An aggregate of two values between which the quantile at ``share`` is certain to lie."""
+    margin = 3 / _SKETCH_ACCURACY
+    shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
+    return F.percentile_approx(value, shares, _SKETCH_ACCURACY)
+
+
 def values_at_ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    band: Column,
-    **ranks: Callable[[Column], Column],
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, count: Column, **ranks: Column
 ) -> DataFrame:
-    """Exact order statistics per key, such as a median, however many rows one key has.
+    """Add exact order statistics to ``groups``, however many rows one group has.
 
-    Each of ``ranks`` maps a key's row count to a position, counted from 1. ``band`` is a coarse,
-    order-preserving function of the non-null ``value``. Counts per band show which band holds a
-    position, and only the distinct values of that band are sorted.
+    ``groups`` has the ``keys``, the number ``n`` of values and their :func:`bracket`. ``ranks``
+    are positions from 1 in terms of ``n``, at the bracket's share. ``count`` counts rows as ``n``
+    did. Only the distinct values inside the bracket, a thousandth at most, are ever sorted.
     """
-
-    def holds(position: str) -> Column:
-        return F.col(position).between(F.col("before") + 1, F.col("before") + F.col("n"))
-
-    banded = rows.withColumn("band", band)
-    whole_key = Window.partitionBy(*keys)
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("n"))
-        .withColumn("before", F.sum("n").over(whole_key.orderBy("band")) - F.col("n"))
-        .withColumns({name: rank(F.sum("n").over(whole_key)) for name, rank in ranks.items()})
-        .where(F.array_contains(F.array(*map(holds, ranks)), True))
-        .drop("n")
-    )
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
-    return (
-        banded.join(bands, [*keys, "band"])
-        .groupBy(*keys, "band", "before", *ranks, value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("before", F.col("before") + F.sum("n").over(in_band) - F.col("n"))
-        .groupBy(*keys)
-        .agg(*(F.max(F.when(holds(name), F.col(value))).alias(name) for name in ranks))
+    keys, groups = list(keys), checkpointed(groups)
+    candidate, (low, high) = F.col(value), (F.col("bracket")[end] for end in (0, 1))
+    from_top = Window.partitionBy(keys).orderBy(candidate.desc())
+    below = F.col("below")
+    found = (
+        rows.join(broadcast_if_small(groups.select(*keys, "n", "bracket")), keys)
+        .where(candidate >= low)
+        .groupBy(*keys, "n", F.when(candidate <= high, candidate))
+        .agg(F.min(candidate).alias(value), count.alias("copies"))
+        .withColumn("below", F.col("n") - F.sum("copies").over(from_top))
+        .groupBy(keys)
+        .agg(*(F.max(F.when(below < rank, candidate)).alias(name) for name, rank in ranks.items()))
     )
+    return groups.drop("bracket").join(found, keys, "left")

@@ -9,6 +9,7 @@ from stationlake.functions.rules import first_that_applies
 from stationlake.operators.catalog import resolve_stations
 from stationlake.operators.sequences import merge_spans
 from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, POLLUTANTS, WEATHER, value_columns
+from stationlake.storage.scratch import checkpointed
 
 OK = "ok"
 
@@ -101,12 +102,9 @@ def request_row_counts(valid: DataFrame, readings: DataFrame) -> DataFrame:
     station's running totals at its end minus those at its start.
     """
     start, end = clock.minute_number("start"), clock.minute_number("end")
-    edges = valid.select(
-        "request_id",
-        "station",
-        fetched_family("family").alias("family"),
-        F.stack(F.lit(2), F.lit(-1), start, F.lit(1), end).alias("sign", "minute"),
-    )
+    signed = F.stack(F.lit(2), F.lit(-1), start, F.lit(1), end).alias("sign", "minute")
+    family = fetched_family("family").alias("family")
+    edges = checkpointed(valid.select("request_id", "station", family, signed))
     totals = _totals_before(edges.select("station", "minute"), readings)
     n_values = F.when(F.col("family") == POLLUTANT_FAMILY, F.col("n_pollutants"))
     return (

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import clock
 from stationlake.operators.cleaning import Limits, measurable
-from stationlake.operators.reshape import by_parameter, summarize_parameters
+from stationlake.operators.reshape import (
+    Template,
+    by_parameter,
+    for_each_value,
+    summarize_parameters,
+)
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule
 
 OUTAGE_HOURS = 2
@@ -17,15 +22,19 @@ def value_profile(readings: DataFrame, limits: Limits) -> DataFrame:
     transmissions = readings.withColumn("month_start", clock.month_start("ts")).dropDuplicates(
         ["reading_id", "station", "month_start"]
     )
+
+    def valid(template: str) -> Template:
+        return lambda name: template.format(name, valid=measurable(name, limits))
+
     profile = summarize_parameters(
         transmissions,
         ["station", "month_start"],
-        n_null=lambda name: F.count("*") - F.count(name),
-        n_valid=lambda name: F.count(measurable(name, limits)),
-        n_outside=lambda name: F.count(name) - F.count(measurable(name, limits)),
-        min_value=lambda name: F.min(measurable(name, limits)),
-        max_value=lambda name: F.max(measurable(name, limits)),
-        mean_value=lambda name: F.avg(measurable(name, limits)),
+        n_null="count(*) - count({0})",
+        n_valid=valid("count({valid})"),
+        n_outside=valid("count({0}) - count({valid})"),
+        min_value=valid("min({valid})"),
+        max_value=valid("max({valid})"),
+        mean_value=valid("avg({valid})"),
     )
     return profile.where(F.col("parameter").isin(list(limits)))
 
@@ -44,7 +53,7 @@ def data_capture(
     measured = summarize_parameters(
         hourly.withColumn("month_start", clock.month_start(clock.day_of_hour("hour"))),
         ["station", "month_start"],
-        n_hours=F.count,
+        n_hours="count({0})",
     )
     return (
         expected.join(measured, ["station", "month_start", "parameter"], "left")
@@ -72,19 +81,28 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
 
 def gap_interpolation(hourly: DataFrame, max_hours: int = MAX_FILLED_HOURS) -> DataFrame:
     """Values for the hours of each short hole, on the line between the means on both sides."""
-    series = Window.partitionBy("station", "parameter").orderBy("hour")
-    gap_hours, before, step = F.col("gap_hours"), F.col("value"), F.col("step")
+    earlier = "PARTITION BY station ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    last_measured = for_each_value(
+        hourly,
+        f"last({{0}}) IGNORE NULLS OVER ({earlier}) AS {{0}}_before",
+        f"max(if({{0}} IS NULL, NULL, hour)) OVER ({earlier}) AS {{0}}_hour",
+    )
+    holes = by_parameter(
+        hourly.selectExpr("*", *last_measured),
+        ["station"],
+        before="{0}_before",
+        last_hour="{0}_hour",
+        gap_hours="int(hour - {0}_hour - 1)",
+    )
+    gap_hours, before, step = F.col("gap_hours"), F.col("before"), F.col("step")
     return (
-        by_parameter(hourly)
-        .withColumn("gap_hours", F.lead("hour").over(series) - F.col("hour") - 1)
-        .withColumn("after", F.lead("value").over(series))
-        .where(gap_hours.between(1, max_hours))
+        holes.where(gap_hours.between(1, max_hours))
         .withColumn("step", F.explode(F.sequence(F.lit(1), gap_hours)))
         .select(
             "station",
             "parameter",
-            clock.hour_start(F.col("hour") + step).alias("hour_start"),
-            gap_hours.cast("int"),
-            (before + (F.col("after") - before) * step / (gap_hours + 1)).alias("value"),
+            clock.hour_start(F.col("last_hour") + step).alias("hour_start"),
+            gap_hours,
+            (before + (F.col("value") - before) * step / (gap_hours + 1)).alias("value"),
         )
     )

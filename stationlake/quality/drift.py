@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import clock
 from stationlake.functions.rules import comparable
-from stationlake.operators.reshape import by_parameter, codes_in
-from stationlake.parameters import value_columns
+from stationlake.operators.cleaning import mean_values
+from stationlake.operators.reshape import by_parameter, for_each_value
 
 MIN_NETWORK_STATIONS = 5
 MIN_DAYS_PER_SIDE = 5
@@ -18,15 +18,16 @@ def against_network(means: DataFrame, period: str) -> DataFrame:
     ``means`` has one row per station and period, so a median is taken over the catalog at most.
     Periods in which fewer than five stations measured the parameter are left out.
     """
-    together = Window.partitionBy(period)
-    medians = {
-        f"{name}_network": F.when(
-            F.count(name).over(together) >= MIN_NETWORK_STATIONS, F.median(name).over(together)
-        )
-        for name in value_columns(codes_in(means))
-    }
-    paired = by_parameter(means.withColumns(medians), network="{}_network")
-    return paired.where(F.col("network").isNotNull())
+    together = f"OVER (PARTITION BY {period})"
+    network = for_each_value(
+        means, f"count({{0}}) {together} AS {{0}}_count", f"median({{0}}) {together} AS {{0}}_median"
+    )
+    paired = by_parameter(
+        means.selectExpr("*", *network),
+        ["station", period],
+        network=f"if({{0}}_count >= {MIN_NETWORK_STATIONS}, {{0}}_median, NULL)",
+    )
+    return paired.where("network IS NOT NULL")
 
 
 def network_bias(hourly: DataFrame) -> DataFrame:
@@ -50,9 +51,7 @@ def level_shifts(clean: DataFrame) -> DataFrame:
     Every day is scored as a least-squares split of the series into two levels, using running
     sums. The earliest of equally good days wins.
     """
-    daily = clean.groupBy("station", clock.day_of("ts").alias("day")).agg(
-        *(F.avg(name).alias(name) for name in value_columns(codes_in(clean)))
-    )
+    daily = mean_values(clean, clock.day_of("ts").alias("day"))
     ratios = (
         against_network(daily, "day")
         .where(F.col("network") > 0)

@@ -97,7 +97,7 @@ def value_spikes(clean: DataFrame) -> DataFrame:
 def _values_by_hour(clean: DataFrame) -> DataFrame:
     # Shuffling before the unpivot moves one row per reading, and the hourly windows reuse it.
     placed = clean.withColumn("hour", clock.hour_number("ts")).repartition("hour", "station")
-    return by_parameter(placed)
+    return by_parameter(placed, ["hour", "station", "ts", "reading_id"])
 
 
 def _close(earlier: Column, later: Column) -> Column:

@@ -1,12 +1,12 @@
 """How bad the air was: exceedances, episodes, the index, ozone peaks and the worst days."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
 from stationlake.functions.rules import comparable, exceeds
-from stationlake.operators.cleaning import Limits, exceeding_hours, limit_for_parameter
-from stationlake.operators.reshape import codes_in, summarize_parameters
+from stationlake.operators.cleaning import Limits, exceeding_hours, limit_for_parameter, sql_number
+from stationlake.operators.reshape import summarize_parameters, values_in
 from stationlake.operators.sequences import merge_spans
 from stationlake.reports.summaries import MIN_HOURS_PER_DAY, daily_statistics
 
@@ -46,31 +46,34 @@ def limit_exceedances(hourly: DataFrame, limits: Limits) -> DataFrame:
     """
     hourly_limit = limit_for_parameter(limits, "hourly")
     daily_limit = limit_for_parameter(limits, "daily")
-
-    def hours_over(name: str) -> Column:
-        limit = limits.get(name.upper())
-        return F.count_if(exceeds(F.col(name), F.lit(limit and limit.hourly).cast("double")))
-
     days = summarize_parameters(
         hourly.withColumn("day", clock.day_of_hour("hour")),
-        ["station", "day"],
-        n_hours=F.count,
-        n_hours_over=hours_over,
-        total=F.sum,
-        means=F.collect_list,
+        ["day", "station"],
+        n_hours="count({0})",
+        total="sum({0})",
+        means="collect_list({0})",
     ).where((F.col("n_hours") > 0) & F.coalesce(hourly_limit, daily_limit).isNotNull())
 
-    complete = F.col("n_hours") >= MIN_HOURS_PER_DAY
-    days_over = F.count_if(complete & exceeds(F.col("total") / F.col("n_hours"), daily_limit))
-    n_hours = F.sum("n_hours")
-    ascending = F.sort_array(F.flatten(F.collect_list("means")))
-    return days.groupBy("station", F.year("day").alias("year"), "parameter").agg(
-        n_hours.alias("n_hours"),
-        F.when(hourly_limit.isNotNull(), F.sum("n_hours_over")).alias("n_hours_over"),
+    n_hours = F.col("n_hours")
+    mean, complete = F.col("total") / n_hours, n_hours >= MIN_HOURS_PER_DAY
+    years = days.groupBy("station", F.year("day").alias("year"), "parameter").agg(
+        F.sum(n_hours).alias("n_hours"),
+        F.sum("total").alias("total"),
         F.count_if(complete).alias("n_days"),
-        F.when(daily_limit.isNotNull(), days_over).alias("n_days_over"),
-        (F.sum("total") / n_hours).alias("annual_mean"),
-        F.element_at(ascending, F.ceil(98 * n_hours / 100).cast("int")).alias("p98"),
+        F.count_if(complete & exceeds(mean, daily_limit)).alias("n_days_over"),
+        F.sort_array(F.flatten(F.collect_list("means"))).alias("means"),
+    )
+    hours_over = F.size(F.filter("means", lambda value: exceeds(value, F.col("limit"))))
+    return years.withColumn("limit", hourly_limit).select(
+        "station",
+        "year",
+        "parameter",
+        n_hours,
+        F.when(hourly_limit.isNotNull(), hours_over.cast("bigint")).alias("n_hours_over"),
+        "n_days",
+        F.when(daily_limit.isNotNull(), F.col("n_days_over")).alias("n_days_over"),
+        mean.alias("annual_mean"),
+        F.element_at("means", F.ceil(98 * n_hours / 100).cast("int")).alias("p98"),
     )
 
 
@@ -119,25 +122,22 @@ def air_quality_index(hourly: DataFrame, limits: Limits) -> DataFrame:
     Of parameters with the same figure, the first in the alphabet is named.
     """
 
-    def sub_index(code: str) -> Column:
-        limit = F.lit(limits[code].hourly if code in limits else None).cast("double")
-        return F.when(limit > 0, 100 * F.col(code.lower()) / limit)
+    def sub_index(name: str) -> str:
+        limit = sql_number(getattr(limits.get(name.upper()), "hourly", None))
+        return f"if({limit} > 0, 100 * {name} / {limit}, NULL)"
 
-    codes = sorted(codes_in(hourly))
+    names = sorted(values_in(hourly))
     figures, highest = F.col("figures"), F.col("index_value")
-    leaders = [
-        F.when(comparable(figures[position]) == comparable(highest), code)
-        for position, code in enumerate(codes)
-    ]
+    leader = F.array_position(F.transform(figures, comparable), comparable(highest)).cast("int")
     return (
-        hourly.withColumn("figures", F.array(*map(sub_index, codes)))
+        hourly.withColumn("figures", F.expr(f"array({', '.join(map(sub_index, names))})"))
         .withColumn("index_value", F.array_max(figures))
         .where(highest.isNotNull())
         .select(
             "station",
             clock.hour_start("hour").alias("hour_start"),
             highest,
-            F.coalesce(*leaders).alias("parameter"),
+            F.element_at(F.lit([name.upper() for name in names]), leader).alias("parameter"),
             F.size(F.array_compact(figures)).cast("bigint").alias("n_parameters"),
         )
     )

@@ -1,11 +1,11 @@
 """Means, percentiles and trends over hours, days, weeks, months and years."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
-from stationlake.operators.reshape import codes_in, summarize_parameters
-from stationlake.parameters import WIND_DIRECTION, value_columns
+from stationlake.operators.reshape import for_each_value, summarize_parameters
+from stationlake.parameters import WIND_DIRECTION
 
 MIN_HOURS_PER_DAY = 18
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
@@ -14,22 +14,22 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 _MIN_RESULTANT = 1e-6
 
 
-def mean_direction(degrees: str) -> Column:
-    """Aggregate angles as unit vectors, so that 350 and 10 give 0. From 0 up to, not including, 360."""
-    east, north = F.sum(F.sin(F.radians(degrees))), F.sum(F.cos(F.radians(degrees)))
-    direction = F.round(F.pmod(F.degrees(F.atan2(east, north)), F.lit(360)), 3)
-    return F.when(F.hypot(east, north) >= _MIN_RESULTANT, direction % 360)
-
-
 def hourly_means(clean: DataFrame) -> DataFrame:
-    """One row per station, clock hour and parameter with a value. Wind direction is an angle."""
+    """One row per station, clock hour and parameter that has a value.
 
-    def mean(name: str) -> Column:
-        return mean_direction(name) if name == WIND_DIRECTION.lower() else F.avg(name)
+    Wind directions are averaged as unit vectors, so 350 and 10 give 0, and 360 is written as 0.
+    """
+
+    def mean(name: str) -> str:
+        if name.upper() != WIND_DIRECTION:
+            return f"avg({name})"
+        resultant = f"sum(sin(radians({name}))), sum(cos(radians({name})))"
+        direction = f"round(pmod(degrees(atan2({resultant})), 360), 3) % 360"
+        return f"if(hypot({resultant}) >= {_MIN_RESULTANT}, {direction}, NULL)"
 
     by_hour = clean.withColumn("hour_start", clock.hour_start(clock.hour_number("ts")))
     means = summarize_parameters(
-        by_hour, ["station", "hour_start"], n_values=F.count, mean_value=mean
+        by_hour, ["station", "hour_start"], n_values="count({0})", mean_value=mean
     )
     return means.where(F.col("n_values") > 0)
 
@@ -40,17 +40,15 @@ def rolling_means(clean: DataFrame, hours: int = 24) -> DataFrame:
     Values are summed per clock hour first, and only those sums are copied into their windows. A
     window in which the station reported, but nothing usable, has ``n_values`` 0.
     """
-    names, hour = value_columns(codes_in(clean)), F.col("hour")
-    sums = clean.groupBy("station", clock.hour_number("ts").alias("hour")).agg(
-        *(F.sum(name).alias(name) for name in names),
-        *(F.count(name).alias(f"n_{name}") for name in names),
-    )
+    totals = for_each_value(clean, "sum({0}) AS {0}", "count({0}) AS {0}_count")
+    sums = clean.groupBy("station", clock.hour_number("ts").alias("hour")).agg(*map(F.expr, totals))
+    hour = F.col("hour")
     starts = F.explode(F.sequence(hour - (hours - 1), hour))
     windows = summarize_parameters(
         sums.repartition("station").withColumn("start", starts),
         ["station", "start"],
-        n_values=lambda name: F.sum(f"n_{name}"),
-        total=F.sum,
+        n_values="sum({0}_count)",
+        total="sum({0})",
     )
     return windows.select(
         "station",
@@ -67,10 +65,10 @@ def daily_statistics(hourly: DataFrame) -> DataFrame:
     days = summarize_parameters(
         hourly.withColumn("day", clock.day_of_hour("hour")),
         ["station", "day"],
-        n_hours=F.count,
-        mean_value=F.avg,
-        min_value=F.min,
-        max_value=F.max,
+        n_hours="count({0})",
+        mean_value="avg({0})",
+        min_value="min({0})",
+        max_value="max({0})",
     )
     n_hours = F.col("n_hours")
     return days.where(n_hours > 0).withColumn("complete", n_hours >= MIN_HOURS_PER_DAY)
@@ -82,7 +80,7 @@ def weekly_profile(hourly: DataFrame) -> DataFrame:
         "weekday": F.weekday(clock.day_of_hour("hour")) + 1,
         "hour_of_day": clock.hour_of_day("hour"),
     }
-    aggregates = {"n_hours": F.count, "mean_value": F.avg, "median_value": F.median}
+    aggregates = {"n_hours": "count({0})", "mean_value": "avg({0})", "median_value": "median({0})"}
     profile = summarize_parameters(hourly.withColumns(slot), ["station", *slot], **aggregates)
     return profile.where(F.col("n_hours") > 0).select("station", "parameter", *slot, *aggregates)
 
@@ -143,12 +141,12 @@ def approx_value_quantiles(clean: DataFrame, rank_error: float = 0.002) -> DataF
 
     Each estimate is a measured value whose rank is off by ``rank_error`` of the count at most.
     """
-    shares, accuracy = list(QUANTILES.values()), round(1 / rank_error)
+    shares, accuracy = ", ".join(map(str, QUANTILES.values())), round(1 / rank_error)
     years = summarize_parameters(
         clean.withColumn("year", F.year("ts")),
         ["station", "year"],
-        n_values=F.count,
-        estimates=lambda name: F.percentile_approx(name, shares, accuracy),
+        n_values="count({0})",
+        estimates=f"percentile_approx({{0}}, array({shares}), {accuracy})",
     )
     estimates = {name: F.col("estimates")[position] for position, name in enumerate(QUANTILES)}
     return years.where(F.col("n_values") > 0).withColumns(estimates).drop("estimates")
@@ -159,8 +157,8 @@ def _monthly(hourly: DataFrame) -> DataFrame:
     months = summarize_parameters(
         hourly.withColumns({"year": F.year(day), "month": F.month(day)}),
         ["station", "year", "month"],
-        n_hours=F.count,
-        total=F.sum,
-        highest=F.max,
+        n_hours="count({0})",
+        total="sum({0})",
+        highest="max({0})",
     )
     return months.where(F.col("n_hours") > 0)

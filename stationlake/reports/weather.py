@@ -1,11 +1,11 @@
 """How pollution depends on the weather."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.rules import MIN_SPREAD
 from stationlake.operators.reshape import by_parameter, summarize_parameters
-from stationlake.parameters import LINEAR_WEATHER
+from stationlake.parameters import LINEAR_WEATHER, value_columns
 
 CALM_BELOW_SPEED = 0.5
 CALM_SECTOR = -1
@@ -20,7 +20,7 @@ def pollution_rose(clean: DataFrame) -> DataFrame:
     sector = F.when(F.col("vv") < CALM_BELOW_SPEED, CALM_SECTOR).otherwise(compass).cast("int")
     by_wind = clean.dropna(subset=["dd", "vv"]).withColumn("sector", sector).drop("dd", "vv")
     sectors = summarize_parameters(
-        by_wind, ["station", "sector"], n_values=F.count, mean_value=F.avg
+        by_wind, ["station", "sector"], n_values="count({0})", mean_value="avg({0})"
     )
     share = F.col("n_values") / F.sum("n_values").over(Window.partitionBy("station", "parameter"))
     return sectors.where(F.col("n_values") > 0).select(
@@ -34,22 +34,17 @@ def weather_correlation(hourly: DataFrame) -> DataFrame:
     Each pair uses the hours in which both were measured, and needs 24 of them. The correlation
     is null if either side is constant.
     """
-    aside = {code.lower(): f"weather_{code}" for code in LINEAR_WEATHER}
-    pollutants = (
-        by_parameter(hourly.withColumnsRenamed(aside))
-        .withColumnsRenamed({renamed: name for name, renamed in aside.items()})
-        .withColumnRenamed("parameter", "pollutant")
-    )
-
-    def varies(values: Column) -> Column:
-        return F.max(values) - F.min(values) >= MIN_SPREAD
-
-    def correlation(name: str) -> Column:
-        x, y = F.col(name), F.when(F.col(name).isNotNull(), F.col("value"))
-        pearson = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-        return F.when(varies(x) & varies(y), F.greatest(F.lit(-1), F.least(F.lit(1), pearson)))
-
+    weather = value_columns(LINEAR_WEATHER)
+    beside = hourly.withColumn("weather", F.struct(weather)).drop(*weather)
+    pollutants = by_parameter(beside, ["station", "weather.*"])
+    pollutant = "if({0} IS NULL, NULL, value)"
+    spread = f"least(max({{0}}) - min({{0}}), max({pollutant}) - min({pollutant}))"
+    pearson = "regr_sxy(value, {0}) / sqrt(regr_sxx(value, {0}) * regr_syy(value, {0}))"
     pairs = summarize_parameters(
-        pollutants, ["station", "pollutant"], n_hours=F.count, correlation=correlation
+        pollutants.withColumnRenamed("parameter", "pollutant"),
+        ["station", "pollutant"],
+        n_hours="count({0})",
+        correlation=f"if({spread} >= {MIN_SPREAD}, greatest(-1, least(1, {pearson})), NULL)",
     )
-    return pairs.where(F.col("n_hours") >= MIN_SHARED_HOURS).withColumnRenamed("parameter", "weather")
+    enough = pairs.where(F.col("n_hours") >= MIN_SHARED_HOURS)
+    return enough.withColumnRenamed("parameter", "weather")

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import IO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 from stationlake.session import ship_with_tasks
 
@@ -33,6 +34,7 @@ _PACKAGE_NS = "http://schemas.openxmlformats.org/package/2006"
 _PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+xml"
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
+_CHUNK_BYTES = 1 << 20
 _ROW, _CELL, _VALUE, _TEXT = (f"{{{_SHEET_NS}}}{tag}" for tag in ("row", "c", "v", "t"))
 
 # A row's number and its cells by column number, both counted from 1. A blank cell is "".
@@ -41,6 +43,27 @@ SheetRow = tuple[int, dict[int, float | str]]
 
 def read_sheets(file: IO[bytes]) -> Iterator[Iterator[SheetRow]]:
     """Go through a workbook's sheets in order, and through each one's rows that have a cell."""
+    return (_rows(stream, shared) for stream, shared in _open_sheets(file))
+
+
+def measure_sheets(file: IO[bytes]) -> Iterator[tuple[int, int]]:
+    """The rows and cells below the header of each sheet that :func:`write_workbook` wrote.
+
+    The markup is checked and its closing tags are counted, which is far quicker than reading cells.
+    """
+    for stream, _ in _open_sheets(file):
+        checker, n_rows, n_cells, unfinished = expat.ParserCreate(), -1, 0, b""
+        while chunk := stream.read(_CHUNK_BYTES):
+            checker.Parse(chunk)
+            *rows, unfinished = (unfinished + chunk).split(b"</row>")
+            n_cells += b"".join(rows[1:] if n_rows < 0 else rows).count(b"</c>")
+            n_rows += len(rows)
+        checker.Parse(b"", True)
+        yield n_rows, n_cells
+
+
+def _open_sheets(file: IO[bytes]) -> Iterator[tuple[IO[bytes], list[str]]]:
+    """Each sheet's markup in turn, with the workbook's shared strings."""
     with zipfile.ZipFile(file) as archive:
         archive.getinfo("[Content_Types].xml")
         parts, shared = {}, []
@@ -54,7 +77,7 @@ def read_sheets(file: IO[bytes]) -> Iterator[Iterator[SheetRow]]:
             raise ValueError("the workbook has no sheet")
         for sheet in sheets:
             with archive.open(parts[sheet.attrib[f"{{{_DOCUMENT_NS}}}id"]]) as stream:
-                yield _rows(stream, shared)
+                yield stream, shared
 
 
 def _rows(stream: IO[bytes], shared: list[str]) -> Iterator[SheetRow]:

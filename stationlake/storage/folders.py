@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_CALLS = 8
+
 
 class Folder:
     """A folder, reached through Spark's Hadoop client. Method arguments are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(root).toString().rstrip("/")
@@ -30,25 +34,36 @@ class Folder:
     def touch(self, name: str) -> None:
         self._fs.create(self._at(name)).close()
 
-    def names(self, name: str = "") -> list[str]:
+    def names(self, name: str = "") -> Iterator[str]:
         """The visible entries of a subfolder; none if it does not exist."""
-        if not self.exists(name):
-            return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        statuses = self._fs.listStatus(self._at(name)) if self.exists(name) else ()
+        entries = (status.getPath().getName() for status in statuses)
+        return (entry for entry in entries if not entry.startswith(("_", ".")))
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         if not self._fs.rename(self._at(name), target._at(new_name)):
             raise OSError(f"could not move {self.uri}/{name} to {target.uri}/{new_name}")
 
-    def merge_into(self, target: Folder, below: str = "") -> None:
-        """Move the files of a partitioned table into another one. Can be resumed after a stop."""
-        for entry in self.names(below):
-            name = f"{below}/{entry}"
-            if not target.exists(name):
-                self.move(name, target, name)
-            elif "=" in entry:
-                self.merge_into(target, name)
+    def merge_into(self, target: Folder) -> None:
+        """Move the files of a partitioned table into another one. Can be resumed after a stop.
+
+        A partition that the target lacks moves as a whole.
+        """
+
+        def merge(partition: str) -> list[str]:
+            in_both = []
+            for entry in self.names(partition):
+                name = f"{partition}/{entry}"
+                if not target.exists(name):
+                    self.move(name, target, name)
+                elif "=" in entry:
+                    in_both.append(name)
+            return in_both
+
+        level = [""]
+        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+            while level:
+                level = list(chain.from_iterable(pool.map(merge, level)))
 
     @contextmanager
     def staging_area(self) -> Iterator[str]:

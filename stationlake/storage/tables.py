@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from stationlake.session import settings
-from stationlake.storage.folders import Folder
+from stationlake.storage.folders import CONCURRENT_CALLS, Folder
 
 # Opening a file costs more than filling a small one, so even a small write uses all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -27,7 +27,6 @@ _WRITE_OPTIONS = {
 }
 # Hand the listing of a deep tree to executors near its top, not once for every wide branch.
 _DEEP_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
-_CONCURRENT_CLEARS = 16
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -64,7 +63,7 @@ class StoredTable:
             return self._no_rows()
         with settings(self.spark, _DEEP_LISTING_SETTINGS if len(self.partition_by) > 2 else {}):
             stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.select(self._columns)
+        return stored.selectExpr(*self._columns)
 
     def read_folders(self, values: Iterable[object]) -> DataFrame:
         """The rows with one of the values in the first partition column. Lists no other folder."""
@@ -73,16 +72,16 @@ class StoredTable:
         if not paths:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self._columns)
+        return reader.parquet(*paths).selectExpr(*self._columns)
 
     def overwrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the folders that the rows fall in, and clear those listed in ``emptied``.
 
         The rows are written as they are spread over tasks; see :func:`by_folder`.
         """
-        had_rows = bool(self._folder.names())
-        write_folders(rows.select(self._columns), self.path, self.partition_by)
-        if had_rows and emptied is not None:
+        must_clear = emptied is not None and any(self._folder.names())
+        write_folders(rows.selectExpr(*self._columns), self.path, self.partition_by)
+        if must_clear:
             self.clear(emptied)
 
     def clear(self, partitions: DataFrame) -> None:
@@ -97,7 +96,7 @@ class StoredTable:
                 write_folders(nothing, f"{folder.uri}/{name}", ())
 
         listed = partitions.select(*self.partition_by).distinct().toLocalIterator()
-        with ThreadPoolExecutor(_CONCURRENT_CLEARS) as pool:
+        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
             list(pool.map(clear_one, listed))
 
     def update(self, change: Callable[[DataFrame], DataFrame], once: str | None = None) -> None:
@@ -105,14 +104,14 @@ class StoredTable:
 
         Give a change that must not be applied twice, such as adding counts, a name in ``once``.
         """
-        if once is None and not self._folder.names() and not self._changes.names("open"):
+        if once is None and not any(self._folder.names()) and not self._changes.exists():
             self.overwrite(by_folder(change(self._no_rows()), self.partition_by))
         else:
             self._apply("replace", once, lambda path: write_folders(change(self.read()), path, ()))
 
     def append(self, rows: DataFrame, once: str) -> None:
         """Add rows without rewriting any stored file, unless the change ``once`` was applied."""
-        rows = rows.select(self._columns)
+        rows = rows.selectExpr(*self._columns)
         self._apply("append", once, lambda path: write_folders(rows, path, self.partition_by))
 
     def recover(self) -> None:

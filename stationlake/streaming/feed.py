@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationlake import schemas
 from stationlake.session import settings
-from stationlake.storage.tables import write_folders
+from stationlake.storage.tables import StoredTable, write_folders
 
 Job = Callable[..., StreamingQuery]
 
@@ -31,9 +31,14 @@ class Batch:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         return f"{stream_id}-{self.number}"
 
-    def set_aside(self, rejected: DataFrame, path: str) -> None:
-        """Add rows to a quarantine table that has one folder per batch."""
-        write_folders(rejected.withColumn("batch", F.lit(self.number)), path, ["batch"])
+    def append(self, rows: DataFrame, path: str) -> None:
+        """Add rows to a table that has one folder per batch. A replay rewrites its own folder."""
+        write_folders(rows.withColumn("batch", F.lit(self.number)), path, ["batch"])
+
+    def log(self, rows: DataFrame, path: str) -> DataFrame:
+        """Append rows and return the whole table, with the ``batch`` that brought each row."""
+        self.append(rows, path)
+        return StoredTable(self.spark, path, f"{rows.schema.toDDL()}, batch bigint").read()
 
 
 def read_feed(

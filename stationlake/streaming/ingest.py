@@ -1,4 +1,4 @@
-"""Streams that store what arrives: the landing, downloads, unique readings and corrections."""
+"""Streams that store what arrives: the landing, downloads and unique readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +8,12 @@ from stationlake import schemas
 from stationlake.landing.downloads import screen_downloads, store_downloads
 from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators.catalog import screen_readings
-from stationlake.parameters import CODES, value_columns
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule, planned_extracts
-from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import StoredTable
-from stationlake.streaming.feed import Batch, for_each_batch, start
+from stationlake.streaming.feed import Batch, for_each_batch
 from stationlake.streaming.journal import Journal
 
-# The join remembers every reading, so its state must live on disk rather than on the heap.
-_JOIN_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def incremental_landing(
     readings: DataFrame,
@@ -59,7 +48,7 @@ def land_downloads(
 
     def land(batch: Batch) -> None:
         screened, accepted = screen_downloads(batch.rows), F.col("reason").isNull()
-        batch.set_aside(screened.where(~accepted), meta_path(root, "quarantine/download_feed"))
+        batch.append(screened.where(~accepted), meta_path(root, "quarantine/download_feed"))
         arrived = checkpointed(
             screened.where(accepted)
             .groupBy("landing_key")
@@ -95,49 +84,7 @@ def deduplicate(
 
     def append(batch: Batch) -> None:
         screened, accepted = screen_readings(batch.rows, stations), F.col("reason").isNull()
-        batch.set_aside(screened.where(~accepted), f"{root}/quarantine")
+        batch.append(screened.where(~accepted), f"{root}/quarantine")
         Journal(batch, f"{root}/readings").add_unseen(screened.where(accepted))
 
     return for_each_batch(readings, append, checkpoint, every)
-
-
-def correction_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """The table that :func:`pair_corrections` keeps."""
-    schema = (
-        "correction_id bigint, reading_id bigint, station string, ts timestamp_ntz, "
-        "parameter string, old_value double, new_value double, issued_at timestamp_ntz"
-    )
-    return StoredTable(spark, f"{root}/pairs", schema).read()
-
-
-def pair_corrections(
-    readings: DataFrame,
-    corrections: DataFrame,
-    root: str,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append each correction once, beside the value it revises.
-
-    Either side may arrive first, by any length of time.
-    """
-    code = F.col("code")
-    values = F.create_map(*(c for name in value_columns() for c in (F.lit(name.upper()), name)))
-    pairs = (
-        corrections.where(code.isin(*CODES))
-        .dropDuplicates(["correction_id"])
-        .join(readings.drop("received_at").dropDuplicates(["reading_id"]), "reading_id")
-        .select(
-            "correction_id",
-            "reading_id",
-            "station",
-            "ts",
-            code.alias("parameter"),
-            values[code].alias("old_value"),
-            "new_value",
-            "issued_at",
-        )
-    )
-    writer = pairs.writeStream.format("parquet").option("path", f"{root}/pairs")
-    with settings(pairs.sparkSession, _JOIN_SETTINGS):
-        return start(writer, checkpoint, every)

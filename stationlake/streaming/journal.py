@@ -18,56 +18,53 @@ STATION_DAY = ["station", "day"]
 _FOLDERS = ("month_start", "batch")
 
 
-def touched_days(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """The distinct stations and days of some readings, widened by whole days on either side."""
-    day = F.col("day")
-    days = readings.select("station", day_of("ts").alias("day")).distinct()
-    if before or after:
-        around = F.sequence(F.date_sub(day, before), F.date_add(day, after))
-        days = days.withColumn("day", F.explode(around)).distinct()
-    return checkpointed(days)
+class StationDays:
+    """A set of stations' calendar days: ``rows`` to join with, and its dates to prune by."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        rows = checkpointed(rows)
+        self.rows = broadcast_if_small(rows)
+        self.dates = sorted(rows.agg(F.collect_set("day")).first()[0])
+        self.months = sorted({day.replace(day=1) for day in self.dates})
 
 
-def months_of(days: DataFrame) -> list:
-    """The first days of the calendar months in which some station-days fall."""
-    return [month for month, in days.select(month_start("day")).distinct().collect()]
+def touched_days(readings: DataFrame, margin: int = 0) -> DataFrame:
+    """The stations and days of some readings, widened by ``margin`` days on either side.
+
+    ``lead`` is the most days by which a day comes before a touched one within that margin.
+    """
+    days = readings.select("station", day_of("ts").alias("day")).distinct()
+    widened = days.withColumn("lead", F.explode(F.lit(list(range(-margin, margin + 1)))))
+    day = F.date_sub("day", F.col("lead")).alias("day")
+    return widened.groupBy("station", day).agg(F.max("lead").alias("lead")) if margin else days
 
 
 class Journal:
     """The journal at ``path`` as one batch sees it. It keeps the batch's columns."""
 
     def __init__(self, batch: Batch, path: str) -> None:
-        self._batch = batch
+        self._number = F.lit(batch.number).cast("bigint")
         schema = f"{batch.rows.schema.toDDL()}, day date, month_start date, batch bigint"
         self._table = StoredTable(batch.spark, path, schema, _FOLDERS)
 
     def add(self, readings: DataFrame) -> None:
         """Store readings as this batch's entry. A replay writes the same entry again."""
-        entry = readings.withColumns(
-            {
-                "day": day_of("ts"),
-                "month_start": month_start("ts"),
-                "batch": F.lit(self._batch.number).cast("bigint"),
-            }
-        )
-        # Sorted by day, so that later reads skip the row groups of other days.
-        self._table.overwrite(by_folder(entry, ["month_start"]).sortWithinPartitions(*_FOLDERS, "day"))
-
-    def add_unseen(self, readings: DataFrame) -> DataFrame:
-        """Store one copy of each reading that no earlier batch brought, and return those.
+        place = {"day": day_of("ts"), "month_start": month_start("ts"), "batch": self._number}
+        self._table.overwrite(by_folder(readings.withColumns(place), ["month_start"]))
+
+    def add_unseen(self, readings: DataFrame) -> StationDays:
+        """Store one copy of each reading that no earlier batch brought. Returns the days touched.
 
         Copies share their station and time, so only the same station-days are searched.
         """
-        days, this_batch = touched_days(readings), F.lit(self._batch.number)
-        seen = self.read(days).where(F.col("batch") < this_batch)
-        once = readings.dropDuplicates(["reading_id", "station"])
-        self.add(once.join(seen, ["reading_id", "station"], "left_anti"))
-        return self._table.read_folders(months_of(days)).where(F.col("batch") == this_batch)
-
-    def read(self, days: DataFrame) -> DataFrame:
-        """All stored readings of the given, checkpointed station-days."""
-        dates = sorted(day for day, in days.select("day").distinct().collect())
-        stored = self._table.read_folders({day.replace(day=1) for day in dates})
-        if dates:
-            stored = stored.where(F.col("day").between(dates[0], dates[-1]))
-        return stored.join(broadcast_if_small(days), STATION_DAY, "left_semi")
+        days, identity = StationDays(touched_days(readings)), ["reading_id", "station"]
+        seen = self.read(days).where(F.col("batch") < self._number)
+        self.add(readings.dropDuplicates(identity).join(seen, identity, "left_anti"))
+        return days
+
+    def read(self, days: StationDays) -> DataFrame:
+        """The stored readings of the given station-days, with the ``batch`` that brought each."""
+        stored = self._table.read_folders(days.months)
+        if days.dates:
+            stored = stored.where(F.col("day").between(days.dates[0], days.dates[-1]))
+        return stored.join(days.rows, STATION_DAY, "left_semi")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from stationlake.reports.summaries import rolling_means
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import StoredTable
 from stationlake.streaming.feed import Batch, for_each_batch
-from stationlake.streaming.journal import STATION_DAY, Journal, months_of, touched_days
+from stationlake.streaming.journal import STATION_DAY, Journal, StationDays, touched_days
 
 PARTICLES = ("PM10", "PM25")
 MAX_SPELL_BREAK_MINUTES = 90
@@ -49,21 +49,20 @@ def keep_rolling_means(
 
     def refresh(batch: Batch) -> None:
         journal = Journal(batch, f"{root}/journal")
-        journal.add(cleaning.current_readings(batch.rows))
-        starts = touched_days(batch.rows, before=1)
-        needed = journal.read(touched_days(batch.rows, before=1, after=1))
-        fresh = rolling_means(cleaning.clean_values(needed, limits, codes))
+        journal.add(batch.rows)
+        needed = StationDays(touched_days(batch.rows, margin=1))
+        starts = needed.rows.where(F.col("lead") >= 0)
+        fresh = rolling_means(cleaning.clean_values(journal.read(needed), limits, codes))
 
         def on_start_days(windows: DataFrame, how: str) -> DataFrame:
-            dated = windows.withColumn("day", clock.day_of("window_start"))
-            return dated.withColumn("month_start", clock.month_start("day")).join(
-                starts, STATION_DAY, how
-            )
+            day = clock.day_of("window_start")
+            dated = windows.withColumns({"day": day, "month_start": clock.month_start(day)})
+            return dated.join(starts, STATION_DAY, how).drop("day")
 
         def refreshed(stored: DataFrame) -> DataFrame:
-            same_months = stored.where(F.col("month_start").isin(months_of(starts)))
+            same_months = stored.where(F.col("month_start").isin(needed.months))
             kept = on_start_days(same_months, "left_anti")
-            return kept.unionByName(on_start_days(fresh, "left_semi")).drop("day")
+            return kept.unionByName(on_start_days(fresh, "left_semi"))
 
         window_table(batch.spark, root).update(refreshed)
 
@@ -95,15 +94,15 @@ def keep_limit_alerts(
 
     def refresh(batch: Batch) -> None:
         journal = Journal(batch, f"{root}/journal")
-        journal.add(cleaning.current_readings(batch.rows))
-        near = touched_days(batch.rows, before=1, after=1)
+        journal.add(batch.rows)
+        near = checkpointed(touched_days(batch.rows, margin=1).select(STATION_DAY))
 
         def nearby(alerts: DataFrame) -> DataFrame:
             return by_day(alerts).join(near, STATION_DAY, "left_semi").drop("day").distinct()
 
         def refreshed(stored: DataFrame) -> DataFrame:
             outdated = nearby(stored)
-            needed = checkpointed(near.union(by_day(outdated).select(STATION_DAY)))
+            needed = StationDays(near.union(by_day(outdated).select(STATION_DAY)))
             clean = cleaning.clean_values(journal.read(needed), limits, codes)
             fresh = nearby(limit_alerts(cleaning.hourly_values(clean), limits))
             kept = stored.join(outdated, ["station", "parameter", "first_hour"], "left_anti")
@@ -130,7 +129,8 @@ def keep_uptime_spells(
     """
 
     def extend(batch: Batch) -> None:
-        new = Journal(batch, f"{root}/journal").add_unseen(batch.rows)
+        journal = Journal(batch, f"{root}/journal")
+        new = journal.read(journal.add_unseen(batch.rows)).where(F.col("batch") == batch.number)
         hours = new.groupBy("station", clock.hour_number("ts")).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -166,9 +166,9 @@ def keep_latest_values(
     A sensor is ``silent`` if that value is more than a day older than the newest on the board.
     """
 
-    def newest_usable(name: str) -> Column:
-        entry = F.struct("ts", *cleaning.READING_VERSION, F.col(name).alias("value"))
-        return F.max(F.when(cleaning.measurable(name, limits).isNotNull(), entry))
+    def newest_usable(name: str) -> str:
+        entry = f"struct(ts, received_at, reading_id, {name} AS value)"
+        return f"max(if({cleaning.measurable(name, limits)} IS NULL, NULL, {entry}))"
 
     def publish(batch: Batch) -> None:
         board = checkpointed(batch.rows)

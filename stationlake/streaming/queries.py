@@ -12,7 +12,7 @@ from stationlake.operators.selection import by_arrival
 from stationlake.sources.tables import Dataset
 from stationlake.storage.objects import with_digests
 from stationlake.storage.scratch import run_folder
-from stationlake.streaming import ingest, monitors
+from stationlake.streaming import ingest, monitors, pairing
 from stationlake.streaming.feed import Job, replay
 
 # The stream stops here; what was received later arrives after the restart.
@@ -65,11 +65,11 @@ def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _replayed(
         data,
         "stream_corrections",
-        ingest.pair_corrections,
+        pairing.pair_corrections,
         readings=by_arrival(data.readings, _RESTART),
         corrections=by_arrival(data.table("corrections"), _RESTART, column="issued_at"),
     )
-    return ingest.correction_pairs(spark, root)
+    return pairing.correction_pairs(spark, root).drop("batch")
 
 
 def stream_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
