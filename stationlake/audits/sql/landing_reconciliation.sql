@@ -4,8 +4,8 @@ WITH mentions AS (
     UNION SELECT station, family, date_from, 'run' FROM task_runs WHERE run_state = 'success'
     UNION SELECT station, family, date_from, 'file' FROM keyed_files
 ), flags AS (
-    SELECT concat_ws('/', year(date_from), month(date_from), upper(family), slug || '.xlsx')
-            AS landing_key,
+    SELECT concat_ws('/', year(date_from), month(date_from), upper(replace(family, 'ß', 'ss')),
+            slug || '.xlsx') AS landing_key,
         bool_or(source = 'plan') AS planned, bool_or(source = 'run') AS succeeded,
         bool_or(source = 'file') AS stored
     FROM mentions JOIN slugs USING (station)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,28 +52,21 @@ def day_profile_clusters(profiles: DataFrame, path: str, n_clusters: int = 6) ->
 
 
 def _assigned(days: DataFrame, n_clusters: int) -> DataFrame:
-    n_days = days.count()
-    if not n_days:
+    """Run k-means to convergence, starting afresh in the rare case that a cluster ends up empty."""
+    n_shapes = days.select("shape").distinct().count()
+    if n_shapes < 2:
         return days.withColumn("cluster", F.lit(0))
     # Equal shapes become one weighted point. Their layout depends on the data alone, so the
     # seeded start, and with it the grouping, is the same on every run and cluster.
-    points = (
-        days.groupBy("shape")
-        .count()
-        .repartition(math.ceil(n_days / _SHAPES_PER_TASK), "shape")
-        .sortWithinPartitions("shape")
-    )
+    shapes = days.groupBy("shape").count()
+    placed = shapes.repartition(math.ceil(n_shapes / _SHAPES_PER_TASK), "shape")
     features = array_to_vector(F.col("shape"))
-    model = _kmeans(checkpointed(points).withColumn("features", features), n_clusters)
-    return model.transform(days.withColumn("features", features))
+    points = checkpointed(placed.sortWithinPartitions("shape")).withColumn("features", features)
 
-
-def _kmeans(points: DataFrame, n_clusters: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh in the rare case that a cluster ends up empty."""
-    wanted = min(n_clusters, points.count())
-    kmeans = KMeans(k=n_clusters, maxIter=200, weightCol="count", predictionCol="cluster")
+    wanted = min(n_clusters, n_shapes)
+    kmeans = KMeans(k=wanted, maxIter=200, weightCol="count", predictionCol="cluster")
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
-    return model
+    return model.transform(days.withColumn("features", features))
