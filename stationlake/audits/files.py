@@ -46,7 +46,7 @@ def landing_reconciliation(
 
 
 def overwrite_audit(downloads: DataFrame) -> DataFrame:
-    """The keys written more than once: how often their bytes changed, and whether days were lost."""
+    """The overwritten keys: how often their bytes changed, and whether days were lost."""
     files = checkpointed(_digested(downloads))
     contents = files.groupBy("landing_key", "sha256").agg(
         F.count("*").alias("n"),

@@ -50,7 +50,7 @@ def _eventful_places(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     n_corrections = F.coalesce(F.sum("n_corrections"), F.lit(0))
     eventful = (F.min("reading_id") < F.max("reading_id")) | (n_corrections > 0)
     return (
-        readings.join(per_reading, "reading_id", "left")
+        readings.join(broadcast_if_small(checkpointed(per_reading)), "reading_id", "left")
         .groupBy(_PLACE)
         .agg((F.count("*") + n_corrections).alias("n_events"), eventful.alias("eventful"))
         .where("eventful")

@@ -32,7 +32,8 @@ def station_backfill(
     """
     spark = readings.sparkSession
     configured = spark.range(0, 1, numPartitions=1).select(F.lit(station).alias("station"))
-    if station is None or with_slugs(configured).first().slug_problem:
+    named = with_slugs(configured).first()
+    if station is None or named.slug_problem:
         raise InvalidRequest(f"{station!r} gives no usable storage name")
 
     zone = LandingZone(spark, root)
@@ -40,18 +41,23 @@ def station_backfill(
     own_readings = readings.where(F.col("station") == station)
     for family in (WEATHER_FAMILY, POLLUTANT_FAMILY):
         zone.land(own_readings, extracts.where(F.col("family") == family))
-
-    first_codes = [codes[0] for codes in FAMILIES.values()]
-    stored = zone.read().where(F.col("station") == station).groupBy(*FOLDER_COLUMNS)
-    contents = stored.agg(
-        F.count_if(F.col("parameter").isin(first_codes)).alias("n_readings"),
-        F.count("value").alias("n_values"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    return _described(extracts, zone.read().where(F.col("station_slug") == named.station_slug))
+
+
+def _described(extracts: DataFrame, landed: DataFrame) -> DataFrame:
+    one_per_reading = F.col("parameter").isin([codes[0] for codes in FAMILIES.values()])
+    figures = {
+        "n_readings": F.count_if(one_per_reading),
+        "n_values": F.count("value"),
+        "first_ts": F.min("ts"),
+        "last_ts": F.max("ts"),
+    }
+    contents = landed.groupBy(*FOLDER_COLUMNS).agg(
+        *(figure.alias(name) for name, figure in figures.items())
     )
     return (
         extracts.join(contents, list(FOLDER_COLUMNS), "left")
-        .select("landing_key", "family", "date_from", "date_to", *contents.columns[-4:])
+        .select("landing_key", "family", "date_from", "date_to", *figures)
         .fillna(0, ["n_readings", "n_values"])
     )
 

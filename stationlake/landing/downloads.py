@@ -12,7 +12,7 @@ from stationlake.functions.rules import first_that_applies
 from stationlake.landing.zone import meta_path, quarantine
 from stationlake.operators.catalog import landable_stations, resolve_stations
 from stationlake.operators.cleaning import newest
-from stationlake.operators.layout import broadcast_if_small
+from stationlake.operators.layout import broadcast_if_small, spread
 from stationlake.storage.objects import put_files, with_digests
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import save
@@ -48,7 +48,7 @@ def screen_downloads(downloads: DataFrame) -> DataFrame:
 def store_downloads(downloads: DataFrame, places: DataFrame, root: str) -> None:
     """Write the content of each ``seq`` in the checkpointed ``places`` at its ``landing_key``."""
     wanted = broadcast_if_small(places.select("seq", "landing_key"))
-    put_files(downloads.select("seq", "content").join(wanted, "seq"), root)
+    put_files(spread(downloads.select("seq", "content")).join(wanted, "seq"), root)
 
 
 def raw_file_landing(downloads: DataFrame, root: str) -> DataFrame:

@@ -135,4 +135,5 @@ def _data_row() -> Column:
     # Whole minutes are written as the portal writes them; other times keep their seconds.
     time = cell("A", _TEXT_START, "regexp_replace(string(ts), ':00$', '')", _TEXT_END)
     values = ", ".join(starmap(value_cell, enumerate(_COLUMN_LETTERS[1:])))
-    return F.expr(f"""concat('<row r="', row_no, '">', {time}, concat_ws('', {values}), '</row>')""")
+    cells = f"{time}, concat_ws('', {values})"
+    return F.expr(f"""concat('<row r="', row_no, '">', {cells}, '</row>')""")

@@ -56,12 +56,10 @@ def land_extract(
     zone = LandingZone(spark, root)
     zone.land(in_range.where(F.col("station") == label), extract)
 
-    landed = zone.read()
-    for column in FOLDER_COLUMNS:
-        landed = landed.where(F.col(column) == filed[column])
+    landed = zone.table.read_folders([[filed[column] for column in FOLDER_COLUMNS]])
     # Copies of a reading collapse side by side; one parameter's rows bring each copy back.
-    copies = landed.where(F.col("parameter") == codes[0]).select("reading_id", "station", "ts")
-    wide = copies.join(side_by_side(landed, ["reading_id"], codes), "reading_id")
+    copies = landed.where(F.col("parameter") == codes[0]).select("reading_id")
+    wide = copies.join(side_by_side(landed, ["reading_id", "station", "ts"], codes), "reading_id")
     return wide.select(F.lit(filed.landing_key).alias("landing_key"), "*")
 
 

@@ -36,15 +36,16 @@ def station_distributions(vectors: DataFrame) -> DataFrame:
     return stations.where(enough).drop("spread")
 
 
-def anomaly_scores(hourly: DataFrame, path: str) -> DataFrame:
+def anomaly_scores(hourly: DataFrame, root: str) -> DataFrame:
     """Score each complete hour by its squared Mahalanobis distance from its station's mean.
 
-    The stations' distributions are stored at ``path``. One whose components depend on each other
-    almost exactly has no meaningful distance, and its station is left out.
+    The stations' distributions are stored in ``root/distributions``. One whose components depend on
+    each other almost exactly has no meaningful distance, and its station is left out.
     """
     vectors = checkpointed(hourly.dropna(subset=_NAMES))
     whitening = F.pandas_udf(_whitening, "array<double>")("covariance")
-    models = save(station_distributions(vectors), path).withColumn("whitening", whitening)
+    distributions = save(station_distributions(vectors), f"{root}/distributions")
+    models = distributions.withColumn("whitening", whitening)
 
     centred = [F.col(name) - F.col("mean")[i] for i, name in enumerate(_NAMES)]
     whitened = [

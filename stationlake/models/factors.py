@@ -38,9 +38,9 @@ _SETTLED_CHANGE = 0.02
 
 
 def source_factors(
-    hourly: DataFrame, path: str, tracers: Mapping[str, Mapping[str, float]] = TRACERS
+    hourly: DataFrame, root: str, tracers: Mapping[str, Mapping[str, float]] = TRACERS
 ) -> DataFrame:
-    """Split each station-hour's pollution among the sources, and store their profiles at ``path``.
+    """Split each station-hour's pollution among the sources, and store ``root/profiles``.
 
     A ``contribution`` of 1 is the network's mean level averaged over the pollutants, and an
     hour's ``share`` values add up to 1. An hour needs as many pollutants as there are sources.
@@ -52,7 +52,7 @@ def source_factors(
     profiles = _fit_profiles(hours.select(_NAMES), scales, _normalized(start))
 
     stored = {"source": list(tracers), **dict(zip(_NAMES, (profiles * scales).T))}
-    save(hours.sparkSession.createDataFrame(pa.table(stored)), path)
+    save(hours.sparkSession.createDataFrame(pa.table(stored)), f"{root}/profiles")
 
     def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +112,13 @@ def _mixes(levels: np.ndarray, present: np.ndarray, profiles: np.ndarray) -> np.
 
 
 def _non_negative_solutions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve many small non-negative least-squares systems exactly, by trying each set of sources."""
+    """Solve many small non-negative least-squares systems by trying each set of sources."""
     n, size = target.shape
     best, best_gain = np.zeros((n, size)), np.zeros(n)
     for count in range(1, size + 1):
         for used in map(list, combinations(range(size), count)):
-            trial = np.zeros((n, size))
-            trial[:, used] = np.linalg.solve(gram[:, used][..., used], target[:, used, None])[..., 0]
+            trial, reduced = np.zeros((n, size)), gram[:, used][..., used]
+            trial[:, used] = np.linalg.solve(reduced, target[:, used, None])[..., 0]
             gain = np.where((trial >= 0).all(axis=1), (trial * target).sum(axis=1), 0)
             better = gain > best_gain
             best[better], best_gain[better] = trial[better], gain[better]

@@ -16,8 +16,11 @@ MIN_SHARED_HOURS = 24
 MIN_CORRELATION = 0.92
 
 _HOURS_PER_BLOCK = 1024
-_SIDE = "mean_{0} double, squares_{0} double, min_{0} double, max_{0} double"
-_MOMENTS = f"a bigint, b bigint, n bigint, products double, {_SIDE.format('a')}, {_SIDE.format('b')}"
+_MOMENTS = (
+    "a bigint, b bigint, n bigint, products double, "
+    "mean_a double, squares_a double, min_a double, max_a double, "
+    "mean_b double, squares_b double, min_b double, max_b double"
+)
 
 
 def similar_station_groups(hourly: DataFrame, stations: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def station_correlations(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     blocks = (
         hourly.where(F.col("no2").isNotNull())
         .join(stations, "station")
-        .select("station_id", "hour", "no2", F.floor(F.col("hour") / _HOURS_PER_BLOCK).alias("block"))
+        .select("station_id", "hour", "no2")
+        .withColumn("block", F.floor(F.col("hour") / _HOURS_PER_BLOCK))
         .groupBy("block")
         .applyInPandas(_block_moments, _MOMENTS)
     )

@@ -5,7 +5,6 @@ bounds how far away its neighbours can be, and then only the cells whose border
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,15 +41,16 @@ def similar_days(profiles: DataFrame, count: int = 5, reach: float = 1.0) -> Dat
 
     @F.pandas_udf("array<int>")
     def cells_within(profile: pd.Series, radius: pd.Series) -> pd.Series:
-        return pd.Series(list(_cells_within(np.stack(profile), radius.to_numpy(), pivots)))
+        return pd.Series(_cells_within(np.stack(profile), radius.to_numpy(), pivots))
 
     own_cell = cells_within("profile", F.lit(0.0))[0]
     candidates = candidates.select(*_DAY, "profile", own_cell.alias("cell"))
     at_home = profiles.withColumns({"cell": own_cell, "bound": F.lit(math.inf)})
     found = checkpointed(_search(at_home, candidates, count))
 
-    bound = F.when(F.count("*") == count, F.max("distance")).alias("bound")
-    bounded = profiles.join(found.groupBy(_DAY).agg(bound), _DAY, "left").fillna({"bound": math.inf})
+    farthest = F.when(F.count("*") == count, F.max("distance"))
+    bounds = found.groupBy(_DAY).agg(farthest.alias("bound"))
+    bounded = profiles.join(bounds, _DAY, "left").fillna({"bound": math.inf})
     other_cells = F.slice(cells_within("profile", F.col("bound") * reach), 2, n_pivots)
     further = _search(bounded.withColumn("cell", F.explode(other_cells)), candidates, count)
 
@@ -64,7 +64,7 @@ def similar_days(profiles: DataFrame, count: int = 5, reach: float = 1.0) -> Dat
 
 
 def _search(searches: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Each search's best candidates in its ``cell``. A busy cell's searches are split over tasks."""
+    """Each search's best candidates in its ``cell``. Busy cells are split over several tasks."""
     searches = checkpointed(searches)
     parts = searches.groupBy("cell").agg(F.ceil(F.count("*") / _SEARCHES_PER_TASK).alias("parts"))
 
@@ -109,7 +109,7 @@ def _nearest(searches: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     )
 
 
-def _cells_within(points: np.ndarray, radii: np.ndarray, pivots: np.ndarray) -> Iterator[np.ndarray]:
+def _cells_within(points: np.ndarray, radii: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
     """For each point its own cell, followed by the cells whose border is nearer than its radius."""
     squared = _squared_distances(points, pivots)
     own = squared.argmin(axis=1)
@@ -118,7 +118,7 @@ def _cells_within(points: np.ndarray, radii: np.ndarray, pivots: np.ndarray) ->
     border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
     near = border < radii[:, None]
     near[np.arange(len(points)), own] = False
-    return (np.append(cell, np.flatnonzero(others)) for cell, others in zip(own, near))
+    return [np.append(cell, np.flatnonzero(others)) for cell, others in zip(own, near)]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import clock
 from stationlake.functions.rules import exceeds
 from stationlake.models.training import SEASON, fit, log_level, predict_level, report
-from stationlake.operators.cleaning import Limits
+from stationlake.operators.cleaning import Limits, limits_for
 from stationlake.storage.scratch import checkpointed
 
 TRAIN_BEFORE = "2025-01-01"
@@ -35,7 +35,7 @@ def no2_forecast(hourly: DataFrame, root: str, train_before: str = TRAIN_BEFORE)
     features = {"same_hour": log_level("day_before"), "recent": log_level("recent_mean"), **SEASON}
     train, unseen = _split(cases, train_before)
     scored = predict_level(train, unseen, features, F.col("day_before"), root)
-    report(scored.agg(_rmse("level").alias("rmse"), _rmse("day_before").alias("baseline_rmse")), root)
+    report(_errors(scored, baseline="day_before"), root)
     return scored.drop("recent_mean").withColumnRenamed("level", "predicted")
 
 
@@ -63,7 +63,7 @@ def weather_adjusted_no2(
     usual = train.groupBy("station").agg(F.avg("observed").alias("usual"))
     baseline = F.coalesce("usual", train.select(F.avg("observed")).scalar())
     compared = scored.join(usual, "station", "left").withColumn("baseline", baseline)
-    report(compared.agg(_rmse("level").alias("rmse"), _rmse("baseline").alias("baseline_rmse")), root)
+    report(_errors(compared, baseline="baseline"), root)
     return scored.drop("vv", "tmp").withColumnRenamed("level", "expected")
 
 
@@ -102,21 +102,19 @@ def exceedance_warning(
     hourly: DataFrame, limits: Limits, root: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
     """The probability that a station exceeds any hourly limit within the next three hours."""
-    watched = {
-        code.lower(): limit.hourly for code, limit in limits.items() if limit.hourly is not None
-    }
+    watched = {code.lower(): limit for code, limit in limits_for(limits, "hourly").items()}
     cases = checkpointed(_warning_cases(hourly, watched))
     features = {
         "load_now": log_level("load"),
         "load_before": log_level("previous_load"),
         "above_now": "double(above)",
         "dilution": log_level("vv"),
-        **{f"log_{name}": log_level(name) for name in sorted(watched)},
+        **{f"log_{name}": log_level(name) for name in watched},
     }
     earlier, unseen = _split(cases, train_before)
     # The last hours before the split are left out, because their outcome lies beyond it.
-    outcome_known = F.col("hour_start") + clock.hours(WARNING_HOURS) < clock.wall_clock(train_before)
-    train = earlier.where(outcome_known)
+    last_outcome_hour = F.col("hour_start") + clock.hours(WARNING_HOURS)
+    train = earlier.where(last_outcome_hour < clock.wall_clock(train_before))
 
     rate = train.select(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
@@ -161,5 +159,8 @@ def _split(cases: DataFrame, train_before: str) -> tuple[DataFrame, DataFrame]:
     return cases.where(earlier), cases.where(~earlier)
 
 
-def _rmse(estimate: str) -> Column:
-    return F.sqrt(F.avg((F.col(estimate) - F.col("observed")) ** 2))
+def _errors(scored: DataFrame, baseline: str) -> DataFrame:
+    def rmse(estimate: str) -> Column:
+        return F.sqrt(F.avg((F.col(estimate) - F.col("observed")) ** 2))
+
+    return scored.agg(rmse("level").alias("rmse"), rmse(baseline).alias("baseline_rmse"))

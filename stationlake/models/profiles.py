@@ -28,10 +28,10 @@ def day_profiles(hourly: DataFrame) -> DataFrame:
     )
 
 
-def day_profile_clusters(profiles: DataFrame, path: str, n_clusters: int = 6) -> DataFrame:
+def day_profile_clusters(profiles: DataFrame, root: str, n_clusters: int = 6) -> DataFrame:
     """Sort station-days by k-means into typical shapes: profiles divided by their own mean.
 
-    The clusters' centres are stored at ``path``, and ``distance`` is to a day's own centre.
+    The clusters' centres are stored in ``root/centres``, and ``distance`` is to a day's own centre.
     """
     total = F.aggregate("profile", F.lit(0.0), lambda so_far, value: so_far + value)
     days = checkpointed(
@@ -42,7 +42,8 @@ def day_profile_clusters(profiles: DataFrame, path: str, n_clusters: int = 6) ->
     )
     members = _assigned(days, n_clusters)
     centre = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS))).alias("centre")
-    centres = save(members.groupBy("cluster").agg(F.count("*").alias("n_days"), centre), path)
+    clusters = members.groupBy("cluster").agg(F.count("*").alias("n_days"), centre)
+    centres = save(clusters, f"{root}/centres")
 
     squares = F.zip_with("shape", "centre", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

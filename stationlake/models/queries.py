@@ -44,7 +44,7 @@ def robust_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual every hour is for its station."""
     hourly = Dataset(spark, data_dir).hourly(anomalies.COMPONENTS)
-    return anomalies.anomaly_scores(hourly, run_folder(spark, "station_distributions"))
+    return anomalies.anomaly_scores(hourly, run_folder(spark, "anomaly_scores"))
 
 
 def similar_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,10 @@ def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort station-days into six typical daily shapes of NO2."""
     profiles = shapes.day_profiles(Dataset(spark, data_dir).hourly(["NO2"]))
-    return shapes.day_profile_clusters(profiles, run_folder(spark, "day_shapes"))
+    return shapes.day_profile_clusters(profiles, run_folder(spark, "day_profile_clusters"))
 
 
 def source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each station's hourly pollution into traffic, dust and regional background."""
     hourly = Dataset(spark, data_dir).hourly(POLLUTANTS)
-    return factors.source_factors(hourly, run_folder(spark, "source_profiles"))
+    return factors.source_factors(hourly, run_folder(spark, "source_factors"))

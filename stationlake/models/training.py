@@ -1,7 +1,7 @@
 """Fitting, storing and reporting on the supervised models.
 
-Features are SQL expressions inside the stored pipeline, so a model loaded from ``root/model``
-scores new cases with nothing but Spark. ``root/metrics`` holds its accuracy on unseen cases.
+Features are SQL expressions stored with the model, so one loaded from ``root/model`` scores new
+cases with nothing but Spark. ``root/metrics`` holds its accuracy on unseen cases.
 """
 
 import logging
@@ -17,6 +17,9 @@ from stationlake.storage.tables import save
 
 logger = logging.getLogger(__name__)
 
+# SQL expressions by the name of the feature.
+Features = Mapping[str, str]
+
 SEASON = {
     "season_sin": "sin(2 * pi() * dayofyear(hour_start) / 365.25)",
     "season_cos": "cos(2 * pi() * dayofyear(hour_start) / 365.25)",
@@ -33,22 +36,20 @@ def log_level(name: str) -> str:
     return f"log1p(if({name} < 0, 0, {name}))"
 
 
-def fit(train: DataFrame, features: Mapping[str, str], model: Estimator, root: str) -> PipelineModel:
+def fit(train: DataFrame, features: Features, model: Estimator, root: str) -> PipelineModel:
     """Fit a model of ``label`` on the features, the station and the time slot, and store it.
 
     A missing feature counts as its training mean, and an unseen station as an average one.
     """
     means = train.selectExpr(*(f"avg({sql}) AS {name}" for name, sql in features.items())).first()
     filled = [f"coalesce({sql}, {means[name] or 0}D) AS {name}" for name, sql in features.items()]
+    derived = ", ".join([f"{_TIME_SLOT} AS slot", *filled])
+    numbers, indicators = ["station_no", "slot_no"], ["stations", "slots"]
     stages = [
-        SQLTransformer(
-            statement=f"SELECT *, {_TIME_SLOT} AS slot, {', '.join(filled)} FROM __THIS__"
-        ),
-        StringIndexer(
-            inputCols=["station", "slot"], outputCols=["station_no", "slot_no"], handleInvalid="keep"
-        ),
-        OneHotEncoder(inputCols=["station_no", "slot_no"], outputCols=["stations", "slots"]),
-        VectorAssembler(inputCols=[*features, "stations", "slots"], outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
+        StringIndexer(inputCols=["station", "slot"], outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=indicators),
+        VectorAssembler(inputCols=[*features, *indicators], outputCol="features"),
         model,
     ]
     fitted = Pipeline(stages=stages).fit(train)
@@ -57,7 +58,7 @@ def fit(train: DataFrame, features: Mapping[str, str], model: Estimator, root: s
 
 
 def predict_level(
-    train: DataFrame, unseen: DataFrame, features: Mapping[str, str], fallback: Column, root: str
+    train: DataFrame, unseen: DataFrame, features: Features, fallback: Column, root: str
 ) -> DataFrame:
     """Learn ``observed`` by ridge regression on a log scale, and add ``level`` to unseen cases.
 

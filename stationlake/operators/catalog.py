@@ -7,6 +7,7 @@ from stationlake.errors import AmbiguousStation, UnknownStation
 from stationlake.functions.naming import MAX_NAME_LENGTH, station_slug
 from stationlake.functions.rules import first_that_applies
 from stationlake.operators.layout import broadcast_if_small
+from stationlake.storage.scratch import checkpointed
 
 _GRAM_LENGTH = 4
 _LABELS_IN_MESSAGE = 10
@@ -81,7 +82,7 @@ def resolve_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     text = F.col("station_text")
     texts = rows.select(text).distinct().withColumn("gram", F.lower(text).substr(1, _GRAM_LENGTH))
     exact = F.bool_or(F.col("station") == text)
-    matches = (
+    matches = checkpointed(
         texts.join(_label_grams(stations), "gram")
         .where(F.lower("station").contains(F.lower(text)))
         .groupBy(text)
@@ -90,7 +91,7 @@ def resolve_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
             F.when(exact, text).when(F.count("*") == 1, F.min("station")).alias("station"),
         )
     )
-    return rows.join(matches, "station_text", "left").fillna({"n_hits": 0})
+    return rows.join(broadcast_if_small(matches), "station_text", "left").fillna({"n_hits": 0})
 
 
 def _label_grams(stations: DataFrame) -> DataFrame:

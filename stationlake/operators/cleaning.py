@@ -7,6 +7,7 @@ reports, which is what allows the reports to use a window or a model per station
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,15 @@ def read_limits(parameter_limits: DataFrame) -> Limits:
     return {row.code: Limit(row.low, row.high, row.hourly_limit, row.daily_limit) for row in rows}
 
 
+def limits_for(limits: Limits, period: Literal["hourly", "daily"]) -> dict[str, float]:
+    """The limit for hourly or daily means of each code that has one, in the order of the codes."""
+    values = {code: getattr(limits[code], period) for code in CODES if code in limits}
+    return {code: value for code, value in values.items() if value is not None}
+
+
 def limited_codes(limits: Limits) -> Sequence[str]:
     """The codes to read for a check against limits; the pollutants if no code has a limit."""
-    limited = {code for code, limit in limits.items() if (limit.hourly, limit.daily) != (None, None)}
-    return [code for code in CODES if code in limited] or POLLUTANTS
+    return list(limits_for(limits, "hourly") | limits_for(limits, "daily")) or POLLUTANTS
 
 
 def sql_number(value: float | None) -> str:
@@ -50,12 +56,11 @@ def sql_number(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{value!r}')"
 
 
-def limit_for_parameter(limits: Limits, period: str) -> Column:
-    """The ``hourly`` or ``daily`` limit of each row's ``parameter``; null if it has none."""
-    cases = (
-        f"WHEN '{code}' THEN {sql_number(getattr(limits.get(code), period, None))}" for code in CODES
-    )
-    return F.expr(f"CASE parameter {' '.join(cases)} END")
+def limit_for_parameter(limits: Limits, period: Literal["hourly", "daily"]) -> Column:
+    """The limit of each row's ``parameter``; null if it has none."""
+    values = limits_for(limits, period)
+    cases = " ".join(f"WHEN '{code}' THEN {sql_number(values.get(code))}" for code in CODES)
+    return F.expr(f"CASE parameter {cases} END")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,7 +81,8 @@ def measurable(name: str, limits: Limits) -> str:
     limit = limits.get(name.upper())
     if limit is None:
         return sql_number(None)
-    return f"if({name} >= {sql_number(limit.low)} AND {name} <= {sql_number(limit.high)}, {name}, NULL)"
+    low, high = sql_number(limit.low), sql_number(limit.high)
+    return f"if({name} >= {low} AND {name} <= {high}, {name}, NULL)"
 
 
 def clean_values(readings: DataFrame, limits: Limits, codes: Sequence[str] = CODES) -> DataFrame:

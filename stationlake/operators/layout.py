@@ -17,6 +17,6 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give costly per-row work a task on every core, shuffling only if there are fewer."""
+    """Give costly work on a stored table a task on every core, shuffling only if it has fewer."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

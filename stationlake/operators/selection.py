@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,5 +68,6 @@ def station_extract(
 
 def by_arrival(rows: DataFrame, *cuts: str, column: str = "received_at") -> list[DataFrame]:
     """Split a table at the given arrival times into successive deliveries that hold every row."""
-    delivery = sum((F.col(column) >= clock.wall_clock(cut)).cast("int") for cut in cuts)
-    return [rows.where(F.lit(delivery) == number) for number in range(len(cuts) + 1)]
+    reached = [F.col(column) >= clock.wall_clock(cut) for cut in cuts]
+    bounds = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [rows.where(after_start & ~after_end) for after_start, after_end in bounds]

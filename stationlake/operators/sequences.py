@@ -36,7 +36,12 @@ def bracket(value: str, share: float) -> Column:
 
 
 def values_at_ranks(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, count: Column, **ranks: Column
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: Column,
+    **ranks: Column,
 ) -> DataFrame:
     """Add exact order statistics to ``groups``, however many rows one group has.
 

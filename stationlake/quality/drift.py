@@ -18,12 +18,10 @@ def against_network(means: DataFrame, period: str) -> DataFrame:
     ``means`` has one row per station and period, so a median is taken over the catalog at most.
     Periods in which fewer than five stations measured the parameter are left out.
     """
-    together = f"OVER (PARTITION BY {period})"
-    network = for_each_value(
-        means, f"count({{0}}) {together} AS {{0}}_count", f"median({{0}}) {together} AS {{0}}_median"
-    )
+    count = f"count({{0}}) OVER (PARTITION BY {period}) AS {{0}}_count"
+    median = f"median({{0}}) OVER (PARTITION BY {period}) AS {{0}}_median"
     paired = by_parameter(
-        means.selectExpr("*", *network),
+        means.selectExpr("*", *for_each_value(means, count, median)),
         ["station", period],
         network=f"if({{0}}_count >= {MIN_NETWORK_STATIONS}, {{0}}_median, NULL)",
     )

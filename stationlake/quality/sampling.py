@@ -17,7 +17,8 @@ def review_sample(readings: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     population = readings.select(
         "station", month_start("ts").alias("month_start"), "reading_id", "ts"
     ).distinct()
-    lottery = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), "reading_id"), "reading_id")
+    ticket = F.xxhash64(F.lit(seed), "reading_id")
+    lottery = Window.partitionBy(stratum).orderBy(ticket, "reading_id")
     drawn = population.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
     n = F.count("*")
     weights = population.groupBy(stratum).agg((n / F.least(n, F.lit(size))).alias("weight"))

@@ -4,6 +4,6 @@ SELECT s.station, month_start, code AS parameter, count(value) AS n_hours,
 FROM stations s
 CROSS JOIN months
 CROSS JOIN parameter_limits
-LEFT JOIN hourly h
-    ON h.station = s.station AND h.parameter = code AND date_trunc('month', hour_start) = month_start
+LEFT JOIN hourly h ON h.station = s.station AND h.parameter = code
+    AND date_trunc('month', hour_start) = month_start
 GROUP BY s.station, month_start, code

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import clock
 from stationlake.functions.rules import comparable, exceeds
-from stationlake.operators.cleaning import Limits, exceeding_hours, limit_for_parameter, sql_number
+from stationlake.operators.cleaning import (
+    Limits,
+    exceeding_hours,
+    limit_for_parameter,
+    limits_for,
+    sql_number,
+)
 from stationlake.operators.reshape import summarize_parameters, values_in
 from stationlake.operators.sequences import merge_spans
 from stationlake.reports.summaries import MIN_HOURS_PER_DAY, daily_statistics
@@ -105,7 +111,7 @@ def pollution_episodes(hourly: DataFrame, limits: Limits) -> DataFrame:
 
 def limit_alerts(hourly: DataFrame, limits: Limits, min_hours: int = 3) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours with one station above an hourly limit."""
-    hours = exceeding_hours(hourly, limits).withColumns({"start": F.col("hour"), "end": F.col("hour")})
+    hours = exceeding_hours(hourly, limits).selectExpr("*", "hour AS start", "hour AS end")
     runs = merge_spans(hours, ["station", "parameter"], gap=F.lit(1), peak=F.max("value"))
     return runs.where(F.col("end") - F.col("start") + 1 >= min_hours).select(
         "station",
@@ -123,7 +129,7 @@ def air_quality_index(hourly: DataFrame, limits: Limits) -> DataFrame:
     """
 
     def sub_index(name: str) -> str:
-        limit = sql_number(getattr(limits.get(name.upper()), "hourly", None))
+        limit = sql_number(limits_for(limits, "hourly").get(name.upper()))
         return f"if({limit} > 0, 100 * {name} / {limit}, NULL)"
 
     names = sorted(values_in(hourly))

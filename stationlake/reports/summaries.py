@@ -104,8 +104,9 @@ def period_rollup(hourly: DataFrame) -> DataFrame:
         .when(month.isNull(), F.format_string("%04d", year))
         .otherwise(F.format_string("%04d-%02d", year, month))
     )
-    year_before = Window.partitionBy("parameter", "station", month).orderBy(year).rangeBetween(-1, -1)
-    return totals.withColumn("mean_year_before", F.max("mean_value").over(year_before)).select(
+    over_the_years = Window.partitionBy("parameter", "station", month).orderBy(year)
+    year_before = F.max("mean_value").over(over_the_years.rangeBetween(-1, -1))
+    return totals.withColumn("mean_year_before", year_before).select(
         "parameter",
         F.when(F.col("station").isNull(), "network").otherwise("station").alias("scope"),
         F.coalesce("station", F.lit("all")).alias("station"),

@@ -141,9 +141,10 @@ def _table_of_contents(sheets: list[int]) -> dict[str, str]:
         return f'<Relationships xmlns="{_PACKAGE_NS}/relationships">{entries}</Relationships>'
 
     parts = [f"worksheets/sheet{n}.xml" for n in sheets]
+    kinds = {"workbook.xml": "sheet.main", **dict.fromkeys(parts, "worksheet")}
     types = "".join(
         f'<Override PartName="/xl/{part}" ContentType="{_PART_TYPE.format(kind)}"/>'
-        for part, kind in {"workbook.xml": "sheet.main", **dict.fromkeys(parts, "worksheet")}.items()
+        for part, kind in kinds.items()
     )
     names = "".join(f'<sheet name="Datos {n}" sheetId="{n}" r:id="rId{n}"/>' for n in sheets)
     return {

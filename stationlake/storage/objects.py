@@ -76,7 +76,7 @@ def put_files(files: DataFrame, root: str) -> None:
                     stream.write(content.as_py())
             yield batch.select(["landing_key"])
 
-    stored = spread(files.select("landing_key", "content")).mapInArrow(put, "landing_key string")
+    stored = files.select("landing_key", "content").mapInArrow(put, "landing_key string")
     stored.write.format("noop").mode("append").save()
 
 

@@ -6,6 +6,7 @@ stop while it is being published loses nothing: the next writer finishes it. Eac
 have one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -49,7 +50,7 @@ def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> No
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table at ``path``. Staged changes wait in ``changes_path``, by default beside it."""
+    """A Parquet table at ``path``. Staged changes wait in ``changes_path``, or beside it."""
 
     spark: SparkSession
     path: str
@@ -65,10 +66,10 @@ class StoredTable:
             stored = self.spark.read.schema(self.schema).parquet(self.path)
         return stored.selectExpr(*self._columns)
 
-    def read_folders(self, values: Iterable[object]) -> DataFrame:
-        """The rows with one of the values in the first partition column. Lists no other folder."""
-        wanted = {f"{self.partition_by[0]}={value}" for value in values}
-        paths = [f"{self.path}/{name}" for name in self._folder.names() if name in wanted]
+    def read_folders(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
+        """The rows of some partitions, each given by its leading values. Lists no other folder."""
+        names = filter(self._folder.exists, map(self._folder_name, partitions))
+        paths = [f"{self.path}/{name}" for name in names]
         if not paths:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -89,9 +90,7 @@ class StoredTable:
         folder, nothing = self._folder, self._no_rows().drop(*self.partition_by)
 
         def clear_one(partition: Row) -> None:
-            name = "/".join(f"{column}={partition[column]}" for column in self.partition_by)
-            if name.count("/") >= len(self.partition_by):
-                raise ValueError(f"{name!r} is not the name of a partition")
+            name = self._folder_name(partition)
             if folder.exists(name):
                 write_folders(nothing, f"{folder.uri}/{name}", ())
 
@@ -142,6 +141,11 @@ class StoredTable:
         changes.create("done")
         changes.move(f"open/{marker}", changes, f"done/{name}")
 
+    def _folder_name(self, values: Sequence[object]) -> str:
+        if not values or not all(re.fullmatch(r"[\w-]+", str(value)) for value in values):
+            raise ValueError(f"{values!r} does not name a partition")
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
+
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 

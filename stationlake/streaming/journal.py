@@ -50,7 +50,9 @@ class Journal:
     def add(self, readings: DataFrame) -> None:
         """Store readings as this batch's entry. A replay writes the same entry again."""
         place = {"day": day_of("ts"), "month_start": month_start("ts"), "batch": self._number}
-        self._table.overwrite(by_folder(readings.withColumns(place), ["month_start"]))
+        entry = by_folder(readings.withColumns(place), ["month_start"])
+        # Sorted by day, so that later reads skip the row groups of other days.
+        self._table.overwrite(entry.sortWithinPartitions(*_FOLDERS, "day"))
 
     def add_unseen(self, readings: DataFrame) -> StationDays:
         """Store one copy of each reading that no earlier batch brought. Returns the days touched.
@@ -64,7 +66,7 @@ class Journal:
 
     def read(self, days: StationDays) -> DataFrame:
         """The stored readings of the given station-days, with the ``batch`` that brought each."""
-        stored = self._table.read_folders(days.months)
+        stored = self._table.read_folders([month] for month in days.months)
         if days.dates:
             stored = stored.where(F.col("day").between(days.dates[0], days.dates[-1]))
         return stored.join(days.rows, STATION_DAY, "left_semi")

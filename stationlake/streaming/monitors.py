@@ -14,6 +14,7 @@ from stationlake.operators.sequences import merge_spans
 from stationlake.parameters import value_columns
 from stationlake.reports.limits import limit_alerts
 from stationlake.reports.summaries import rolling_means
+from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import StoredTable
 from stationlake.streaming.feed import Batch, for_each_batch
@@ -23,6 +24,9 @@ PARTICLES = ("PM10", "PM25")
 MAX_SPELL_BREAK_MINUTES = 90
 SILENT_AFTER_HOURS = 24
 
+# Every state partition writes files in every batch, and one row per station needs only a few.
+_BOARD_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def window_table(spark: SparkSession, root: str) -> StoredTable:
     """The windows that :func:`keep_rolling_means` keeps. One without a usable value counts 0."""
@@ -178,7 +182,8 @@ def keep_latest_values(
 
     sensors = summarize_parameters(readings, ["station"], latest=newest_usable)
     values = sensors.where(F.col("latest").isNotNull()).select("station", "parameter", "latest.*")
-    return for_each_batch(values, publish, checkpoint, every, mode="complete")
+    with settings(readings.sparkSession, _BOARD_SETTINGS):
+        return for_each_batch(values, publish, checkpoint, every, mode="complete")
 
 
 def _narrowed(readings: DataFrame, codes: Sequence[str]) -> DataFrame:

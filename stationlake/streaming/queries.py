@@ -20,7 +20,7 @@ _RESTART = "2025-07-01"
 
 
 def _replayed(data: Dataset, name: str, job: Job, **deliveries: list[DataFrame]) -> str:
-    """Replay deliveries through a job that takes feeds, ``root`` and ``checkpoint``; give the root."""
+    """Replay deliveries through a job in a new run folder, and return the root of its tables."""
     folder = run_folder(data.spark, name)
     root = f"{folder}/output"
     replay(partial(job, root=root, checkpoint=f"{folder}/progress"), f"{folder}/inbox", deliveries)
@@ -39,7 +39,8 @@ def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = partial(ingest.incremental_landing, stations=data.stations)
     deliveries = by_arrival(data.readings, "2025-01-01", _RESTART)
-    return LandingZone(spark, _replayed(data, "incremental_landing", job, readings=deliveries)).read()
+    root = _replayed(data, "incremental_landing", job, readings=deliveries)
+    return LandingZone(spark, root).read()
 
 
 def stream_raw_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:

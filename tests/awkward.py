@@ -28,10 +28,14 @@ REPORTING = [
 LABELS = [*REPORTING, "Paseo Nº 2", "Paseo Nº 2 (Depósito)", "x" * 201]
 TYPED = [
     *LABELS,
-    *("quelmor", "Paseo", "Plaza Quelmor ", "Plza Qelmor", "Plaza Quelmorxxxx", "08", "", "..", None),
+    *("quelmor", "Paseo", "Plaza Quelmor ", "Plza Qelmor", "Plaza Quelmorxxxx"),
+    *("08", "", "..", None),
     unicodedata.normalize("NFD", CONFIGURED_STATION),
 ]
-FAMILIES = ["METEO", "CONTAMINANTE"] * 4 + ["meteo", "contaminantes", "METEO\n", "../x", "ß", "", None]
+FAMILIES = [
+    *["METEO", "CONTAMINANTE"] * 4,
+    *("meteo", "contaminantes", "METEO\n", "../x", "ß", "", None),
+]
 
 _STRETCHES = {
     "1969-12-31 21:00": 6,
@@ -163,7 +167,7 @@ def _export_lines() -> list[dict]:
         return ";".join([station, ts, first, *["-2.50"] * (n_values - 2), ""])
 
     numbers = ["", "007", "-0", "1.", ".5", "+1", "1e3", "1,5", " 1", "NaN", "-", "١", "1d"]
-    times = ["2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01 00:00"]
+    times = ["2024-02-30 00:00:00", *(f"2024-01-01 {t}" for t in ("24:00:00", "00:00:60", "00:00"))]
     texts = [
         *(None, "", " ", line(), line(), line() + "\n", line() + line()),
         *(line(station=station) for station in ("", " ", '"B', "観測局")),

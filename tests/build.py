@@ -34,8 +34,8 @@ def catalog(spark: SparkSession, *labels: str) -> DataFrame:
 
 
 def reading(reading_id, station, ts, received_at=None, **values) -> dict:
-    received_at = at(received_at or ts or "2024-01-01")
-    return dict(reading_id=reading_id, station=station, ts=at(ts), received_at=received_at, **values)
+    times = {"ts": at(ts), "received_at": at(received_at or ts or "2024-01-01")}
+    return dict(reading_id=reading_id, station=station, **times, **values)
 
 
 def request(request_id, station, family, date_from, date_to, time_from=None, time_to=None) -> dict:

@@ -40,7 +40,7 @@ def test_following_a_folder_equals_a_backfill(spark, run, awkward_tables, tmp_pa
 
 def test_one_landing_through_its_whole_life(spark, run, root, tmp_path):
     assert run("backfill", "--root", root, "--station", "007", *MARCH) == 0
-    assert run("catch-up", "--root", root, "--first-month", "2024-02", "--last-month", "2024-03") == 0
+    assert run("catch-up", "--root", root, "--last-month", "2024-03") == 0
     assert run("correct", "--root", root) == 0
     assert run("compact", "--root", root, "--archive", tmp_path / "archive") == 0
     recorded = LandingZone(spark, root).ledger.read().groupBy().sum("n_rows").first()[0]

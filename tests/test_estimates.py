@@ -50,7 +50,8 @@ def test_reporting_minutes_are_within_five_percent(spark, tables):
     for row in estimates:
         this = pd.Period(row.month_start, "M")
         assert row.n_rows == (month == this).sum()
-        for name, chosen in {"minutes_in_month": month == this, "minutes_so_far": month <= this}.items():
+        counted = {"minutes_in_month": month == this, "minutes_so_far": month <= this}
+        for name, chosen in counted.items():
             exact = len(rows[chosen].drop_duplicates(["station", "minute"]))
             assert abs(row[name] - exact) <= max(2, 0.05 * exact)
 

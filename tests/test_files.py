@@ -73,7 +73,8 @@ def test_migration_refiles_under_labels_and_true_families(spark, root):
         download(3, b"c", family="CONTAMINANTE"),
         download(4, b"d", station="Norte"),
     ]
-    mapping = migrate_keys(table(spark, "raw_files", downloads), catalog(spark, "Plaza Mayor"), root)
+    stations = catalog(spark, "Plaza Mayor")
+    mapping = migrate_keys(table(spark, "raw_files", downloads), stations, root)
     actions = [action for _, action in rows_of(mapping, "seq", "action")]
     assert actions == ["superseded", "moved", "kept", "unresolved"]
     assert stored_files(root) == {
@@ -174,9 +175,13 @@ def test_an_export_continues_on_further_sheets_and_loses_nothing(spark, root):
         described = export_workbooks(table(spark, "readings", rows), march, root, sheet_rows=3)
 
     files = stored_files(root)
-    counts = {"CONTAMINANTE/A": (5, 0), "CONTAMINANTE/B": (0, 0), "METEO/A": (5, 6), "METEO/B": (0, 0)}
-    keys = [f"2024/3/{name}.xlsx" for name in counts]
-    assert rows_of(described) == [(k, *n, len(files[k])) for k, n in zip(keys, counts.values())]
+    assert dict(rows_of(described, "landing_key", "n_bytes")) == {k: len(files[k]) for k in files}
+    assert rows_of(described, "landing_key", "n_readings", "n_values") == [
+        ("2024/3/CONTAMINANTE/A.xlsx", 5, 0),
+        ("2024/3/CONTAMINANTE/B.xlsx", 0, 0),
+        ("2024/3/METEO/A.xlsx", 5, 6),
+        ("2024/3/METEO/B.xlsx", 0, 0),
+    ]
     header, copy = dict(enumerate(HEADER, 1)), {1: "2024-03-31 02:30", 3: 1e-7}
     assert list(map(dict, read_sheets(io.BytesIO(files["2024/3/METEO/A.xlsx"])))) == [
         {1: header, 2: {1: "2024-03-01 00:00"}, 3: copy},

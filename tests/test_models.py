@@ -153,10 +153,10 @@ def test_models_without_training_cases_still_answer(spark, awkward_tables, root)
     nothing = hourly.where("hour < 0")
     assert predictions.no2_forecast(hourly, root).count() == 0
     assert predictions.exceedance_warning(nothing, data.limits, root).count() == 0
-    assert anomalies.anomaly_scores(hourly, f"{root}/a").count() == 0
+    assert anomalies.anomaly_scores(hourly, root).count() == 0
     assert similar_days(day_profiles(nothing)).count() == 0
-    assert day_profile_clusters(day_profiles(nothing), f"{root}/b").count() == 0
-    assert factors.source_factors(nothing, f"{root}/c").count() == 0
+    assert day_profile_clusters(day_profiles(nothing), root).count() == 0
+    assert factors.source_factors(nothing, root).count() == 0
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
@@ -165,7 +165,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, request, tables):
     for _, vectors in hourly_means(tables)[list(anomalies.COMPONENTS)].dropna().groupby("station"):
         if len(vectors) >= 48 and np.linalg.det(vectors.corr()) >= 1e-6:
             centred = vectors - vectors.mean()
-            scores.append((centred * (centred @ np.linalg.inv(vectors.cov())).to_numpy()).sum(axis=1))
+            weighted = centred.to_numpy() @ np.linalg.inv(vectors.cov())
+            scores.append((centred * weighted).sum(axis=1))
     expected, found = pd.concat(scores), by_hour(queries.anomaly_scores(spark, tables))
     assert found.index.equals(expected.index)
     np.testing.assert_allclose(found.score, expected, rtol=1e-9)
@@ -249,7 +250,7 @@ def test_clusters_are_settled_and_repeatable(spark, small_tables, root):
     shapes = np.stack(found.profile) / found.day_mean.to_numpy()[:, None]
     np.testing.assert_allclose(shapes.mean(axis=1), 1)
     centres = np.stack([shapes[found.cluster == cluster].mean(axis=0) for cluster in range(6)])
-    stored = spark.read.parquet(root).orderBy("cluster").collect()
+    stored = spark.read.parquet(f"{root}/centres").orderBy("cluster").collect()
     np.testing.assert_allclose([row.centre for row in stored], centres)
     distances = np.linalg.norm(shapes[:, None] - centres, axis=2)
     np.testing.assert_allclose(found.distance, distances[found.index, found.cluster])
@@ -271,7 +272,8 @@ def test_block_moments_add_up_to_the_plain_correlation(spark, awkward_tables):
     data = Dataset(spark, awkward_tables)
     ids = {row.station: row.station_id for row in data.stations.collect()}
     expected = hourly_means(awkward_tables).NO2.unstack("station").rename(columns=ids).corr()
-    pairs = station_correlations(data.hourly(["NO2"]), data.stations).where("n_hours > 24").collect()
+    correlations = station_correlations(data.hourly(["NO2"]), data.stations)
+    pairs = correlations.where("n_hours > 24").collect()
     assert len(pairs) == 21
     for pair in pairs:
         assert pair.correlation == pytest.approx(expected.loc[pair.a, pair.b], abs=1e-12)
@@ -288,7 +290,7 @@ def test_planted_sources_are_found_despite_missing_sensors(spark, root):
     )
     hidden = values.pm25[:1000].copy()
     values.loc[:999, "pm25"] = None
-    hourly = spark.createDataFrame(pa.Table.from_pandas(values.assign(station="A", hour=values.index)))
+    hourly = spark.createDataFrame(pa.table(values.assign(station="A", hour=values.index)))
 
     found = factors.source_factors(hourly, root).toArrow().to_pandas()
     np.testing.assert_allclose(found.groupby("hour_start").share.sum(), 1)
@@ -296,6 +298,6 @@ def test_planted_sources_are_found_despite_missing_sensors(spark, root):
     for position, source in enumerate(factors.TRACERS):
         assert np.corrcoef(mixes[source], strengths[:, position])[0, 1] > 0.95
 
-    profiles = spark.read.parquet(root).toArrow().to_pandas().set_index("source")
+    profiles = spark.read.parquet(f"{root}/profiles").toArrow().to_pandas().set_index("source")
     rebuilt = (mixes @ profiles).pm25.to_numpy()[:1000]
     assert rmse(rebuilt - hidden) < 0.3 * hidden.std()

@@ -48,9 +48,8 @@ def test_ranks_are_exact_in_groups_far_larger_than_the_sketch(spark, percent):
     )
     rank = F.ceil(F.col("n") * percent / 100)
     found = values_at_ranks(rows, sizes, ["key"], "x", F.count("*"), quantile=rank)
-    assert dict(rows_of(found, "key", "quantile")) == {
-        key: sorted(values)[(len(values) * percent + 99) // 100 - 1] for key, values in groups.items()
-    }
+    expected = {key: sorted(xs)[(len(xs) * percent + 99) // 100 - 1] for key, xs in groups.items()}
+    assert dict(rows_of(found, "key", "quantile")) == expected
 
 
 def test_long_chains_become_one_component(spark):

@@ -79,7 +79,8 @@ def test_the_recurring_load_adds_to_a_backfill(spark, root, deliver, replayed_ba
     ledger = LandingZone(spark, root).ledger
 
     def weather_rows():
-        return [n for _, n in rows_of(ledger.read().where("family = 'METEO'"), "date_from", "n_rows")]
+        months = rows_of(ledger.read().where("family = 'METEO'"), "date_from", "n_rows")
+        return [n_rows for _, n_rows in months]
 
     deliver(job, [reading(2, "A", "2024-04-01 10:00"), reading(3, "A", "2024-05-01 00:00")])
     assert weather_rows() == [6, 6]
@@ -125,7 +126,7 @@ def test_late_readings_join_split_and_withdraw_alerts_far_beyond_their_own_day(
             for hour, value in values.items()
         ]
         deliver(job, rows)
-        stored = rows_of(monitors.alert_table(spark, root).read(), "first_hour", "last_hour", "peak")
+        stored = rows_of(monitors.alert_table(spark, root).read().drop("station", "parameter"))
         return [((a - start) // one_hour, (b - start) // one_hour, peak) for a, b, peak in stored]
 
     high = {hour: 60.0 for hour in (*range(300), 700, 701, 702) if hour != 150}
