@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from stationlake.errors import InvalidRequest
+from stationlake.errors import InvalidRequest, VerificationFailed
 from stationlake.functions.clock import DAY_END, DAY_START
 from stationlake.landing import archive, backfill, corrections, downloads, export, extracts
 from stationlake.landing.zone import LandingZone
@@ -68,6 +68,14 @@ def _correct(data: Dataset, args: argparse.Namespace) -> None:
     corrections.apply_corrections(LandingZone(data.spark, args.root), data.table("corrections"))
 
 
+def _verify(data: Dataset, args: argparse.Namespace) -> None:
+    """Check that every folder of a landing holds the rows that the ledger records."""
+    differing = LandingZone(data.spark, args.root).discrepancies()
+    if n_keys := differing.count():
+        differing.show(truncate=False)
+        raise VerificationFailed(f"{n_keys} keys differ from the ledger; land them again")
+
+
 def _compact(data: Dataset, args: argparse.Namespace) -> None:
     """Copy a landing into a new archive of few large files."""
     archive.compact(LandingZone(data.spark, args.root), args.archive)
@@ -136,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     add("land-downloads", _land_downloads, root)
     add("migrate", _migrate, root)
     add("correct", _correct, root)
+    add("verify", _verify, root)
     add("compact", _compact, root).add_argument("--archive", required=True, help="a new folder")
     add("export", _export, root, months, times)
 
@@ -152,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 2 if its arguments cannot be run."""
+    """Run one command. Returns 2 if its arguments cannot be run, and 1 if a check fails."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
@@ -165,4 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InvalidRequest as error:
         logger.error("%s", error)
         return 2
+    except VerificationFailed as error:
+        logger.error("%s", error)
+        return 1
     return 0

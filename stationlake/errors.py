@@ -14,4 +14,4 @@ class AmbiguousStation(InvalidRequest):
 
 
 class VerificationFailed(RuntimeError):
-    """Written data does not match its source and was not published."""
+    """Stored data does not match its source or its ledger."""

@@ -1,7 +1,8 @@
 """Delivering extracts as XLSX workbooks at their storage keys.
 
-Spark orders and numbers the rows and renders their markup. A workbook is one file and so has
-one writer, but that writer only streams sorted rows into it and never holds an extract in memory.
+The unit of work is the sheet, which the format limits to about a million rows. Sheets are
+sorted, rendered, compressed and read back in parallel, so all that is left for the one writer of
+a large workbook is to copy their compressed bytes into it.
 """
 
 from collections.abc import Iterator
@@ -14,23 +15,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.operators.extraction import match_readings
-from stationlake.operators.layout import spread
+from stationlake.operators.extraction import match_readings, with_sizes
+from stationlake.operators.layout import spread_by
+from stationlake.operators.sequences import with_positions
 from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.session import ship_with_tasks
 from stationlake.sources.workbooks import TIME_HEADING
-from stationlake.sources.xlsx import MAX_ROWS, measure_sheets, write_workbook
+from stationlake.sources.xlsx import MAX_ROWS, measure_sheet, pack_sheet, write_workbook
 from stationlake.storage.objects import open_store
 from stationlake.storage.scratch import checkpointed
 
 ship_with_tasks(__name__)
 
+_SHEET = ["landing_key", "sheet"]
+_ROW_ORDER = ["ts", "reading_id"]
 _COLUMN_LETTERS = "ABCDEFGH"
 _TEXT_START, _TEXT_END = '" t="inlineStr"><is><t>', "</t></is></c>"
 
 
 def export_workbooks(
-    readings: DataFrame, extracts: DataFrame, root: str, sheet_rows: int = MAX_ROWS
+    readings: DataFrame, extracts: DataFrame, root: str, rows_per_sheet: int = MAX_ROWS - 1
 ) -> DataFrame:
     """Write one workbook per extract, replacing any older one, and describe them as read back.
 
@@ -38,81 +42,96 @@ def export_workbooks(
     extract without readings gets the header alone.
     """
     extracts = checkpointed(extracts)
-    store = open_store(readings.sparkSession, root)
-    pollutant_header, weather_header = _header(POLLUTANTS), _header(WEATHER)
+    sized = with_sizes(extracts, match_readings(readings, extracts))
+    n_sheets = F.greatest(F.ceil(F.col("n_readings") / rows_per_sheet), F.lit(1))
+    workbooks = checkpointed(sized.withColumn("n_sheets", n_sheets))
+    _bind(_packed(_rows_by_sheet(readings, workbooks, rows_per_sheet)), root)
+    return _read_back(workbooks, root)
+
+
+def _rows_by_sheet(readings: DataFrame, workbooks: DataFrame, rows_per_sheet: int) -> DataFrame:
+    """Each workbook's readings with their ``sheet``. One row of nulls stands for no readings."""
+    several = F.col("n_sheets") > 1
+    empty = workbooks.where(F.col("n_readings") == 0).select("landing_key", "family")
+    rows = (
+        match_readings(readings, workbooks.where(~several))
+        .unionByName(empty, allowMissingColumns=True)
+        .withColumn("sheet", F.lit(1).cast("bigint"))
+    )
+    if workbooks.where(several).isEmpty():
+        return rows
+    long_ones = match_readings(readings, workbooks.where(several))
+    numbered = with_positions(long_ones, ["landing_key"], _ROW_ORDER)
+    sheet = F.floor(F.col("position") / rows_per_sheet) + 1
+    return rows.unionByName(numbered.withColumn("sheet", sheet).drop("position"))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """One row per sheet with its ``packed`` bytes. Spark renders the markup, Python compresses."""
+    row_no = F.row_number().over(Window.partitionBy(_SHEET).orderBy(_ROW_ORDER)) + 1
+    opens_sheet = F.col("row_no") == "2"
+    header = F.when(F.col("family") == POLLUTANT_FAMILY, _header(POLLUTANTS))
+    markup = F.concat_ws("", F.when(opens_sheet, header.otherwise(_header(WEATHER))), _data_row())
+    rendered = (
+        spread_by(rows, _SHEET)
+        .withColumn("row_no", row_no.cast("string"))
+        .select(*_SHEET, opens_sheet.alias("opens_sheet"), markup.alias("markup"))
+    )
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = chain.from_iterable(map(_joined_by_sheet, batches))
-        for (key, family), workbook in groupby(pieces, itemgetter("landing_key", "family")):
-            header = pollutant_header if family == POLLUTANT_FAMILY else weather_header
-            sheets = (
-                chain([header], map(itemgetter("markup"), sheet))
-                for _, sheet in groupby(workbook, itemgetter("sheet"))
-            )
-            with store.replace(key) as stream:
-                write_workbook(stream, sheets)
-            yield pa.record_batch({"landing_key": [key]})
+        for (key, sheet), its_pieces in groupby(pieces, itemgetter(*_SHEET)):
+            packed = pack_sheet(sheet, map(itemgetter("markup"), its_pieces))
+            yield pa.record_batch({"landing_key": [key], "sheet": [sheet], "packed": [packed]})
 
-    written = _sheet_rows(readings, extracts, sheet_rows).mapInArrow(write, "landing_key string")
-    written.write.format("noop").mode("append").save()
-    return describe_workbooks(extracts, root)
+    return rendered.mapInArrow(pack, "landing_key string, sheet bigint, packed binary")
 
 
-def describe_workbooks(keys: DataFrame, root: str) -> DataFrame:
-    """Open the exported workbook at each ``landing_key`` and count its rows and filled values."""
-    store = open_store(keys.sparkSession, root)
+def _joined_by_sheet(batch: pa.RecordBatch) -> list[dict]:
+    """The rows of a batch with the markup of neighbours on one sheet joined into one piece."""
+    starts = np.union1d([0], np.flatnonzero(batch["opens_sheet"].to_numpy(zero_copy_only=False)))
+    stretches = pa.ListArray.from_arrays(np.append(starts, batch.num_rows), batch["markup"])
+    heads = batch.select(_SHEET).take(starts)
+    return heads.append_column("markup", pc.binary_join(stretches, "")).to_pylist()
 
-    def describe(key: str) -> dict:
-        with store.open(key) as file:
-            n_rows, n_cells = map(sum, zip(*measure_sheets(file)))
-            counts = {"n_readings": n_rows, "n_values": n_cells - n_rows, "n_bytes": file.size()}
-        return {"landing_key": key, **counts}
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(describe, batch["landing_key"].to_pylist())))
+def _bind(sheets: DataFrame, root: str) -> None:
+    store = open_store(sheets.sparkSession, root)
 
-    schema = "landing_key string, n_readings bigint, n_values bigint, n_bytes bigint"
-    return spread(keys.select("landing_key")).mapInArrow(describe_all, schema)
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for key, its_sheets in groupby(in_order, itemgetter("landing_key")):
+            with store.replace(key) as stream:
+                write_workbook(stream, map(itemgetter("packed"), its_sheets))
+            yield pa.record_batch({"landing_key": [key]})
 
+    by_workbook = spread_by(sheets, ["landing_key"]).sortWithinPartitions(_SHEET)
+    by_workbook.mapInArrow(bind, "landing_key string").write.format("noop").mode("append").save()
 
-def _sheet_rows(readings: DataFrame, extracts: DataFrame, sheet_rows: int) -> DataFrame:
-    """The ``sheet`` and ``markup`` of every row, in file order.
 
-    Each file opens with a row of no markup, so that an extract without readings has one too.
-    """
-    spark = readings.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    rows = match_readings(readings, extracts).unionByName(
-        extracts.select("landing_key", "family"), allowMissingColumns=True
+def _read_back(workbooks: DataFrame, root: str) -> DataFrame:
+    store = open_store(workbooks.sparkSession, root)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sheets = batch.to_pylist()
+            for sheet in sheets:
+                with store.open(sheet["landing_key"]) as file:
+                    sheet["n_rows"], sheet["n_cells"] = measure_sheet(file, sheet.pop("sheet"))
+                    sheet["n_bytes"] = file.size()
+            yield pa.RecordBatch.from_pylist(sheets)
+
+    numbers = F.explode(F.sequence(F.lit(1), "n_sheets")).alias("sheet")
+    measured = spread_by(workbooks.select("landing_key", numbers), _SHEET).mapInArrow(
+        measure, "landing_key string, n_rows bigint, n_cells bigint, n_bytes bigint"
     )
-    in_file = Window.partitionBy("landing_key").orderBy("ts", "reading_id")
-    counted = F.count("*").over(in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    index, data_rows = F.col("index"), sheet_rows - 1
-    return (
-        rows.repartition(tasks, "landing_key")
-        .withColumn("index", F.greatest(counted - 2, F.lit(0)))
-        .withColumn("row_no", (index % data_rows + 2).cast("string"))
-        .select(
-            "landing_key",
-            "family",
-            F.floor(index / data_rows).alias("sheet"),
-            (index % data_rows == 0).alias("opens_sheet"),
-            F.coalesce(_data_row(), F.lit("")).alias("markup"),
-        )
+    return measured.groupBy("landing_key").agg(
+        F.sum("n_rows").alias("n_readings"),
+        F.sum(F.col("n_cells") - F.col("n_rows")).alias("n_values"),
+        F.max("n_bytes").alias("n_bytes"),
     )
 
 
-def _joined_by_sheet(batch: pa.RecordBatch) -> list[dict]:
-    """The rows of a batch with the markup of neighbours on one sheet joined into one piece."""
-    starts = np.union1d([0], np.flatnonzero(batch["opens_sheet"].to_numpy(zero_copy_only=False)))
-    stretches = pa.ListArray.from_arrays(np.append(starts, batch.num_rows), batch["markup"])
-    heads = batch.drop_columns("markup").take(starts)
-    return heads.append_column("markup", pc.binary_join(stretches, "")).to_pylist()
-
-
 def _header(codes: tuple[str, ...]) -> str:
     cells = "".join(
         f'<c r="{letter}1{_TEXT_START}{text}{_TEXT_END}'

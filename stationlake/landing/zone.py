@@ -8,6 +8,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.naming import slug_key
 from stationlake.landing.ledger import Ledger
 from stationlake.operators.extraction import (
     FOLDER_COLUMNS,
@@ -50,6 +51,7 @@ class LandingZone:
 
         The extracts must have distinct keys. Other folders are not touched.
         """
+        self.table.recover()
         extracts = checkpointed(extracts)
         matched = match_readings(readings, extracts)
         sized = checkpointed(with_sizes(extracts, matched))
@@ -70,6 +72,15 @@ class LandingZone:
         """One row per landed ``reading_id`` with both families' values side by side again."""
         return side_by_side(self.read(), ["reading_id", "station", "ts"])
 
+    def discrepancies(self) -> DataFrame:
+        """The keys whose folder holds more or fewer rows than the ledger says; normally none."""
+        folders = self.read().groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("n_stored"))
+        key = slug_key(F.make_date("year", "month", F.lit(1)), "family", "station_slug")
+        stored = folders.select(key.alias("landing_key"), "n_stored")
+        recorded = self.ledger.read().selectExpr("landing_key", "n_rows AS n_recorded")
+        compared = recorded.join(stored, "landing_key", "full").fillna({"n_stored": 0})
+        return compared.where("n_recorded IS DISTINCT FROM n_stored")
+
 
 def _landed_rows(matched: DataFrame) -> DataFrame:
     # Shuffling first moves one row per reading and family instead of one per value.

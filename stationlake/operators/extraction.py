@@ -72,7 +72,7 @@ def backfill_extract(readings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def with_sizes(extracts: DataFrame, matched: DataFrame) -> DataFrame:
-    """Add each extract's ``n_rows``, ``first_ts`` and ``last_ts`` without reading any value."""
+    """Add ``n_readings``, ``n_rows``, ``first_ts`` and ``last_ts`` without reading any value."""
     sizes = matched.groupBy(*FOLDER_COLUMNS).agg(
         F.count("*").alias("n_readings"),
         F.min("ts").alias("first_ts"),
@@ -81,6 +81,6 @@ def with_sizes(extracts: DataFrame, matched: DataFrame) -> DataFrame:
     width = F.when(F.col("family") == POLLUTANT_FAMILY, len(POLLUTANTS)).otherwise(len(WEATHER))
     return (
         extracts.join(sizes, list(FOLDER_COLUMNS), "left")
-        .withColumn("n_rows", F.coalesce("n_readings", F.lit(0)) * width)
-        .drop("n_readings")
+        .fillna({"n_readings": 0})
+        .withColumn("n_rows", F.col("n_readings") * width)
     )

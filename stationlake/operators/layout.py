@@ -1,5 +1,7 @@
 """Choices about where rows are placed on the cluster."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give costly work on a stored table a task on every core, shuffling only if it has fewer."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by key ahead of costly work, into tasks that Spark will not merge for being small."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

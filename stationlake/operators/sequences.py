@@ -28,6 +28,25 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: Column, **totals: Co
     )
 
 
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` within its key, from 0, by a sort that spans all tasks."""
+    in_order = checkpointed(
+        rows.orderBy(*keys, *order).withColumns(
+            {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        )
+    )
+    parts = in_order.groupBy(*keys, "task").agg(
+        F.count("*").alias("n"), F.min("position").alias("first")
+    )
+    before = F.sum("n").over(Window.partitionBy(*keys).orderBy("task")) - F.col("n")
+    shifts = checkpointed(parts.select(*keys, "task", (before - F.col("first")).alias("shift")))
+    return (
+        in_order.join(broadcast_if_small(shifts), [*keys, "task"])
+        .withColumn("position", F.col("position") + F.col("shift"))
+        .select(*rows.columns, "position")
+    )
+
+
 def bracket(value: str, share: float) -> Column:
     """An aggregate of two values between which the quantile at ``share`` is certain to lie."""
     margin = 3 / _SKETCH_ACCURACY

@@ -15,7 +15,7 @@ from stationlake.functions.rules import first_that_applies
 from stationlake.operators.layout import spread
 from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.session import ship_with_tasks
-from stationlake.sources.xlsx import READ_ERRORS, read_sheets
+from stationlake.sources.xlsx import READ_ERRORS, read_sheet
 from stationlake.storage.scratch import cached
 from stationlake.storage.tables import save
 
@@ -35,8 +35,7 @@ def _first_sheet(content: bytes | None) -> dict:
     if not content:
         return {"problem": "empty"}
     try:
-        sheets = read_sheets(io.BytesIO(content))
-        rows = dict(next(sheets))
+        rows = read_sheet(io.BytesIO(content))
     except READ_ERRORS as error:
         return {"problem": "unreadable", "detail": ascii(error)}
     header = rows.pop(1, {})

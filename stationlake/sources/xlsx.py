@@ -1,9 +1,11 @@
 """Just enough of the XLSX container (ECMA-376) to stream rows out of it and into it."""
 
+import io
 import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -37,33 +39,35 @@ _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 _CHUNK_BYTES = 1 << 20
 _ROW, _CELL, _VALUE, _TEXT = (f"{{{_SHEET_NS}}}{tag}" for tag in ("row", "c", "v", "t"))
 
-# A row's number and its cells by column number, both counted from 1. A blank cell is "".
-SheetRow = tuple[int, dict[int, float | str]]
+# A row's cells by column number. Sheets, rows and columns count from 1, and a blank cell is "".
+Cells = dict[int, float | str]
 
 
-def read_sheets(file: IO[bytes]) -> Iterator[Iterator[SheetRow]]:
-    """Go through a workbook's sheets in order, and through each one's rows that have a cell."""
-    return (_rows(stream, shared) for stream, shared in _open_sheets(file))
+def read_sheet(file: IO[bytes], number: int = 1) -> dict[int, Cells]:
+    """The rows of a sheet that have a cell, by row number."""
+    with _open_sheet(file, number) as (stream, shared):
+        return dict(_rows(stream, shared))
 
 
-def measure_sheets(file: IO[bytes]) -> Iterator[tuple[int, int]]:
-    """The rows and cells below the header of each sheet that :func:`write_workbook` wrote.
+def measure_sheet(file: IO[bytes], number: int) -> tuple[int, int]:
+    """The rows and cells below the header of a sheet that :func:`pack_sheet` packed.
 
     The markup is checked and its closing tags are counted, which is far quicker than reading cells.
     """
-    for stream, _ in _open_sheets(file):
-        checker, n_rows, n_cells, unfinished = expat.ParserCreate(), -1, 0, b""
+    checker, n_rows, n_cells, unfinished = expat.ParserCreate(), -1, 0, b""
+    with _open_sheet(file, number) as (stream, _):
         while chunk := stream.read(_CHUNK_BYTES):
             checker.Parse(chunk)
             *rows, unfinished = (unfinished + chunk).split(b"</row>")
             n_cells += b"".join(rows[1:] if n_rows < 0 else rows).count(b"</c>")
             n_rows += len(rows)
-        checker.Parse(b"", True)
-        yield n_rows, n_cells
+    checker.Parse(b"", True)
+    return n_rows, n_cells
 
 
-def _open_sheets(file: IO[bytes]) -> Iterator[tuple[IO[bytes], list[str]]]:
-    """Each sheet's markup in turn, with the workbook's shared strings."""
+@contextmanager
+def _open_sheet(file: IO[bytes], number: int) -> Iterator[tuple[IO[bytes], list[str]]]:
+    """A sheet's markup and the workbook's shared strings."""
     with zipfile.ZipFile(file) as archive:
         archive.getinfo("[Content_Types].xml")
         parts, shared = {}, []
@@ -73,14 +77,11 @@ def _open_sheets(file: IO[bytes]) -> Iterator[tuple[IO[bytes], list[str]]]:
             if link.attrib["Type"].endswith("/sharedStrings"):
                 shared = [_text(item) for item in ElementTree.fromstring(archive.read(part))]
         sheets = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/*")
-        if not sheets:
-            raise ValueError("the workbook has no sheet")
-        for sheet in sheets:
-            with archive.open(parts[sheet.attrib[f"{{{_DOCUMENT_NS}}}id"]]) as stream:
-                yield stream, shared
+        with archive.open(parts[sheets[number - 1].attrib[f"{{{_DOCUMENT_NS}}}id"]]) as stream:
+            yield stream, shared
 
 
-def _rows(stream: IO[bytes], shared: list[str]) -> Iterator[SheetRow]:
+def _rows(stream: IO[bytes], shared: list[str]) -> Iterator[tuple[int, Cells]]:
     row_no = 0
     for _, element in ElementTree.iterparse(stream):
         if element.tag != _ROW:
@@ -116,23 +117,36 @@ def _text(element: ElementTree.Element) -> str:
     return "".join(piece.text or "" for piece in element.iter(_TEXT))
 
 
-def write_workbook(file: IO[bytes], sheets: Iterable[Iterable[str]]) -> None:
-    """Stream sheets, each given as pieces of ``<row>`` markup, into a workbook."""
-    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        numbers = []
-        for number, pieces in enumerate(sheets, 1):
-            numbers.append(number)
-            with archive.open(f"xl/worksheets/sheet{number}.xml", "w") as part:
-                part.write(f'<worksheet xmlns="{_SHEET_NS}"><sheetData>'.encode())
-                for piece in pieces:
-                    part.write(piece.encode())
-                part.write(b"</sheetData></worksheet>")
-        for name, markup in _table_of_contents(numbers).items():
+def pack_sheet(number: int, pieces: Iterable[str]) -> bytes:
+    """Compress pieces of ``<row>`` markup into an archive that holds this one sheet."""
+    packed = io.BytesIO()
+    with (
+        zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
+        archive.open(f"xl/worksheets/sheet{number}.xml", "w") as part,
+    ):
+        part.write(f'<worksheet xmlns="{_SHEET_NS}"><sheetData>'.encode())
+        for piece in pieces:
+            part.write(piece.encode())
+        part.write(b"</sheetData></worksheet>")
+    return packed.getvalue()
+
+
+def write_workbook(file: IO[bytes], packed_sheets: Iterable[bytes]) -> None:
+    """Bind the results of :func:`pack_sheet`, in order, into a workbook without unpacking them."""
+    entries = []
+    for packed in packed_sheets:
+        with zipfile.ZipFile(io.BytesIO(packed)) as single:
+            entries += single.filelist
+            entries[-1].header_offset = file.tell()
+            file.write(packed[: single.start_dir])
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.filelist += entries
+        for name, markup in _table_of_contents(range(1, len(entries) + 1)).items():
             with archive.open(name, "w") as part:
                 part.write(markup.encode())
 
 
-def _table_of_contents(sheets: list[int]) -> dict[str, str]:
+def _table_of_contents(sheets: range) -> dict[str, str]:
     def links(kind: str, targets: list[str]) -> str:
         entries = "".join(
             f'<Relationship Id="rId{n}" Type="{_DOCUMENT_NS}/{kind}" Target="{target}"/>'

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stationlake import schemas
 from stationlake.session import settings
@@ -51,12 +51,6 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Run at an interval such as ``"1 hour"``, or, without one, until all that arrived is done."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[Batch], None],
@@ -64,14 +58,19 @@ def for_each_batch(
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream whose batches go to ``handle``, which must be safe to repeat."""
+    """Start a stream whose batches go to ``handle``, which must be safe to repeat.
+
+    It runs at an interval such as ``every="1 hour"``, or else until all that has arrived is done.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         # A stream may switch adaptive execution off, but the batch jobs rely on it for skew.
         with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(Batch(rows, number))
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(run), checkpoint, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def replay(job: Job, inbox: str, deliveries: Mapping[str, Sequence[DataFrame]]) -> None:

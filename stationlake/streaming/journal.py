@@ -28,15 +28,15 @@ class StationDays:
         self.months = sorted({day.replace(day=1) for day in self.dates})
 
 
-def touched_days(readings: DataFrame, margin: int = 0) -> DataFrame:
-    """The stations and days of some readings, widened by ``margin`` days on either side.
-
-    ``lead`` is the most days by which a day comes before a touched one within that margin.
-    """
-    days = readings.select("station", day_of("ts").alias("day")).distinct()
-    widened = days.withColumn("lead", F.explode(F.lit(list(range(-margin, margin + 1)))))
-    day = F.date_sub("day", F.col("lead")).alias("day")
-    return widened.groupBy("station", day).agg(F.max("lead").alias("lead")) if margin else days
+def touched_days(readings: DataFrame) -> DataFrame:
+    """The distinct stations and days of some readings."""
+    return readings.select("station", day_of("ts").alias("day")).distinct()
+
+
+def widened(days: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """Station-days together with the days next to them. A day may be listed more than once."""
+    around = F.array(*(F.date_add("day", step) for step in range(-before, after + 1)))
+    return days.withColumn("day", F.explode(around))
 
 
 class Journal:

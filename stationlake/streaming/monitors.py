@@ -1,4 +1,7 @@
-"""Streams that keep live views current: rolling means, alerts, uptime and the latest values."""
+"""Streams that keep live views current: rolling means, alerts, uptime and the latest values.
+
+Each expects readings that have a station and a time, such as ``catalog_readings`` of a feed.
+"""
 
 from collections.abc import Sequence
 
@@ -18,7 +21,7 @@ from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import StoredTable
 from stationlake.streaming.feed import Batch, for_each_batch
-from stationlake.streaming.journal import STATION_DAY, Journal, StationDays, touched_days
+from stationlake.streaming.journal import STATION_DAY, Journal, StationDays, touched_days, widened
 
 PARTICLES = ("PM10", "PM25")
 MAX_SPELL_BREAK_MINUTES = 90
@@ -54,8 +57,8 @@ def keep_rolling_means(
     def refresh(batch: Batch) -> None:
         journal = Journal(batch, f"{root}/journal")
         journal.add(batch.rows)
-        needed = StationDays(touched_days(batch.rows, margin=1))
-        starts = needed.rows.where(F.col("lead") >= 0)
+        starts = checkpointed(widened(touched_days(batch.rows), before=1))
+        needed = StationDays(widened(starts, after=1).distinct())
         fresh = rolling_means(cleaning.clean_values(journal.read(needed), limits, codes))
 
         def on_start_days(windows: DataFrame, how: str) -> DataFrame:
@@ -99,7 +102,7 @@ def keep_limit_alerts(
     def refresh(batch: Batch) -> None:
         journal = Journal(batch, f"{root}/journal")
         journal.add(batch.rows)
-        near = checkpointed(touched_days(batch.rows, margin=1).select(STATION_DAY))
+        near = checkpointed(widened(touched_days(batch.rows), before=1, after=1).distinct())
 
         def nearby(alerts: DataFrame) -> DataFrame:
             return by_day(alerts).join(near, STATION_DAY, "left_semi").drop("day").distinct()

@@ -8,6 +8,9 @@ from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Madrid")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

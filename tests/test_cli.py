@@ -46,6 +46,11 @@ def test_one_landing_through_its_whole_life(spark, run, root, tmp_path):
     recorded = LandingZone(spark, root).ledger.read().groupBy().sum("n_rows").first()[0]
     assert spark.read.parquet(str(tmp_path / "archive")).count() == recorded > 0
 
+    assert run("verify", "--root", root) == 0
+    some_file = Path(root, min(data_files(root)))
+    some_file.with_name("copy.parquet").write_bytes(some_file.read_bytes())
+    assert run("verify", "--root", root) == 1
+
 
 @pytest.mark.parametrize(
     "command", [["land-requests"], ["land-downloads"], ["migrate"], ["export", *MARCH]]

@@ -21,7 +21,7 @@ from stationlake.sources.downloads import read_stored_downloads
 from stationlake.sources.exports import load_exports, read_export_lines
 from stationlake.sources.tables import Dataset, readings_scan
 from stationlake.sources.workbooks import load_workbooks, workbook_check
-from stationlake.sources.xlsx import read_sheets
+from stationlake.sources.xlsx import read_sheet
 from tests import build
 from tests.build import at, catalog, download, reading, rows_of, table
 from tests.compare import view
@@ -172,7 +172,7 @@ def test_an_export_continues_on_further_sheets_and_loses_nothing(spark, root):
     ]
     march = planned_extracts(catalog(spark, "A", "B"), Schedule("2024-03", "2024-03"))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        described = export_workbooks(table(spark, "readings", rows), march, root, sheet_rows=3)
+        described = export_workbooks(table(spark, "readings", rows), march, root, rows_per_sheet=2)
 
     files = stored_files(root)
     assert dict(rows_of(described, "landing_key", "n_bytes")) == {k: len(files[k]) for k in files}
@@ -183,7 +183,9 @@ def test_an_export_continues_on_further_sheets_and_loses_nothing(spark, root):
         ("2024/3/METEO/B.xlsx", 0, 0),
     ]
     header, copy = dict(enumerate(HEADER, 1)), {1: "2024-03-31 02:30", 3: 1e-7}
-    assert list(map(dict, read_sheets(io.BytesIO(files["2024/3/METEO/A.xlsx"])))) == [
+    weather = io.BytesIO(files["2024/3/METEO/A.xlsx"])
+    assert zipfile.ZipFile(weather).testzip() is None
+    assert [read_sheet(weather, number) for number in (1, 2, 3)] == [
         {1: header, 2: {1: "2024-03-01 00:00"}, 3: copy},
         {1: header, 2: copy, 3: {1: "2024-03-31 02:30", 2: 0.1 + 0.2, 7: -999.0}},
         {1: header, 2: {1: "2024-03-31 23:59:30.25", 4: "Infinity", 5: "NaN"}},

@@ -11,7 +11,7 @@ from stationlake.audits.names import station_suggestions
 from stationlake.definitions import definition
 from stationlake.operators.components import connected_components
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.operators.sequences import bracket, merge_spans, values_at_ranks
+from stationlake.operators.sequences import bracket, merge_spans, values_at_ranks, with_positions
 from stationlake.session import settings
 from stationlake.sources.tables import Dataset
 from tests.build import catalog, rows_of, table
@@ -52,6 +52,14 @@ def test_ranks_are_exact_in_groups_far_larger_than_the_sketch(spark, percent):
     assert dict(rows_of(found, "key", "quantile")) == expected
 
 
+def test_positions_run_on_across_tasks(spark):
+    rows = spark.range(3000).selectExpr("least(id % 10, 2) AS key", "id * 7 % 1000 AS x")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = rows_of(with_positions(rows, ["key"], ["x"]))
+    assert [(key, x) for key, x, _ in numbered] == rows_of(rows)
+    assert [position for *_, position in numbered] == [*range(300), *range(300), *range(2400)]
+
+
 def test_long_chains_become_one_component(spark):
     nodes = random.Random(1).sample(range(1000), 200)
     chains = (nodes[:150], nodes[150:])
