@@ -10,6 +10,7 @@ from stationlake.errors import InvalidRequest, VerificationFailed
 from stationlake.functions.clock import DAY_END, DAY_START
 from stationlake.landing import archive, backfill, corrections, downloads, export, extracts
 from stationlake.landing.zone import LandingZone
+from stationlake.operators.selection import station_filter
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule, planned_extracts
 from stationlake.registry import all_queries
 from stationlake.session import local_session
@@ -25,10 +26,13 @@ Command = Callable[[Dataset, argparse.Namespace], None]
 def _extract(data: Dataset, args: argparse.Namespace) -> None:
     """Land one station's values of one family in one time range."""
     span = (args.date_from, args.date_to, args.time_from, args.time_to)
-    landed = extracts.land_extract(
-        data.readings, data.stations, args.root, args.station, args.family, *span
-    )
-    logger.info("landed %d readings", landed.count())
+    extract = extracts.Extract(args.station, args.family, *span)
+    if args.workbook:
+        file = extracts.export_extract(data.readings, data.stations, args.root, extract).first()
+        logger.info("wrote %d readings to %s", file.n_readings, file.landing_key)
+    else:
+        landed = extracts.land_extract(data.readings, data.stations, args.root, extract)
+        logger.info("landed %d readings", landed.count())
 
 
 def _backfill(data: Dataset, args: argparse.Namespace) -> None:
@@ -82,8 +86,11 @@ def _compact(data: Dataset, args: argparse.Namespace) -> None:
 
 
 def _export(data: Dataset, args: argparse.Namespace) -> None:
-    """Write one XLSX workbook per station, month and family."""
-    planned = planned_extracts(data.stations, _schedule(args))
+    """Write one XLSX workbook per month and family, for all stations or for one."""
+    stations = data.stations
+    if args.station is not None:
+        stations = station_filter(stations, stations, args.station)
+    planned = planned_extracts(stations, _schedule(args))
     written = export.export_workbooks(data.readings, planned, args.root)
     logger.info("wrote and checked %d workbooks", written.count())
 
@@ -135,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--family", required=True, help="METEO or CONTAMINANTE")
     extract.add_argument("--date-from", required=True, metavar="YYYY-MM-DD")
     extract.add_argument("--date-to", required=True, metavar="YYYY-MM-DD")
+    extract.add_argument("--workbook", action="store_true", help="store it as an XLSX file")
 
     monthly = add("backfill", _backfill, root, months, times)
     monthly.add_argument("--station", help="the exact label of the only station to land")
@@ -146,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     add("correct", _correct, root)
     add("verify", _verify, root)
     add("compact", _compact, root).add_argument("--archive", required=True, help="a new folder")
-    add("export", _export, root, months, times)
+
+    workbooks = add("export", _export, root, months, times)
+    workbooks.add_argument("--station", help="a label, or a piece of exactly one")
 
     follow = add("follow", _follow, root, months, times)
     follow.add_argument("--source", required=True, help="folder in which Parquet files arrive")

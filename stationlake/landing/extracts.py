@@ -1,14 +1,16 @@
 """Landing extracts that people ask for: a single one, or a table of typed requests."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationlake.errors import InvalidRequest
 from stationlake.functions.clock import DAY_END, DAY_START
 from stationlake.functions.naming import fits_in_path, is_family_name
 from stationlake.functions.rules import first_that_applies
+from stationlake.landing.export import export_workbooks
 from stationlake.landing.zone import LandingZone, quarantine
 from stationlake.operators.catalog import resolve_station
 from stationlake.operators.cleaning import newest
@@ -20,47 +22,67 @@ from stationlake.plans.requests import OK, check_requests
 from stationlake.storage.scratch import checkpointed
 
 
-def land_extract(
-    readings: DataFrame,
-    stations: DataFrame,
-    root: str,
-    station: str,
-    family: str,
-    date_from: date | str,
-    date_to: date | str,
-    time_from: str = DAY_START,
-    time_to: str = DAY_END,
-) -> DataFrame:
-    """Land one extract, replacing whatever its key held, and return it as read back.
+@dataclass(frozen=True)
+class Extract:
+    """One request as typed: a station or a piece of its name, a family and a time range.
 
-    It is filed under its start month, the upper-cased family and the slug of the station as
-    typed. Arguments that cannot be run raise :class:`InvalidRequest` before anything is written.
+    It is filed under its start month, the upper-cased family and the slug of the typed station.
+    One that cannot be run raises :class:`InvalidRequest` before anything is written.
     """
-    spark, codes = readings.sparkSession, family_codes(family)
-    in_range = time_range_filter(readings, date_from, date_to, time_from, time_to)
-    label = resolve_station(stations, station)
-    request = spark.range(0, 1, numPartitions=1).select(
-        F.lit(label).alias("station"),
-        F.lit(station).alias("station_text"),
-        F.lit(family).alias("family"),
-        F.lit(date_from).cast("date").alias("date_from"),
-        F.lit(date_to).cast("date").alias("date_to"),
-        F.lit(time_from).alias("time_from"),
-        F.lit(time_to).alias("time_to"),
-    )
-    extract = _filed_as_typed(request)
-    filed = extract.first()
-    if filed.path_problem:
-        raise InvalidRequest(f"cannot store at {filed.landing_key!r}: {filed.path_problem}")
 
-    zone = LandingZone(spark, root)
-    zone.land(in_range.where(F.col("station") == label), extract)
+    station: str
+    family: str
+    date_from: date | str
+    date_to: date | str
+    time_from: str = DAY_START
+    time_to: str = DAY_END
+
+
+def land_extract(
+    readings: DataFrame, stations: DataFrame, root: str, extract: Extract
+) -> DataFrame:
+    """Land one extract, replacing whatever its key held, and return it as read back."""
+    selected, planned, place = _prepare(readings, stations, extract)
+    zone = LandingZone(readings.sparkSession, root)
+    zone.land(selected, planned)
 
-    landed = zone.table.read_folders([[filed[column] for column in FOLDER_COLUMNS]])
+    codes = family_codes(extract.family)
+    landed = zone.table.read_folders([[place[column] for column in FOLDER_COLUMNS]])
     # Copies of a reading collapse side by side; one parameter's rows bring each copy back.
     copies = landed.where(F.col("parameter") == codes[0]).select("reading_id")
     wide = copies.join(side_by_side(landed, ["reading_id", "station", "ts"], codes), "reading_id")
-    return wide.select(F.lit(filed.landing_key).alias("landing_key"), "*")
+    return wide.select(F.lit(place.landing_key).alias("landing_key"), "*")
+
+
+def export_extract(
+    readings: DataFrame, stations: DataFrame, root: str, extract: Extract
+) -> DataFrame:
+    """Deliver one extract as a workbook at its key, and describe the file as read back."""
+    selected, planned, _ = _prepare(readings, stations, extract)
+    return export_workbooks(selected, planned, root)
+
+
+def _prepare(
+    readings: DataFrame, stations: DataFrame, extract: Extract
+) -> tuple[DataFrame, DataFrame, Row]:
+    """Check an extract. Gives its readings, its plan of one row, and that row."""
+    span = (extract.date_from, extract.date_to, extract.time_from, extract.time_to)
+    in_range = time_range_filter(readings, *span)
+    label = resolve_station(stations, extract.station)
+    request = readings.sparkSession.range(0, 1, numPartitions=1).select(
+        F.lit(label).alias("station"),
+        F.lit(extract.station).alias("station_text"),
+        F.lit(extract.family).cast("string").alias("family"),
+        F.lit(extract.date_from).cast("date").alias("date_from"),
+        F.lit(extract.date_to).cast("date").alias("date_to"),
+        F.lit(extract.time_from).alias("time_from"),
+        F.lit(extract.time_to).alias("time_to"),
+    )
+    planned = _filed_as_typed(request)
+    place = planned.first()
+    if place.path_problem:
+        raise InvalidRequest(f"cannot store {extract}: {place.path_problem}")
+    return in_range.where(F.col("station") == label), planned, place
 
 
 def land_requests(

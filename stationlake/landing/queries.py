@@ -29,15 +29,8 @@ def _full_landing(data: Dataset, name: str) -> LandingZone:
 def station_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the configured station's weather of September 2025 and read it back."""
     data, root = Dataset(spark, data_dir), run_folder(spark, "station_extract")
-    return extracts.land_extract(
-        data.readings,
-        data.stations,
-        root,
-        station=CONFIGURED_STATION,
-        family=WEATHER_FAMILY,
-        date_from="2025-09-01",
-        date_to="2025-09-30",
-    )
+    extract = extracts.Extract(CONFIGURED_STATION, WEATHER_FAMILY, "2025-09-01", "2025-09-30")
+    return extracts.land_extract(data.readings, data.stations, root, extract)
 
 
 def station_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import clock
 from stationlake.functions.rules import exceeds
 from stationlake.models.training import SEASON, fit, log_level, predict_level, report
-from stationlake.operators.cleaning import Limits, limits_for
+from stationlake.operators.cleaning import Limits, limits_for, sql_number
 from stationlake.storage.scratch import checkpointed
 
 TRAIN_BEFORE = "2025-01-01"
@@ -109,8 +109,12 @@ def exceedance_warning(
         "load_before": log_level("previous_load"),
         "above_now": "double(above)",
         "dilution": log_level("vv"),
-        **{f"log_{name}": log_level(name) for name in watched},
     }
+    for name, limit in watched.items():
+        # A level matters most around its limit, so that stretch gets a slope of its own.
+        low, high = sql_number(0.7 * limit), sql_number(1.5 * limit)
+        features[f"{name}_level"] = log_level(name)
+        features[f"{name}_near_limit"] = f"least(greatest({name}, {low}), {high})"
     earlier, unseen = _split(cases, train_before)
     # The last hours before the split are left out, because their outcome lies beyond it.
     last_outcome_hour = F.col("hour_start") + clock.hours(WARNING_HOURS)
@@ -118,7 +122,7 @@ def exceedance_warning(
 
     rate = train.select(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
-        model = fit(train, features, LogisticRegression(regParam=0.001, maxIter=25), root)
+        model = fit(train, features, LogisticRegression(regParam=0.03, maxIter=15), root)
         scored = model.transform(unseen).withColumn("chance", vector_to_array("probability")[1])
     else:
         scored = unseen.withColumn("chance", F.lit(rate))

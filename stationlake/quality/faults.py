@@ -20,35 +20,23 @@ _SENSOR = ("station", "parameter")
 
 def stuck_sensor_runs(clean: DataFrame) -> DataFrame:
     """Runs of exactly equal values that last six hours or more without a break of over two."""
-    in_hour = Window.partitionBy("hour", *_SENSOR).orderBy("ts")
-    pieces = (
-        _values_by_hour(clean)
-        .withColumn("changed", F.col("value") != F.lag("value").over(in_hour))
-        .withColumn("ends_hour", F.lead("ts").over(in_hour).isNull())
-        .withColumn("piece", F.count_if("changed").over(in_hour))
-        .groupBy("hour", *_SENSOR, "piece", "value")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n_values"),
-            F.bool_or("ends_hour").alias("ends_hour"),
-        )
-        .where((F.col("piece") == 0) | F.col("ends_hour"))
-    )
-    in_series = Window.partitionBy(*_SENSOR).orderBy("first_ts")
+    value, in_series = F.col("value"), Window.partitionBy(*_SENSOR).orderBy("first_ts")
     continues = (
-        (F.col("piece") == 0)
-        & (F.col("value") == F.lag("value").over(in_series))
+        F.col("starts_hour")
+        & (value == F.lag(value).over(in_series))
         & _close(F.lag("last_ts").over(in_series), F.col("first_ts"))
     )
+    links = {"opens": ~continues.eqNullSafe(True), "recurs": value == F.lead(value).over(in_series)}
     return (
-        pieces.withColumn("opens", ~continues.eqNullSafe(True))
+        _runs_on_hour_borders(clean)
+        .withColumns(links)
+        .where("recurs OR NOT opens")
         .withColumn("run", F.count_if("opens").over(in_series))
         .groupBy(*_SENSOR, "run")
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            F.min("value").alias("value"),
+            F.min(value).alias("value"),
             F.sum("n_values").alias("n_values"),
         )
         .where(F.col("last_ts") - F.col("first_ts") >= clock.hours(MIN_STUCK_HOURS))
@@ -56,6 +44,31 @@ def stuck_sensor_runs(clean: DataFrame) -> DataFrame:
     )
 
 
+def _runs_on_hour_borders(clean: DataFrame) -> DataFrame:
+    """The runs of equal values with which each sensor's hours start and end."""
+    value, in_hour = F.col("value"), Window.partitionBy("hour", *_SENSOR).orderBy("ts")
+    # Each flag is null on its border of the hour.
+    flags = {
+        "changed": value != F.lag(value).over(in_hour),
+        "changes": value != F.lead(value).over(in_hour),
+    }
+    return (
+        _values_by_hour(clean)
+        .withColumns(flags)
+        .where("(changed AND changes) IS NOT TRUE")
+        .withColumn("piece", F.count_if("changed").over(in_hour))
+        .groupBy("hour", *_SENSOR, "piece", value)
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n_values"),
+            F.bool_or(F.isnull("changed")).alias("starts_hour"),
+            F.bool_or(F.isnull("changes")).alias("ends_hour"),
+        )
+        .where("starts_hour OR ends_hour")
+    )
+
+
 def value_spikes(clean: DataFrame) -> DataFrame:
     """Single values of more than twice both their positive neighbours, at most two hours away."""
     point, before, after = F.struct("ts", "value"), F.col("before"), F.col("after")

@@ -10,6 +10,7 @@ from stationlake.landing.zone import LandingZone
 from stationlake.operators.catalog import catalog_readings
 from stationlake.operators.selection import by_arrival
 from stationlake.sources.tables import Dataset
+from stationlake.storage.folders import Folder
 from stationlake.storage.objects import with_digests
 from stationlake.storage.scratch import run_folder
 from stationlake.streaming import ingest, monitors, pairing
@@ -23,7 +24,9 @@ def _replayed(data: Dataset, name: str, job: Job, **deliveries: list[DataFrame])
     """Replay deliveries through a job in a new run folder, and return the root of its tables."""
     folder = run_folder(data.spark, name)
     root = f"{folder}/output"
-    replay(partial(job, root=root, checkpoint=f"{folder}/progress"), f"{folder}/inbox", deliveries)
+    resumable = partial(job, root=root, checkpoint=f"{folder}/progress")
+    with Folder(data.spark, folder).staging_area() as inbox:
+        replay(resumable, f"{folder}/{inbox}", deliveries)
     return root
 
 

@@ -29,6 +29,18 @@ def test_extract_lands_or_refuses(run, root, caplog):
     assert Path(root, "year=2024/month=3/family=METEO/station_slug=quelmor").is_dir()
 
 
+def test_one_station_is_delivered_as_workbooks(run, root):
+    station = ("--root", root, "--station", "Plaza Quelmor")
+    days = ("--date-from", "2024-12-31", "--date-to", "2025-01-01")
+    assert run("extract", *station, "--family", "meteo", *days, "--workbook") == 0
+    assert run("export", *station, *MARCH) == 0
+    assert set(data_files(root)) == {
+        "2024/12/METEO/Plaza_Quelmor.xlsx",
+        "2024/3/METEO/Plaza_Quelmor.xlsx",
+        "2024/3/CONTAMINANTE/Plaza_Quelmor.xlsx",
+    }
+
+
 def test_following_a_folder_equals_a_backfill(spark, run, awkward_tables, tmp_path):
     batch, stream, inbox = (str(tmp_path / name) for name in ("batch", "stream", "inbox"))
     Dataset(spark, awkward_tables).readings.repartition(3).write.parquet(inbox)

@@ -9,7 +9,7 @@ from stationlake.errors import InvalidRequest, VerificationFailed
 from stationlake.landing import archive, backfill
 from stationlake.landing.corrections import apply_corrections
 from stationlake.landing.current import CurrentReadings
-from stationlake.landing.extracts import land_extract, land_requests
+from stationlake.landing.extracts import Extract, land_extract, land_requests
 from stationlake.landing.ledger import Ledger
 from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.plans.backfill import Schedule
@@ -90,7 +90,7 @@ def test_a_backfill_of_no_readings_creates_an_empty_landing(spark, stations, roo
 @pytest.mark.parametrize(("day", "ids"), [("2024-03-01", [(1,), (1,)]), ("2024-03-02", [])])
 def test_an_extract_replaces_its_own_key_only(spark, zone, readings, stations, root, day, ids):
     before = data_files(root)
-    landed = land_extract(readings, stations, root, "Plaza Mayor", "meteo", day, day)
+    landed = land_extract(readings, stations, root, Extract("Plaza Mayor", "meteo", day, day))
     assert rows_of(landed, "reading_id") == ids
     assert changed_folders(before, data_files(root)) == {
         "year=2024/month=3/family=METEO/station_slug=Plaza_Mayor"
@@ -99,9 +99,8 @@ def test_an_extract_replaces_its_own_key_only(spark, zone, readings, stations, r
 
 
 def test_an_extract_is_filed_as_typed_under_its_first_month(readings, stations, root):
-    landed = land_extract(
-        readings, stations, root, "mayor", "contaminantes", "2024-03-31", date(2024, 4, 30)
-    )
+    extract = Extract("mayor", "contaminantes", "2024-03-31", date(2024, 4, 30))
+    landed = land_extract(readings, stations, root, extract)
     assert landed.columns[4:] == ["r", "dd", "vv", "tmp", "prb", "hr"]
     key = "2024/3/CONTAMINANTES/mayor.xlsx"
     assert rows_of(landed, "landing_key", "reading_id") == [(key, 2), (key, 3)]
@@ -120,7 +119,7 @@ def test_an_extract_is_filed_as_typed_under_its_first_month(readings, stations,
 )
 def test_a_bad_extract_writes_nothing(readings, stations, root, arguments):
     with pytest.raises(InvalidRequest):
-        land_extract(readings, stations, root, *arguments)
+        land_extract(readings, stations, root, Extract(*arguments))
     assert not Path(root).exists()
 
 

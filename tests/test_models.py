@@ -17,6 +17,8 @@ from stationlake.models.neighbours import similar_days
 from stationlake.models.profiles import day_profile_clusters, day_profiles
 from stationlake.parameters import POLLUTANTS, value_columns
 from stationlake.sources.tables import Dataset
+from stationlake.storage.scratch import checkpointed
+from tests.build import rows_of
 from tests.compare import assert_same_rows, view
 
 HOUR = ["station", "hour_start"]
@@ -138,6 +140,22 @@ def test_warnings_rank_coming_exceedances_first(spark, small_tables, root):
     assert metrics(spark, root).area_under_roc == pytest.approx(area, abs=0.005)
 
 
+def test_values_from_2025_on_reach_no_earlier_warning_and_no_expectation(spark, small_tables, root):
+    data = Dataset(spark, small_tables)
+    hourly = checkpointed(data.hourly([*POLLUTANTS, "VV", "TMP"]))
+    hours = sorted({hour for (hour,) in rows_of(hourly, "hour")})
+    late_2025 = hours[-30]
+    tripled = F.col("no2") * F.when(F.col("hour") > late_2025, 3).otherwise(1)
+
+    def answers(means):
+        warnings = predictions.exceedance_warning(means, data.limits, root)
+        so_far = warnings.where(clock.hour_number("hour_start") <= late_2025).drop("exceeded")
+        return so_far, predictions.weather_adjusted_no2(means, root).drop("observed")
+
+    for honest, altered in zip(answers(hourly), answers(hourly.withColumn("no2", tripled))):
+        assert_same_rows(altered, honest)
+
+
 def test_models_without_training_cases_still_answer(spark, awkward_tables, root):
     data = Dataset(spark, awkward_tables)
     one_day = clock.day_of_hour("hour") == "2025-06-30"
