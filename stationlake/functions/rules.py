@@ -1,4 +1,4 @@
-"""Classifying rows and comparing means."""
+"""Classifying rows and comparing numbers."""
 
 from collections.abc import Mapping
 
@@ -19,6 +19,11 @@ def first_that_applies(rules: Mapping[str, Column], otherwise: str | None = None
     return F.coalesce(*named, F.lit(otherwise).cast("string"))
 
 
+def sql_number(value: float | None) -> str:
+    """A number, or null, as an SQL literal of type double."""
+    return "double(NULL)" if value is None else f"double('{value}')"
+
+
 def comparable(value: ColumnOrName) -> Column:
     """A computed value without its floating-point noise."""
     return F.round(value, DECIMALS)

@@ -18,7 +18,7 @@ from stationlake.storage.scratch import checkpointed
 
 ship_with_tasks(__name__)
 
-_MAX_PIVOTS = 4096
+_MAX_PIVOTS = 2048
 _SEARCHES_PER_TASK = 20_000
 _ROWS_PER_PRODUCT = 1000
 _DAY = ["station", "day"]
@@ -31,28 +31,30 @@ def similar_days(profiles: DataFrame, count: int = 5, reach: float = 1.0) -> Dat
     is exact. A lower one searches fewer cells and may miss some; distances are true either way.
     """
     profiles = checkpointed(profiles)
+    pivots = _draw_pivots(profiles)
+
+    @F.pandas_udf("bigint")
+    def own_cell(profile: pd.Series) -> pd.Series:
+        return pd.Series(_squared_distances(np.stack(profile), pivots).argmin(axis=1))
+
+    @F.pandas_udf("array<bigint>")
+    def other_cells(profile: pd.Series, cell: pd.Series, radius: pd.Series) -> pd.Series:
+        borders = _border_distances(np.stack(profile), cell.to_numpy(), pivots)
+        return pd.Series(map(np.flatnonzero, borders < radius.to_numpy()[:, None]))
+
+    placed = checkpointed(profiles.withColumn("cell", own_cell("profile")))
     # Of identical profiles, the earliest few serve every search at least as well as the rest.
-    copies = Window.partitionBy("profile").orderBy("day", "station")
-    candidates = profiles.withColumn("copy", F.row_number().over(copies))
-    candidates = checkpointed(candidates.where(F.col("copy") <= count))
-    n_pivots = min(_MAX_PIVOTS, math.isqrt(candidates.count()) // 2 + 1)
-    drawn = candidates.where(F.col("copy") == 1).orderBy(F.xxhash64(*_DAY)).take(n_pivots)
-    pivots = np.array([row.profile for row in drawn])
-
-    @F.pandas_udf("array<int>")
-    def cells_within(profile: pd.Series, radius: pd.Series) -> pd.Series:
-        return pd.Series(_cells_within(np.stack(profile), radius.to_numpy(), pivots))
-
-    own_cell = cells_within("profile", F.lit(0.0))[0]
-    candidates = candidates.select(*_DAY, "profile", own_cell.alias("cell"))
-    at_home = profiles.withColumns({"cell": own_cell, "bound": F.lit(math.inf)})
-    found = checkpointed(_search(at_home, candidates, count))
+    copy = F.row_number().over(Window.partitionBy("profile").orderBy("day", "station"))
+    candidates = placed.withColumn("copy", copy).where(F.col("copy") <= count)
+    found = checkpointed(_search(placed.withColumn("bound", F.lit(math.inf)), candidates, count))
 
     farthest = F.when(F.count("*") == count, F.max("distance"))
-    bounds = found.groupBy(_DAY).agg(farthest.alias("bound"))
-    bounded = profiles.join(bounds, _DAY, "left").fillna({"bound": math.inf})
-    other_cells = F.slice(cells_within("profile", F.col("bound") * reach), 2, n_pivots)
-    further = _search(bounded.withColumn("cell", F.explode(other_cells)), candidates, count)
+    visits = checkpointed(
+        placed.join(found.groupBy(_DAY).agg(farthest.alias("bound")), _DAY, "left")
+        .fillna({"bound": math.inf})
+        .withColumn("cell", F.explode(other_cells("profile", "cell", F.col("bound") * reach)))
+    )
+    further = _search(visits, candidates, count)
 
     nearest = Window.partitionBy(_DAY).orderBy("distance", "similar_day", "similar_station")
     return (
@@ -63,9 +65,15 @@ def similar_days(profiles: DataFrame, count: int = 5, reach: float = 1.0) -> Dat
     )
 
 
+def _draw_pivots(profiles: DataFrame) -> np.ndarray:
+    """Distinct profiles drawn at random, so that cells are small where profiles are dense."""
+    n_pivots = min(_MAX_PIVOTS, math.isqrt(profiles.count()) + 1)
+    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).take(n_pivots)
+    return np.array([row.profile for row in drawn])
+
+
 def _search(searches: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Each search's best candidates in its ``cell``. Busy cells are split over several tasks."""
-    searches = checkpointed(searches)
     parts = searches.groupBy("cell").agg(F.ceil(F.count("*") / _SEARCHES_PER_TASK).alias("parts"))
 
     def grouped(rows: DataFrame, part: Column) -> GroupedData:
@@ -109,16 +117,14 @@ def _nearest(searches: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     )
 
 
-def _cells_within(points: np.ndarray, radii: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
-    """For each point its own cell, followed by the cells whose border is nearer than its radius."""
+def _border_distances(points: np.ndarray, cells: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """How far each point is from the plane halfway between its own pivot and every other one."""
+    own = (np.arange(len(points)), cells)
     squared = _squared_distances(points, pivots)
-    own = squared.argmin(axis=1)
-    apart = np.sqrt(_squared_distances(pivots[own], pivots))
-    # The border lies (d(point, other)**2 - d(point, own)**2) / (2 * d(own, other)) away.
-    border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-    near = border < radii[:, None]
-    near[np.arange(len(points)), own] = False
-    return [np.append(cell, np.flatnonzero(others)) for cell, others in zip(own, near)]
+    apart = np.sqrt(_squared_distances(pivots[cells], pivots))
+    borders = (squared - squared[own][:, None]) / np.maximum(2 * apart, 1e-12)
+    borders[own] = np.inf
+    return borders
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
-from stationlake.functions.rules import exceeds
+from stationlake.functions.rules import exceeds, sql_number
 from stationlake.models.training import SEASON, fit, log_level, predict_level, report
-from stationlake.operators.cleaning import Limits, limits_for, sql_number
+from stationlake.operators.cleaning import Limits, limits_for
 from stationlake.storage.scratch import checkpointed
 
 TRAIN_BEFORE = "2025-01-01"

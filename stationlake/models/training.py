@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.rules import sql_number
 from stationlake.storage.tables import save
 
 logger = logging.getLogger(__name__)
@@ -42,7 +43,9 @@ def fit(train: DataFrame, features: Features, model: Estimator, root: str) -> Pi
     A missing feature counts as its training mean, and an unseen station as an average one.
     """
     means = train.selectExpr(*(f"avg({sql}) AS {name}" for name, sql in features.items())).first()
-    filled = [f"coalesce({sql}, {means[name] or 0}D) AS {name}" for name, sql in features.items()]
+    filled = [
+        f"coalesce({sql}, {sql_number(means[name])}, 0) AS {name}" for name, sql in features.items()
+    ]
     derived = ", ".join([f"{_TIME_SLOT} AS slot", *filled])
     numbers, indicators = ["station_no", "slot_no"], ["stations", "slots"]
     stages = [

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
-from stationlake.functions.rules import exceeds
+from stationlake.functions.rules import exceeds, sql_number
 from stationlake.operators.reshape import by_parameter, for_each_value
 from stationlake.parameters import CODES, POLLUTANTS, value_columns
 
@@ -51,11 +51,6 @@ def limited_codes(limits: Limits) -> Sequence[str]:
     return list(limits_for(limits, "hourly") | limits_for(limits, "daily")) or POLLUTANTS
 
 
-def sql_number(value: float | None) -> str:
-    """A setting as an SQL literal of type double."""
-    return "double(NULL)" if value is None else f"double('{value!r}')"
-
-
 def limit_for_parameter(limits: Limits, period: Literal["hourly", "daily"]) -> Column:
     """The limit of each row's ``parameter``; null if it has none."""
     values = limits_for(limits, period)

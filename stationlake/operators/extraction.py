@@ -7,6 +7,7 @@ from stationlake.functions import clock
 from stationlake.functions.naming import slug_key, station_slug
 from stationlake.operators.layout import broadcast_if_small
 from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
+from stationlake.schemas import MONTH_FOLDER
 
 FOLDER_COLUMNS = ("year", "month", "family", "station_slug")
 
@@ -40,11 +41,14 @@ def match_readings(readings: DataFrame, extracts: DataFrame) -> DataFrame:
         "station",
         clock.span_start("date_from", "time_from").alias("start"),
         clock.span_end("date_to", "time_to").alias("end"),
-        F.explode(clock.months_covering("date_from", "date_to")).alias("month_start"),
+        F.explode(clock.months_covering("date_from", "date_to")).alias(MONTH_FOLDER),
     )
+    if MONTH_FOLDER in readings.columns:
+        first, last = wanted.agg(F.min(MONTH_FOLDER), F.max(MONTH_FOLDER)).first()
+        readings = readings.where(F.col(MONTH_FOLDER).between(first, last))
     return (
-        readings.withColumn("month_start", clock.month_start("ts"))
-        .join(broadcast_if_small(wanted), ["station", "month_start"])
+        readings.withColumn(MONTH_FOLDER, clock.month_start("ts"))
+        .join(broadcast_if_small(wanted), ["station", MONTH_FOLDER])
         .where("ts >= start AND ts < end")
         .selectExpr(*_PLACE, *_READING, f"{_family_array('{column}')} AS values")
     )

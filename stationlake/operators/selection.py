@@ -12,6 +12,7 @@ from stationlake.functions import clock
 from stationlake.functions.clock import DAY_END, DAY_START
 from stationlake.operators.catalog import resolve_station
 from stationlake.parameters import family_codes, value_columns
+from stationlake.schemas import MONTH_FOLDER
 
 
 def checked_minute(day: date | str, time: str) -> datetime:
@@ -36,6 +37,9 @@ def time_range_filter(
     first, last = checked_minute(date_from, time_from), checked_minute(date_to, time_to)
     if first > last:
         raise InvalidRequest(f"the range is reversed: {first} is after {last}")
+    if MONTH_FOLDER in readings.columns:
+        months = F.col(MONTH_FOLDER).between(first.date().replace(day=1), last.date())
+        readings = readings.where(months)
     start, end = clock.wall_clock(first), clock.wall_clock(last) + clock.minutes(1)
     return readings.where((F.col("ts") >= start) & (F.col("ts") < end))
 

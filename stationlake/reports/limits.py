@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
-from stationlake.functions.rules import comparable, exceeds
-from stationlake.operators.cleaning import (
-    Limits,
-    exceeding_hours,
-    limit_for_parameter,
-    limits_for,
-    sql_number,
-)
+from stationlake.functions.rules import comparable, exceeds, sql_number
+from stationlake.operators.cleaning import Limits, exceeding_hours, limit_for_parameter, limits_for
 from stationlake.operators.reshape import summarize_parameters, values_in
 from stationlake.operators.sequences import merge_spans
 from stationlake.reports.summaries import MIN_HOURS_PER_DAY, daily_statistics
@@ -25,7 +19,8 @@ def ozone_8h_maximum(hourly: DataFrame) -> DataFrame:
     """Each day's highest running eight-hour ozone mean.
 
     Every clock hour closes a window, measured or not. A window needs six hourly means and
-    belongs to the day of its closing hour.
+    belongs to the day of its closing hour. The hourly means are shuffled once, before each is
+    copied into its eight windows.
     """
     hour = F.col("hour")
     closing_hours = F.explode(F.sequence(hour, hour + (OZONE_WINDOW_HOURS - 1)))

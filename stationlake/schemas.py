@@ -7,6 +7,10 @@ _VALUES = ", ".join(f"{name} double" for name in value_columns())
 READINGS = (
     f"reading_id bigint, station string, ts timestamp_ntz, {_VALUES}, received_at timestamp_ntz"
 )
+# Spark cannot skip Parquet row groups by a time without a zone. Store a large readings table in
+# folders by this date column, the first day of the month of ``ts``, and extracts will prune by it.
+MONTH_FOLDER = "month_start"
+
 STATIONS = "station_id bigint, station string"
 PARAMETER_LIMITS = (
     "code string, unit string, low double, high double, hourly_limit double, daily_limit double"

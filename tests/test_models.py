@@ -252,7 +252,8 @@ def test_similar_days_equal_a_search_of_all_pairs(spark, small_tables):
     assert_nearest_earlier_days(day_profiles(Dataset(spark, small_tables).hourly(["NO2"])))
 
 
-def test_similar_days_with_many_identical_profiles_and_few_earlier_ones(spark):
+def test_similar_days_with_many_identical_profiles_and_split_cells(spark, monkeypatch):
+    monkeypatch.setattr("stationlake.models.neighbours._SEARCHES_PER_TASK", 50)
     rng = np.random.default_rng(5)
     values = rng.gamma(2, 10, (600, 24))
     values[::3] = 7.0

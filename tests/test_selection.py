@@ -7,7 +7,7 @@ from stationlake.operators import selection
 from stationlake.operators.catalog import resolve_station, resolve_stations
 from stationlake.operators.extraction import backfill_extract
 from stationlake.plans.backfill import Schedule, backfill_plan
-from stationlake.sources.tables import Dataset
+from stationlake.sources.tables import Dataset, readings_scan
 from tests.build import catalog, reading, rows_of, table
 
 LABELS = ("Paseo Sur", "Paseo Sur (Depósito)", "Plaza 100% [Vieja]", "Av. España")
@@ -105,3 +105,16 @@ def test_many_extracts_are_answered_in_one_scan_without_a_shuffle(spark, tiny_ta
     assert plan.count("readings.parquet") == 1
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
+
+
+def test_readings_stored_by_month_are_read_for_the_wanted_months_only(spark, tmp_path):
+    march = table(spark, "readings", [reading(1, "A", "2024-03-31 12:00")])
+    march.write.parquet(str(tmp_path / "month_start=2024-03-01"))
+    # A made-up broken file, which would fail any query that opened it.
+    (tmp_path / "month_start=2024-04-01").mkdir()
+    (tmp_path / "month_start=2024-04-01/part.parquet").write_text("not Parquet")
+
+    readings = readings_scan(spark, str(tmp_path))
+    assert selection.time_range_filter(readings, "2024-03-15", "2024-03-31").count() == 1
+    plan = backfill_plan(catalog(spark, "A"), Schedule("2024-02", "2024-03"))
+    assert backfill_extract(readings, plan).count() == 13
