@@ -25,12 +25,12 @@ _NAMES = value_columns(COMPONENTS)
 
 def station_distributions(vectors: DataFrame) -> DataFrame:
     """Each station's ``mean`` and sample ``covariance``, where it has enough varying hours."""
-    covariance = [F.covar_samp(*sorted((a, b))) for a in _NAMES for b in _NAMES]
+    covariances = (f"covar_samp({min(a, b)}, {max(a, b)})" for a in _NAMES for b in _NAMES)
     stations = vectors.groupBy("station").agg(
         F.count("*").alias("n_hours"),
         F.array(*map(F.avg, _NAMES)).alias("mean"),
-        F.array(*covariance).alias("covariance"),
-        F.least(*(F.max(name) - F.min(name) for name in _NAMES)).alias("spread"),
+        F.expr(f"array({', '.join(covariances)})").alias("covariance"),
+        F.least(*(F.expr(f"max({name}) - min({name})") for name in _NAMES)).alias("spread"),
     )
     enough = (F.col("n_hours") >= MIN_HOURS) & (F.col("spread") >= MIN_SPREAD)
     return stations.where(enough).drop("spread")
@@ -47,12 +47,13 @@ def anomaly_scores(hourly: DataFrame, root: str) -> DataFrame:
     distributions = save(station_distributions(vectors), f"{root}/distributions")
     models = distributions.withColumn("whitening", whitening)
 
-    centred = [F.col(name) - F.col("mean")[i] for i, name in enumerate(_NAMES)]
-    whitened = [
-        sum(F.col("whitening")[row * len(_NAMES) + i] * centred[i] for i in range(row + 1))
-        for row in range(len(_NAMES))
-    ]
-    score = sum(component**2 for component in whitened)
+    def whitened(row: int) -> str:
+        return " + ".join(
+            f"whitening[{row * len(_NAMES) + i}] * ({name} - mean[{i}])"
+            for i, name in enumerate(_NAMES[: row + 1])
+        )
+
+    score = F.expr(" + ".join(f"pow({whitened(row)}, 2)" for row in range(len(_NAMES))))
     return (
         vectors.join(models.where(F.col("whitening").isNotNull()), "station")
         .select("station", hour_start("hour").alias("hour_start"), score.alias("score"))

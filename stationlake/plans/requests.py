@@ -20,7 +20,7 @@ def check_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Parse typed requests, resolve their station, and name the first failing check in ``status``.
 
     The dates become dates and unset times get their defaults. ``start`` and ``end`` bound the
-    range, the end excluded. Nothing is trimmed: what would fail at the portal fails here.
+    range, the end excluded. Nothing is trimmed or guessed.
     """
 
     def time(name: str, default: str) -> Column:
@@ -82,7 +82,7 @@ def requested_spans(valid: DataFrame) -> DataFrame:
     """The fewest spans per station and family that cover all valid requests.
 
     Requests with the same start collapse on the map side. They are then merged month by month,
-    so that a busy station's last pass sees only spans that are already disjoint.
+    which leaves few spans for the last pass over a busy station.
     """
     keys, touching = ["station", "family"], clock.minutes(0)
     spans = (
@@ -121,7 +121,7 @@ def _totals_before(marks: DataFrame, readings: DataFrame) -> DataFrame:
     """For each distinct station and minute in ``marks``, what the station reported before it."""
 
     def filled(codes: tuple[str, ...]) -> Column:
-        return sum(F.col(name).isNotNull().cast("int") for name in value_columns(codes))
+        return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in value_columns(codes)))
 
     counts = {
         "n_readings": F.lit(1),

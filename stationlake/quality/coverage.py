@@ -47,6 +47,7 @@ def data_capture(
 ) -> DataFrame:
     """The share of hours with a usable value for every station, month and listed parameter."""
     month = F.explode(schedule.months()).alias("month_start")
+    # The rows of the report itself, so that sensors without any reading appear too.
     expected = stations.select("station", month).join(
         parameter_limits.select(F.col("code").alias("parameter"), month), "month_start"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.cleaning import limited_codes
 from stationlake.parameters import LINEAR_WEATHER, POLLUTANTS
-from stationlake.reports import limits, summaries, weather
+from stationlake.reports import pollution, summaries, weather
 from stationlake.sources.tables import Dataset
 from stationlake.storage.scratch import run_folder
 from stationlake.storage.tables import save
@@ -43,31 +43,31 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ozone_8h_maximum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's daily maximum of the running eight-hour ozone mean."""
-    return limits.ozone_8h_maximum(Dataset(spark, data_dir).hourly(["O3"]))
+    return pollution.ozone_8h_maximum(Dataset(spark, data_dir).hourly(["O3"]))
 
 
 def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the yearly report on the parameters that have a limit."""
     data = Dataset(spark, data_dir)
-    return limits.limit_exceedances(data.hourly(limited_codes(data.limits)), data.limits)
+    return pollution.limit_exceedances(data.hourly(limited_codes(data.limits)), data.limits)
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find town-wide episodes above an hourly limit."""
     data = Dataset(spark, data_dir)
-    return limits.pollution_episodes(data.hourly(limited_codes(data.limits)), data.limits)
+    return pollution.pollution_episodes(data.hourly(limited_codes(data.limits)), data.limits)
 
 
 def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one air-quality figure per station and hour."""
     data = Dataset(spark, data_dir)
-    return limits.air_quality_index(data.hourly(limited_codes(data.limits)), data.limits)
+    return pollution.air_quality_index(data.hourly(limited_codes(data.limits)), data.limits)
 
 
 def worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each year's ten most polluted station-days per pollutant."""
     data = Dataset(spark, data_dir)
-    return limits.worst_days(data.hourly(POLLUTANTS), data.stations)
+    return pollution.worst_days(data.hourly(POLLUTANTS), data.stations)
 
 
 def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from stationlake.operators.cleaning import Limits
 from stationlake.operators.reshape import summarize_parameters
 from stationlake.operators.sequences import merge_spans
 from stationlake.parameters import value_columns
-from stationlake.reports.limits import limit_alerts
+from stationlake.reports.pollution import limit_alerts
 from stationlake.reports.summaries import rolling_means
 from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
