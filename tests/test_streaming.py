@@ -147,3 +147,28 @@ def test_a_re_sent_reading_leaves_all_its_windows(spark, root, deliver):
     assert windows() == [(10.0, 24), (20.0, 24)]
     deliver(job, [reading(3, "A", ts, "2024-04-01", pm10=9999.0)])
     assert windows() == [(20.0, 24)]
+
+
+def test_a_running_stream_keeps_the_board_current(spark, root, tmp_path):
+    inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
+
+    def arrive(*rows):
+        table(spark, "readings", list(rows)).coalesce(1).write.mode("append").parquet(inbox)
+
+    def board():
+        stream.processAllAvailable()
+        return rows_of(monitors.board_table(spark, root).read(), "station", "value", "silent")
+
+    arrive(reading(1, "A", "2024-03-01 10:00", no2=10.0))
+    stream = monitors.keep_latest_values(
+        feed.read_feed(spark, inbox), {"NO2": Limit(0, 500)}, root, progress, every="1 second"
+    )
+    try:
+        assert board() == [("A", 10.0, False)]
+        arrive(
+            reading(2, "A", "2024-03-02 11:00", no2=9999.0),
+            reading(3, "B", "2024-03-02 11:00", no2=20.0),
+        )
+        assert board() == [("A", 10.0, True), ("B", 20.0, False)]
+    finally:
+        stream.stop()
