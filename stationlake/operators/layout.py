@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -26,6 +26,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by key ahead of costly work, into tasks that Spark will not merge for being small."""
-    spark = rows.sparkSession
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, and at least one for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, spark.sparkContext.defaultParallelism)

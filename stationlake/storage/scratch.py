@@ -1,12 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.storage.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +36,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder as a compressed table.
+
+    Unlike a checkpoint this computes them only once, and readers load only the columns they need.
+    """
+    return _write_and_read(rows, run_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`stored` whose tables are removed when the block has succeeded."""
+    folder = Folder(spark, f"{shared_folder(spark)}/stationlake")
+    with folder.staging_area() as area:
+        yield lambda rows: _write_and_read(rows, f"{folder.uri}/{area}/{uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes in a block need. Lost blocks are recomputed."""
