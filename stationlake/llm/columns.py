@@ -64,5 +64,6 @@ def with_results(
     theirs = results.toDF(*(prefix + name for name in results.columns))
     matches = [F.col(own) == F.col(prefix + name) for own, name in zip(ours, key)]
     added = {name: F.col(prefix + name) for name in results.columns if name not in key}
-    joined = rows.withColumns(ours).join(theirs, matches, how)
+    # Results grow with the corpus, and their compressed size says little about them in memory.
+    joined = rows.withColumns(ours).join(theirs.hint("merge"), matches, how)
     return joined.withColumns(added).drop(*ours, *theirs.columns)
