@@ -105,7 +105,8 @@ def _best_cut(
 ) -> tuple[float, float, Condition | None]:
     """The gain, relative margin and condition of the best threshold between two values."""
     order = np.argsort(-values if above else values, kind="stable")
-    values, total, hits = values[order], np.cumsum(weights[order]), np.cumsum((weights * wanted)[order])
+    values, weights = values[order], weights[order]
+    total, hits = np.cumsum(weights), np.cumsum(weights * wanted[order])
     cuts = np.flatnonzero((values[1:] != values[:-1]) & (hits[:-1] > 0))
     if not len(cuts):
         return 0.0, 0.0, None

@@ -11,6 +11,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from stationlake.storage.scratch import stored, temporary_tables
 
 MAX_BROADCAST_UNITS = 1 << 22
 _MAX_BROADCAST_UNIT_BYTES = 24
+_WORD_BATCH_BYTES = 8 << 20
+_GRAM_BATCH_BYTES = 2 << 20
 _END = b"\n"
 # Sums of multiples of this are exact, so a score does not depend on the order of its terms.
 _GRAIN = 2.0**-32
@@ -48,9 +51,10 @@ def score_documents(
     """
     learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
     texts = spread(docs.select(*named(document_key()), whole_text(), learn))
+    byte_grams = partial(_byte_grams, depth=depth)
+    words = _Units(texts, split_words, "binary", _WORD_BATCH_BYTES, max_broadcast_units)
+    grams = _Units(texts, byte_grams, "long", _GRAM_BATCH_BYTES, max_broadcast_units)
     with temporary_tables(docs.sparkSession) as keep:
-        words = _Units(texts, split_words, "binary", 8 << 20, max_broadcast_units)
-        grams = _Units(texts, partial(_byte_grams, depth=depth), "long", 2 << 20, max_broadcast_units)
         scores = _unigram_scores(words, keep).join(_tree_scores(grams, depth, keep), list(KEY))
         scores = stored(scores, "scores")
     return with_results(docs, scores, document_key())
@@ -163,7 +167,7 @@ def _count_units(
 
 
 def _look_up(
-    batches: Iterable[pa.RecordBatch], shared, split: Callable, batch_bytes: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, split: Callable, batch_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """For each text, one row that sums its broadcast units, and one for each other unit."""
     index = pd.Index(shared.value["unit"].to_numpy())

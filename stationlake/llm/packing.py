@@ -61,8 +61,8 @@ def pack_pieces(
         .select("n", "sequence_id", (F.sum(length).over(before) - length).alias("offset"))
     )
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    placed = numbered.join(places, "n").select(row.withField("offset", F.col("offset")).alias("row"))
-    return placed.select("row.*")
+    row = row.withField("offset", F.col("offset"))
+    return numbered.join(places, "n").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(
@@ -76,7 +76,8 @@ def assemble_sequences(
     )
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
     filler = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    return sequences.withColumn("ids", F.rpad("ids", (padded * ID_TYPE.itemsize).cast("int"), filler))
+    n_bytes = (padded * ID_TYPE.itemsize).cast("int")
+    return sequences.withColumn("ids", F.rpad("ids", n_bytes, filler))
 
 
 def _slots(spark: SparkSession, demand: np.ndarray) -> DataFrame:

@@ -22,7 +22,8 @@ def fit_rules(
     are fitted. Without examples of both labels the list is empty and rejects nothing.
     """
     features = quality_features()
-    labelled = measured.where(~_fails_fixed_rules()).join(binary_labels(labels, "quality"), "doc_id")
+    undecided = measured.where(~_fails_fixed_rules())
+    labelled = undecided.join(binary_labels(labels, "quality"), "doc_id")
     sample = sample_per_label(labelled.select("key_digest", "label", *named(features)), max_rows)
     columns = {name: sample[name] for name in features}
     return learn_decision_list(columns, sample["label"] == 0, sample["weight"])

@@ -43,14 +43,14 @@ def score_quality(
 
     paths = labelled.groupBy(*site).agg(F.sum("label").alias("good"), F.count("*").alias("all"))
     paths = stored(paths, "paths")
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("all").alias("host_all"))
+    host_counts, path_counts = ("host_good", "host_all"), ("good", "all")
+    hosts = paths.groupBy("host").sum(*path_counts).toDF("host", *host_counts)
     good, total = (value or 0 for value in paths.agg(F.sum("good"), F.sum("all")).first())
     overall = (good + 1) / (total + 2)
 
-    host_counts, path_counts = ("host_good", "host_all"), ("good", "all")
     host_strength = _prior_strength(hosts, host_counts, F.lit(overall), F.lit(total))
-    host_mean = F.col("host_good") / F.col("host_all")
-    path_strength = _prior_strength(paths.join(hosts, "host"), path_counts, host_mean, F.col("host_all"))
+    host_mean, host_total = F.col("host_good") / F.col("host_all"), F.col("host_all")
+    path_strength = _prior_strength(paths.join(hosts, "host"), path_counts, host_mean, host_total)
 
     text_logit = _fit_text_logit(labelled, max_rows, overall)
     evidence = text_logit - log(overall / (1 - overall))
@@ -62,8 +62,8 @@ def score_quality(
         .withColumn("path_rate", _posterior(path_counts, F.col("host_rate"), path_strength))
         .withColumn("text_score", _sigmoid(text_logit))
         .withColumn("score", _sigmoid(evidence + F.log(path_rate) - F.log1p(-path_rate)))
-        .select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"), *site, "text_score",
-                "host_rate", "path_rate")
+        .withColumn("kept", F.col("score") >= 0.5)
+        .select("doc_id", "score", "kept", *site, "text_score", "host_rate", "path_rate")
     )
 
 

@@ -49,8 +49,8 @@ def text_statistics(text: Column) -> Column:
 def measure(docs: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     """Store ``doc_id``, the key and the statistics of every document, reading each text once."""
     texts = spread(docs.select("doc_id", whole_text(), *also))
-    measured = texts.select("*", *named(document_key()), F.inline(F.array(text_statistics(texts.text))))
-    return stored(measured.drop("text"), "statistics")
+    counts = F.inline(F.array(text_statistics(F.col("text"))))
+    return stored(texts.select("*", *named(document_key()), counts).drop("text"), "statistics")
 
 
 def quality_features() -> dict[str, Column]:
@@ -91,8 +91,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin).getField("start"))
 
     def covered(found: Column) -> Column:
-        fresh = F.transform(found, lambda s, at: F.least(s - F.get(found, at - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(found, lambda start, at: start - F.get(found, at - 1))
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     def entry(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))

@@ -34,7 +34,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int
+) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut the ids every ``max_length``.
 
     A piece has its ``start`` in the document, its ``length``, the document's ``doc_tokens`` and

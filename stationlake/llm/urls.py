@@ -86,7 +86,7 @@ def _prefix_join(addresses: DataFrame, key: Column, prefixes: DataFrame) -> Data
     """
     key = key.cast("binary")
     bounds = range_bounds(addresses, key.substr(1, _BOUND_BYTES))
-    points = addresses.select(range_of(key, bounds).alias("range"), key.alias("key"), "host", "path")
+    points = addresses.withColumns({"range": range_of(key, bounds), "key": key}).drop("prefix")
     opening = F.col("key")
     overlapped = F.sequence(
         range_of(opening, bounds), range_of(F.concat(opening, F.lit(b"\xff")), bounds)

@@ -14,8 +14,8 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     rows = [(*row, f"source {n % 3}") for n, row in enumerate(toxic + clean + copies + quoting)]
     docs = documents(spark, rows + [(*row, None) for row in ODD_ROWS], clashing=True)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    labels = [(n, int(n < 20)) for n in range(5, 90)]
-    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = spark.createDataFrame([(n, int(n < 20)) for n in range(5, 90)], ["doc_id", "toxic"])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
 
     seen = {}
 

@@ -76,7 +76,8 @@ def test_sparse_sites_shrink_toward_their_parents(spark):
     docs = documents(spark, [(n, "some text", site) for n, (site, _) in enumerate(rows)])
     labels = spark.createDataFrame([(n, y) for n, (_, y) in enumerate(rows)], LABELS)
     host, path = (F.split("source", "/")[part] for part in (0, 1))
-    scores = {rows[row.doc_id]: row.score for row in score_quality(docs, labels, host, path).collect()}
+    scored = score_quality(docs, labels, host, path).collect()
+    scores = {rows[row.doc_id]: row.score for row in scored}
     unseen = {site: score for (site, label), score in scores.items() if label is None}
 
     assert unseen["bad/a"] < 0.1 and unseen["good/a"] > 0.9 and unseen["good/new"] > 0.9

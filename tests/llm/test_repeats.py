@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -34,8 +35,8 @@ def assert_exact(spark, rows, length, **options):
 
 
 def assert_sorted(text):
-    starts = np.arange(len(text))
-    order, shared = Suffixes(np.frombuffer(text, np.uint8), starts, len(text) - starts, starts // 37).sort()
+    data, starts = np.frombuffer(text, np.uint8), np.arange(len(text))
+    order, shared = Suffixes(data, starts, len(text) - starts, starts // 37).sort()
     entries = [(start // 37, text[start:]) for start in order]
     assert entries == sorted((start // 37, text[start:]) for start in starts)
     for (bucket, before), (same, after), length in zip(entries, entries[1:], shared[1:]):
@@ -50,10 +51,10 @@ def test_suffixes_are_sorted_within_their_buckets(text):
 
 def test_a_sort_spoilt_by_collisions_is_made_again(monkeypatch):
     # With base 1 a hash is the sum of the bytes, so all anagrams collide.
-    attempts, real = [], suffix_sort.hash_base
-    monkeypatch.setattr(suffix_sort, "hash_base", lambda n: attempts.append(n) or (real(n) if n else 1))
+    bases = Mock(side_effect=[1, suffix_sort.hash_base(1)])
+    monkeypatch.setattr(suffix_sort, "hash_base", bases)
     assert_sorted(b"abbabaabbaababbabaababbaabbabaab")
-    assert attempts == [0, 1]
+    assert bases.call_count == 2
 
 
 def test_repeats_of_the_production_length(spark):

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from stationlake.llm import queries
-from stationlake.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from stationlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 LABELS = "doc_id long, toxic int"
@@ -31,7 +31,8 @@ def test_unseen_misspellings_go_and_clean_rows_stay_unchanged(spark, examples):
 
 def test_a_sample_without_both_labels_scores_one_half(spark, examples):
     model = fit_toxicity(*examples, max_bytes=10)
-    assert {row.score for row in score_toxicity(documents(spark, ODD_ROWS), model).collect()} == {0.5}
+    scored = score_toxicity(documents(spark, ODD_ROWS), model).collect()
+    assert {row.score for row in scored} == {0.5}
 
 
 def test_held_out_accuracy(spark, small_tables):

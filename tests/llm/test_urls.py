@@ -1,10 +1,8 @@
 import random
 
-import duckdb
-
 from stationlake.llm import definitions, queries
 from stationlake.llm.urls import RULE_SCHEMA, judge_urls
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import in_any_order
 
 # All addresses here are made up.
@@ -57,9 +55,7 @@ def test_many_nested_rules_match_brute_force(spark):
 
 
 def test_query_matches_its_definition(spark, small_tables):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_tables}/pages.parquet").create_view("pages")
-        expected = connection.sql(definitions.URL_VERDICTS).to_arrow_table()
+    expected = run_sql(definitions.URL_VERDICTS, small_tables)
     assert_same_rows(queries.url_verdicts(spark, small_tables), expected)
 
 

@@ -41,10 +41,11 @@ def test_fingerprints_match_brute_force(spark, gram, window):
 
 def test_a_long_enough_match_is_always_found_and_located(spark):
     guaranteed = GRAM + WINDOW - 1
-    pairs = [
-        [prose(side + n, 20 + n * side % 7) + prose(n, guaranteed) + prose(side - n, 9) for side in (700, 2000)]
-        for n in range(100)
-    ]
+
+    def quoting(n, seed):
+        return prose(seed + n, 20 + n * seed % 7) + prose(n, guaranteed) + prose(seed - n, 9)
+
+    pairs = [(quoting(n, 700), quoting(n, 2000)) for n in range(100)]
     ours, theirs = winnow(F.col("a")), winnow(F.col("b"))
     compared = spark.createDataFrame(pairs, "a string, b string").select(
         shared_positions(ours, theirs), likeness(ours, theirs), likeness(ours, ours)
