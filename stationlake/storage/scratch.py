@@ -7,10 +7,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.session import settings
 from stationlake.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing needs the shuffles behind it, and Spark may free their disk.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -53,7 +57,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
