@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.clock import ColumnOrName, written_as
 from stationlake.parameters import POLLUTANT_FAMILY, WEATHER_FAMILY
 
-# File systems allow 255 bytes per name; this leaves room for a prefix or an extension.
+# File systems allow 255 bytes per name. A slug leaves room for a prefix or an extension.
+MAX_FILE_NAME_LENGTH = 255
 MAX_NAME_LENGTH = 200
 FAMILY_PATTERN = "[A-Za-z]+"
 
@@ -40,7 +41,7 @@ def landing_key(date_from: ColumnOrName, family: ColumnOrName, station: ColumnOr
 
 
 def fits_in_path(name: ColumnOrName) -> Column:
-    """Whether a slug or family is neither empty nor too long to name a file or folder."""
+    """Whether a slug is neither empty nor too long to name a file or folder."""
     return F.length(name).between(1, MAX_NAME_LENGTH)
 
 

@@ -10,7 +10,7 @@ from stationlake.errors import InvalidRequest
 from stationlake.landing.zone import LandingZone, quarantine
 from stationlake.operators.catalog import with_slugs
 from stationlake.operators.extraction import FOLDER_COLUMNS, as_extracts
-from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, WEATHER_FAMILY
+from stationlake.parameters import FIRST_CODES, POLLUTANT_FAMILY, WEATHER_FAMILY
 from stationlake.plans.backfill import (
     FULL_SCHEDULE,
     Schedule,
@@ -29,6 +29,7 @@ def station_backfill(
     """Land every month of one station, given by its exact label, and describe what was stored.
 
     Weather is landed and recorded first. If that fails, no month's pollutants count as done.
+    The label is trusted; for a name that somebody typed, use ``configured.backfill_configured``.
     """
     spark = readings.sparkSession
     configured = spark.range(0, 1, numPartitions=1).select(F.lit(station).alias("station"))
@@ -37,15 +38,15 @@ def station_backfill(
         raise InvalidRequest(f"{station!r} gives no usable storage name")
 
     zone = LandingZone(spark, root)
-    extracts = as_extracts(backfill_plan(configured, schedule))
+    extracts = checkpointed(as_extracts(backfill_plan(configured, schedule)))
     own_readings = readings.where(F.col("station") == station)
     for family in (WEATHER_FAMILY, POLLUTANT_FAMILY):
         zone.land(own_readings, extracts.where(F.col("family") == family))
-    return _described(extracts, zone.read().where(F.col("station_slug") == named.station_slug))
+    return _described(extracts, zone.read_extracts(extracts))
 
 
 def _described(extracts: DataFrame, landed: DataFrame) -> DataFrame:
-    one_per_reading = F.col("parameter").isin([codes[0] for codes in FAMILIES.values()])
+    one_per_reading = F.col("parameter").isin(*FIRST_CODES)
     figures = {
         "n_readings": F.count_if(one_per_reading),
         "n_values": F.count("value"),

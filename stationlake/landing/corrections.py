@@ -7,8 +7,9 @@ from stationlake.landing.zone import LandingZone, quarantine
 from stationlake.operators.cleaning import newest
 from stationlake.operators.extraction import FOLDER_COLUMNS
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.parameters import CODES, POLLUTANTS, WEATHER
+from stationlake.parameters import CODES, FIRST_CODES, POLLUTANTS, WEATHER
 from stationlake.storage.scratch import checkpointed
+from stationlake.storage.tables import by_folder
 
 _CELL = ["reading_id", "parameter"]
 
@@ -27,19 +28,11 @@ def apply_corrections(zone: LandingZone, corrections: DataFrame) -> None:
     unmatched = corrections.join(matched, _CELL, "left_anti").drop("parameter")
     quarantine(unmatched.withColumn("reason", reason), zone.root, "corrections")
 
-    # At most one name per landed folder, fewer than the files that Spark lists for any read.
-    touched = [row.folder for row in matched.select("folder").distinct().collect()]
-    if not touched:
-        return
+    touched = checkpointed(matched.select(*FOLDER_COLUMNS).distinct())
     new_values = broadcast_if_small(matched)
-
-    def corrected(landed: DataFrame) -> DataFrame:
-        rows = _with_folder(landed).where(F.col("folder").isin(touched))
-        value = F.when(F.col("corrected"), F.col("new_value")).otherwise(F.col("value"))
-        merged = rows.join(new_values, [*_CELL, "folder"], "left").withColumn("value", value)
-        return merged.select(landed.columns)
-
-    zone.table.update(corrected)
+    value = F.when(F.col("corrected"), F.col("new_value")).otherwise(F.col("value"))
+    merged = zone.read_extracts(touched).join(new_values, [*_CELL, *FOLDER_COLUMNS], "left")
+    zone.table.replace(by_folder(merged.withColumn("value", value), FOLDER_COLUMNS))
 
 
 def _locate(corrections: DataFrame, landed: DataFrame) -> DataFrame:
@@ -53,18 +46,12 @@ def _locate(corrections: DataFrame, landed: DataFrame) -> DataFrame:
     first_of_family = F.when(code.isin(*POLLUTANTS), POLLUTANTS[0]).when(
         code.isin(*WEATHER), WEATHER[0]
     )
-    places = (
-        _with_folder(landed)
-        .where(code.isin(POLLUTANTS[0], WEATHER[0]))
-        .select("reading_id", code.alias("first_of_family"), "folder")
+    places = landed.where(code.isin(*FIRST_CODES)).select(
+        "reading_id", code.alias("first_of_family"), *FOLDER_COLUMNS
     )
     return (
         latest.withColumn("first_of_family", first_of_family)
         .join(places, ["reading_id", "first_of_family"])
-        .select(*_CELL, "folder", "new_value", F.lit(True).alias("corrected"))
+        .select(*_CELL, *FOLDER_COLUMNS, "new_value", F.lit(True).alias("corrected"))
         .distinct()
     )
-
-
-def _with_folder(landed: DataFrame) -> DataFrame:
-    return landed.withColumn("folder", F.concat_ws("/", *FOLDER_COLUMNS))

@@ -4,26 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake import schemas
-from stationlake.functions.clock import month_start
+from stationlake.functions.clock import day_of
 from stationlake.operators.catalog import screen_readings
 from stationlake.operators.cleaning import current_readings
-from stationlake.storage.tables import StoredTable, write_folders
+from stationlake.operators.days import STATION_DAY, StationDays, touched_days
+from stationlake.storage.tables import StoredTable, by_folder, write_folders
 
 
 class CurrentReadings:
-    """Keeps ``root/current``, in folders by month, and ``root/quarantine``, by delivery."""
+    """Keeps ``root/current``, in folders by day, and ``root/quarantine``, by delivery."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
         self._table = StoredTable(
-            spark, f"{root}/current", f"{schemas.READINGS}, month_start date", ("month_start",)
+            spark, f"{root}/current", f"{schemas.READINGS}, day date", ("day",)
         )
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("month_start")
+        return self._table.read().drop("day")
 
     def merge(self, delivery: DataFrame, stations: DataFrame, name: str) -> None:
-        """Insert a delivery's new keys and replace older versions, rewriting only its months.
+        """Insert a delivery's new keys and replace older versions, rewriting only its days.
 
         The newest version wins whenever it comes, so deliveries can be merged again, in any
         order, and after a merge that stopped midway.
@@ -32,11 +33,13 @@ class CurrentReadings:
         rejected = screened.where(~accepted).withColumn("delivery", F.lit(name))
         write_folders(rejected, f"{self._root}/quarantine", ["delivery"])
 
-        new = screened.where(accepted).drop("reason").withColumn("month_start", month_start("ts"))
-        months = [row.month_start for row in new.select("month_start").distinct().collect()]
+        new = screened.where(accepted).drop("reason").withColumn("day", day_of("ts"))
+        touched = StationDays(touched_days(new))
 
         def merged(stored: DataFrame) -> DataFrame:
-            touched = stored.where(F.col("month_start").isin(months))
-            return current_readings(touched.unionByName(new))
+            # Other stations' rows of the same days are copied along without a shuffle.
+            others = stored.join(touched.rows, STATION_DAY, "left_anti")
+            rivals = stored.join(touched.rows, STATION_DAY, "left_semi")
+            return others.unionByName(by_folder(current_readings(rivals.unionByName(new)), ["day"]))
 
-        self._table.update(merged)
+        self._table.update(merged, within=zip(touched.dates))

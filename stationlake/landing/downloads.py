@@ -4,7 +4,7 @@ Which download wins a key is decided on names and sequence numbers alone. The by
 afterwards, so those of overwritten downloads are never sorted or aggregated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions import naming
@@ -15,7 +15,7 @@ from stationlake.operators.cleaning import newest
 from stationlake.operators.layout import broadcast_if_small, spread
 from stationlake.storage.objects import put_files, with_digests
 from stationlake.storage.scratch import checkpointed
-from stationlake.storage.tables import save
+from stationlake.storage.tables import StoredTable, save
 
 _NEEDED = ["station", "family", "date_from", "content"]
 
@@ -36,8 +36,9 @@ def screen_downloads(downloads: DataFrame) -> DataFrame:
     reason = first_that_applies(
         {
             **{f"no_{name}": F.col(name).isNull() for name in _NEEDED},
-            "bad_family": ~naming.is_family_name("family") | ~naming.fits_in_path("family"),
+            "bad_family": ~naming.is_family_name("family"),
             "unusable_slug": ~naming.fits_in_path("slug"),
+            "family_too_long": F.length("family") > naming.MAX_FILE_NAME_LENGTH,
         }
     )
     key = naming.slug_key("date_from", "family", "slug")
@@ -51,15 +52,44 @@ def store_downloads(downloads: DataFrame, places: DataFrame, root: str) -> None:
     put_files(spread(downloads.select("seq", "content")).join(wanted, "seq"), root)
 
 
+def download_index(spark: SparkSession, root: str) -> StoredTable:
+    """Which download each key holds, and how many were accepted for it. All jobs share it."""
+    schema = "landing_key string, seq bigint, n_downloads bigint"
+    return StoredTable(spark, meta_path(root, "downloads"), schema)
+
+
+def store_newest(screened: DataFrame, root: str, delivery: str | None = None) -> DataFrame:
+    """Store each key's last accepted download unless it holds a later one; give what it holds.
+
+    A named ``delivery`` is part of a feed, and adds to the index's counts once. Without a name
+    the downloads are a whole history, which is counted anew and restores its files.
+    """
+    arrived = (
+        screened.where(F.col("reason").isNull())
+        .groupBy("landing_key")
+        .agg(F.max("seq").alias("seq"), F.count("*").alias("n_downloads"))
+    )
+    index = download_index(screened.sparkSession, root)
+    index.recover()
+    held = index.read().select("landing_key", F.col("seq").alias("held"))
+    arrived = checkpointed(arrived.join(held, "landing_key", "left"))
+    outdated = F.col("seq") <= F.col("held") if delivery else F.col("seq") < F.col("held")
+    store_downloads(screened, arrived.where(F.col("held").isNull() | ~outdated), root)
+
+    def counted(stored: DataFrame) -> DataFrame:
+        count = (F.sum if delivery else F.max)("n_downloads").alias("n_downloads")
+        keys = stored.unionByName(arrived.drop("held")).groupBy("landing_key")
+        return keys.agg(F.max("seq").alias("seq"), count)
+
+    index.update(counted, once=delivery)
+    return arrived.select("landing_key", F.greatest("seq", "held").alias("seq"))
+
+
 def raw_file_landing(downloads: DataFrame, root: str) -> DataFrame:
     """Store the last download of every key, and return each file's size and digest as read back."""
-    screened, accepted = screen_downloads(downloads), F.col("reason").isNull()
-    quarantine(screened.where(~accepted), root, "downloads")
-    winners = checkpointed(
-        screened.where(accepted).groupBy("landing_key").agg(F.max("seq").alias("seq"))
-    )
-    store_downloads(downloads, winners, root)
-    return with_digests(winners, root)
+    screened = screen_downloads(downloads)
+    quarantine(screened.where(F.col("reason").isNotNull()), root, "downloads")
+    return with_digests(store_newest(screened, root), root)
 
 
 def plan_migration(downloads: DataFrame, stations: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake.errors import InvalidRequest
 from stationlake.functions.clock import DAY_END, DAY_START
-from stationlake.functions.naming import fits_in_path, is_family_name
+from stationlake.functions.naming import MAX_FILE_NAME_LENGTH, fits_in_path, is_family_name
 from stationlake.functions.rules import first_that_applies
 from stationlake.landing.export import export_workbooks
 from stationlake.landing.zone import LandingZone, quarantine
@@ -110,8 +110,9 @@ def land_requests(
 def _filed_as_typed(requests: DataFrame) -> DataFrame:
     problem = first_that_applies(
         {
-            "bad_family": ~is_family_name("typed_family") | ~fits_in_path("family"),
+            "bad_family": ~is_family_name("typed_family"),
             "unusable_slug": ~fits_in_path("station_slug"),
+            "family_too_long": F.length("family") > MAX_FILE_NAME_LENGTH - len("family="),
         }
     )
     extracts = as_extracts(requests.withColumn("typed_family", F.col("family")), "station_text")

@@ -1,13 +1,16 @@
-"""The ledger: one row for each storage key whose extract is complete, empty ones included."""
+"""The ledger: one row for each storage key that was landed, empty ones included.
+
+A key is ``complete`` if its extract was landed in full, and not if a stream only added to it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.storage.tables import StoredTable
+from stationlake.storage.tables import StoredTable, by_folder
 
 LEDGER_SCHEMA = (
     "landing_key string, request_id bigint, station string, family string, date_from date, "
-    "date_to date, n_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+    "date_to date, n_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, complete boolean"
 )
 
 
@@ -21,16 +24,16 @@ class Ledger:
         return self._table.read()
 
     def unrecorded(self, extracts: DataFrame) -> DataFrame:
-        """The extracts whose key has no row yet."""
+        """The extracts that have never been landed in full."""
         self._table.recover()
-        return extracts.join(self.read(), "landing_key", "left_anti")
+        return extracts.join(self.read().where("complete"), "landing_key", "left_anti")
 
     def record(self, sized_extracts: DataFrame) -> None:
-        """Give each extract's key this row, replacing any it had."""
+        """Record each extract as complete, replacing any row that its key had."""
 
         def replace(stored: DataFrame) -> DataFrame:
             kept = stored.join(sized_extracts, "landing_key", "left_anti")
-            return _stacked(kept, sized_extracts)
+            return by_folder(_stacked(kept, sized_extracts, complete=True), ())
 
         self._table.update(replace)
 
@@ -39,11 +42,11 @@ class Ledger:
 
         def accumulate(stored: DataFrame) -> DataFrame:
             return (
-                _stacked(stored, sized_extracts)
+                _stacked(stored, sized_extracts, complete=False)
                 .groupBy("landing_key")
                 .agg(
                     *(F.min(name).alias(name) for name in ("date_from", "first_ts")),
-                    *(F.max(name).alias(name) for name in ("date_to", "last_ts")),
+                    *(F.max(name).alias(name) for name in ("date_to", "last_ts", "complete")),
                     *(F.max(name).alias(name) for name in ("request_id", "station", "family")),
                     F.sum("n_rows").alias("n_rows"),
                 )
@@ -52,5 +55,6 @@ class Ledger:
         self._table.update(accumulate, once)
 
 
-def _stacked(stored: DataFrame, entries: DataFrame) -> DataFrame:
+def _stacked(stored: DataFrame, entries: DataFrame, complete: bool) -> DataFrame:
+    entries = entries.withColumn("complete", F.lit(complete))
     return stored.unionByName(entries, allowMissingColumns=True).select(stored.columns)

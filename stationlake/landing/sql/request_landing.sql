@@ -3,7 +3,7 @@ WITH winners AS (
     SELECT *, concat_ws('/', year(date_from), month(date_from), upper(family), slug || '.xlsx')
         AS landing_key
     FROM checked_requests JOIN slugs USING (station)
-    WHERE status = 'ok' AND length(slug) BETWEEN 1 AND 200 AND length(family) <= 200
+    WHERE status = 'ok' AND length(slug) BETWEEN 1 AND 200 AND length('family=' || family) <= 255
     QUALIFY request_id = max(request_id) OVER (PARTITION BY landing_key)
 )
 SELECT landing_key, request_id, label AS station,

@@ -3,20 +3,21 @@
     <root>/year=2025/month=9/family=METEO/station_slug=Plaza_Mayor/*.parquet
     <root>/_meta/ledger
     <root>/_meta/quarantine/<what>
+    <root>/_meta/streams/<stream>
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.naming import slug_key
+from stationlake.functions.naming import MAX_FILE_NAME_LENGTH, slug_key
 from stationlake.landing.ledger import Ledger
-from stationlake.operators.extraction import (
-    FOLDER_COLUMNS,
-    match_readings,
-    one_row_per_value,
-    with_sizes,
-)
+from stationlake.operators.extraction import FOLDER_COLUMNS, match_readings, one_row_per_value
+from stationlake.operators.layout import MAX_BROADCAST_BYTES
 from stationlake.operators.reshape import side_by_side
+from stationlake.parameters import FIRST_CODES
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import StoredTable, by_folder, save
 
@@ -24,6 +25,7 @@ LANDED_SCHEMA = (
     "year int, month int, family string, station_slug string, "
     "reading_id bigint, station string, ts timestamp_ntz, parameter string, value double"
 )
+_MAX_FOLDER_BYTES = 2 * MAX_FILE_NAME_LENGTH + 64
 
 
 def meta_path(root: str, name: str) -> str:
@@ -52,22 +54,58 @@ class LandingZone:
         The extracts must have distinct keys. Other folders are not touched.
         """
         self.table.recover()
-        extracts = checkpointed(extracts)
-        matched = match_readings(readings, extracts)
-        sized = checkpointed(with_sizes(extracts, matched))
-        self.table.overwrite(_landed_rows(matched), emptied=sized.where(F.col("n_rows") == 0))
-        self.ledger.record(sized)
-
-    def extend(self, readings: DataFrame, extracts: DataFrame, once: str) -> None:
-        """Add new readings to their extracts' folders, unless the delivery ``once`` was added."""
-        matched = match_readings(readings, extracts)
-        self.table.append(_landed_rows(matched), once)
-        self.ledger.add(with_sizes(extracts, matched).where(F.col("n_rows") > 0), once)
+        extracts, stamp = checkpointed(extracts), uuid4().hex
+        self.table.overwrite(_landed_rows(match_readings(readings, extracts)), stamp)
+
+        stored = self.read_extracts(extracts, with_file=True)
+        sizes = checkpointed(_folder_sizes(stored, F.col("file").startswith(stamp).alias("fresh")))
+        if not (emptied := sizes.where(~F.col("fresh"))).isEmpty():
+            self.table.clear(emptied)
+        sized = extracts.join(sizes.where("fresh"), list(FOLDER_COLUMNS), "left")
+        self.ledger.record(sized.fillna({"n_rows": 0}))
+
+    def extend(
+        self,
+        readings: DataFrame,
+        extracts: DataFrame,
+        sender: str,
+        delivery: int,
+        sent_before: Callable[[], DataFrame],
+    ) -> None:
+        """Add one delivery of readings to their extracts' folders. Adding it again does nothing.
+
+        A reading ends up as often as any one job has delivered it: a sender's own repeats stay,
+        and what another job has landed is not doubled. ``sent_before`` gives the ``reading_id``
+        of the sender's earlier rows; it is called only if another job wrote to the same months.
+        """
+        matched, once = match_readings(readings, extracts), f"{sender}-{delivery}"
+        touched = checkpointed(matched.select(*FOLDER_COLUMNS).distinct())
+
+        def new_rows() -> DataFrame:
+            landed = self.read_extracts(touched, with_file=True)
+            if landed.where(~F.col("file").startswith(sender)).isEmpty():
+                return _landed_rows(matched)
+            return _landed_rows(_not_landed_yet(matched, landed, sent_before()))
+
+        self.table.append(new_rows, once)
+        stored = self.read_extracts(touched, with_file=True)
+        added = _folder_sizes(stored.where(F.col("file").startswith(f"{once}-")))
+        self.ledger.add(extracts.join(added, list(FOLDER_COLUMNS)), once)
 
     def read(self) -> DataFrame:
         """One row per landed reading and parameter. Filter on the folder columns to prune."""
         return self.table.read()
 
+    def read_extracts(self, extracts: DataFrame, with_file: bool = False) -> DataFrame:
+        """The rows in the folders of the checkpointed extracts. Only their months are listed."""
+        months = extracts.groupBy("year", "month").count().collect()
+        rows = self.table.read_folders((month[:2] for month in months), with_file)
+        # Spark skips folders by a join only if the other side has a filter, even an idle one.
+        folders = extracts.select(*FOLDER_COLUMNS).where(F.col("month") > 0)
+        if sum(month["count"] for month in months) * _MAX_FOLDER_BYTES <= MAX_BROADCAST_BYTES:
+            folders = F.broadcast(folders)
+        return rows.join(folders, list(FOLDER_COLUMNS), "left_semi")
+
     def read_wide(self) -> DataFrame:
         """One row per landed ``reading_id`` with both families' values side by side again."""
         return side_by_side(self.read(), ["reading_id", "station", "ts"])
@@ -85,3 +123,31 @@ class LandingZone:
 def _landed_rows(matched: DataFrame) -> DataFrame:
     # Shuffling first moves one row per reading and family instead of one per value.
     return one_row_per_value(by_folder(matched, FOLDER_COLUMNS))
+
+
+def _folder_sizes(landed: DataFrame, *also: Column) -> DataFrame:
+    return landed.groupBy(*FOLDER_COLUMNS, *also).agg(
+        F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
+def _not_landed_yet(matched: DataFrame, landed: DataFrame, sent_before: DataFrame) -> DataFrame:
+    """Leave out as many copies of each reading as its folder is ahead of the sender."""
+    place = [*FOLDER_COLUMNS, "reading_id"]
+    held = landed.where(F.col("parameter").isin(*FIRST_CODES)).groupBy(place).count()
+    sent = sent_before.groupBy("reading_id").agg(F.count("*").alias("sent"))
+    ahead = (
+        held.join(sent, "reading_id", "left")
+        .select(*place, (F.col("count") - F.coalesce("sent", F.lit(0))).alias("ahead"))
+        .where(F.col("ahead") > 0)
+    )
+    compared = checkpointed(matched.join(ahead, place, "left"))
+    further_copies = (
+        compared.where(F.col("ahead").isNotNull())
+        .groupBy(compared.columns)
+        .count()
+        .where(F.col("count") > F.col("ahead"))
+        .withColumn("copy", F.explode(F.sequence(F.col("ahead") + 1, "count")))
+    )
+    unseen = compared.where(F.col("ahead").isNull())
+    return unseen.select(matched.columns).union(further_copies.select(matched.columns))

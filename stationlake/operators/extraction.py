@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import clock
 from stationlake.functions.naming import slug_key, station_slug
-from stationlake.operators.layout import broadcast_if_small
+from stationlake.operators.cleaning import newest
+from stationlake.operators.layout import MAX_BROADCAST_BYTES, broadcast_if_small
 from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.schemas import MONTH_FOLDER
 
@@ -13,6 +14,8 @@ FOLDER_COLUMNS = ("year", "month", "family", "station_slug")
 
 _PLACE = ("landing_key", *FOLDER_COLUMNS)
 _READING = ("reading_id", "station", "ts")
+_PRECEDENCE = ("request_id", "date_to", "time_to", "date_from", "time_from", "station")
+_ROW_OVERHEAD = 128
 
 
 def as_extracts(requests: DataFrame, named_after: str = "station") -> DataFrame:
@@ -34,26 +37,48 @@ def as_extracts(requests: DataFrame, named_after: str = "station") -> DataFrame:
 def match_readings(readings: DataFrame, extracts: DataFrame) -> DataFrame:
     """One row per extract and reading in its range, with the family's ``values`` as an array.
 
-    An extract is repeated for each month it touches, which turns the range into an equi-join.
+    An extract is repeated for each month it touches, which turns the range into an equi-join. If
+    one is longer than a year, the readings' months are looked up, and only those are joined.
     """
-    wanted = extracts.select(
-        *_PLACE,
-        "station",
-        clock.span_start("date_from", "time_from").alias("start"),
-        clock.span_end("date_to", "time_to").alias("end"),
-        F.explode(clock.months_covering("date_from", "date_to")).alias(MONTH_FOLDER),
-    )
+    bytes_per_month = F.octet_length(F.concat_ws("", *_PLACE, "station")) + _ROW_OVERHEAD
+    first, last, longest, month_bytes = extracts.agg(
+        F.min(clock.month_start("date_from")),
+        F.max("date_to"),
+        F.max(F.months_between(clock.month_start("date_to"), clock.month_start("date_from")) + 1),
+        F.sum(bytes_per_month),
+    ).first()
     if MONTH_FOLDER in readings.columns:
-        first, last = wanted.agg(F.min(MONTH_FOLDER), F.max(MONTH_FOLDER)).first()
         readings = readings.where(F.col(MONTH_FOLDER).between(first, last))
+    readings = readings.withColumn(MONTH_FOLDER, clock.month_start("ts"))
+
+    wanted = monthly_parts(extracts, readings if longest and longest > 12 else None)
+    surely_small = not longest or longest * month_bytes <= MAX_BROADCAST_BYTES
+    wanted = F.broadcast(wanted) if surely_small else broadcast_if_small(wanted)
     return (
-        readings.withColumn(MONTH_FOLDER, clock.month_start("ts"))
-        .join(broadcast_if_small(wanted), ["station", MONTH_FOLDER])
+        readings.join(wanted, ["station", MONTH_FOLDER])
         .where("ts >= start AND ts < end")
         .selectExpr(*_PLACE, *_READING, f"{_family_array('{column}')} AS values")
     )
 
 
+def monthly_parts(extracts: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """One row per extract and month of its range; with ``readings``, only the months they have."""
+    months = clock.months_covering("date_from", "date_to")
+    if readings is not None:
+        present = readings.agg(F.collect_set(F.unix_date(clock.month_start("ts")))).first()[0]
+        months = F.filter(
+            F.transform(F.lit(present).cast("array<int>"), lambda day: F.date_from_unix_date(day)),
+            lambda month: month.between(clock.month_start("date_from"), F.col("date_to")),
+        )
+    return extracts.select(
+        *_PLACE,
+        "station",
+        clock.span_start("date_from", "time_from").alias("start"),
+        clock.span_end("date_to", "time_to").alias("end"),
+        F.explode(months).alias(MONTH_FOLDER),
+    )
+
+
 def one_row_per_value(matched: DataFrame) -> DataFrame:
     """Expand :func:`match_readings` to ``parameter`` and ``value`` rows, nulls included."""
     parameter = f"get({_family_array('{code!r}')}, position) AS parameter"
@@ -71,8 +96,14 @@ def _family_array(template: str) -> str:
 
 
 def backfill_extract(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """All requests' values as one long table, tagged with their folders. Needs no shuffle."""
-    return one_row_per_value(match_readings(readings, as_extracts(requests)))
+    """All requests' values as one long table, tagged with their folders.
+
+    Of several requests for one key only one counts: the highest ``request_id`` if they have one,
+    else the one that ends last. The readings are not shuffled unless the requests are very many.
+    """
+    order = [name for name in _PRECEDENCE if name in requests.columns]
+    extracts = newest(as_extracts(requests), ["landing_key"], order)
+    return one_row_per_value(match_readings(readings, extracts))
 
 
 def with_sizes(extracts: DataFrame, matched: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.operators import extraction, selection
 from stationlake.operators.catalog import landable_stations
 from stationlake.plans.backfill import backfill_plan
+from stationlake.schemas import MONTH_FOLDER
 from stationlake.sources.tables import Dataset
 
 
@@ -18,13 +19,14 @@ def time_range_filter(
 ) -> DataFrame:
     """Keep all stations' readings of one continuous span."""
     readings = Dataset(spark, data_dir).readings
-    return selection.time_range_filter(readings, date_from, date_to, time_from, time_to)
+    in_range = selection.time_range_filter(readings, date_from, date_to, time_from, time_to)
+    return in_range.drop(MONTH_FOLDER)
 
 
 def station_filter(spark: SparkSession, data_dir: str, station: str = "QUELMOR") -> DataFrame:
     """Keep the readings of the one station that a piece of a name stands for."""
     data = Dataset(spark, data_dir)
-    return selection.station_filter(data.readings, data.stations, station)
+    return selection.station_filter(data.readings, data.stations, station).drop(MONTH_FOLDER)
 
 
 def parameter_family_select(

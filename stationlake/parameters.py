@@ -12,6 +12,8 @@ WEATHER = ("R", "DD", "VV", "TMP", "PRB", "HR")
 
 CODES = POLLUTANTS + WEATHER
 FAMILIES = {WEATHER_FAMILY: WEATHER, POLLUTANT_FAMILY: POLLUTANTS}
+# A landed reading has a row for every code of its family, so these rows count the readings.
+FIRST_CODES = (WEATHER[0], POLLUTANTS[0])
 
 # Wind direction is an angle, so arithmetic means and correlations leave it out.
 WIND_DIRECTION = "DD"

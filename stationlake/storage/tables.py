@@ -8,15 +8,17 @@ have one writer at a time.
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake.session import settings
-from stationlake.storage.folders import CONCURRENT_CALLS, Folder
+from stationlake.storage.folders import Folder
+
+Partitions = Iterable[Sequence[object]]
 
 # Opening a file costs more than filling a small one, so even a small write uses all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -41,16 +43,25 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partition folders that the rows fall in and leave all others alone."""
+def write_folders(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    stamp: str = "part",
+    fmt: str = "parquet",
+) -> None:
+    """Replace the partition folders that the rows fall in. File names begin with ``stamp``."""
     with settings(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
-        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
-        writer.partitionBy(*partition_by).parquet(path)
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+        writer.option("mapreduce.output.basename", stamp).save(path, fmt)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table at ``path``. Staged changes wait in ``changes_path``, or beside it."""
+    """A Parquet table at ``path``. Staged changes wait in ``changes_path``, or beside it.
+
+    Rows are written as they are spread over tasks; see :func:`by_folder`.
+    """
 
     spark: SparkSession
     path: str
@@ -58,97 +69,101 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     changes_path: str | None = None
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not any(self._folder.names())
+
     def read(self) -> DataFrame:
         """The stored rows with the declared schema; none if nothing was written yet."""
-        if not self._folder.exists():
-            return self._no_rows()
-        with settings(self.spark, _DEEP_LISTING_SETTINGS if len(self.partition_by) > 2 else {}):
-            stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.selectExpr(*self._columns)
+        return self._read([self.path] if self._folder.exists() else [])
+
+    def read_folders(self, partitions: Partitions, with_file: bool = False) -> DataFrame:
+        """The rows of some partitions, each given by its leading values. Lists no other folder.
 
-    def read_folders(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
-        """The rows of some partitions, each given by its leading values. Lists no other folder."""
+        ``with_file`` adds the name of each row's ``file``. A filter on it opens no other file.
+        """
         names = filter(self._folder.exists, map(self._folder_name, partitions))
         paths = [f"{self.path}/{name}" for name in names]
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self._columns)
+        file = F.col("_metadata.file_name") if paths else F.lit("")
+        return self._read(paths).withColumn("file", file) if with_file else self._read(paths)
 
-    def overwrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        """Replace the folders that the rows fall in, and clear those listed in ``emptied``.
-
-        The rows are written as they are spread over tasks; see :func:`by_folder`.
-        """
-        must_clear = emptied is not None and any(self._folder.names())
-        write_folders(rows.selectExpr(*self._columns), self.path, self.partition_by)
-        if must_clear:
-            self.clear(emptied)
+    def overwrite(self, rows: DataFrame, stamp: str = "part") -> None:
+        """Replace the folders that the rows fall in and leave all others alone."""
+        write_folders(rows.selectExpr(*self._columns), self.path, self.partition_by, stamp)
 
     def clear(self, partitions: DataFrame) -> None:
-        """Overwrite the listed partitions, where they exist, with a file of no rows."""
-        folder, nothing = self._folder, self._no_rows().drop(*self.partition_by)
+        """Overwrite the listed partitions, all in one job, with a note that readers skip."""
+        notes = partitions.groupBy(*self.partition_by).agg(F.lit("cleared"))
+        write_folders(notes, self.path, self.partition_by, stamp="_cleared", fmt="text")
+
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        once: str | None = None,
+        within: Partitions | None = None,
+    ) -> None:
+        """Replace the folders that ``change(stored rows)`` falls in, or all of a flat table.
 
-        def clear_one(partition: Row) -> None:
-            name = self._folder_name(partition)
-            if folder.exists(name):
-                write_folders(nothing, f"{folder.uri}/{name}", ())
+        With ``within``, the change sees only those partitions. Give a change that must not be
+        applied twice, such as adding counts, a name in ``once``.
+        """
 
-        listed = partitions.select(*self.partition_by).distinct().toLocalIterator()
-        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-            list(pool.map(clear_one, listed))
+        def rows() -> DataFrame:
+            return change(self.read() if within is None else self.read_folders(within))
 
-    def update(self, change: Callable[[DataFrame], DataFrame], once: str | None = None) -> None:
-        """Replace the folders that ``change(stored rows)`` falls in, or all of a flat table.
+        self._apply("replace", once, rows)
 
-        Give a change that must not be applied twice, such as adding counts, a name in ``once``.
-        """
-        if once is None and not any(self._folder.names()) and not self._changes.exists():
-            self.overwrite(by_folder(change(self._no_rows()), self.partition_by))
-        else:
-            self._apply("replace", once, lambda path: write_folders(change(self.read()), path, ()))
+    def replace(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, for rows made from the table's own after a :meth:`recover`."""
+        self._apply("replace", None, lambda: rows)
 
-    def append(self, rows: DataFrame, once: str) -> None:
-        """Add rows without rewriting any stored file, unless the change ``once`` was applied."""
-        rows = rows.selectExpr(*self._columns)
-        self._apply("append", once, lambda path: write_folders(rows, path, self.partition_by))
+    def append(self, rows: Callable[[], DataFrame], once: str) -> None:
+        """Add ``rows()`` in new files stamped ``once``, unless that change was applied before."""
+        self._apply("append", once, rows)
 
     def recover(self) -> None:
         """Finish publishing a change that an earlier writer staged before it stopped."""
         for marker in self._changes.names("open"):
-            self._publish(marker)
+            self._publish(*marker.split(".", 2))
 
-    def _apply(self, kind: str, once: str | None, stage: Callable[[str], None]) -> None:
+    def _apply(self, kind: str, once: str | None, rows: Callable[[], DataFrame]) -> None:
         self.recover()
         changes = self._changes
         if once is not None and changes.exists(f"done/{once}"):
             return
         with changes.staging_area() as staged:
-            stage(f"{changes.uri}/{staged}")
-            marker = f"{kind}.{staged}.{once or staged}"
-            changes.touch(f"open/{marker}")
-            self._publish(marker)
+            self._staged(staged).overwrite(rows(), once or staged)
+            changes.touch(f"open/{kind}.{staged}.{once or staged}")
+            self._publish(kind, staged, once or staged)
 
-    def _publish(self, marker: str) -> None:
-        kind, staged, name = marker.split(".", 2)
+    def _publish(self, kind: str, staged: str, name: str) -> None:
+        """Move the staged files in. A replacement clears their folders and becomes an append."""
         changes = self._changes
-        if kind == "append":
-            self._folder.create()
-            Folder(self.spark, f"{changes.uri}/{staged}").merge_into(self._folder)
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(f"{changes.uri}/{staged}")
-            self.overwrite(by_folder(rows, self.partition_by) if self.partition_by else rows)
+        if kind == "replace":
+            if not self.is_new():
+                self.clear(self._staged(staged).read())
+            changes.move(f"open/replace.{staged}.{name}", changes, f"open/append.{staged}.{name}")
+        self._folder.create()
+        Folder(self.spark, f"{changes.uri}/{staged}").merge_into(self._folder)
         changes.create("done")
-        changes.move(f"open/{marker}", changes, f"done/{name}")
+        changes.move(f"open/append.{staged}.{name}", changes, f"done/{name}")
+
+    def _staged(self, name: str) -> "StoredTable":
+        path = f"{self._changes.uri}/{name}"
+        return StoredTable(self.spark, path, self.schema, self.partition_by)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        with settings(self.spark, _DEEP_LISTING_SETTINGS if len(self.partition_by) > 2 else {}):
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return reader.parquet(*paths).select(*self._columns)
 
     def _folder_name(self, values: Sequence[object]) -> str:
         if not values or not all(re.fullmatch(r"[\w-]+", str(value)) for value in values):
             raise ValueError(f"{values!r} does not name a partition")
         return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

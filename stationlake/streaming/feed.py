@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake import schemas
 from stationlake.session import settings
-from stationlake.storage.tables import StoredTable, write_folders
+from stationlake.storage.tables import write_folders
 
 Job = Callable[..., StreamingQuery]
 
@@ -25,21 +25,20 @@ class Batch:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def stream(self) -> str:
+        """The stream's id, which lasts as long as its checkpoint."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     @property
     def name(self) -> str:
         """A name that a replay shares, but no other batch of this or any other stream."""
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        return f"{stream_id}-{self.number}"
+        return f"{self.stream}-{self.number}"
 
     def append(self, rows: DataFrame, path: str) -> None:
         """Add rows to a table that has one folder per batch. A replay rewrites its own folder."""
         write_folders(rows.withColumn("batch", F.lit(self.number)), path, ["batch"])
 
-    def log(self, rows: DataFrame, path: str) -> DataFrame:
-        """Append rows and return the whole table, with the ``batch`` that brought each row."""
-        self.append(rows, path)
-        return StoredTable(self.spark, path, f"{rows.schema.toDDL()}, batch bigint").read()
-
 
 def read_feed(
     spark: SparkSession, folder: str, table: str = "readings", files_per_batch: int | None = None

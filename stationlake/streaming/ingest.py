@@ -1,13 +1,16 @@
 """Streams that store what arrives: the landing, downloads and unique readings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake import schemas
-from stationlake.landing.downloads import screen_downloads, store_downloads
+from stationlake.landing.downloads import screen_downloads, store_newest
 from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators.catalog import screen_readings
+from stationlake.operators.days import StationDays, touched_days
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule, planned_extracts
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import StoredTable
@@ -26,19 +29,23 @@ def incremental_landing(
     """The recurring load: add each batch to the landing folders it touches, then to the ledger.
 
     Earlier files stay as they are, so a late reading costs one small file and not its month.
+    Readings that a backfill or a stream with another checkpoint has landed are not added again.
     """
     extracts = checkpointed(planned_extracts(stations, schedule))
 
     def land(batch: Batch) -> None:
-        LandingZone(batch.spark, root).extend(batch.rows, extracts, once=batch.name)
+        sent = batch.rows.select("reading_id", "station", "ts").where(schedule.covers(F.col("ts")))
+        journal = Journal(replace(batch, rows=sent), meta_path(root, f"streams/{batch.stream}"))
+        journal.add(sent)
 
-    return for_each_batch(readings, land, checkpoint, every)
+        def sent_before() -> DataFrame:
+            days = StationDays(touched_days(sent))
+            return journal.read(days).where(F.col("batch") < batch.number)
 
+        zone = LandingZone(batch.spark, root)
+        zone.extend(batch.rows, extracts, batch.stream, batch.number, sent_before)
 
-def download_index(spark: SparkSession, root: str) -> StoredTable:
-    """Which download each key holds, and how many were accepted for it."""
-    schema = "landing_key string, seq bigint, n_downloads bigint"
-    return StoredTable(spark, meta_path(root, "downloads"), schema)
+    return for_each_batch(readings, land, checkpoint, every)
 
 
 def land_downloads(
@@ -47,27 +54,9 @@ def land_downloads(
     """Store downloads at their keys as they arrive. An older one never replaces a newer one."""
 
     def land(batch: Batch) -> None:
-        screened, accepted = screen_downloads(batch.rows), F.col("reason").isNull()
-        batch.append(screened.where(~accepted), meta_path(root, "quarantine/download_feed"))
-        arrived = checkpointed(
-            screened.where(accepted)
-            .groupBy("landing_key")
-            .agg(F.max("seq").alias("seq"), F.count("*").alias("n_downloads"))
-        )
-
-        index = download_index(batch.spark, root)
-        index.recover()
-        held = index.read().select("landing_key", F.col("seq").alias("held"))
-        newer = arrived.join(held, "landing_key", "left").where(
-            F.col("held").isNull() | (F.col("seq") > F.col("held"))
-        )
-        store_downloads(batch.rows, checkpointed(newer), root)
-
-        def counted(stored: DataFrame) -> DataFrame:
-            keys = stored.unionByName(arrived).groupBy("landing_key")
-            return keys.agg(F.max("seq").alias("seq"), F.sum("n_downloads").alias("n_downloads"))
-
-        index.update(counted, once=batch.name)
+        screened, rejected = screen_downloads(batch.rows), F.col("reason").isNotNull()
+        batch.append(screened.where(rejected), meta_path(root, "quarantine/download_feed"))
+        store_newest(screened, root, batch.name)
 
     return for_each_batch(downloads, land, checkpoint, every)
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.functions import clock
 from stationlake.operators import cleaning
 from stationlake.operators.cleaning import Limits
+from stationlake.operators.days import STATION_DAY, StationDays, touched_days, widened
 from stationlake.operators.reshape import summarize_parameters
 from stationlake.operators.sequences import merge_spans
 from stationlake.parameters import value_columns
@@ -19,9 +20,9 @@ from stationlake.reports.pollution import limit_alerts
 from stationlake.reports.summaries import rolling_means
 from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
-from stationlake.storage.tables import StoredTable
+from stationlake.storage.tables import StoredTable, by_folder
 from stationlake.streaming.feed import Batch, for_each_batch
-from stationlake.streaming.journal import STATION_DAY, Journal, StationDays, touched_days, widened
+from stationlake.streaming.journal import Journal
 
 PARTICLES = ("PM10", "PM25")
 MAX_SPELL_BREAK_MINUTES = 90
@@ -35,9 +36,9 @@ def window_table(spark: SparkSession, root: str) -> StoredTable:
     """The windows that :func:`keep_rolling_means` keeps. One without a usable value counts 0."""
     schema = (
         "station string, parameter string, window_start timestamp_ntz, window_end timestamp_ntz, "
-        "n_values bigint, mean_value double, month_start date"
+        "n_values bigint, mean_value double, day date"
     )
-    return StoredTable(spark, f"{root}/windows", schema, ("month_start",))
+    return StoredTable(spark, f"{root}/windows", schema, ("day",))
 
 
 def keep_rolling_means(
@@ -57,21 +58,17 @@ def keep_rolling_means(
     def refresh(batch: Batch) -> None:
         journal = Journal(batch, f"{root}/journal")
         journal.add(batch.rows)
-        starts = checkpointed(widened(touched_days(batch.rows), before=1))
-        needed = StationDays(widened(starts, after=1).distinct())
-        fresh = rolling_means(cleaning.clean_values(journal.read(needed), limits, codes))
-
-        def on_start_days(windows: DataFrame, how: str) -> DataFrame:
-            day = clock.day_of("window_start")
-            dated = windows.withColumns({"day": day, "month_start": clock.month_start(day)})
-            return dated.join(starts, STATION_DAY, how).drop("day")
+        starts = StationDays(widened(touched_days(batch.rows), before=1).distinct())
+        needed = StationDays(widened(starts.rows, after=1).distinct())
+        means = rolling_means(cleaning.clean_values(journal.read(needed), limits, codes))
+        dated = means.withColumn("day", clock.day_of("window_start"))
+        fresh = dated.join(starts.rows, STATION_DAY, "left_semi")
 
         def refreshed(stored: DataFrame) -> DataFrame:
-            same_months = stored.where(F.col("month_start").isin(needed.months))
-            kept = on_start_days(same_months, "left_anti")
-            return kept.unionByName(on_start_days(fresh, "left_semi"))
+            kept = stored.join(starts.rows, STATION_DAY, "left_anti")
+            return by_folder(kept.unionByName(fresh), ["day"])
 
-        window_table(batch.spark, root).update(refreshed)
+        window_table(batch.spark, root).update(refreshed, within=zip(starts.dates))
 
     return for_each_batch(_narrowed(readings, codes), refresh, checkpoint, every)
 

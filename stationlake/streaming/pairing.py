@@ -3,26 +3,31 @@
 Either side may arrive first, by any length of time. A stream-stream join would therefore hold
 every reading in its state store for good, with all copies of one in a single task. Here both
 sides are appended to tables instead, and each batch is joined with what the other side has sent.
+The tables lie in folders by ranges of ``reading_id``, and a batch opens only those of its own ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.operators.reshape import for_each_value
 from stationlake.parameters import CODES
-from stationlake.storage.tables import StoredTable
+from stationlake.storage.tables import StoredTable, by_folder
 from stationlake.streaming.feed import Batch, for_each_batch
 
+IDS_PER_FOLDER = 1 << 22
+
+# Ranges share folders beyond this many, so that scattered ids cannot make a folder each.
+_MAX_FOLDERS = 1 << 14
+_PAIRS = (
+    "correction_id bigint, reading_id bigint, station string, ts timestamp_ntz, "
+    "parameter string, old_value double, new_value double, issued_at timestamp_ntz"
+)
+
 
 def correction_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The table that :func:`pair_corrections` keeps, with the ``batch`` that added each row."""
-    schema = (
-        "correction_id bigint, reading_id bigint, station string, ts timestamp_ntz, "
-        "parameter string, old_value double, new_value double, issued_at timestamp_ntz, "
-        "batch bigint"
-    )
-    return StoredTable(spark, f"{root}/pairs", schema).read()
+    return _table(spark, f"{root}/pairs", _PAIRS).read().drop("id_range")
 
 
 def pair_corrections(
@@ -31,32 +36,46 @@ def pair_corrections(
     root: str,
     checkpoint: str,
     every: str | None = None,
+    ids_per_folder: int = IDS_PER_FOLDER,
 ) -> StreamingQuery:
-    """Append each correction once, beside the reading's own value that it revises."""
+    """Append each correction once, beside the reading's own value that it revises.
+
+    ``ids_per_folder`` must stay the same for the life of a root.
+    """
+    id_range = F.expr(f"pmod(reading_id div {ids_per_folder:d}, {_MAX_FOLDERS})")
 
     def pair(batch: Batch) -> None:
-        is_reading, is_new = F.col("correction_id").isNull(), F.col("batch") == batch.number
-        sent = batch.log(batch.rows.where(is_reading).select(readings.columns), f"{root}/readings")
-        issued = batch.log(
-            batch.rows.where(~is_reading).select(corrections.columns).distinct(),
-            f"{root}/corrections",
-        )
-        for_new_corrections = _joined(issued.where(is_new), sent)
-        for_new_readings = _joined(sent.where(is_new), issued.where(~is_new))
-        pairs = _as_pairs(for_new_corrections.unionByName(for_new_readings))
-        paired = correction_pairs(batch.spark, root).where(~is_new)
-        batch.append(pairs.join(paired, "correction_id", "left_anti"), f"{root}/pairs")
+        def log(table: StoredTable, rows: DataFrame) -> None:
+            placed = rows.withColumns({"id_range": id_range, "batch": F.lit(batch.number)})
+            table.overwrite(by_folder(placed, ["id_range"]))
+
+        def earlier(table: StoredTable, ranges: set[Row]) -> DataFrame:
+            rows = table.read_folders(ranges).where(F.col("batch") < batch.number)
+            return rows.drop(*table.partition_by)
+
+        is_reading = F.col("correction_id").isNull()
+        sent = batch.rows.where(is_reading).select(readings.columns)
+        issued = batch.rows.where(~is_reading).select(corrections.columns).distinct()
+        sent_in, issued_in = (set(r.select(id_range).distinct().collect()) for r in (sent, issued))
+        all_sent = _table(batch.spark, f"{root}/readings", sent.schema.toDDL())
+        all_issued = _table(batch.spark, f"{root}/corrections", issued.schema.toDDL())
+        paired = _table(batch.spark, f"{root}/pairs", _PAIRS)
+        log(all_sent, sent)
+        log(all_issued, issued)
+
+        of_new_readings = sent.join(issued.union(earlier(all_issued, sent_in)), "reading_id")
+        of_old_readings = earlier(all_sent, issued_in).join(issued, "reading_id")
+        pairs = _as_pairs(of_new_readings.union(of_old_readings))
+        log(paired, pairs.join(earlier(paired, sent_in | issued_in), "correction_id", "left_anti"))
 
     usable = corrections.where(F.col("code").isin(*CODES))
     both = readings.unionByName(usable, allowMissingColumns=True)
     return for_each_batch(both, pair, checkpoint, every)
 
 
-def _joined(new: DataFrame, other_side: DataFrame) -> DataFrame:
-    """Join on ``reading_id``. Ids mostly rise with time, so their range skips old row groups."""
-    lowest, highest = new.agg(F.min("reading_id"), F.max("reading_id")).first()
-    in_range = other_side.where(F.col("reading_id").between(lowest, highest))
-    return new.drop("batch").join(in_range.drop("batch"), "reading_id")
+def _table(spark: SparkSession, path: str, schema: str) -> StoredTable:
+    folders = ("id_range", "batch")
+    return StoredTable(spark, path, f"{schema}, id_range bigint, batch bigint", folders)
 
 
 def _as_pairs(joined: DataFrame) -> DataFrame:

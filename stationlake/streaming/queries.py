@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.functions.clock import wall_clock
+from stationlake.landing.backfill import catch_up, monthly_backfill
+from stationlake.landing.downloads import download_index
 from stationlake.landing.zone import LandingZone
 from stationlake.operators.catalog import catalog_readings
+from stationlake.operators.extraction import FOLDER_COLUMNS
 from stationlake.operators.selection import by_arrival
+from stationlake.plans.backfill import Schedule, planned_extracts
 from stationlake.sources.tables import Dataset
 from stationlake.storage.folders import Folder
 from stationlake.storage.objects import with_digests
-from stationlake.storage.scratch import run_folder
+from stationlake.storage.scratch import checkpointed, run_folder
 from stationlake.streaming import ingest, monitors, pairing
 from stationlake.streaming.feed import Job, replay
 
@@ -46,13 +51,43 @@ def incremental_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return LandingZone(spark, root).read()
 
 
+def landing_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill 2025, stream overlapping readings, catch up; size each extract after each job."""
+    data, folder = Dataset(spark, data_dir), run_folder(spark, "landing_handover")
+    zone = LandingZone(spark, f"{folder}/output")
+    counts = {}
+
+    def count(name: str) -> None:
+        folders = zone.read().groupBy(*FOLDER_COLUMNS)
+        counts[name] = checkpointed(folders.agg(F.count("*").alias(name)))
+
+    history = data.readings.where(F.col("received_at") < wall_clock("2025-09-30"))
+    monthly_backfill(history, data.stations, zone.root, Schedule(first_month="2025-01"))
+    count("n_after_backfill")
+
+    live = data.readings.where(F.col("received_at") >= wall_clock("2025-01-01 12:00"))
+    places = {"root": zone.root, "checkpoint": f"{folder}/progress"}
+    follow = partial(ingest.incremental_landing, stations=data.stations, **places)
+    with Folder(spark, folder).staging_area() as inbox:
+        replay(follow, f"{folder}/{inbox}", {"readings": by_arrival(live, _RESTART)})
+    count("n_after_stream")
+
+    catch_up(data.readings, data.stations, zone.root)
+    count("n_after_catchup")
+
+    sizes = planned_extracts(data.stations).withColumnRenamed("date_from", "month_start")
+    for counted in counts.values():
+        sizes = sizes.join(counted, list(FOLDER_COLUMNS), "left")
+    return sizes.select("station", "family", "month_start", *counts).fillna(0)
+
+
 def stream_raw_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the downloads as they arrive out of order, and describe each file as read back."""
     data = Dataset(spark, data_dir)
     downloads, early = data.table("raw_files"), F.xxhash64("seq") < 0
     deliveries = [downloads.where(early), downloads.where(~early)]
     root = _replayed(data, "stream_raw_file_landing", ingest.land_downloads, raw_files=deliveries)
-    return with_digests(ingest.download_index(spark, root).read(), root)
+    return with_digests(download_index(spark, root).read(), root)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +116,7 @@ def stream_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     monitor = partial(monitors.keep_rolling_means, limits=data.limits)
     windows = monitors.window_table(spark, _monitored(data, "stream_rolling_means", monitor)).read()
-    return windows.where(F.col("n_values") > 0).drop("month_start")
+    return windows.where(F.col("n_values") > 0).drop("day")
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

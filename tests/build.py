@@ -80,7 +80,9 @@ def sheet_markup(rows: dict[int, list]) -> str:
     return "".join(row(number, values) for number, values in rows.items())
 
 
-def workbook(markup: str, shared_strings: tuple[str, ...] = ()) -> bytes:
+def workbook(
+    markup: str, shared_strings: tuple[str, ...] = (), method: int = zipfile.ZIP_DEFLATED
+) -> bytes:
     """A workbook packed without the library's own writer."""
     texts = "".join(f"<si><t>{text}</t></si>" for text in shared_strings)
     parts = {
@@ -101,7 +103,7 @@ def workbook(markup: str, shared_strings: tuple[str, ...] = ()) -> bytes:
         ),
     }
     packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(packed, "w", method) as archive:
         for name, text in parts.items():
             archive.writestr(name, text)
     return packed.getvalue()
@@ -118,3 +120,12 @@ def data_files(root: str) -> dict[str, int]:
     paths = (path.relative_to(root) for path in Path(root).rglob("*") if path.is_file())
     visible = (path for path in paths if not any(part[0] in "._" for part in path.parts))
     return {str(path): (root / path).stat().st_mtime_ns for path in visible}
+
+
+def spoil(root: str, pattern: str) -> dict[str, int]:
+    """Make the matching files unreadable, so that a job which opens one fails."""
+    paths = list(Path(root).glob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"made up for the test, and no longer Parquet")
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in paths}

@@ -1,18 +1,19 @@
 """Comparing a Spark result with a DuckDB statement over the same tables."""
 
+from pathlib import Path
+
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stationlake import schemas
 from stationlake.definitions import with_views
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in schemas.TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

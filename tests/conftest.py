@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(name):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(folder, name)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -12,8 +13,10 @@ from stationlake.landing.current import CurrentReadings
 from stationlake.landing.extracts import Extract, land_extract, land_requests
 from stationlake.landing.ledger import Ledger
 from stationlake.landing.zone import LandingZone, meta_path
-from stationlake.plans.backfill import Schedule
-from tests.build import catalog, correction, data_files, reading, request, rows_of, table
+from stationlake.operators import queries as selections
+from stationlake.operators.extraction import as_extracts, backfill_extract, monthly_parts
+from stationlake.plans.backfill import Schedule, backfill_plan, planned_extracts
+from tests.build import catalog, correction, data_files, reading, request, rows_of, spoil, table
 
 SPRING = Schedule("2024-03", "2024-05")
 READINGS = [
@@ -240,6 +243,67 @@ def test_deliveries_merge_alike_in_any_order_and_any_number_of_times(
         set_aside = rows_of(spark.read.parquet(f"{root}/quarantine"), "reading_id", "reason")
         assert set_aside == [(6, "no_station"), (7, "no_time")]
 
+    next_day = table(spark, "readings", [reading(9, "Río Sur", "2024-04-11")])
+    current.merge(next_day, stations, "third")
+    spoil(root, "current/day=2024-04-11/*.parquet")
     before = data_files(f"{root}/current")
     current.merge(deliveries["second"], stations, "second")
-    assert changed_folders(before, data_files(f"{root}/current")) == {"month_start=2024-04-01"}
+    assert changed_folders(before, data_files(f"{root}/current")) == {"day=2024-04-10"}
+
+
+def test_clearing_takes_the_same_jobs_for_any_number_of_keys_and_happens_once(spark, tmp_path):
+    def jobs_to_clear(n_stations):
+        labels, root = [f"S{n}" for n in range(n_stations)], str(tmp_path / str(n_stations))
+        rows = table(spark, "readings", [reading(1, label, "2024-03-02") for label in labels])
+        extracts = planned_extracts(catalog(spark, *labels), SPRING)
+        zone, context, group = LandingZone(spark, root), spark.sparkContext, uuid4().hex
+        zone.land(rows, extracts)
+        nothing = rows.where("reading_id = 0")
+
+        context.setLocalProperty("spark.jobGroup.id", group)
+        zone.land(nothing, extracts)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert data_files(root) == {} and zone.read().count() == 0
+
+        cleared = set(Path(root).glob("year=*/**/*"))
+        zone.land(nothing, extracts)
+        assert set(Path(root).glob("year=*/**/*")) == cleared
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_clear(40) <= jobs_to_clear(6) + 2
+
+
+def test_landing_reads_the_readings_once(spark, readings, stations, root):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    backfill.monthly_backfill(readings.mapInArrow(counted, readings.schema), stations, root, SPRING)
+    assert rows_read.value == len(READINGS)
+
+
+def test_long_families_and_endless_ranges_land_in_full(spark, readings, stations, root):
+    endless = request(1, "Plaza Mayor", "f" * 248, "0001-01-01", "9999-12-31", "00:00", "23:59")
+    too_long = {**endless, "request_id": 2, "family": "f" * 249}
+    requests = table(spark, "requests", [endless, too_long])
+    land_requests(requests, readings, stations, root)
+    assert ledger_of(spark, root) == {f"1/1/{'F' * 248}/Plaza_Mayor.xlsx": 24}
+    assert quarantined(spark, root, "requests", "request_id") == [(2, "family_too_long")]
+    parts = monthly_parts(as_extracts(requests.where("request_id = 1")), readings)
+    assert rows_of(parts, "month_start") == [(date(2024, 3, 1),), (date(2024, 4, 1),)]
+
+
+def test_a_repeated_request_is_answered_once(spark, readings):
+    plan = backfill_plan(catalog(spark, "Río Sur"), SPRING)
+    assert backfill_extract(readings, plan.union(plan)).count() == 13
+
+
+def test_month_folders_add_no_column(spark, readings, stations, root):
+    by_month = readings.selectExpr("*", "trunc(ts, 'month') AS month_start")
+    by_month.write.partitionBy("month_start").parquet(f"{root}/readings.parquet")
+    stations.write.parquet(f"{root}/stations.parquet")
+    assert selections.time_range_filter(spark, root).columns == readings.columns
+    assert selections.station_filter(spark, root, "mayor").columns == readings.columns

@@ -41,26 +41,42 @@ def test_a_named_change_is_applied_once(spark, root):
     assert not list(Path(f"{root}.changes").rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("published", [False, True])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(StoredTable, "clear"), (Folder, "move"), (Folder, "merge_into")]
+)
+@pytest.mark.parametrize("step_finished", [False, True])
 def test_a_change_that_stops_while_it_is_published_loses_and_repeats_nothing(
-    spark, root, monkeypatch, published
+    spark, root, monkeypatch, owner, step, step_finished
 ):
-    table, overwrite = counters(spark, root), StoredTable.overwrite
+    table, carry_out = counters(spark, root), getattr(owner, step)
 
-    def stop_midway(self, rows):
-        if published:
-            overwrite(self, rows)
+    def stop_midway(*arguments):
+        if step_finished:
+            carry_out(*arguments)
         else:
             shutil.rmtree(f"{root}/part=1")
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "overwrite", stop_midway)
+        patch.setattr(owner, step, stop_midway)
         table.update(plus_one, once="only")
     table.update(plus_one, once="only")
     assert rows_of(table.read()) == [(1, 0), (11, 1), (20, 2)]
 
 
+def test_a_change_publishes_the_very_files_that_it_staged(spark, root, monkeypatch):
+    def parquet_files(folder):
+        return {path.stat().st_ino for path in Path(folder).rglob("*.parquet")}
+
+    table = counters(spark, root)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(StoredTable, "clear")
+        table.update(plus_one)
+    staged = parquet_files(f"{root}.changes")
+    table.recover()
+    assert parquet_files(root) - parquet_files(f"{root}/part=2") == staged
+
+
 def test_an_append_that_stops_between_files_is_finished_once(spark, root, monkeypatch):
     table, move = counters(spark, root), Folder.move
     before = data_files(root)
@@ -72,8 +88,8 @@ def test_an_append_that_stops_between_files_is_finished_once(spark, root, monkey
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "move", stop_after_one)
-        table.append(more, once="delivery")
-    table.append(more, once="delivery")
+        table.append(lambda: more, once="delivery")
+    table.append(lambda: more, once="delivery")
     assert rows_of(table.read().where("n = 7"), "part") == [(1,), (2,), (3,), (4,)]
     assert before.items() <= data_files(root).items()
 

@@ -3,6 +3,7 @@
 from contextlib import suppress
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,12 +11,23 @@ from pyspark.sql import functions as F
 
 from stationlake.definitions import definition
 from stationlake.landing.backfill import monthly_backfill
+from stationlake.landing.downloads import download_index
 from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators.cleaning import Limit
 from stationlake.plans.backfill import Schedule
 from stationlake.registry import all_queries
 from stationlake.streaming import feed, ingest, monitors, pairing, queries
-from tests.build import at, catalog, data_files, download, reading, rows_of, table
+from tests.build import (
+    at,
+    catalog,
+    correction,
+    data_files,
+    download,
+    reading,
+    rows_of,
+    spoil,
+    table,
+)
 from tests.compare import assert_same_rows, run_sql
 
 STREAMS = [name for name, query in all_queries().items() if query.__module__ == queries.__name__]
@@ -97,7 +109,7 @@ def test_an_older_download_never_replaces_a_newer_one(spark, root, deliver):
     before = data_files(root)
     deliver(ingest.land_downloads, [download(2, b"older"), download(9, None)], "raw_files")
     assert data_files(root) == before
-    assert rows_of(ingest.download_index(spark, root).read(), "seq", "n_downloads") == [(5, 2)]
+    assert rows_of(download_index(spark, root).read(), "seq", "n_downloads") == [(5, 2)]
     rejected = spark.read.parquet(meta_path(root, "quarantine/download_feed"))
     assert rows_of(rejected, "seq", "reason") == [(9, "no_content")]
 
@@ -149,6 +161,39 @@ def test_a_re_sent_reading_leaves_all_its_windows(spark, root, deliver):
     assert windows() == [(20.0, 24)]
 
 
+def test_a_late_reading_opens_only_its_own_days_of_windows(spark, root, deliver):
+    job = partial(monitors.keep_rolling_means, limits={"PM10": Limit(0, 500)})
+    deliver(job, [reading(n, "A", f"2024-03-{n} 12:00", pm10=10.0) for n in (12, 22)])
+    others = spoil(root, "windows/day=2024-03-2?/*.parquet")
+    deliver(job, [reading(3, "A", "2024-03-12 12:30", "2024-05-01", pm10=20.0)])
+    assert others.items() <= data_files(root).items()
+    windows = monitors.window_table(spark, root).read().where("day < '2024-03-20' AND n_values > 0")
+    assert rows_of(windows, "mean_value") == [(15.0,)] * 24
+
+
+def test_late_corrections_open_only_the_ranges_of_their_ids(spark, root, tmp_path):
+    job = partial(
+        pairing.pair_corrections, root=root, checkpoint=f"{tmp_path}/progress", ids_per_folder=100
+    )
+
+    def deliver(readings, corrected):
+        rows = {
+            "readings": [reading(n, "A", "2024-03-01 10:00") for n in readings],
+            "corrections": [correction(n, n, "NO2", 1.0) for n in corrected],
+        }
+        feed.replay(job, f"{tmp_path}/inbox", {n: [table(spark, n, rows[n])] for n in rows})
+
+    deliver(readings=[5, 150], corrected=[150, 250])
+    between = spoil(root, "*/id_range=1/*/*.parquet")
+    deliver(readings=[250], corrected=[5, 10**15])
+    assert len(between) == 3 and between.items() <= data_files(root).items()
+    assert {Path(name).parts[1:3] for name in data_files(root) if name.startswith("pairs")} == {
+        ("id_range=0", "batch=1"),
+        ("id_range=1", "batch=0"),
+        ("id_range=2", "batch=1"),
+    }
+
+
 def test_a_running_stream_keeps_the_board_current(spark, root, tmp_path):
     inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
 
