@@ -7,7 +7,7 @@ from stationlake.functions import clock
 from stationlake.functions.rules import first_that_applies
 from stationlake.operators.catalog import with_slugs
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.operators.sequences import bracket, values_at_ranks
+from stationlake.operators.sequences import TIME_SLACK, bracket, values_at_ranks
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule
 
 COMPLETE_PERCENT = 99
@@ -32,7 +32,7 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
             F.count_if(delay > clock.hours(1)).alias("n_over_hour"),
             F.count_if(received >= next_month).alias("n_after_month"),
             clock.in_seconds(F.max(delay)).alias("max_delay_seconds"),
-            bracket("received_at", COMPLETE_PERCENT / 100).alias("bracket"),
+            bracket("received_at", COMPLETE_PERCENT / 100, TIME_SLACK).alias("bracket"),
         )
     )
     complete = F.ceil(F.col("n") * COMPLETE_PERCENT / 100)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import clock
 from stationlake.functions.rules import first_that_applies
 from stationlake.operators.layout import broadcast_if_small
-from stationlake.operators.sequences import bracket, values_at_ranks
+from stationlake.operators.sequences import TIME_SLACK, bracket, values_at_ranks
 from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, WEATHER_FAMILY
 from stationlake.plans.backfill import FAILED, SUCCESS
 from stationlake.storage.scratch import checkpointed
@@ -56,7 +56,7 @@ def task_reliability(task_runs: DataFrame) -> DataFrame:
         F.count_if(failed).alias("n_failed"),
         F.max("duration").alias("longest"),
         F.count("duration").alias("n"),
-        bracket("duration", 0.5).alias("bracket"),
+        bracket("duration", 0.5, TIME_SLACK).alias("bracket"),
     )
     middle = {"lower": F.ceil(F.col("n") / 2), "upper": F.floor(F.col("n") / 2) + 1}
     timed = values_at_ranks(runs, totals, _TASK, "duration", F.count("*"), **middle)

@@ -1,6 +1,7 @@
 """Order-dependent steps that never sort a whole group of raw rows in one task."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from stationlake.operators.layout import broadcast_if_small
 from stationlake.storage.scratch import checkpointed
 
+# More than a double can round the microseconds of any time or duration.
+TIME_SLACK = timedelta(milliseconds=1)
+
 _SKETCH_ACCURACY = 10_000
 
 
@@ -47,11 +51,15 @@ def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
-def bracket(value: str, share: float) -> Column:
-    """An aggregate of two values between which the quantile at ``share`` is certain to lie."""
+def bracket(value: str, share: float, slack: timedelta | int = 0) -> Column:
+    """An aggregate of two values between which the quantile at ``share`` is certain to lie.
+
+    The sketch holds doubles. For values that a double rounds, give the most it may in ``slack``.
+    """
     margin = 3 / _SKETCH_ACCURACY
     shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
-    return F.percentile_approx(value, shares, _SKETCH_ACCURACY)
+    ends = F.percentile_approx(value, shares, _SKETCH_ACCURACY)
+    return F.array(ends[0] - F.lit(slack), ends[1] + F.lit(slack))
 
 
 def values_at_ranks(

@@ -15,7 +15,7 @@ from stationlake.functions.rules import first_that_applies
 from stationlake.operators.layout import spread
 from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.session import ship_with_tasks
-from stationlake.sources.xlsx import READ_ERRORS, read_sheet
+from stationlake.sources.xlsx import read_sheet
 from stationlake.storage.scratch import cached
 from stationlake.storage.tables import save
 
@@ -36,7 +36,8 @@ def _first_sheet(content: bytes | None) -> dict:
         return {"problem": "empty"}
     try:
         rows = read_sheet(io.BytesIO(content))
-    except READ_ERRORS as error:
+    except Exception as error:
+        # The bytes are in memory, so any error is the file's, and every codec has its own kinds.
         return {"problem": "unreadable", "detail": ascii(error)}
     header = rows.pop(1, {})
     columns = range(1, max((n for n, cell in header.items() if cell != ""), default=0) + 1)
@@ -70,11 +71,14 @@ def open_workbooks(downloads: DataFrame) -> DataFrame:
     return spread(downloads).mapInArrow(unpack, schema).select(*others.columns, "sheet.*")
 
 
+def expected_header(family: str) -> Column:
+    """The first row of a workbook of the family that a column names."""
+    pollutants = F.when(fetched_family(family) == POLLUTANT_FAMILY, F.lit(list(POLLUTANTS)))
+    return F.array_prepend(pollutants.otherwise(F.lit(list(WEATHER))), TIME_HEADING)
+
+
 def workbook_check(downloads: DataFrame) -> DataFrame:
     """Say of each download whether it is a readable workbook of the family and days asked for."""
-    expected_header = F.when(
-        fetched_family("family") == POLLUTANT_FAMILY, F.lit([TIME_HEADING, *POLLUTANTS])
-    ).otherwise(F.lit([TIME_HEADING, *WEATHER]))
 
     def outside_period(row: Column) -> Column:
         day = day_of(parse_timestamp(row["first_cell"], seconds=False))
@@ -82,7 +86,7 @@ def workbook_check(downloads: DataFrame) -> DataFrame:
 
     status = first_that_applies(
         {
-            "wrong_columns": F.col("header") != expected_header,
+            "wrong_columns": F.col("header") != expected_header("family"),
             "no_rows": F.array_size("rows") == 0,
             "wrong_period": F.exists("rows", outside_period),
         },

@@ -3,7 +3,6 @@
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import IO
@@ -17,18 +16,6 @@ ship_with_tasks(__name__)
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-# What the zip, deflate and XML layers raise on a damaged, encrypted or foreign file.
-READ_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
 # Namespaces and content types fixed by the file format.
 _SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _DOCUMENT_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -44,7 +31,7 @@ Cells = dict[int, float | str]
 
 
 def read_sheet(file: IO[bytes], number: int = 1) -> dict[int, Cells]:
-    """The rows of a sheet that have a cell, by row number."""
+    """The rows of a sheet that have a cell, by row number. Row 1 is text, as stored."""
     with _open_sheet(file, number) as (stream, shared):
         return dict(_rows(stream, shared))
 
@@ -91,7 +78,7 @@ def _rows(stream: IO[bytes], shared: list[str]) -> Iterator[tuple[int, Cells]]:
             column_no = _column_number(cell.get("r", "")) or column_no + 1
             if not (0 < row_no <= MAX_ROWS and 0 < column_no <= MAX_COLUMNS):
                 raise ValueError("a cell lies outside the sheet")
-            cells[column_no] = _value(cell, shared)
+            cells[column_no] = _value(cell, shared, heading=row_no == 1)
         element.clear()
         if cells:
             yield row_no, cells
@@ -104,11 +91,11 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: ElementTree.Element, shared: list[str]) -> float | str:
+def _value(cell: ElementTree.Element, shared: list[str], heading: bool) -> float | str:
     kind, stored = cell.get("t", "n"), cell.findtext(_VALUE)
     if not stored:
         return _text(cell)
-    if kind == "n":
+    if kind == "n" and not heading:
         return float(stored)
     return shared[int(stored)] if kind == "s" else stored
 

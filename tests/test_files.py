@@ -66,6 +66,14 @@ def test_the_last_accepted_download_takes_its_key(spark, root):
     ]
 
 
+def test_every_family_that_can_name_a_folder_is_stored(spark, root):
+    downloads = [download(length, b"x", family="f" * length) for length in (201, 255, 256)]
+    landed = raw_file_landing(table(spark, "raw_files", downloads), root)
+    assert rows_of(landed, "seq") == [(201,), (255,)]
+    rejected = spark.read.parquet(meta_path(root, "quarantine/downloads"))
+    assert rows_of(rejected, "seq", "reason") == [(256, "family_too_long")]
+
+
 def test_migration_refiles_under_labels_and_true_families(spark, root):
     downloads = [
         download(1, b"a"),
@@ -125,6 +133,25 @@ def test_cells_keep_their_positions_and_unreadable_files_are_set_aside(spark, ro
     assert rows_of(spark.read.parquet(f"{root}/quarantine"), "seq", "reason") == [(3, "unreadable")]
 
 
+def test_no_damage_under_any_zip_method_stops_the_job(spark):
+    markup, downloads = build.sheet_markup({1: HEADER, 2: ["2024-03-01 00:00", 1]}), []
+    # The damage is made up: each file in turn has one byte inverted.
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        whole = build.workbook(markup, method=method)
+        for place in range(len(whole)):
+            damaged = whole[:place] + bytes([whole[place] ^ 0xFF]) + whole[place + 1 :]
+            downloads.append(download(len(downloads), damaged))
+    statuses = dict(rows_of(workbook_check(table(spark, "raw_files", downloads)), "seq", "status"))
+    assert len(statuses) == len(downloads)
+    assert set(statuses.values()) == {"ok", "unreadable"}
+
+
+def test_a_numeric_heading_keeps_its_text(spark, root):
+    downloads = [download(1, workbook({1: ["Fecha", 10, 2.5], 2: ["2024-03-01 00:00", 10]}))]
+    values = load_workbooks(table(spark, "raw_files", downloads), root)
+    assert rows_of(values, "parameter", "value") == [("10", 10.0), ("2.5", None)]
+
+
 def sheet_by_pattern(content):
     """The sample downloads are so regular that patterns can read them."""
     markup = zipfile.ZipFile(io.BytesIO(content)).read("xl/worksheets/sheet1.xml").decode()
