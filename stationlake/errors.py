@@ -15,3 +15,7 @@ class AmbiguousStation(InvalidRequest):
 
 class VerificationFailed(RuntimeError):
     """Stored data does not match its source or its ledger."""
+
+
+class NotConverged(RuntimeError):
+    """A model was still changing when its fit reached the safety limit on passes."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.errors import NotConverged
 from stationlake.functions.clock import hour_start
 from stationlake.parameters import POLLUTANTS, value_columns
 from stationlake.session import ship_with_tasks
@@ -33,8 +34,8 @@ _NAMES = value_columns(POLLUTANTS)
 _PULL_TO_TRACERS = 0.02
 # Hours far above the usual level are weighted down, so that spikes do not shape a profile.
 _FULL_WEIGHT_LEVEL = 4.0
-_MAX_PASSES = 20
-_SETTLED_CHANGE = 0.02
+_SETTLED_CHANGE = 0.001
+_SAFETY_PASSES = 1000
 
 
 def source_factors(
@@ -43,44 +44,55 @@ def source_factors(
     """Split each station-hour's pollution among the sources, and store ``root/profiles``.
 
     A ``contribution`` of 1 is the network's mean level averaged over the pollutants, and an
-    hour's ``share`` values add up to 1. An hour needs as many pollutants as there are sources.
+    hour's ``share`` values add up to 1. Every hour is returned with its ``n_pollutants``; with
+    fewer than there are sources, no single split fits, and both figures are null.
     """
     measured = sum(F.col(name).isNotNull().cast("int") for name in _NAMES)
-    hours = checkpointed(hourly.where(measured >= len(tracers)))
+    hours = checkpointed(hourly.withColumn("n_pollutants", measured))
+    determined = F.col("n_pollutants") >= len(tracers)
     scales = np.array([abs(mean or 1.0) for mean in hours.agg(*map(F.avg, _NAMES)).first()])
     start = np.array([[marks.get(code, 0.0) for code in POLLUTANTS] for marks in tracers.values()])
-    profiles = _fit_profiles(hours.select(_NAMES), scales, _normalized(start))
+    fitted_on = hours.where(determined).select(_NAMES)
+    profiles, passes = _fit_profiles(fitted_on, scales, _normalized(start))
 
     stored = {"source": list(tracers), **dict(zip(_NAMES, (profiles * scales).T))}
     save(hours.sparkSession.createDataFrame(pa.table(stored)), f"{root}/profiles")
+    save(hours.sparkSession.createDataFrame(pa.table({"passes": [passes]})), f"{root}/fit")
 
     def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             mixes = _mixes(*_levels(batch, scales), profiles)
             as_lists = pa.array(mixes.tolist(), pa.list_(pa.float64()))
-            yield batch.select(["station", "hour"]).append_column("mix", as_lists)
+            yield batch.select(["station", "hour", "n_pollutants"]).append_column("mix", as_lists)
 
-    mixed = hours.mapInArrow(apportion, "station string, hour bigint, mix array<double>")
+    schema = "station string, hour bigint, n_pollutants int, mix array<double>"
+    mixed = hours.mapInArrow(apportion, schema)
     total = sum(F.col("mix")[position] for position in range(len(tracers)))
     return mixed.select("*", F.posexplode("mix").alias("position", "contribution")).select(
         "station",
         hour_start("hour").alias("hour_start"),
         F.get(F.lit(list(tracers)), "position").alias("source"),
-        "contribution",
-        F.try_divide("contribution", total).alias("share"),
+        F.when(determined, F.col("contribution")).alias("contribution"),
+        F.when(determined, F.try_divide("contribution", total)).alias("share"),
+        "n_pollutants",
     )
 
 
-def _fit_profiles(values: DataFrame, scales: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _fit_profiles(
+    values: DataFrame, scales: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """The profiles once they no longer change, and the number of passes that took."""
     profiles, n_hours = start, values.count()
+    if not n_hours:
+        return start, 0
     pull = _PULL_TO_TRACERS * n_hours
-    for _ in range(_MAX_PASSES if n_hours else 0):
+    for passes in range(1, _SAFETY_PASSES + 1):
         sums = _normal_equations(values, scales, profiles)
         gram, target = sums[..., :-1] + pull * np.eye(len(start)), sums[..., -1] + pull * start.T
         previous, profiles = profiles, _normalized(_non_negative_solutions(gram, target).T)
         if np.abs(profiles - previous).max() < _SETTLED_CHANGE:
-            break
-    return profiles
+            return profiles, passes
+    raise NotConverged(f"the source profiles still change after {_SAFETY_PASSES} passes")
 
 
 def _normal_equations(values: DataFrame, scales: np.ndarray, profiles: np.ndarray) -> np.ndarray:

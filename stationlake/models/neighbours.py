@@ -1,13 +1,14 @@
 """The most similar earlier days of every station-day, without comparing all pairs.
 
-Profiles are sorted into cells around pivot profiles. Each first searches its own cell, which
-bounds how far away its neighbours can be, and then only the cells whose border is near enough.
+Profiles are sorted into k-means cells, about the square root of their number, and each searches
+only the few cells nearest to it. How few is measured: a sample of profiles searches every cell,
+and the search is made just wide enough to find the wanted share of their true neighbours.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -18,58 +19,110 @@ from stationlake.storage.scratch import checkpointed
 
 ship_with_tasks(__name__)
 
-_MAX_PIVOTS = 2048
+RECALL = 0.96
+
+_MAX_CELLS = 2048
+_TRAINING_PROFILES_PER_CELL = 50
+_TRAINING_PASSES = 12
+_TRIAL_SEARCHES = 400
 _SEARCHES_PER_TASK = 20_000
-_ROWS_PER_PRODUCT = 1000
+_ROWS_PER_PRODUCT = 64
 _DAY = ["station", "day"]
 
 
-def similar_days(profiles: DataFrame, count: int = 5, reach: float = 1.0) -> DataFrame:
+def similar_days(profiles: DataFrame, count: int = 5, recall: float = RECALL) -> DataFrame:
     """Rank the ``count`` nearest profiles of earlier days, at any station, by Euclidean distance.
 
-    With a ``reach`` of 1 every cell that could hold a nearer profile is searched, and the result
-    is exact. A lower one searches fewer cells and may miss some; distances are true either way.
+    About ``recall`` of the true neighbours are found; 1 searches every cell and is exact. Either
+    way distances are true, and a profile gets ``count`` candidates, or all if there are fewer.
     """
-    profiles = checkpointed(profiles)
-    pivots = _draw_pivots(profiles)
+    visits, candidates = plan_visits(profiles, count, recall)
+    ranked = _ranked(_search(visits, candidates, count), count)
+    return ranked.select(*_DAY, "rank", "similar_station", "similar_day", "distance")
 
-    @F.pandas_udf("bigint")
-    def own_cell(profile: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(profile), pivots).argmin(axis=1))
 
-    @F.pandas_udf("array<bigint>")
-    def other_cells(profile: pd.Series, cell: pd.Series, radius: pd.Series) -> pd.Series:
-        borders = _border_distances(np.stack(profile), cell.to_numpy(), pivots)
-        return pd.Series(map(np.flatnonzero, borders < radius.to_numpy()[:, None]))
+def plan_visits(profiles: DataFrame, count: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The profiles once for each ``cell`` that they search, and the candidates in each cell."""
+    profiles = checkpointed(profiles)
+    centres = _train_centres(profiles)
+
+    @F.arrow_udf("long")
+    def own_cell(lists: pa.Array) -> pa.Array:
+        return pa.array(_nearest_centre(_vectors(lists), centres))
 
-    placed = checkpointed(profiles.withColumn("cell", own_cell("profile")))
     # Of identical profiles, the earliest few serve every search at least as well as the rest.
     copy = F.row_number().over(Window.partitionBy("profile").orderBy("day", "station"))
-    candidates = placed.withColumn("copy", copy).where(F.col("copy") <= count)
-    found = checkpointed(_search(placed.withColumn("bound", F.lit(math.inf)), candidates, count))
-
-    farthest = F.when(F.count("*") == count, F.max("distance"))
-    visits = checkpointed(
-        placed.join(found.groupBy(_DAY).agg(farthest.alias("bound")), _DAY, "left")
-        .fillna({"bound": math.inf})
-        .withColumn("cell", F.explode(other_cells("profile", "cell", F.col("bound") * reach)))
-    )
-    further = _search(visits, candidates, count)
-
+    candidates = profiles.withColumn("copy", copy).where(F.col("copy") <= count)
+    candidates = checkpointed(candidates.withColumn("cell", own_cell("profile")))
+
+    cells = _Cells(centres, _first_days(candidates, len(centres), count))
+    width = math.inf if recall >= 1 else _needed_width(profiles, candidates, cells, count, recall)
+    return checkpointed(cells.visits(profiles, width)), candidates
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Each cell's centre, and the days of its first few candidates."""
+
+    centres: np.ndarray
+    first_days: np.ndarray
+
+    def visits(self, profiles: DataFrame, width: float) -> DataFrame:
+        """Send each profile to its nearest cells until they have offered more than ``width``.
+
+        A cell offers those of its first few candidates that are earlier than the profile, so early
+        profiles, which have little to choose from, look further. ``offered`` is the sum so far.
+        """
+
+        def nearest_cells(lists: pa.Array, days: pa.Array) -> pa.Array:
+            routes = []
+            for vector, day in zip(_vectors(lists), days.to_numpy()):
+                order = np.argsort(np.square(self.centres - vector).sum(axis=1))
+                offers = (self.first_days[order] < day).sum(axis=1)
+                offered = np.cumsum(offers) - offers
+                routes.append(np.column_stack([order, offered])[(offers > 0) & (offered <= width)])
+            stops = pa.StructArray.from_arrays(np.concatenate(routes).T, ["cell", "offered"])
+            return pa.ListArray.from_arrays(np.cumsum([0, *map(len, routes)]), stops)
+
+        route = F.arrow_udf(nearest_cells, "array<struct<cell: long, offered: long>>")
+        return profiles.select("*", F.inline(route("profile", F.unix_date("day"))))
+
+
+def _train_centres(profiles: DataFrame) -> np.ndarray:
+    """K-means on a bounded sample. Rough centres cost time, not recall, which is measured after."""
+    n_cells = min(_MAX_CELLS, math.isqrt(profiles.count()) + 1)
+    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
+    sample = drawn.take(n_cells * _TRAINING_PROFILES_PER_CELL)
+    sample = np.array([row.profile for row in sample]).reshape(-1, HOURS)
+    centres = sample[:n_cells].copy()
+    for _ in range(_TRAINING_PASSES if len(sample) else 0):
+        cells = _nearest_centre(sample, centres)
+        for cell in np.unique(cells):
+            centres[cell] = sample[cells == cell].mean(axis=0)
+    return centres
+
+
+def _first_days(candidates: DataFrame, n_cells: int, count: int) -> np.ndarray:
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("day"))
+    firsts = candidates.select("cell", place.alias("place"), F.unix_date("day"))
+    days = np.full((n_cells, count), np.inf)
+    for cell, place, day in firsts.where(F.col("place") <= count).collect():
+        days[cell, place - 1] = day
+    return days
+
+
+def _needed_width(
+    profiles: DataFrame, candidates: DataFrame, cells: _Cells, count: int, recall: float
+) -> float:
+    trials = profiles.orderBy(F.xxhash64(*_DAY)).limit(_TRIAL_SEARCHES)
+    everywhere = checkpointed(cells.visits(trials, math.inf))
+    true_neighbours = _ranked(_search(everywhere, candidates, count), count)
+    return max(true_neighbours.agg(F.percentile("offered", recall)).first()[0] or 0, count)
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
     nearest = Window.partitionBy(_DAY).orderBy("distance", "similar_day", "similar_station")
-    return (
-        found.union(further)
-        .withColumn("rank", F.row_number().over(nearest))
-        .where(F.col("rank") <= count)
-        .select(*_DAY, "rank", "similar_station", "similar_day", "distance")
-    )
-
-
-def _draw_pivots(profiles: DataFrame) -> np.ndarray:
-    """Distinct profiles drawn at random, so that cells are small where profiles are dense."""
-    n_pivots = min(_MAX_PIVOTS, math.isqrt(profiles.count()) + 1)
-    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).take(n_pivots)
-    return np.array([row.profile for row in drawn])
+    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
 
 
 def _search(searches: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -83,48 +136,47 @@ def _search(searches: DataFrame, candidates: DataFrame, count: int) -> DataFrame
 
     one_part = F.pmod(F.xxhash64(*_DAY), "parts")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    schema = "station string, day date, similar_station string, similar_day date, distance double"
+    schema = (
+        "station string, day date, offered long, similar_station string, similar_day date, "
+        "distance double"
+    )
 
     def search(searches: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _nearest(searches, candidates, count)
+        return _nearest(searches.sort_by("day"), candidates.sort_by("day"), count)
 
     cells = grouped(searches, one_part).cogroup(grouped(candidates, every_part))
     return cells.applyInArrow(search, schema)
 
 
 def _nearest(searches: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    def vectors(table: pa.Table) -> np.ndarray:
-        return table["profile"].combine_chunks().flatten().to_numpy().reshape(-1, HOURS)
-
-    own, other = vectors(searches), vectors(candidates)
-    own_day, other_day = searches["day"].to_numpy(), candidates["day"].to_numpy()
-    keep, best = min(count, len(other)), []
+    """Both sides are in order of days, so a block of searches needs only the first candidates."""
+    own, other = (_vectors(side["profile"].combine_chunks()) for side in (searches, candidates))
+    n_earlier = np.searchsorted(candidates["day"].to_numpy(), searches["day"].to_numpy())
+    pairs = []
     for start in range(0, len(own), _ROWS_PER_PRODUCT):
         rows = slice(start, start + _ROWS_PER_PRODUCT)
-        squared = _squared_distances(own[rows], other)
-        squared[other_day >= own_day[rows, None]] = np.inf
-        best.append(np.argpartition(squared, keep - 1, axis=1)[:, :keep])
-    i, j = np.repeat(np.arange(len(own)), keep), np.concatenate(best).ravel()
-    distance = np.linalg.norm(own[i] - other[j], axis=1)
-    useful = (other_day[j] < own_day[i]) & (distance < searches["bound"].to_numpy()[i])
-    own_days, other_days = searches.take(i[useful]), candidates.take(j[useful])
+        reach = n_earlier[rows, None]
+        squared = _squared_distances(own[rows], other[: reach.max()])
+        squared[np.arange(reach.max()) >= reach] = np.inf
+        best = np.argpartition(squared, min(count, reach.max()) - 1, axis=1)[:, :count]
+        pairs.append((start + np.nonzero(best < reach)[0], best[best < reach]))
+    i, j = map(np.concatenate, zip(*pairs))
     return pa.table(
         {
-            **{name: own_days[name] for name in _DAY},
-            **{f"similar_{name}": other_days[name] for name in _DAY},
-            "distance": distance[useful],
+            **{name: searches[name].take(i) for name in (*_DAY, "offered")},
+            **{f"similar_{name}": candidates[name].take(j) for name in _DAY},
+            "distance": np.linalg.norm(own[i] - other[j], axis=1),
         }
     )
 
 
-def _border_distances(points: np.ndarray, cells: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """How far each point is from the plane halfway between its own pivot and every other one."""
-    own = (np.arange(len(points)), cells)
-    squared = _squared_distances(points, pivots)
-    apart = np.sqrt(_squared_distances(pivots[cells], pivots))
-    borders = (squared - squared[own][:, None]) / np.maximum(2 * apart, 1e-12)
-    borders[own] = np.inf
-    return borders
+def _vectors(profiles: pa.Array) -> np.ndarray:
+    return profiles.flatten().to_numpy().reshape(-1, HOURS)
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    blocks = np.split(vectors, range(_ROWS_PER_PRODUCT, len(vectors), _ROWS_PER_PRODUCT))
+    return np.concatenate([_squared_distances(block, centres).argmin(axis=1) for block in blocks])
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from stationlake.storage.scratch import checkpointed
 
 TRAIN_BEFORE = "2025-01-01"
 WARNING_HOURS = 3
+SAFETY_PASSES = 1000
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 
 
@@ -90,7 +91,7 @@ def pm25_imputation(hourly: DataFrame, root: str) -> DataFrame:
     scored = predict_level(train, cases.where(~usable), features, F.col("pm10") / 2, root)
 
     def median_error(estimate: str) -> Column:
-        return F.percentile_approx(F.abs(F.col(estimate) - observed), 0.5)
+        return F.median(F.abs(F.col(estimate) - observed))
 
     compared = scored.withColumn("baseline", train.select(F.avg(observed)).scalar())
     errors = {"median_error": "level", "baseline_median_error": "baseline"}
@@ -122,12 +123,12 @@ def exceedance_warning(
 
     rate = train.select(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
-        model = fit(train, features, LogisticRegression(regParam=0.03, maxIter=15), root)
+        model = fit(train, features, LogisticRegression(regParam=0.03, maxIter=SAFETY_PASSES), root)
         scored = model.transform(unseen).withColumn("chance", vector_to_array("probability")[1])
     else:
         scored = unseen.withColumn("chance", F.lit(rate))
 
-    area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(scored)
+    area = BinaryClassificationEvaluator(rawPredictionCol="chance", numBins=0).evaluate(scored)
     defined = F.min("label") < F.max("label")
     report(scored.agg(F.when(defined, area).alias("area_under_roc")), root)
     return scored.select("station", "hour_start", "exceeded", F.col("chance").alias("probability"))

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.errors import NotConverged
 from stationlake.functions.rules import sql_number
 from stationlake.storage.tables import save
 
@@ -40,7 +41,8 @@ def log_level(name: str) -> str:
 def fit(train: DataFrame, features: Features, model: Estimator, root: str) -> PipelineModel:
     """Fit a model of ``label`` on the features, the station and the time slot, and store it.
 
-    A missing feature counts as its training mean, and an unseen station as an average one.
+    A missing feature counts as its training mean, and an unseen station as an average one. A fit
+    that uses up the model's ``maxIter`` has not converged; it raises and is not stored.
     """
     means = train.selectExpr(*(f"avg({sql}) AS {name}" for name, sql in features.items())).first()
     filled = [
@@ -56,6 +58,8 @@ def fit(train: DataFrame, features: Features, model: Estimator, root: str) -> Pi
         model,
     ]
     fitted = Pipeline(stages=stages).fit(train)
+    if fitted.stages[-1].summary.totalIterations >= model.getMaxIter():
+        raise NotConverged(f"the model still changes after {model.getMaxIter()} passes")
     fitted.write().overwrite().save(f"{root}/model")
     return fitted
 

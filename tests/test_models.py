@@ -9,11 +9,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from stationlake.errors import NotConverged
 from stationlake.functions import clock
 from stationlake.models import anomalies, factors, predictions, queries
 from stationlake.models.calibration import huber_line
 from stationlake.models.groups import station_correlations
-from stationlake.models.neighbours import similar_days
+from stationlake.models.neighbours import RECALL, plan_visits, similar_days
 from stationlake.models.profiles import day_profile_clusters, day_profiles
 from stationlake.parameters import POLLUTANTS, value_columns
 from stationlake.sources.tables import Dataset
@@ -235,7 +236,7 @@ def test_spikes_do_not_pull_the_line_and_a_flat_network_has_no_slope():
 def assert_nearest_earlier_days(profiles):
     known = profiles.toArrow().to_pandas().set_index(["station", "day"]).profile
     vectors, days = np.stack(known), known.index.get_level_values("day").to_numpy()
-    found = similar_days(profiles).toArrow().to_pandas().sort_values("rank")
+    found = similar_days(profiles, recall=1).toArrow().to_pandas().sort_values("rank")
     assert (found.similar_day < found.day).all()
     assert not found.duplicated(["station", "day", "similar_station", "similar_day"]).any()
     own = np.stack(known.loc[list(zip(found.station, found.day))])
@@ -260,6 +261,29 @@ def test_similar_days_with_many_identical_profiles_and_split_cells(spark, monkey
     assert_nearest_earlier_days(profile_frame(spark, np.arange(600) // 2, values))
 
 
+def test_the_quick_search_keeps_five_candidates_and_most_true_neighbours(spark, small_tables):
+    profiles = checkpointed(day_profiles(Dataset(spark, small_tables).hourly(["NO2"])))
+    exact, quick = (
+        similar_days(profiles, recall=recall).toArrow().to_pandas().set_index(["station", "day"])
+        for recall in (1, RECALL)
+    )
+    assert sorted(quick.index) == sorted(exact.index)
+    fifth = exact.distance.groupby(exact.index.names).max()[quick.index]
+    assert (quick.distance <= fifth + 1e-9).mean() >= 0.9
+
+
+def test_the_share_of_pairs_compared_falls_as_profiles_grow(spark):
+    rng = np.random.default_rng(3)
+    shapes = rng.gamma(2, 5, (5, 24))
+
+    def share_compared(n):
+        values = rng.gamma(2, 1, (n, 5)) @ shapes + rng.normal(0, 3, (n, 24))
+        visits, candidates = plan_visits(profile_frame(spark, np.arange(n) // 2, values), 5, RECALL)
+        return visits.select("cell").join(candidates.select("cell"), "cell").count() / n**2
+
+    assert share_compared(16_000) < 0.5 * share_compared(1000) < 0.2
+
+
 def test_clusters_are_settled_and_repeatable(spark, small_tables, root):
     profiles = day_profiles(Dataset(spark, small_tables).hourly(["NO2"]))
     result = day_profile_clusters(profiles, root)
@@ -320,3 +344,19 @@ def test_planted_sources_are_found_despite_missing_sensors(spark, root):
     profiles = spark.read.parquet(f"{root}/profiles").toArrow().to_pandas().set_index("source")
     rebuilt = (mixes @ profiles).pm25.to_numpy()[:1000]
     assert rmse(rebuilt - hidden) < 0.3 * hidden.std()
+    assert spark.read.parquet(f"{root}/fit").first().passes > 6
+
+
+def test_an_hour_with_two_pollutants_is_listed_without_shares(spark, root):
+    values = {**dict.fromkeys(value_columns(POLLUTANTS), np.nan), "no2": 20.0, "o3": 30.0}
+    hourly = spark.createDataFrame(pa.table(pd.DataFrame([values]).assign(station="A", hour=0)))
+    found = rows_of(factors.source_factors(hourly, root), "source", "share", "n_pollutants")
+    assert found == [(source, None, 2) for source in sorted(factors.TRACERS)]
+
+
+def test_a_fit_that_is_cut_short_raises(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(factors, "_SAFETY_PASSES", 3)
+    monkeypatch.setattr(predictions, "SAFETY_PASSES", 3)
+    for query in (queries.source_factors, queries.exceedance_warning):
+        with pytest.raises(NotConverged):
+            query(spark, tiny_tables)
