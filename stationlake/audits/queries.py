@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.audits import arrivals, files, history, names, runs
+from stationlake.audits import arrivals, files, history, names, restatement, runs
 from stationlake.plans.backfill import backfill_plan
 from stationlake.sources.tables import Dataset
 from stationlake.storage.scratch import run_folder
@@ -77,3 +77,10 @@ def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     versions = history.value_history(data.readings, data.table("corrections"))
     return save(versions, run_folder(spark, "value_history"))
+
+
+def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the published daily means that later readings and corrections have changed."""
+    data = Dataset(spark, data_dir)
+    corrections = data.table("corrections")
+    return restatement.daily_restatement(data.catalog_readings(), corrections, data.limits)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.sources import exports, workbooks
+from stationlake.sources import consolidation, exports, workbooks
 from stationlake.sources.tables import Dataset
 from stationlake.storage.scratch import run_folder
 
@@ -22,3 +22,10 @@ def workbook_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cells of all downloaded workbooks into one long table."""
     downloads = Dataset(spark, data_dir).table("raw_files")
     return workbooks.load_workbooks(downloads, run_folder(spark, "workbook_values"))
+
+
+def workbook_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all downloaded workbooks into one validated row per station and time."""
+    data, root = Dataset(spark, data_dir), run_folder(spark, "workbook_consolidation")
+    downloads = data.table("raw_files")
+    return consolidation.consolidate_workbooks(downloads, data.stations, data.limits, root)
