@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -9,12 +10,17 @@ from pyspark.sql import SparkSession
 from stationlake.errors import InvalidRequest, VerificationFailed
 from stationlake.functions.clock import DAY_END, DAY_START
 from stationlake.landing import archive, backfill, corrections, downloads, export, extracts
+from stationlake.landing.configured import backfill_configured
+from stationlake.landing.repair import repair_landing
+from stationlake.landing.sync import sync_store
 from stationlake.landing.zone import LandingZone
 from stationlake.operators.selection import station_filter
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule, planned_extracts
 from stationlake.registry import all_queries
 from stationlake.session import local_session
+from stationlake.sources.consolidation import consolidate_workbooks
 from stationlake.sources.tables import Dataset
+from stationlake.storage.buckets import Bucket
 from stationlake.streaming.feed import read_feed
 from stationlake.streaming.ingest import incremental_landing
 
@@ -22,6 +28,8 @@ logger = logging.getLogger("stationlake")
 
 Command = Callable[[Dataset, argparse.Namespace], None]
 
+_KEY_VARIABLES = ("AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY")
+
 
 def _extract(data: Dataset, args: argparse.Namespace) -> None:
     """Land one station's values of one family in one time range."""
@@ -36,11 +44,12 @@ def _extract(data: Dataset, args: argparse.Namespace) -> None:
 
 
 def _backfill(data: Dataset, args: argparse.Namespace) -> None:
-    """Land both families month by month, for all stations or for one."""
+    """Land both families month by month, for all stations or for the named ones."""
+    job = (data.readings, data.stations, args.root, _schedule(args))
     if args.station is None:
-        backfill.monthly_backfill(data.readings, data.stations, args.root, _schedule(args))
+        backfill.monthly_backfill(*job)
     else:
-        backfill.station_backfill(data.readings, args.root, args.station, _schedule(args))
+        backfill_configured(args.station, *job, strict=True)
 
 
 def _catch_up(data: Dataset, args: argparse.Namespace) -> None:
@@ -80,6 +89,29 @@ def _verify(data: Dataset, args: argparse.Namespace) -> None:
         raise VerificationFailed(f"{n_keys} keys differ from the ledger; land them again")
 
 
+def _repair(data: Dataset, args: argparse.Namespace) -> None:
+    """Compare a landing with the readings value by value, and land again what differs."""
+    repaired = repair_landing(data.readings, data.stations, args.root, _schedule(args))
+    logger.info("repaired %d extracts", repaired.count())
+
+
+def _consolidate(data: Dataset, args: argparse.Namespace) -> None:
+    """Merge the downloaded workbooks into one table with a row per station and time."""
+    consolidate_workbooks(data.table("raw_files"), data.stations, data.limits, args.root)
+
+
+def _sync(data: Dataset, args: argparse.Namespace) -> None:
+    """Send the new and changed files of a landing of workbooks to a folder or bucket."""
+    store = args.store
+    if args.endpoint:
+        keys = [os.environ.get(name) for name in _KEY_VARIABLES]
+        if not all(keys):
+            raise InvalidRequest(f"--endpoint needs {' and '.join(_KEY_VARIABLES)}")
+        store = Bucket(args.endpoint, *keys, args.store)
+    actions = sync_store(data.spark, args.root, store).groupBy("action").count()
+    logger.info("files by action: %s", dict(actions.collect()))
+
+
 def _compact(data: Dataset, args: argparse.Namespace) -> None:
     """Copy a landing into a new archive of few large files."""
     archive.compact(LandingZone(data.spark, args.root), args.archive)
@@ -87,10 +119,11 @@ def _compact(data: Dataset, args: argparse.Namespace) -> None:
 
 def _export(data: Dataset, args: argparse.Namespace) -> None:
     """Write one XLSX workbook per month and family, for all stations or for one."""
-    stations = data.stations
+    planned = planned_extracts(data.stations, _schedule(args))
     if args.station is not None:
-        stations = station_filter(stations, stations, args.station)
-    planned = planned_extracts(stations, _schedule(args))
+        planned = station_filter(planned, data.stations, args.station)
+        if planned.isEmpty():
+            raise InvalidRequest(f"{args.station!r} has no storage name of its own")
     written = export.export_workbooks(data.readings, planned, args.root)
     logger.info("wrote and checked %d workbooks", written.count())
 
@@ -145,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--workbook", action="store_true", help="store it as an XLSX file")
 
     monthly = add("backfill", _backfill, root, months, times)
-    monthly.add_argument("--station", help="the exact label of the only station to land")
+    monthly.add_argument("--station", action="append", help="a label, or a piece of exactly one")
 
     add("catch-up", _catch_up, root, months, times)
     add("land-requests", _land_requests, root)
@@ -153,11 +186,17 @@ def _parser() -> argparse.ArgumentParser:
     add("migrate", _migrate, root)
     add("correct", _correct, root)
     add("verify", _verify, root)
+    add("repair", _repair, root, months, times)
+    add("consolidate", _consolidate, root)
     add("compact", _compact, root).add_argument("--archive", required=True, help="a new folder")
 
     workbooks = add("export", _export, root, months, times)
     workbooks.add_argument("--station", help="a label, or a piece of exactly one")
 
+    sync = add("sync", _sync, root)
+    sync.add_argument("--store", required=True, help="a folder, or with --endpoint a bucket")
+    sync.add_argument("--endpoint", help=f"an S3-compatible store; set {_KEY_VARIABLES}")
+
     follow = add("follow", _follow, root, months, times)
     follow.add_argument("--source", required=True, help="folder in which Parquet files arrive")
     follow.add_argument("--checkpoint", required=True, help="folder for the saved progress")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.landing import archive, backfill, downloads, export, extracts
+from stationlake.landing import archive, backfill, configured, downloads, export, extracts
 from stationlake.landing.corrections import apply_corrections
 from stationlake.landing.current import CurrentReadings
 from stationlake.landing.ledger import Ledger
@@ -39,6 +39,13 @@ def station_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.station_backfill(Dataset(spark, data_dir).readings, root, CONFIGURED_STATION)
 
 
+def configured_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every station named in the requests, refusing names that are not safe to use."""
+    data, root = Dataset(spark, data_dir), run_folder(spark, "configured_backfills")
+    names = data.table("requests")
+    return configured.backfill_configured(names, data.readings, data.stations, root)
+
+
 def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all stations, months and families, and read the table back."""
     data, root = Dataset(spark, data_dir), run_folder(spark, "monthly_backfill")
@@ -58,7 +65,7 @@ def request_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all typed requests, the last one winning each key, and give the ledger."""
     data, root = Dataset(spark, data_dir), run_folder(spark, "request_landing")
     zone = extracts.land_requests(data.table("requests"), data.readings, data.stations, root)
-    return zone.ledger.read().drop("family", "date_from", "date_to")
+    return zone.ledger.read().drop("family", "date_from", "date_to", "complete")
 
 
 def partitioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:

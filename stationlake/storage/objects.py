@@ -4,7 +4,10 @@ Spark's writers choose their own file names, so these go through Arrow's file sy
 cover shared mounts, HDFS, S3 and compatible stores, and Google Cloud Storage.
 """
 
+import hashlib
+import math
 import posixpath
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,14 +17,17 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from stationlake.operators.layout import spread
+from stationlake.operators.layout import spread, spread_by
 from stationlake.session import ship_with_tasks
+from stationlake.storage.buckets import arrow_options
 from stationlake.storage.folders import Folder
 
 ship_with_tasks(__name__)
 
-_FILES_PER_BATCH = 32
+_CHUNK_BYTES = 1 << 20
+_SUMMARY = pa.struct({"n_bytes": pa.int64(), "md5": pa.string(), "sha256": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,33 @@ class ObjectStore:
     def open(self, key: str) -> pa.NativeFile:
         return self.files.open_input_file(self.path(key))
 
+    def summary(self, key: str) -> tuple[int, str, str] | None:
+        """A file's size, MD5 and SHA-256, or None if there is no such file."""
+        size, digests = 0, (hashlib.md5(), hashlib.sha256())
+        try:
+            stream = self.open(key)
+        except FileNotFoundError:
+            return None
+        with stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                size += len(chunk)
+                for digest in digests:
+                    digest.update(chunk)
+        return size, *(digest.hexdigest() for digest in digests)
+
+    def entries(self, key: str) -> list[str]:
+        """The visible keys directly in a folder. Folders, but for the root, end in a slash."""
+        found = self.files.get_file_info(fs.FileSelector(f"{self.root}/{key}".rstrip("/")))
+        visible = (entry for entry in found if not entry.base_name.startswith(("_", ".")))
+        return [key + entry.base_name + "/" * (not entry.is_file) for entry in visible]
+
+    def walk(self, keys: list[str], depth: float = math.inf) -> list[str]:
+        """The keys with folders replaced by their entries, down to a depth."""
+        while depth and any(key.endswith("/") for key in keys):
+            keys = [e for key in keys for e in (self.entries(key) if key.endswith("/") else [key])]
+            depth -= 1
+        return keys
+
     @contextmanager
     def replace(self, key: str) -> Iterator[pa.NativeFile]:
         """Write a file under a hidden name and give it the key only once it is complete."""
@@ -55,14 +88,49 @@ class ObjectStore:
         self.files.move(partial, target)
 
 
-def open_store(spark: SparkSession, root: str) -> ObjectStore:
-    """Open a root as Spark resolves it, creating it if it is absent."""
-    folder = Folder(spark, root)
-    folder.create()
-    scheme, _, rest = folder.uri.partition(":")
-    if scheme == "file":
-        return ObjectStore(fs.LocalFileSystem(), rest)
-    return ObjectStore(*fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder.uri))
+def open_store(spark: SparkSession, root: str, create: bool = True) -> ObjectStore:
+    """Open a root as Spark resolves it and with Spark's settings, creating it if it is absent."""
+    uri = root if root.startswith("s3a://") else Folder(spark, root).uri
+    scheme, _, rest = uri.partition(":")
+    if scheme == "s3a":
+        options = arrow_options(spark, bucket=rest.split("/")[2])
+        store = ObjectStore(fs.S3FileSystem(**options, allow_bucket_creation=True), rest.strip("/"))
+    elif scheme == "file":
+        store = ObjectStore(fs.LocalFileSystem(), rest)
+    else:
+        store = ObjectStore(*fs.FileSystem.from_uri(uri))
+    if create:
+        store.files.create_dir(store.root)
+    return store
+
+
+def list_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ``landing_key`` of every visible file, empty ones too. Tasks list a month each."""
+    store = open_store(spark, root, create=False)
+    months = pa.array(store.walk(store.entries(""), depth=1), pa.string())
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key in batch["landing_key"].to_pylist():
+                yield pa.record_batch({"landing_key": pa.array(store.walk([key]), pa.string())})
+
+    starts = spread_by(spark.createDataFrame(pa.table({"landing_key": months})), ["landing_key"])
+    return starts.mapInArrow(walk, starts.schema)
+
+
+def copy_files(keys: DataFrame, source: str, target: str) -> None:
+    """Copy the file at each row's ``landing_key`` from one root to another."""
+    origin, store = (open_store(keys.sparkSession, root) for root in (source, target))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key in batch["landing_key"].to_pylist():
+                with origin.open(key) as original, store.replace(key) as stream:
+                    shutil.copyfileobj(original, stream, _CHUNK_BYTES)
+            yield batch
+
+    copied = keys.select("landing_key").mapInArrow(copy, "landing_key string")
+    copied.write.format("noop").mode("append").save()
 
 
 def put_files(files: DataFrame, root: str) -> None:
@@ -80,25 +148,24 @@ def put_files(files: DataFrame, root: str) -> None:
     stored.write.format("noop").mode("append").save()
 
 
-def with_digests(keys: DataFrame, root: str) -> DataFrame:
-    """Add ``n_bytes`` and ``md5`` of the file stored at each row's ``landing_key``.
+def with_summary(keys: DataFrame, root: str, name: str) -> DataFrame:
+    """Add a struct of the size and digests of each row's file; null if there is none.
 
     The ``binaryFile`` source would skip empty files, and would not notice a missing one.
     """
     store = open_store(keys.sparkSession, root)
 
-    def read(key: str) -> bytes:
-        with store.open(key) as stream:
-            return stream.read()
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                few = batch.slice(start, _FILES_PER_BATCH)
-                contents = [read(key) for key in few["landing_key"].to_pylist()]
-                yield few.append_column("content", pa.array(contents, pa.binary()))
-
-    schema = keys.withColumn("content", F.lit(None).cast("binary")).schema
-    size, digest = F.length("content").cast("bigint"), F.md5("content")
-    fetched = spread(keys).mapInArrow(fetch, schema)
-    return fetched.select(*keys.columns, size.alias("n_bytes"), digest.alias("md5"))
+            summaries = list(map(store.summary, batch["landing_key"].to_pylist()))
+            yield batch.append_column(name, pa.array(summaries, _SUMMARY))
+
+    schema = keys.withColumn(name, F.lit(None).cast(from_arrow_type(_SUMMARY))).schema
+    return keys.mapInArrow(summarize, schema)
+
+
+def with_digests(keys: DataFrame, root: str) -> DataFrame:
+    """Add ``n_bytes`` and ``md5`` of the file at each row's ``landing_key``, which must exist."""
+    file = F.coalesce("file", F.raise_error(F.concat(F.lit("no file at "), "landing_key")))
+    summarized = with_summary(spread(keys), root, "file").withColumn("file", file)
+    return summarized.select(*keys.columns, "file.n_bytes", "file.md5")

@@ -29,11 +29,24 @@ def test_extract_lands_or_refuses(run, root, caplog):
     assert Path(root, "year=2024/month=3/family=METEO/station_slug=quelmor").is_dir()
 
 
-def test_one_station_is_delivered_as_workbooks(run, root):
+def test_a_mistyped_station_changes_no_file(run, root):
+    for station in ("quelmor", "Avda. Río Zarván (Glorieta)"):
+        assert run("backfill", "--root", root, "--station", station, *MARCH) == 0
+    landed = data_files(root)
+    assert any("station_slug=quelmor" in name for name in landed)
+    for command in ("backfill", "export"):
+        for refused in ("Avda. Rio Zarvan (Glorieta)", "Paseo", "Av. Peñalba"):
+            assert run(command, "--root", root, "--station", refused, *MARCH) == 2
+    assert data_files(root) == landed
+
+
+def test_one_station_is_delivered_as_workbooks(run, root, tmp_path):
     station = ("--root", root, "--station", "Plaza Quelmor")
     days = ("--date-from", "2024-12-31", "--date-to", "2025-01-01")
     assert run("extract", *station, "--family", "meteo", *days, "--workbook") == 0
     assert run("export", *station, *MARCH) == 0
+    assert run("sync", "--root", root, "--store", tmp_path / "store") == 0
+    assert set(data_files(tmp_path / "store")) == set(data_files(root))
     assert set(data_files(root)) == {
         "2024/12/METEO/Plaza_Quelmor.xlsx",
         "2024/3/METEO/Plaza_Quelmor.xlsx",
@@ -62,6 +75,8 @@ def test_one_landing_through_its_whole_life(spark, run, root, tmp_path):
     some_file = Path(root, min(data_files(root)))
     some_file.with_name("copy.parquet").write_bytes(some_file.read_bytes())
     assert run("verify", "--root", root) == 1
+    assert run("repair", "--root", root, "--last-month", "2024-03") == 0
+    assert run("verify", "--root", root) == 0
 
 
 @pytest.mark.parametrize(
