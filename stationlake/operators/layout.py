@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_FEW_ROWS = 20_000
+
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a join side and mark it for broadcast only if it is small.
@@ -19,9 +21,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give costly work on a stored table a task on every core, shuffling only if it has fewer."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    """Give costly work on a small stored table a task on every core.
+
+    A table of few rows is often a single row group, which only one task can read. A larger one is
+    left as it is.
+    """
+    small = rows.offset(_FEW_ROWS).isEmpty()
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if small else rows
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

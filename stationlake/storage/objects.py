@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stationlake.operators.layout import spread, spread_by
+from stationlake.operators.layout import spread_by
 from stationlake.session import ship_with_tasks
 from stationlake.storage.buckets import arrow_options
 from stationlake.storage.folders import Folder
@@ -167,5 +167,5 @@ def with_summary(keys: DataFrame, root: str, name: str) -> DataFrame:
 def with_digests(keys: DataFrame, root: str) -> DataFrame:
     """Add ``n_bytes`` and ``md5`` of the file at each row's ``landing_key``, which must exist."""
     file = F.coalesce("file", F.raise_error(F.concat(F.lit("no file at "), "landing_key")))
-    summarized = with_summary(spread(keys), root, "file").withColumn("file", file)
-    return summarized.select(*keys.columns, "file.n_bytes", "file.md5")
+    summarized = with_summary(spread_by(keys, ["landing_key"]), root, "file")
+    return summarized.withColumn("file", file).select(*keys.columns, "file.n_bytes", "file.md5")
