@@ -106,11 +106,15 @@ def _in_buckets(stretches: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def _with_bytes(stretches: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut each stretch out of its text. Of a repeated row, two copies show all there is to see."""
     fields = ["start", "windows", "anchor", "echoes", "bucket", "partial"]
-    wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("stretches"))
+    wanted = stretches.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("stretches"))
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     piece = F.col("text").substr(F.col("start") + 1, F.col("windows") + min_bytes - 1)
     return (
-        texts.join(wanted, list(KEY))
+        texts.withColumn("copy", copy)
+        .where(F.col("copy") <= 2)
+        .join(wanted, list(KEY))
         .select(*KEY, "text", F.inline("stretches"))
         .withColumn("text", piece)
     )

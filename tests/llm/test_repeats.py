@@ -72,6 +72,7 @@ def test_repeats_of_the_production_length(spark):
         (9, prose(7, 100) * 2),
         (10, prose(8, 40_000) + passage),
         *[(11, prose(9, 100))] * 2,
+        *[(12, prose(11, 70))] * 2500,
         (None, prose(10, 100) + passage),
         *ODD_ROWS,
     ]
