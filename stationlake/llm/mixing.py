@@ -6,6 +6,7 @@ order keeps every prefix of the mix in proportion, so it can simply be cut at th
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,46 +30,19 @@ WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 
 
+@dataclass(frozen=True)
 class Mix:
-    """Which documents a mix takes, how often and in what order.
+    """Which of the ``docs`` a mix takes, how often and in what order. See :func:`plan_mix`."""
 
-    ``weights`` maps sources to weights, with 0 for any other. A sequence is dealt over the sources
-    in code point order, null last, and repeated as needed. The budget is ``share`` of all words. No
-    source gives more than ``max_epochs`` times its words; the others make up for it by weight.
-
-    Documents are taken whole, so a source can miss its target by about one of them. Those without
-    words are never taken, and rows equal in id, source and text are taken together. The shuffle
-    depends only on the rows and the ``seed``.
-    """
-
-    def __init__(
-        self,
-        docs: DataFrame,
-        weights: Weights = WEIGHTS,
-        share: float = 1.0,
-        max_epochs: int = MAX_EPOCHS,
-        seed: int = 0,
-    ) -> None:
-        values = list(weights.values() if isinstance(weights, Mapping) else weights)
-        if not values or min(values) < 0 or share < 0 or max_epochs < 1:
-            raise ValueError("weights and share must not be negative, and max_epochs at least 1")
-        self._docs = docs
-        size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-        sizes = spread(docs.select("doc_id", "source", "text"))
-        self._sizes = stored(sizes.select("doc_id", "source", *named(_key()), size), "sizes")
-
-        with temporary_tables(docs.sparkSession) as keep:
-            sources = keep(self._sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-            budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-            sources = _weighted(sources, weights)
-            self.targets = _with_targets(stored(sources, "sources"), budget, max_epochs)
-            queued = keep(_finish_times(self._sizes, self.targets, max_epochs, seed))
-            self._served = stored(_serve(queued, int(budget)), "mix")
+    docs: DataFrame
+    sizes: DataFrame
+    targets: DataFrame
+    served: DataFrame
 
     def summary(self) -> DataFrame:
         """Per document: its ``size``, its source's size and ``target``, and the words ``taken``."""
-        copies = self._served.groupBy(*KEY).agg(F.count("*").alias("copies"))
-        counted = self._sizes.join(copies, list(KEY), "left").fillna(0, "copies")
+        copies = self.served.groupBy(*KEY).agg(F.count("*").alias("copies"))
+        counted = self.sizes.join(copies, list(KEY), "left").fillna(0, "copies")
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return _by_source(counted, self.targets).select(
             "doc_id", "size", "source_size", "target", taken, "copies", "source"
@@ -76,12 +50,44 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input rows in the order of the mix, each as often as it is taken."""
-        at = unused_name(self._docs, "position")
-        positions = self._served.groupBy(*KEY).agg(F.collect_list("position").alias(at))
-        taken = with_results(self._docs, positions, _key(), "inner")
+        at = unused_name(self.docs, "position")
+        positions = self.served.groupBy(*KEY).agg(F.collect_list("position").alias(at))
+        taken = with_results(self.docs, positions, _key(), "inner")
         return taken.withColumn(at, F.explode(at)).orderBy(at).drop(at)
 
 
+def plan_mix(
+    docs: DataFrame,
+    weights: Weights = WEIGHTS,
+    share: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+) -> Mix:
+    """Mix the documents by ``source`` into a budget of ``share`` times all their words.
+
+    ``weights`` maps sources to weights, with 0 for any other. A sequence is dealt over the sources
+    in code point order, null last, and repeated as needed. No source gives more than
+    ``max_epochs`` times its words; the others make up for it by weight.
+
+    Documents are taken whole, so a source can miss its target by about one of them. Those without
+    words are never taken, and rows equal in id, source and text are taken together. The shuffle
+    depends only on the rows and the ``seed``.
+    """
+    values = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not values or min(values) < 0 or share < 0 or max_epochs < 1:
+        raise ValueError("weights and share must not be negative, and max_epochs at least 1")
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
+    texts = spread(docs.select("doc_id", "source", "text"))
+    sizes = stored(texts.select("doc_id", "source", *named(_key()), size), "sizes")
+
+    with temporary_tables(docs.sparkSession) as keep:
+        sources = keep(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+        budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+        targets = _with_targets(stored(_weighted(sources, weights), "sources"), budget, max_epochs)
+        queued = keep(_finish_times(sizes, targets, max_epochs, seed))
+        return Mix(docs, sizes, targets, stored(_serve(queued, int(budget)), "mix"))
+
+
 def _key() -> dict[str, Column]:
     return document_key(F.col("source").isNull(), F.col("source"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.columns import in_fold, whole_text
 from stationlake.llm.language_model import score_documents
-from stationlake.llm.mixing import Mix
+from stationlake.llm.mixing import plan_mix
 from stationlake.llm.packing import SEQUENCE_LENGTH, pack_pieces
 from stationlake.llm.quality_rules import apply_rules, fit_rules
 from stationlake.llm.repeats import mark_repeats
@@ -46,7 +46,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to the weights 1, 2, 3 in turn, and give the words taken per document."""
-    return Mix(read_table(spark, data_dir)).summary()
+    return plan_mix(read_table(spark, data_dir)).summary()
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

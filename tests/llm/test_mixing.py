@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from stationlake.llm.mixing import Mix
+from stationlake.llm.mixing import plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, words
 
 LONGEST = 12
@@ -18,7 +18,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return Mix(documents(spark, rows, clashing=True))
+    return plan_mix(documents(spark, rows, clashing=True))
 
 
 def test_sources_come_near_their_capped_targets(mix, rows):
@@ -53,13 +53,13 @@ def test_every_prefix_of_the_mix_is_in_proportion(spark, mix):
 
 
 def test_a_rerun_agrees_whatever_the_order_of_rows(spark, mix, rows):
-    again = Mix(documents(spark, reversed(rows)).repartition(3))
+    again = plan_mix(documents(spark, reversed(rows)).repartition(3))
     assert in_any_order(again.summary().collect()) == in_any_order(mix.summary().collect())
 
 
 def test_named_weights_and_a_text_beyond_the_budget(spark):
     rows = [(n, "one two", "kept") for n in range(50)] + [(50, prose(0, 99_900), "unlisted")]
-    summary = Mix(documents(spark, rows), {"kept": 1}, share=0.002).summary().collect()
+    summary = plan_mix(documents(spark, rows), {"kept": 1}, share=0.002).summary().collect()
     assert {(row.source, row.target, row.copies) for row in summary} == {
         ("kept", 200, 2),
         ("unlisted", 0, 0),
@@ -67,4 +67,4 @@ def test_named_weights_and_a_text_beyond_the_budget(spark):
 
 
 def test_no_documents(spark):
-    assert Mix(documents(spark, [])).documents().collect() == []
+    assert plan_mix(documents(spark, [])).documents().collect() == []
