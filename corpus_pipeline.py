@@ -7,7 +7,7 @@ tables. All but the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm.mixing import Mix
+from stationlake.llm.mixing import plan_mix
 from stationlake.llm.packing import SEQUENCE_LENGTH, pack_pieces
 from stationlake.llm.queries import END_ID, VOCABULARY, read_table
 from stationlake.llm.repeats import remove_repeats
@@ -37,7 +37,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample the sources to their weights. A document has a row for each time it is taken."""
-    return Mix(docs).documents()
+    return plan_mix(docs).documents()
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
