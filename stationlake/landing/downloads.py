@@ -4,6 +4,9 @@ Which download wins a key is decided on names and sequence numbers alone. The by
 afterwards, so those of overwritten downloads are never sorted or aggregated.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +61,24 @@ def download_index(spark: SparkSession, root: str) -> StoredTable:
     return StoredTable(spark, meta_path(root, "downloads"), schema)
 
 
-def store_newest(screened: DataFrame, root: str, delivery: str | None = None) -> DataFrame:
+def store_newest(
+    downloads: DataFrame,
+    root: str,
+    set_aside: Callable[[DataFrame], object],
+    delivery: str | None = None,
+) -> DataFrame:
     """Store each key's last accepted download unless it holds a later one; give what it holds.
 
-    A named ``delivery`` is part of a feed, and adds to the index's counts once. Without a name
-    the downloads are a whole history, which is counted anew and restores its files.
+    Rejected downloads go to ``set_aside``. A named ``delivery`` is part of a feed, and adds to the
+    index's counts once. Without a name the downloads are a whole history, which is counted anew
+    and restores its files.
     """
+    accepted = F.col("reason").isNull()
+    rejected_content = F.when(~accepted, F.col("content"))
+    screened = checkpointed(screen_downloads(downloads).withColumn("content", rejected_content))
+    set_aside(screened.where(~accepted))
     arrived = (
-        screened.where(F.col("reason").isNull())
+        screened.where(accepted)
         .groupBy("landing_key")
         .agg(F.max("seq").alias("seq"), F.count("*").alias("n_downloads"))
     )
@@ -74,7 +87,7 @@ def store_newest(screened: DataFrame, root: str, delivery: str | None = None) ->
     held = index.read().select("landing_key", F.col("seq").alias("held"))
     arrived = checkpointed(arrived.join(held, "landing_key", "left"))
     outdated = F.col("seq") <= F.col("held") if delivery else F.col("seq") < F.col("held")
-    store_downloads(screened, arrived.where(F.col("held").isNull() | ~outdated), root)
+    store_downloads(downloads, arrived.where(F.col("held").isNull() | ~outdated), root)
 
     def counted(stored: DataFrame) -> DataFrame:
         count = (F.sum if delivery else F.max)("n_downloads").alias("n_downloads")
@@ -87,9 +100,8 @@ def store_newest(screened: DataFrame, root: str, delivery: str | None = None) ->
 
 def raw_file_landing(downloads: DataFrame, root: str) -> DataFrame:
     """Store the last download of every key, and return each file's size and digest as read back."""
-    screened = screen_downloads(downloads)
-    quarantine(screened.where(F.col("reason").isNotNull()), root, "downloads")
-    return with_digests(store_newest(screened, root), root)
+    set_aside = partial(quarantine, root=root, name="downloads")
+    return with_digests(store_newest(downloads, root, set_aside), root)
 
 
 def plan_migration(downloads: DataFrame, stations: DataFrame) -> DataFrame:

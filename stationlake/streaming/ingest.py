@@ -1,13 +1,14 @@
 """Streams that store what arrives: the landing, downloads and unique readings."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake import schemas
-from stationlake.landing.downloads import screen_downloads, store_newest
+from stationlake.landing.downloads import store_newest
 from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators.catalog import screen_readings
 from stationlake.operators.days import StationDays, touched_days
@@ -54,9 +55,8 @@ def land_downloads(
     """Store downloads at their keys as they arrive. An older one never replaces a newer one."""
 
     def land(batch: Batch) -> None:
-        screened, rejected = screen_downloads(batch.rows), F.col("reason").isNotNull()
-        batch.append(screened.where(rejected), meta_path(root, "quarantine/download_feed"))
-        store_newest(screened, root, batch.name)
+        set_aside = partial(batch.append, path=meta_path(root, "quarantine/download_feed"))
+        store_newest(batch.rows, root, set_aside, batch.name)
 
     return for_each_batch(downloads, land, checkpoint, every)
 
