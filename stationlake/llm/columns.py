@@ -30,11 +30,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``body`` with ``value`` computed once.
 
     Spark evaluates an expression inside an array function anew for every element, and may move a
-    projected column there. Binding it to a lambda variable keeps the work linear.
+    projected column there. Binding it to a lambda variable keeps the work linear. For the same
+    reason ``slice`` does not belong there: it copies its whole input.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def count_at_most(ascending: Column, value: Column, max_size: int = 2**31 - 1) -> Column:
+    """How many entries of a sorted array are at most the value, by binary search. 0 for null."""
+    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def document_key(*also: Column) -> dict[str, Column]:
     """Two non-null numbers that stand for a document in joins, even if ids are null or reused."""
     doc_id = F.col("doc_id").cast("long")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.llm.columns import count_at_most
 from stationlake.operators.layout import shuffle_tasks
 
 RANGES_PER_TASK = 8
@@ -26,16 +27,8 @@ def range_bounds(rows: DataFrame, key: Column) -> list:
 
 
 def range_of(key: Column, bounds: Sequence) -> Column:
-    """The number of sorted bounds that are at most the key, by binary search. 0 for null."""
-    if not bounds:
-        return F.lit(0)
-    table = F.lit(list(bounds))
-    steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    """The number of the key's range: each bound opens one, and null is in the first."""
+    return count_at_most(F.lit(list(bounds)), key, len(bounds)) if bounds else F.lit(0)
 
 
 def with_total_before(

@@ -9,9 +9,16 @@ from stationlake.llm.columns import WORD, document_key, let, named, whole_text,
 from stationlake.operators.layout import spread
 from stationlake.storage.scratch import stored
 
-SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
+_MARKS = {
+    "n_symbols": "#*$%&|<>",
+    "n_capitals": "A-Z",
+    "n_digits": "0-9",
+    "n_stops": ".",
+    "n_shouts": "!?",
+}
+
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts, all 0 for a null or empty text.
@@ -23,27 +30,30 @@ def text_statistics(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def count(characters: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{characters}]+", ""))
-
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
+        marked = {
+            name: F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
+            for name, characters in _MARKS.items()
+        }
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": count(SYMBOLS),
+            "n_symbols": marked.pop("n_symbols"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_lines": F.size(lines),
-            "n_capitals": count("A-Z"),
-            "n_digits": count("0-9"),
-            "n_stops": count("."),
-            "n_shouts": count("!?"),
+            **marked,
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(lines, lambda bound: counts(words, bound)))
+    parts = {
+        "words": words_of(text),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        "marks": F.regexp_replace(text, f"[^{''.join(_MARKS.values())}]+", ""),
+    }
+    return let(F.struct(*named(parts)), counts)
 
 
 def measure(docs: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
@@ -79,10 +89,10 @@ def _repeated_words(words: Column) -> Column:
 
     Most texts repeat none. Distinct hashes prove that without a sort.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + place) for place in range(REPEAT_WINDOW)]
 
     def with_twin(windows: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -95,9 +105,9 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     def entry(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))
+    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(hashes) == F.size(words) - REPEAT_WINDOW + 1, 0)

@@ -7,11 +7,12 @@ to share a fingerprint within that run, and a match shorter than ``gram`` words
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.columns import let, words_of
+from stationlake.llm.columns import count_at_most, let, words_of
 
 GRAM = 5
 WINDOW = 8
 _ROLLS_PER_SEED = 16
+_LOW_BITS = (1 << 31) - 1
 
 
 def fingerprint_documents(
@@ -30,21 +31,19 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     if gram < 1 or window < 1:
         raise ValueError("gram and window must be at least 1")
     words = F.transform(words_of(F.coalesce(text, F.lit(""))), lambda word: F.xxhash64(word))
-    # Read from the right, the first lowest hash of a window is its rightmost.
-    backwards = F.reverse(let(words, lambda hashes: _rolling_hashes(hashes, gram)))
 
     def choose(hashes: Column) -> Column:
-        def lowest(first: Column) -> Column:
-            return first - 1 + let(F.slice(hashes, first, window), _place_of_minimum)
+        def chosen(rank: Column) -> Column:
+            position = (_LOW_BITS - rank.bitwiseAND(_LOW_BITS)).cast("int")
+            return F.struct(position.alias("position"), F.get(hashes, position).alias("hash"))
 
-        def chosen(place: Column) -> Column:
-            position = (F.size(hashes) - place).alias("position")
-            return F.struct(position, F.element_at(hashes, place).alias("hash"))
+        # The low bits of a rank count down with the position, so the right one wins a tie.
+        ranks = F.transform(hashes, lambda value, position: value.bitwiseOR(_LOW_BITS) - position)
+        windows = F.greatest(F.size(hashes) - window + 1, F.lit(1))
+        lowest = F.slice(_sliding_minimum(ranks, window), 1, windows)
+        return F.transform(F.array_distinct(lowest), chosen)
 
-        firsts = F.sequence(F.greatest(F.size(hashes) - window + 1, F.lit(1)), F.lit(1))
-        return F.transform(F.array_distinct(F.transform(firsts, lowest)), chosen)
-
-    return let(backwards, choose)
+    return let(let(words, lambda hashes: _rolling_hashes(hashes, gram)), choose)
 
 
 def likeness(ours: Column, theirs: Column) -> Column:
@@ -55,10 +54,14 @@ def likeness(ours: Column, theirs: Column) -> Column:
 
 def shared_positions(ours: Column, theirs: Column) -> Column:
     """The word positions in our text of the fingerprints that theirs has too."""
-    return let(
-        F.array_intersect(ours.getField("hash"), theirs.getField("hash")),
-        lambda both: F.filter(ours, lambda f: F.array_contains(both, f["hash"])),
-    ).getField("position")
+
+    def among(hashes: Column) -> Column:
+        def is_shared(own: Column) -> Column:
+            return F.get(hashes, count_at_most(hashes, own["hash"]) - 1) == own["hash"]
+
+        return F.filter(ours, is_shared).getField("position")
+
+    return let(F.sort_array(theirs.getField("hash")), among)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -73,26 +76,37 @@ def _rolling_hashes(words: Column, gram: int) -> Column:
     Appending copies an array, so the roll starts from a fresh seed every few grams.
     """
 
-    def step(state: Column, change: Column) -> Column:
-        return _rotate(state, 1).bitwiseXOR(change)
+    def add(state: Column, place: Column) -> Column:
+        return _rotate(state, 1).bitwiseXOR(F.get(words, place))
+
+    def roll(rolled: Column, oldest: Column) -> Column:
+        longer = add(F.element_at(rolled, -1), oldest + gram)
+        return F.array_append(rolled, longer.bitwiseXOR(_rotate(F.get(words, oldest), gram)))
 
     def roll_from(first: Column) -> Column:
-        seed = F.aggregate(F.slice(words, first, gram), F.lit(0).cast("long"), step)
-        entering = F.slice(words, first + gram, _ROLLS_PER_SEED - 1)
-        leaving = F.slice(words, first, F.size(entering))
-        changes = F.zip_with(leaving, entering, lambda old, new: _rotate(old, gram).bitwiseXOR(new))
-        return F.aggregate(
-            changes,
-            F.array(seed),
-            lambda rolled, change: F.array_append(rolled, step(F.element_at(rolled, -1), change)),
+        seed = F.aggregate(
+            F.sequence(first, first + gram - 1),
+            F.lit(0).cast("long"),
+            lambda state, place: F.coalesce(add(state, place), state),
         )
+        return F.aggregate(F.sequence(first, first + _ROLLS_PER_SEED - 2), F.array(seed), roll)
 
     grams = F.greatest(F.size(words) - gram + 1, F.lit(1))
-    return F.flatten(F.transform(F.sequence(F.lit(1), grams, F.lit(_ROLLS_PER_SEED)), roll_from))
+    seeds = F.sequence(F.lit(0), grams - 1, F.lit(_ROLLS_PER_SEED))
+    return F.slice(F.flatten(F.transform(seeds, roll_from)), 1, grams)
 
 
-def _place_of_minimum(values: Column) -> Column:
-    return F.array_position(values, F.array_min(values)).cast("int")
+def _sliding_minimum(values: Column, width: int) -> Column:
+    """The minimum of each value and those after it, doubling the width in every pass."""
+    if width == 1:
+        return values
+    step = width // 2
+    return let(
+        _sliding_minimum(values, width - step),
+        lambda lowest: F.zip_with(
+            lowest, F.slice(lowest, step + 1, F.size(lowest)), lambda a, b: F.least(a, b)
+        ),
+    )
 
 
 def _rotate(value: Column, bits: int) -> Column:
