@@ -57,11 +57,10 @@ class SubwordModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. One without words gets the bias alone."""
-        logits, index = self.embeddings @ self.output, pd.Index(self.subwords)
-        scores = np.empty(len(texts))
-        for rows in text_slices(texts, _BATCH_BYTES):
-            scores[rows] = _softmax(_bags(texts[rows], index).average(logits) + self.bias)[:, 1]
-        return scores
+        per_subword = self.embeddings @ self.output
+        bags = (_bags(texts[rows], self.subwords) for rows in text_slices(texts, _BATCH_BYTES))
+        logits = np.concatenate([few.average(per_subword) for few in bags])
+        return _softmax(logits + self.bias)[:, 1]
 
 
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> SubwordModel:
@@ -73,7 +72,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> SubwordModel:
         nothing = np.zeros(0, np.uint64), np.zeros((0, DIMENSIONS))
         return SubwordModel(*nothing, np.zeros((DIMENSIONS, 2)), np.zeros(2))
     subwords, strengths = _telling_subwords(texts, labels)
-    bags = _bags(texts, pd.Index(subwords))
+    bags = _bags(texts, subwords)
     random = np.random.default_rng(seed)
     # A vector is learned in units of its subword's strength, so weak subwords are held back most.
     units = _GAIN * strengths[:, None]
@@ -138,32 +137,44 @@ def _telling_subwords(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
 
     A word counts once per text, and the ratio is taken two standard errors low.
     """
-    words, owners = split_words(texts)
-    owners, codes = np.divmod(np.unique_counts(owners << 32 | words.indices.to_numpy())[0], 1 << 32)
-    usage = [np.bincount(codes, labels[owners] == label) for label in (0, 1)]
-    odds = (usage[1].sum() + 1) / (usage[0].sum() + 1)
-    found = []
-    for word, hashes in _subwords(words.dictionary):
-        subword, distinct = pd.factorize(hashes)
-        others, ones = (np.bincount(subword, counts[word]) for counts in usage)
-        ratio = np.maximum(np.sqrt(ones) - 1, 0) ** 2 / (np.sqrt(others) + 1) ** 2 / odds
-        found.append((distinct[ratio > _MIN_RATIO], np.log(ratio[ratio > _MIN_RATIO])))
-    subwords, strengths = map(np.concatenate, zip(*found))
-    strongest = np.argsort(-strengths, kind="stable")[:MAX_SUBWORDS]
-    return subwords[strongest], strengths[strongest] / strengths.max(initial=1)
-
-
-def _bags(texts: pa.Array, subwords: pd.Index) -> Bags:
-    words, owners = split_words(texts)
+    usage, totals = None, np.ones(2)
+    for rows in text_slices(texts, _BATCH_BYTES):
+        words, owners = split_words(texts[rows])
+        pairs = np.unique_counts(owners << 32 | words.indices.to_numpy()).values
+        by_word = np.zeros((len(words.dictionary), 2), np.int32)
+        np.add.at(by_word, (pairs % (1 << 32), labels[rows][pairs >> 32]), 1)
+        totals += by_word.sum(axis=0)
+        counted = (
+            pd.DataFrame(by_word[word], hashes).groupby(level=0, sort=False).sum()
+            for word, hashes in _subwords(words.dictionary)
+        )
+        usage = pd.concat([usage, *counted]).groupby(level=0, sort=False).sum()
+
+    others, ones = np.sqrt(usage.to_numpy(float)).T
+    ratio = (np.maximum(ones - 1, 0) / (others + 1)) ** 2 * totals[0] / totals[1]
+    best = np.argsort(-ratio, kind="stable")[: min(MAX_SUBWORDS, np.sum(ratio > _MIN_RATIO))]
+    strengths = np.log(ratio[best])
+    return usage.index.to_numpy(np.uint64)[best], strengths / strengths.max(initial=1)
+
+
+def _bags(texts: pa.Array, subwords: np.ndarray) -> Bags:
+    index, parts = pd.Index(subwords), []
+    for rows in text_slices(texts, _BATCH_BYTES):
+        words, owners = split_words(texts[rows])
+        used = _known_subwords(words.dictionary, index).take(words.indices)
+        cells = owners[used.value_parent_indices()] << 32 | used.flatten().to_numpy()
+        cells, counts = np.unique_counts(cells)
+        text, subword = np.divmod(cells, 1 << 32)
+        parts.append((rows.start + text, subword, counts / np.bincount(owners)[text]))
+    return Bags((len(texts), len(subwords)), *map(np.concatenate, zip(*parts)))
+
+
+def _known_subwords(words: pa.Array, index: pd.Index) -> pa.LargeListArray:
+    """For each word, the places in the index of those of its subwords that have one."""
     pairs = []
-    for word, hashes in _subwords(words.dictionary):
-        slots = subwords.get_indexer(hashes)
-        pairs.append((word[slots >= 0], slots[slots >= 0]))
-    word, slots = map(np.concatenate, zip(*pairs))
-    ends = offsets_of(np.bincount(word, minlength=len(words.dictionary)))
-    used = pa.LargeListArray.from_arrays(ends, slots[np.argsort(word)]).take(words.indices)
-    cells, counts = np.unique_counts(
-        owners[used.value_parent_indices()] << 32 | used.flatten().to_numpy()
-    )
-    rows, columns = np.divmod(cells, 1 << 32)
-    return Bags((len(texts), len(subwords)), rows, columns, counts / np.bincount(owners)[rows])
+    for word, hashes in _subwords(words):
+        places = index.get_indexer(hashes)
+        pairs.append((word[places >= 0], places[places >= 0]))
+    word, places = map(np.concatenate, zip(*pairs))
+    ends = offsets_of(np.bincount(word, minlength=len(words)))
+    return pa.LargeListArray.from_arrays(ends, places[np.argsort(word)])
