@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: filter, deduplicate, mix and pack it.
 
-The operators take a DataFrame of documents with a ``doc_id`` and a ``text``. Unless one says
-otherwise, these rules hold for all of them:
+The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless one
+says otherwise, these rules hold for all of them:
 
 - A null text is an empty text, and a null id is an id like any other.
 - Every input row is a document. Rows may share an id, a text or both.
