@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Without its native library Hadoop starts a process for every local file; vfork is the quick way.
-_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC" + (
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC" + (
     " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
 )
 
@@ -19,7 +19,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("stationlake")
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
+        .config("spark.driver.extraJavaOptions", LOCAL_JVM_OPTIONS)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "1m")

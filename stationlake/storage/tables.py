@@ -28,8 +28,7 @@ _WRITE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# Hand the listing of a deep tree to executors near its top, not once for every wide branch.
-_DEEP_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -155,7 +154,11 @@ class StoredTable:
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        with settings(self.spark, _DEEP_LISTING_SETTINGS if len(self.partition_by) > 2 else {}):
+        listing = {f"{_LISTING}.parallelism": str(self.spark.sparkContext.defaultParallelism)}
+        if len(self.partition_by) > 2:
+            # Hand a deep tree to the executors near its top, not once for every wide branch.
+            listing[f"{_LISTING}.threshold"] = "4"
+        with settings(self.spark, listing):
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             return reader.parquet(*paths).select(*self._columns)
 

@@ -17,8 +17,8 @@ from stationlake.streaming.feed import Batch, for_each_batch
 
 IDS_PER_FOLDER = 1 << 22
 
-# Ranges share folders beyond this many, so that scattered ids cannot make a folder each.
-_MAX_FOLDERS = 1 << 14
+# Enough for a trillion consecutive ids. Ranges beyond share folders, which bounds every listing.
+_MAX_FOLDERS = 1 << 18
 _PAIRS = (
     "correction_id bigint, reading_id bigint, station string, ts timestamp_ntz, "
     "parameter string, old_value double, new_value double, issued_at timestamp_ntz"

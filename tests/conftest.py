@@ -3,13 +3,14 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from stationlake.session import LOCAL_JVM_OPTIONS
 from stationlake.storage.scratch import SHARED_FOLDER_SETTING
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
 
 # The tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_START = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {LOCAL_JVM_OPTIONS}"
 
 
 @pytest.fixture(scope="session")

@@ -195,3 +195,113 @@ def test_the_newest_row_of_each_family_wins_as_a_whole(answer):
         ("A", at(noon), 5, *[None] * 6, 3, *[None] * 5, 2, 3),
         ("A", at(april), 6, *[None] * 12, None, 3),
     ]
+
+
+def test_every_hour_weighs_the_same_in_a_day_and_in_a_week(answer):
+    # The start is a Thursday. Its first hour has three readings with a mean of 10.
+    readings = series("A", "co", {0: 5, 0.25: 10, 0.5: 15, 1: 30, 168: 20, 336: 60})
+    assert answer("daily_statistics", readings)[0] == ("A", day(0), "CO", 2, 20, 10, 30, False)
+    assert answer("weekly_profile", readings)[0] == ("A", "CO", 4, 0, 3, 30, 20)
+
+
+def test_the_index_is_not_capped_and_skips_codes_without_a_limit(answer):
+    readings = [reading(None, "A", START, no2=125, o3=300), reading(None, "B", START, o3=300)]
+    assert answer("air_quality_index", readings) == [("A", START, 250, "NO2", 1)]
+
+
+def test_north_includes_360_and_calm_ends_at_half_a_metre_a_second(answer):
+    winds = [(360, 0.5, 10), (348.75, 1, 30), (11.25, 1, 7), (90, 0.49, 9), (None, 1, 99)]
+    readings = [
+        reading(None, "A", hour(n), dd=dd, vv=vv, co=co) for n, (dd, vv, co) in enumerate(winds)
+    ]
+    found = [row[2:] for row in answer("pollution_rose", readings)]
+    assert found == [(-1, 1, 9, 0.25), (0, 2, 20, 0.5), (1, 1, 7, 0.25)]
+
+
+def test_years_are_compared_month_by_month(answer):
+    levels = {"2022-03": 10, "2023-03": 16, "2025-03": 13, "2025-04": 99}
+    readings = [reading(None, "A", f"{month}-01", o3=value) for month, value in levels.items()]
+    # The three pairs of Marches have slopes of 6, 1 and -1.5.
+    assert answer("trend_slopes", readings) == [("A", "O3", 3, 1)]
+    network = {row[3]: row[4:] for row in answer("period_rollup", readings) if row[1] == "network"}
+    assert network["2023-03"] == network["2023"] == (1, 16, 16, 10)
+    assert (network["2025"], network["all"]) == ((2, 56, 99, None), (4, 34.5, 99, None))
+
+
+def test_bias_counts_only_hours_with_five_stations(answer):
+    readings = [reading(None, s, START, co=value) for s, value in zip(LABELS, [8, 1, 4, 2, 9])]
+    readings += [reading(None, s, hour(1), co=50) for s in LABELS[:4]]
+    assert answer("network_bias", readings)[0] == ("A", "CO", date(2024, 2, 1), 1, 8, 4, 2)
+
+
+def test_both_ends_of_a_sensors_range_are_usable(answer):
+    values = {0: 0, 0.5: 360, 1: 360.5, 2: float("nan"), 3: None}
+    february = ("A", date(2024, 2, 1), "NO2")
+    assert (*february, 1, 2, 2, 0, 360, 180) in answer("value_profile", series("A", "no2", values))
+    assert (*february, 1, 1 / (29 * 24)) in answer("data_capture", series("A", "no2", values))
+
+
+def test_a_correlation_needs_24_hours_and_some_spread(answer):
+    readings = [
+        reading(None, "A", hour(n), o3=2 * n, tmp=40 - n, hr=50, vv=n or None) for n in range(24)
+    ]
+    found = [row[2:] for row in answer("weather_correlation", readings)]
+    assert found == [("HR", 24, None), ("TMP", 24, pytest.approx(-1))]
+
+
+def test_a_late_weather_failure_blocks_a_month_whose_extract_still_succeeded(answer):
+    attempts = [
+        dict(run_state="success", started_at=hour(0), ended_at=hour(1)),
+        dict(run_state="success", started_at=hour(1), ended_at=hour(3)),
+        dict(run_state="failed", started_at=hour(1), error_text="busy\nsecond line"),
+        dict(run_state="failed", error_text="Timeout"),
+    ]
+    task = dict(station="A", family="METEO", date_from=day(0))
+    runs = [{**task, **attempt, "attempt_id": n} for n, attempt in enumerate(attempts)]
+    status = answer("monthly_run_status", task_runs=runs)
+    assert status == [("A", date(2024, 2, 1), 4, "failed", None, "blocked")]
+    reliability = answer("task_reliability", task_runs=runs)
+    assert reliability == [("A", "METEO", 4, 2, 2, 5400, 7200, "Timeout")]
+
+    raw_files = [download(1, b"x", "B"), download(2, b"x", "b")]
+    keys = answer("landing_reconciliation", task_runs=runs, raw_files=raw_files)
+    assert {row[0]: row[-1] for row in keys if row[-1] != "pending"} == {
+        "2024/2/METEO/A.xlsx": "lost",
+        "2024/3/METEO/B.xlsx": "unrecorded",
+        "2024/3/METEO/b.xlsx": "unexpected",
+    }
+
+
+def test_downloads_that_overwrite_and_duplicate_each_other(answer):
+    raw_files = [download(n, content, "A") for n, content in enumerate([b"x", b"x", b"yy"])]
+    raw_files += [download(3, b"x", "Á.", date_to=date(2024, 3, 30)), download(4, b"x", "a")]
+    key = "2024/3/METEO/A.xlsx"
+    assert answer("overwrite_audit", raw_files=raw_files) == [(key, 4, 2, 2, 3, True)]
+    assert [row[1:] for row in answer("duplicate_downloads", raw_files=raw_files)] == [
+        (1, 4, 2, 0, key)
+    ]
+    collisions = answer("slug_collisions", raw_files=raw_files)
+    assert collisions == [("A", "A", 2, True, 3), ("Á.", "A", 2, False, 1)]
+
+
+def test_unknown_names_get_the_nearest_label_and_do_not_land(answer):
+    times = {"ab": START, "axyz": None, "awxyz": START, "A": "2025-12-01", "B": "2023-01-01"}
+    readings = [reading(None, station, ts) for station, ts in times.items()]
+    assert answer("station_suggestions", readings) == [
+        ("ab", 1, "B", 1),
+        ("awxyz", 1, None, None),
+        ("axyz", 1, "A", 3),
+    ]
+    reasons = [row[-1] for row in answer("unlanded_readings", readings)]
+    assert reasons == ["unknown_station"] * 3 + ["outside_span"]
+
+
+def test_a_correction_beats_a_reading_of_the_same_instant(answer):
+    sent = {0: 10, 1: 10, 2: 20, 3: None}
+    readings = [reading(None, "A", START, hour(n), no2=value) for n, value in sent.items()]
+    history = answer("value_history", readings, corrections=[correction(1, 0, "NO2", 15, hour(2))])
+    assert [row[3:] for row in history] == [
+        (1, 10, "reading", hour(0), hour(2)),
+        (2, 15, "correction", hour(2), hour(3)),
+        (3, None, "reading", hour(3), None),
+    ]
