@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.errors import VerificationFailed
 from stationlake.functions.naming import MAX_FILE_NAME_LENGTH, slug_key
 from stationlake.landing.ledger import Ledger
 from stationlake.operators.extraction import FOLDER_COLUMNS, match_readings, one_row_per_value
@@ -51,15 +52,20 @@ class LandingZone:
     def land(self, readings: DataFrame, extracts: DataFrame) -> None:
         """Make each extract all that its folder holds. An empty one clears the folder.
 
-        The extracts must have distinct keys. Other folders are not touched.
+        The extracts must have distinct keys. Other folders are not touched. The readings are
+        scanned once; the ledger counts what is read back.
         """
         self.table.recover()
         extracts, stamp = checkpointed(extracts), uuid4().hex
-        self.table.overwrite(_landed_rows(match_readings(readings, extracts)), stamp)
+        matched = match_readings(readings, extracts)
+        self.table.overwrite(_landed_rows(matched), stamp)
 
         stored = self.read_extracts(extracts, with_file=True)
         sizes = checkpointed(_folder_sizes(stored, F.col("file").startswith(stamp).alias("fresh")))
         if not (emptied := sizes.where(~F.col("fresh"))).isEmpty():
+            # A file committer that ignored the stamp would make every folder look emptied.
+            if sizes.where("fresh").isEmpty() and not matched.isEmpty():
+                raise VerificationFailed(f"the files just written to {self.root} cannot be found")
             self.table.clear(emptied)
         sized = extracts.join(sizes.where("fresh"), list(FOLDER_COLUMNS), "left")
         self.ledger.record(sized.fillna({"n_rows": 0}))
@@ -76,7 +82,7 @@ class LandingZone:
 
         A reading ends up as often as any one job has delivered it: a sender's own repeats stay,
         and what another job has landed is not doubled. ``sent_before`` gives the ``reading_id``
-        of the sender's earlier rows; it is called only if another job wrote to the same months.
+        of the sender's earlier rows; it is called only if another job wrote to the same folders.
         """
         matched, once = match_readings(readings, extracts), f"{sender}-{delivery}"
         touched = checkpointed(matched.select(*FOLDER_COLUMNS).distinct())

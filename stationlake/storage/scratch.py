@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.session import settings
 from stationlake.storage.folders import Folder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Once a result is stored, nothing needs the shuffles behind it, and Spark may free their disk.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_keep_briefly: ContextVar[Keep | None] = ContextVar("keep_briefly", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +40,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cut off from their sources."""
+    if keep := _keep_briefly.get():
+        return keep(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -49,13 +55,24 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like :func:`stored` whose tables are removed when the block has succeeded."""
     folder = Folder(spark, f"{shared_folder(spark)}/stationlake")
     with folder.staging_area() as area:
         yield lambda rows: _write_and_read(rows, f"{folder.uri}/{area}/{uuid4().hex}")
 
 
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Make what is :func:`checkpointed` in a block end with it, so an endless job piles none up."""
+    with temporary_tables(spark) as keep:
+        previous = _keep_briefly.set(keep)
+        try:
+            yield
+        finally:
+            _keep_briefly.reset(previous)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake import schemas
 from stationlake.session import settings
+from stationlake.storage.scratch import temporary_checkpoints
 from stationlake.storage.tables import write_folders
 
 Job = Callable[..., StreamingQuery]
@@ -64,7 +65,8 @@ def for_each_batch(
 
     def run(rows: DataFrame, number: int) -> None:
         # A stream may switch adaptive execution off, but the batch jobs rely on it for skew.
-        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        spark = rows.sparkSession
+        with settings(spark, {"spark.sql.adaptive.enabled": "true"}), temporary_checkpoints(spark):
             handle(Batch(rows, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
