@@ -19,7 +19,7 @@ from stationlake.llm.batches import offsets_of, small_batches, split_words
 from stationlake.llm.columns import KEY, KEY_SCHEMA, document_key, named, whole_text, with_results
 from stationlake.llm.context_tree import MAX_DEPTH, with_log10_probability
 from stationlake.operators.layout import spread
-from stationlake.storage.scratch import stored, temporary_tables
+from stationlake.storage.scratch import Keep, stored, temporary_tables
 
 MAX_BROADCAST_UNITS = 1 << 22
 _MAX_BROADCAST_UNIT_BYTES = 24
@@ -29,8 +29,6 @@ _END = b"\n"
 # Sums of multiples of this are exact, so a score does not depend on the order of its terms.
 _GRAIN = 2.0**-32
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def score_documents(
     docs: DataFrame,

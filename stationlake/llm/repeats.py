@@ -10,7 +10,6 @@
 The result is exact: hashes decide what is compared, never what is equal.
 """
 
-from collections.abc import Callable
 from functools import partial, reduce
 from itertools import count
 from math import ceil
@@ -28,7 +27,7 @@ from stationlake.llm.stretches import (
     match_stretches,
 )
 from stationlake.operators.layout import spread, spread_by
-from stationlake.storage.scratch import stored, temporary_tables
+from stationlake.storage.scratch import Keep, stored, temporary_tables
 
 MIN_BYTES = 400
 BUCKET_SIZE = 2000
@@ -121,7 +120,7 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame, min_bytes: int) -> DataF
 
 
 def _repeated_windows(
-    candidates: DataFrame, min_bytes: int, bucket_size: int, keep: Callable[[DataFrame], DataFrame]
+    candidates: DataFrame, min_bytes: int, bucket_size: int, keep: Keep
 ) -> DataFrame:
     """Match buckets until none was partial. Three rounds settle millions of copies."""
     found, width = [], anchor_offsets(min_bytes)
