@@ -34,28 +34,38 @@ def find_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[p
     base = hash_base(0)
     for batch in small_batches(batches, _BYTES_IN_CACHE):
         data, offsets = flat_bytes(batch["text"])
-        hashes = PrefixHashes(data, base)
-        cores = hashes.of_all(window - anchor_offsets(window) + 1)
-        anchors = _sliding_argmin(cores ^ np.uint64(base), anchor_offsets(window))
-
-        past_last_window = offsets[1:] - window + 1
-        moves = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        cuts = np.unique(np.concatenate([moves, offsets[:-1], past_last_window]))
-        owners = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-        inside = cuts[:-1] < past_last_window[owners]
-        starts, windows, owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
-
-        echoes, kept = _fold_periods(data, hashes, starts, windows, window)
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(owners) for name in KEY},
-                "start": starts - offsets[owners],
-                "windows": windows,
-                "anchor": anchors[starts] - starts,
-                "core": cores[anchors[starts]].view(np.int64),
-                "echoes": echoes,
-            }
-        ).filter(kept)
+        # Only a single long text takes several turns.
+        for done in range(0, len(data) - window + 1, _BYTES_IN_CACHE):
+            part = data[done : done + _BYTES_IN_CACHE + window - 1]
+            owners, columns = _cover(part, np.minimum(offsets, len(part)), window, base)
+            columns["start"] += done
+            yield pa.record_batch({**{name: batch[name].take(owners) for name in KEY}, **columns})
+
+
+def _cover(
+    data: np.ndarray, offsets: np.ndarray, window: int, base: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The number of each stretch's text, and the stretches' other columns."""
+    hashes = PrefixHashes(data, base)
+    cores = hashes.of_all(window - anchor_offsets(window) + 1)
+    anchors = _sliding_argmin(cores ^ np.uint64(base), anchor_offsets(window))
+
+    past_last_window = offsets[1:] - window + 1
+    moves = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+    cuts = np.unique(np.concatenate([moves, offsets[:-1], past_last_window]))
+    owners = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+    inside = cuts[:-1] < past_last_window[owners]
+    starts, windows, owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
+
+    echoes, kept = _fold_periods(data, hashes, starts, windows, window)
+    starts, owners = starts[kept], owners[kept]
+    return owners, {
+        "start": starts - offsets[owners],
+        "windows": windows[kept],
+        "anchor": anchors[starts] - starts,
+        "core": cores[anchors[starts]].view(np.int64),
+        "echoes": echoes[kept],
+    }
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
