@@ -9,6 +9,7 @@ from stationlake.operators.cleaning import newest
 from stationlake.operators.layout import MAX_BROADCAST_BYTES, broadcast_if_small
 from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.schemas import MONTH_FOLDER
+from stationlake.storage.scratch import checkpointed
 
 FOLDER_COLUMNS = ("year", "month", "family", "station_slug")
 
@@ -102,7 +103,7 @@ def backfill_extract(readings: DataFrame, requests: DataFrame) -> DataFrame:
     else the one that ends last. The readings are not shuffled unless the requests are very many.
     """
     order = [name for name in _PRECEDENCE if name in requests.columns]
-    extracts = newest(as_extracts(requests), ["landing_key"], order)
+    extracts = checkpointed(newest(as_extracts(requests), ["landing_key"], order))
     return one_row_per_value(match_readings(readings, extracts))
 
 
