@@ -67,7 +67,7 @@ def cut_into_pieces(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return spread(texts).mapInArrow(cut, PIECE_SCHEMA)
 
 
@@ -101,7 +101,9 @@ class Encoder:
             lists = [self._ids(text.as_py()) for text in texts]
             return np.concatenate(lists), offsets_of(np.array(list(map(len, lists))))
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] <= ord(" "))
+        inner_space = data <= ord(" ")
+        inner_space[offsets[offsets > 0] - 1] = False
+        spaces = np.flatnonzero(inner_space)
         spaces = spaces[self._starts_word(data, spaces)]
         cuts = np.insert(spaces, np.searchsorted(spaces, offsets), offsets)
         words = cut_bytes(data, cuts).dictionary_encode()

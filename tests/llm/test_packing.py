@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +24,8 @@ def encoders(request):
     return Encoder(definition), Tokenizer.from_str(definition)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1500)
+@example(["ends in a blank line\n\n", "next"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
     ours, plain = encoders
