@@ -27,6 +27,7 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     The array is ordered by position, from 0, and is never empty: a text with fewer words than a
     gram, a null one too, is a single gram, and one with fewer grams than a window is one window.
+    Hashes compete by their upper 33 bits and are returned in full.
     """
     if gram < 1 or window < 1:
         raise ValueError("gram and window must be at least 1")
