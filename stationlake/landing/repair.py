@@ -16,8 +16,8 @@ _EXTRACT = ["station", "family", "month_start"]
 def find_damage(zone: LandingZone, readings: DataFrame, extracts: DataFrame) -> DataFrame:
     """The checkpointed extracts whose stored rows differ, with ``n_missing`` and ``n_surplus``.
 
-    Rows are compared as multisets, so an altered one counts as both. Every row first goes into two
-    64-bit sums per folder, which needs no shuffle of rows; only where these disagree are the rows
+    Rows are compared as multisets, so an altered one counts as both. Every row first goes into sums
+    of hashes per folder, which needs no shuffle of rows; only where these disagree are the rows
     themselves brought together.
     """
 
@@ -27,11 +27,11 @@ def find_damage(zone: LandingZone, readings: DataFrame, extracts: DataFrame) ->
 
     folder, sign, excess = list(FOLDER_COLUMNS), F.col("sign"), F.col("excess")
     hashes = [F.xxhash64(F.lit(seed), *_CELL, F.col("value").isNull()) for seed in (0, 1)]
-    # Halves of hashes are summed, and their signs make the sums far too small to overflow.
+    # Halves of hashes hardly ever overflow a sum, and a folder where they do is compared in full.
     halves = [F.shiftright(F.shiftleft(bits, shift), 32) for bits in hashes for shift in (0, 32)]
-    balances = F.array(*(F.sum(sign * half) for half in halves)).alias("balances")
+    balances = F.array(*(F.try_sum(sign * half) for half in halves)).alias("balances")
     unbalanced = signed_rows(extracts).groupBy(folder).agg(balances)
-    unbalanced = unbalanced.where(F.exists("balances", lambda balance: balance != 0))
+    unbalanced = unbalanced.where(F.exists("balances", lambda balance: ~balance.eqNullSafe(0)))
     suspects = checkpointed(extracts.join(unbalanced, folder, "left_semi"))
 
     differences = (

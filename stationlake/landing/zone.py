@@ -26,6 +26,7 @@ LANDED_SCHEMA = (
     "year int, month int, family string, station_slug string, "
     "reading_id bigint, station string, ts timestamp_ntz, parameter string, value double"
 )
+_COPIES_PER_TASK = 100_000
 _MAX_FOLDER_BYTES = 2 * MAX_FILE_NAME_LENGTH + 64
 
 
@@ -148,12 +149,15 @@ def _not_landed_yet(matched: DataFrame, landed: DataFrame, sent_before: DataFram
         .where(F.col("ahead") > 0)
     )
     compared = checkpointed(matched.join(ahead, place, "left"))
+    block, per_task = F.col("block"), F.lit(_COPIES_PER_TASK)
     further_copies = (
         compared.where(F.col("ahead").isNotNull())
         .groupBy(compared.columns)
         .count()
         .where(F.col("count") > F.col("ahead"))
-        .withColumn("copy", F.explode(F.sequence(F.col("ahead") + 1, "count")))
+        .withColumn("block", F.explode(F.sequence(F.col("ahead") + 1, "count", per_task)))
+        .repartition("reading_id", "block")
+        .withColumn("copy", F.explode(F.sequence(block, F.least(block + per_task - 1, "count"))))
     )
     unseen = compared.where(F.col("ahead").isNull())
     return unseen.select(matched.columns).union(further_copies.select(matched.columns))
