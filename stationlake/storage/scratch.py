@@ -15,8 +15,12 @@ Keep = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once a result is stored, nothing needs the shuffles behind it, and Spark may free their disk.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    # Once a result is stored, nothing needs the shuffles behind it, and Spark may free their disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, all of it outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 _keep_briefly: ContextVar[Keep | None] = ContextVar("keep_briefly", default=None)
 
 
@@ -74,7 +78,7 @@ def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with settings(rows.sparkSession, _FRUGAL_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
