@@ -14,11 +14,18 @@ from functools import partial, reduce
 from itertools import count
 from math import ceil
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.columns import KEY, document_key, named, unused_name, whole_text, with_results
+from stationlake.llm.columns import (
+    KEY,
+    document_key,
+    let,
+    named,
+    unused_name,
+    whole_text,
+    with_results,
+)
 from stationlake.llm.stretches import (
     OUTCOME_SCHEMA,
     STRETCH_SCHEMA,
@@ -63,7 +70,7 @@ def mark_repeats(
     return (
         with_results(docs, repeated_spans(docs, min_bytes, bucket_size), document_key())
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("kept", F.arrow_udf(_cut_out, "binary")(whole_text().cast("binary"), "spans"))
+        .withColumn("kept", _outside(F.col("spans"), whole_characters=False).cast("binary"))
     )
 
 
@@ -75,15 +82,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     cuts = unused_name(docs, "spans")
     spans = repeated_spans(docs, min_bytes).withColumnRenamed("spans", cuts)
-    # Non-deterministic only in name: it keeps the filter below from running the function again.
-    shorten = F.arrow_udf(_cut_out_characters, "string").asNondeterministic()
     shortened = F.col(cuts)
     changes = {"text": F.coalesce(shortened, "text")}
     if length_type := dict(docs.dtypes).get("n_chars"):
         changes["n_chars"] = F.coalesce(F.length(shortened).cast(length_type), "n_chars")
+    # Exploding a single value keeps the filter from computing it a second time.
     return (
         with_results(docs, spans, document_key())
-        .withColumn(cuts, shorten(whole_text().cast("binary"), cuts))
+        .withColumn(cuts, F.explode(F.array(_outside(F.col(cuts), whole_characters=True))))
         .where(~shortened.eqNullSafe(""))
         .withColumns(changes)
         .drop(cuts)
@@ -152,22 +158,27 @@ def _maximal_spans(windows: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _gaps(text: bytes, spans: list[dict[str, int]]) -> list[bytes]:
-    starts = [0, *(span["end"] for span in spans)]
-    ends = [*(span["start"] for span in spans), len(text)]
-    return [text[start:end] for start, end in zip(starts, ends)]
+def _outside(spans: Column, whole_characters: bool) -> Column:
+    """The bytes of the text between the spans, joined into a string. Null for null spans."""
 
+    def gaps(bound: Column) -> Column:
+        text, cuts = bound["text"], bound["spans"]
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    pairs = zip(texts, spans.to_pylist())
-    return pa.array((b"".join(_gaps(text.as_py(), cuts)) for text, cuts in pairs), pa.binary())
+        def gap(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_border(text, start, 1), _character_border(text, end, -1)
+            return text.substr(start + 1, end - start).cast("string")
 
+        starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], bound["size"])
+        return F.array_join(F.zip_with(starts, ends, gap), "")
 
-def _cut_out_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The whole characters outside the spans; null where there is nothing to cut."""
+    text = whole_text().cast("binary")
+    parts = {"text": text, "size": F.length(text).cast("long"), "spans": spans}
+    return let(F.struct(*named(parts)), gaps)
 
-    def shorten(text: pa.Scalar, cuts: list[dict[str, int]]) -> str:
-        return "".join(gap.decode(errors="ignore") for gap in _gaps(text.as_py(), cuts))
 
-    pairs = zip(texts, spans.to_pylist())
-    return pa.array((shorten(text, cuts) if cuts else None for text, cuts in pairs), pa.string())
+def _character_border(text: Column, at: Column, step: int) -> Column:
+    """The nearest position in one direction that does not hold a UTF-8 continuation byte."""
+    places = [at + step * moved for moved in range(4)]
+    continues = (text.substr(place + 1, F.lit(1)).between(b"\x80", b"\xbf") for place in places)
+    return F.coalesce(*(F.when(~inside, place) for inside, place in zip(continues, places)), at)

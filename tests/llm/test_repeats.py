@@ -92,8 +92,8 @@ def test_tangled_repeats_and_split_buckets(spark, length, bucket_size):
 
 
 def test_removal_keeps_whole_characters_and_other_columns(spark):
-    # The two endings share their first byte, so the repeat ends inside a character.
-    rows = [(1, "A: what is said twiceé!"), (2, "B, what is said twiceè?"), *ODD_ROWS]
+    # The letters on either side share bytes, so the repeat starts and ends inside a character.
+    rows = [(1, "A:é what is said twice😀!"), (2, "B,© what is said twice😁?"), *ODD_ROWS]
     docs = documents(spark, rows, clashing=True)
     left = remove_repeats(docs, 15)
     assert left.dtypes == docs.dtypes
