@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from stationlake.errors import VerificationFailed
 from stationlake.functions.naming import MAX_FILE_NAME_LENGTH, slug_key
 from stationlake.landing.ledger import Ledger
-from stationlake.operators.extraction import FOLDER_COLUMNS, match_readings, one_row_per_value
+from stationlake.operators.extraction import (
+    FOLDER_COLUMNS,
+    match_readings,
+    one_row_per_value,
+    with_sizes,
+)
 from stationlake.operators.layout import MAX_BROADCAST_BYTES
 from stationlake.operators.reshape import side_by_side
 from stationlake.parameters import FIRST_CODES
@@ -85,19 +90,20 @@ class LandingZone:
         and what another job has landed is not doubled. ``sent_before`` gives the ``reading_id``
         of the sender's earlier rows; it is called only if another job wrote to the same folders.
         """
+        self.table.recover()
         matched, once = match_readings(readings, extracts), f"{sender}-{delivery}"
-        touched = checkpointed(matched.select(*FOLDER_COLUMNS).distinct())
-
-        def new_rows() -> DataFrame:
-            landed = self.read_extracts(touched, with_file=True)
-            if landed.where(~F.col("file").startswith(sender)).isEmpty():
-                return _landed_rows(matched)
-            return _landed_rows(_not_landed_yet(matched, landed, sent_before()))
-
-        self.table.append(new_rows, once)
-        stored = self.read_extracts(touched, with_file=True)
-        added = _folder_sizes(stored.where(F.col("file").startswith(f"{once}-")))
-        self.ledger.add(extracts.join(added, list(FOLDER_COLUMNS)), once)
+        added = checkpointed(with_sizes(extracts, matched).where(F.col("n_rows") > 0))
+        landed = self.read_extracts(added, with_file=True)
+        if landed.where(~F.col("file").startswith(sender)).isEmpty():
+            self.table.append(lambda: _landed_rows(matched), once)
+        else:
+            self.table.append(
+                lambda: _landed_rows(_not_landed_yet(matched, landed, sent_before())), once
+            )
+            stored = self.read_extracts(added, with_file=True)
+            sizes = _folder_sizes(stored.where(F.col("file").startswith(f"{once}-")))
+            added = extracts.join(sizes, list(FOLDER_COLUMNS))
+        self.ledger.add(added, once)
 
     def read(self) -> DataFrame:
         """One row per landed reading and parameter. Filter on the folder columns to prune."""
