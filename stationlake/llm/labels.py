@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.llm.ordering import draw
 from stationlake.storage.scratch import cached
 
 
@@ -22,9 +23,10 @@ def sample_per_label(labelled: DataFrame, max_rows: int) -> dict[str, np.ndarray
     """
     with cached(labelled):
         totals = dict(labelled.groupBy("label").count().collect())
+        digest = F.col("key_digest")
         drawn = [
-            labelled.where(F.col("label") == label).orderBy("key_digest").take(max_rows // 2)
-            for label in totals
+            draw(labelled.where(F.col("label") == label), digest, max_rows // 2, total)
+            for label, total in totals.items()
         ]
     thinning = {label: totals[label] / len(rows) for label, rows in zip(totals, drawn)}
     rows = sorted((row for rows in drawn for row in rows), key=lambda row: row.key_digest)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.columns import count_at_most
@@ -16,14 +16,23 @@ def range_count(spark: SparkSession) -> int:
     return RANGES_PER_TASK * shuffle_tasks(spark)
 
 
+def draw(rows: DataFrame, digest: Column, count: int, total: int) -> list[Row]:
+    """Of ``total`` rows, at most ``count`` with the lowest values of a 64-bit hash.
+
+    Every task would send that many candidates, so all but about twice as many are filtered first.
+    """
+    span = min(2**64 * 2 * (count + 50) // max(total, 1), 2**64 - 1)
+    return rows.where(digest <= span - 2**63).orderBy(digest).take(count)
+
+
 def range_bounds(rows: DataFrame, key: Column) -> list:
     """Sorted values of the key that cut the rows into about :func:`range_count` ranges.
 
     They are drawn by hash, so a task that is run again puts every row into the same range.
     """
     keys = rows.select(key.alias("key")).dropna()
-    drawn = keys.orderBy(F.xxhash64("key")).limit(range_count(rows.sparkSession))
-    return sorted({row.key for row in drawn.collect()})
+    drawn = draw(keys, F.xxhash64("key"), range_count(rows.sparkSession), keys.count())
+    return sorted({row.key for row in drawn})
 
 
 def range_of(key: Column, bounds: Sequence) -> Column:
