@@ -16,7 +16,7 @@ from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators.cleaning import Limit
 from stationlake.plans.backfill import Schedule
 from stationlake.registry import all_queries
-from stationlake.storage.scratch import shared_folder
+from stationlake.storage import scratch
 from stationlake.streaming import feed, ingest, monitors, pairing, queries
 from tests.build import (
     at,
@@ -162,13 +162,16 @@ def test_a_re_sent_reading_leaves_all_its_windows(spark, root, deliver):
     assert windows() == [(20.0, 24)]
 
 
-def test_a_late_reading_opens_only_its_own_days_of_windows(spark, root, deliver):
+def test_a_late_reading_opens_only_its_own_days_of_windows(spark, root, deliver, monkeypatch):
     job = partial(monitors.keep_rolling_means, limits={"PM10": Limit(0, 500)})
     deliver(job, [reading(n, "A", f"2024-03-{n} 12:00", pm10=10.0) for n in (12, 22)])
     others = spoil(root, "windows/day=2024-03-2?/*.parquet")
-    scratch = set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier, shared = set(checkpoints.iterdir()), Path(f"{root}-shared")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
     deliver(job, [reading(3, "A", "2024-03-12 12:30", "2024-05-01", pm10=20.0)])
-    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*")) == scratch
+    assert set(checkpoints.iterdir()) <= earlier
+    assert shared.exists() and not list(shared.glob("*/*"))
     assert others.items() <= data_files(root).items()
     windows = monitors.window_table(spark, root).read().where("day < '2024-03-20' AND n_values > 0")
     assert rows_of(windows, "mean_value") == [(15.0,)] * 24
