@@ -26,6 +26,7 @@ from stationlake.llm.columns import (
     whole_text,
     with_results,
 )
+from stationlake.llm.hot_keys import salted_join
 from stationlake.llm.stretches import (
     OUTCOME_SCHEMA,
     STRETCH_SCHEMA,
@@ -105,7 +106,7 @@ def _in_buckets(stretches: DataFrame, bucket_size: int) -> DataFrame:
         .select("core", F.ceil(F.col("copies") / bucket_size).alias("parts"))
     )
     part = F.pmod(F.xxhash64(*KEY, "start"), "parts")
-    return stretches.join(recurring, "core").withColumns(
+    return salted_join(stretches, recurring, ["core"]).withColumns(
         {"bucket": F.xxhash64("core", part), "partial": F.col("parts") > 1}
     )
 
