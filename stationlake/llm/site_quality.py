@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.columns import named
+from stationlake.llm.hot_keys import salted_join
 from stationlake.llm.labels import binary_labels, sample_per_label
 from stationlake.llm.statistics import measure, quality_features
 from stationlake.storage.scratch import stored
@@ -41,23 +42,23 @@ def score_quality(
     rows = stored(measured.join(binary_labels(labels, "quality"), "doc_id", "left"), "labelled")
     labelled = rows.where(F.col("label").isNotNull())
 
-    paths = labelled.groupBy(*site).agg(F.sum("label").alias("good"), F.count("*").alias("all"))
-    paths = stored(paths, "paths")
     host_counts, path_counts = ("host_good", "host_all"), ("good", "all")
+    paths = rows.groupBy(*site).agg(F.count_if(F.col("label") == 1), F.count("label"))
+    paths = stored(paths.toDF(*site, *path_counts), "paths")
     hosts = paths.groupBy("host").sum(*path_counts).toDF("host", *host_counts)
+    sites = stored(salted_join(paths, hosts, ["host"]), "sites")
     good, total = (value or 0 for value in paths.agg(F.sum("good"), F.sum("all")).first())
     overall = (good + 1) / (total + 2)
 
     host_strength = _prior_strength(hosts, host_counts, F.lit(overall), F.lit(total))
     host_mean, host_total = F.col("host_good") / F.col("host_all"), F.col("host_all")
-    path_strength = _prior_strength(paths.join(hosts, "host"), path_counts, host_mean, host_total)
+    path_strength = _prior_strength(sites, path_counts, host_mean, host_total)
 
     text_logit = _fit_text_logit(labelled, max_rows, overall)
     evidence = text_logit - log(overall / (1 - overall))
     path_rate = F.col("path_rate")
     return (
-        rows.join(hosts, "host", "left")
-        .join(paths, list(site), "left")
+        salted_join(rows, sites, list(site))
         .withColumn("host_rate", _posterior(host_counts, F.lit(overall), host_strength))
         .withColumn("path_rate", _posterior(path_counts, F.col("host_rate"), path_strength))
         .withColumn("text_score", _sigmoid(text_logit))
@@ -90,9 +91,8 @@ def _prior_strength(
     """
     good, total = (F.col(name).cast("double") for name in counts)
     chance = total * parent_rate * (1 - parent_rate) * (1 - total / parent_total)
-    excess, scale = sites.agg(
-        F.sum((good - total * parent_rate) ** 2 - chance), F.sum(chance * (total - 1))
-    ).first()
+    sums = F.sum((good - total * parent_rate) ** 2 - chance), F.sum(chance * (total - 1))
+    excess, scale = sites.where(total > 0).agg(*sums).first()
     if not scale or excess <= 0:
         return _STRONGEST_PRIOR
     return min(max(scale / excess - 1, 1.0), _STRONGEST_PRIOR)
