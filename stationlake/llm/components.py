@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.llm.hot_keys import salted_join
 from stationlake.storage.scratch import stored, temporary_tables
 
 LINKS_PER_TASK = 1_000_000
@@ -16,8 +17,8 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     """Give each linked ``node`` the lowest node it can reach, as ``root``. Roots have no row.
 
     ``links`` has two long columns. In each pass tasks turn their share of the links into stars,
-    which never adds a link, and a join moves every link on to its root's root. Links are dealt by
-    their higher end, so the root of a huge component draws no rows to one task.
+    which never adds a link, and a salted join moves every link on to its root's root. Links are
+    dealt by their higher end, so the root of a huge component draws no rows to one task.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     with temporary_tables(links.sparkSession) as keep:
@@ -25,7 +26,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         while (tasks := ceil(links.count() / links_per_task)) > 1:
             stars = keep(_contract(links, tasks))
             lowest = stars.groupBy("node").agg(F.min("root").alias("next"))
-            onward = stars.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+            onward = salted_join(stars, lowest.withColumnRenamed("node", "root"), ["root"], "left")
             if onward.dropna().isEmpty() and lowest.count() == stars.count():
                 return stored(stars, "components")
             links = keep(onward.select("node", F.coalesce("next", "root").alias("root")))

@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 
 from stationlake.llm.columns import KEY, document_key, named, unused_name, whole_text, with_results
 from stationlake.llm.components import component_roots
+from stationlake.llm.hot_keys import salted_join
 from stationlake.operators.layout import spread
 from stationlake.storage.scratch import stored, temporary_tables
 
@@ -64,12 +65,11 @@ def near_duplicate_groups(
     with temporary_tables(docs.sparkSession) as keep:
         distinct = keep(prints.groupBy("fingerprint").agg(F.min(rank).alias("best")))
         roots = component_roots(hamming_links(distinct.select("fingerprint"), max_distance))
-        rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "best", F.coalesce("root", "fingerprint").alias("root")
-        )
+        rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        rooted = keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         leaders = rooted.groupBy("root").agg(F.min("best").alias("leader"))
-        groups = stored(rooted.join(leaders, "root").select("fingerprint", "leader"), "groups")
-    return prints.join(groups, "fingerprint").select(
+        groups = stored(salted_join(rooted.drop("best"), leaders, ["root"]).drop("root"), "groups")
+    return salted_join(prints, groups, ["fingerprint"]).select(
         *prints.columns,
         F.col("leader.doc_id").alias("component_id"),
         (rank == F.col("leader")).alias("first"),
