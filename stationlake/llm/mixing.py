@@ -141,8 +141,12 @@ def _finish_times(sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: i
 
 
 def _serve(queued: DataFrame, budget: int) -> DataFrame:
-    """Sort by finish time, range by range, and keep what fits. ``position`` counts words."""
-    progress = 1 - 1 / (1 + F.col("finish"))
-    ranged = queued.withColumn("range", F.floor(2 * range_count(queued.sparkSession) * progress))
-    served = with_total_before(ranged, "position", F.col("words"), ["finish", *KEY], up_to=budget)
+    """Sort by finish time, range by range, and keep what fits. ``position`` counts words.
+
+    Sources of one document tend to finish at the very same times, so ranges also cut through ties.
+    """
+    order = ["finish", *KEY]
+    turn = F.struct(*order)
+    ranged = queued.withColumn("range", range_of(turn, range_bounds(queued, turn)))
+    served = with_total_before(ranged, "position", F.col("words"), order, up_to=budget)
     return served.select(*KEY, "position")

@@ -1,5 +1,6 @@
 """Ordered work without a window over a whole table or group: ranges first, then rows in them."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -9,6 +10,7 @@ from stationlake.llm.columns import count_at_most
 from stationlake.operators.layout import shuffle_tasks
 
 RANGES_PER_TASK = 8
+_NUMBER_TYPES = {int: "long", float: "double"}
 
 
 def range_count(spark: SparkSession) -> int:
@@ -28,7 +30,8 @@ def draw(rows: DataFrame, digest: Column, count: int, total: int) -> list[Row]:
 def range_bounds(rows: DataFrame, key: Column) -> list:
     """Sorted values of the key that cut the rows into about :func:`range_count` ranges.
 
-    They are drawn by hash, so a task that is run again puts every row into the same range.
+    They are drawn by hash, so a task that is run again puts every row into the same range. Equal
+    keys share a range; a struct of numbers that ends in a tie-breaker splits them.
     """
     keys = rows.select(key.alias("key")).dropna()
     drawn = draw(keys, F.xxhash64("key"), range_count(rows.sparkSession), keys.count())
@@ -37,7 +40,16 @@ def range_bounds(rows: DataFrame, key: Column) -> list:
 
 def range_of(key: Column, bounds: Sequence) -> Column:
     """The number of the key's range: each bound opens one, and null is in the first."""
-    return count_at_most(F.lit(list(bounds)), key, len(bounds)) if bounds else F.lit(0)
+    return count_at_most(_as_array(bounds), key, len(bounds)) if bounds else F.lit(0)
+
+
+def _as_array(values: Sequence) -> Column:
+    """A constant array. Structs have no literal, but Spark parses constant JSON only once."""
+    if not isinstance(values[0], Row):
+        return F.lit(list(values))
+    records = [value.asDict() for value in values]
+    fields = ", ".join(f"{name} {_NUMBER_TYPES[type(value)]}" for name, value in records[0].items())
+    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
 
 
 def with_total_before(
