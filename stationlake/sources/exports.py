@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from stationlake.functions.clock import parse_timestamp
 from stationlake.functions.rules import first_that_applies
 from stationlake.parameters import CODES, value_columns
+from stationlake.session import settings
 from stationlake.storage.tables import save
 
 _LEADING_FIELDS = 2
 _PLAIN_VALUES = rf"\A[^;]*+;[^;]*+(?:;(?:-?[0-9]++(?:\.[0-9]++)?)?){{{len(CODES)}}}\z"
+# A task that may keep more files open than it has folders need not sort its rows by folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,10 +54,18 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_exports(lines: DataFrame, root: str) -> DataFrame:
-    """Store good lines in ``root/readings`` and bad ones in ``root/quarantine``.
+    """Read and parse the lines once, and return the typed table of the good ones as read back.
 
-    Returns the typed table as read back.
+    That table is ``root/lines/table=readings``. Bad lines go to ``root/lines/table=quarantine``,
+    and only they keep their ``line_text``.
     """
-    parsed, good = parse_export_lines(lines), F.col("reason").isNull()
-    save(parsed.where(~good).select(*lines.columns, "reason"), f"{root}/quarantine")
-    return save(parsed.where(good).drop("line_text", "reason"), f"{root}/readings")
+    bad = F.col("reason").isNotNull()
+    routed = parse_export_lines(lines).withColumns(
+        {
+            "line_text": F.when(bad, F.col("line_text")),
+            "table": F.when(bad, "quarantine").otherwise("readings"),
+        }
+    )
+    with settings(lines.sparkSession, _UNSORTED_WRITE):
+        saved = save(routed, f"{root}/lines", partition_by="table")
+    return saved.where(F.col("table") == "readings").drop("line_text", "reason", "table")

@@ -31,9 +31,10 @@ _WRITE_OPTIONS = {
 _LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store rows as the whole content of a Parquet table and return them as read back."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).parquet(path)
+    writer = rows.write.options(**_WRITE_OPTIONS).option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

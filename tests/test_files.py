@@ -243,9 +243,13 @@ def test_every_export_line_is_loaded_or_set_aside(spark, tmp_path, root):
     assert rows_of(loaded, "file_name", "ts", "pm10", "hr") == [
         ("export.csv", datetime(2024, 3, 1, 10), 1.5, None)
     ]
-    set_aside = dict(rows_of(spark.read.parquet(f"{root}/quarantine"), "line_text", "reason"))
+    quarantine = spark.read.parquet(f"{root}/lines/table=quarantine")
+    set_aside = dict(rows_of(quarantine, "line_text", "reason"))
     assert set_aside == {line: reason for line, reason in lines.items() if reason}
 
+    (tmp_path / "export.csv").write_text("nothing but a bad line")
+    assert load_exports(read_export_lines(spark, str(tmp_path / "export.csv")), root).isEmpty()
+
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
 def test_readings_come_back_from_every_format(spark, root, fmt):
