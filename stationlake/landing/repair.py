@@ -1,51 +1,105 @@
 """Verifying a landing against its source, and landing again only what differs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators.extraction import FOLDER_COLUMNS, match_readings, one_row_per_value
+from stationlake.operators.layout import bounded_tasks, broadcast_if_small
+from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, POLLUTANTS, WEATHER
 from stationlake.plans.backfill import FULL_SCHEDULE, Schedule, planned_extracts
 from stationlake.storage.scratch import checkpointed
 from stationlake.storage.tables import save
 
 _CELL = ("reading_id", "station", "ts", "parameter", "value")
 _EXTRACT = ["station", "family", "month_start"]
+_SLICE = [*FOLDER_COLUMNS, "slice"]
+_SLICES_PER_FOLDER = 64
 
 
 def find_damage(zone: LandingZone, readings: DataFrame, extracts: DataFrame) -> DataFrame:
     """The checkpointed extracts whose stored rows differ, with ``n_missing`` and ``n_surplus``.
 
-    Rows are compared as multisets, so an altered one counts as both. Every row first goes into sums
-    of hashes per folder, which needs no shuffle of rows; only where these disagree are the rows
-    themselves brought together.
+    Rows are compared as multisets, so an altered one counts as both. Each reading's rows are first
+    reduced to a count and a sum of hashes, which settles lost, stray and doubled readings. Only in
+    the slices of a folder that hold an altered reading are the rows themselves brought together.
     """
+    spark, folder = readings.sparkSession, list(FOLDER_COLUMNS)
+    with bounded_tasks(spark, max(len(FAMILIES) * readings.count(), zone.size(extracts))):
+        sides = match_readings(readings, extracts), zone.read_extracts(extracts)
+        slices = checkpointed(_compare_readings(*sides))
 
-    def signed_rows(chosen: DataFrame) -> DataFrame:
-        expected = one_row_per_value(match_readings(readings, chosen)).withColumn("sign", F.lit(-1))
-        return expected.unionByName(zone.read_extracts(chosen).withColumn("sign", F.lit(1)))
-
-    folder, sign, excess = list(FOLDER_COLUMNS), F.col("sign"), F.col("excess")
-    hashes = [F.xxhash64(F.lit(seed), *_CELL, F.col("value").isNull()) for seed in (0, 1)]
-    # Halves of hashes hardly ever overflow a sum, and a folder where they do is compared in full.
-    halves = [F.shiftright(F.shiftleft(bits, shift), 32) for bits in hashes for shift in (0, 32)]
-    balances = F.array(*(F.try_sum(sign * half) for half in halves)).alias("balances")
-    unbalanced = signed_rows(extracts).groupBy(folder).agg(balances)
-    unbalanced = unbalanced.where(F.exists("balances", lambda balance: ~balance.eqNullSafe(0)))
-    suspects = checkpointed(extracts.join(unbalanced, folder, "left_semi"))
-
-    differences = (
-        signed_rows(suspects)
-        .groupBy(*folder, *_CELL)
-        .agg(F.sum(sign).alias("excess"))
-        .where(excess != 0)
-        .groupBy(folder)
+    altered, differences = slices.where("altered"), slices.where("NOT altered")
+    n_rows = altered.agg(F.sum("n_rows")).first()[0] or 0
+    if n_rows:
+        suspects = checkpointed(extracts.join(altered, folder, "left_semi"))
+        expected = one_row_per_value(match_readings(readings, suspects))
+        rows = _signed(expected, zone.read_extracts(suspects)).withColumn("slice", _slice())
+        rows = rows.join(broadcast_if_small(altered.select(_SLICE)), _SLICE, "left_semi")
+        differences = differences.unionByName(_compare_values(rows), allowMissingColumns=True)
+
+    totals = (F.sum(name).alias(name) for name in ("n_missing", "n_surplus"))
+    damage = differences.groupBy(folder).agg(*totals).where("n_missing + n_surplus > 0")
+    with bounded_tasks(spark, n_rows):
+        return checkpointed(extracts.join(damage, folder))
+
+
+def _slice() -> Column:
+    return F.pmod(F.xxhash64("reading_id"), F.lit(_SLICES_PER_FOLDER))
+
+
+def _signed(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    return expected.withColumn("sign", F.lit(-1)).unionByName(stored.withColumn("sign", F.lit(1)))
+
+
+def _digest(parameter: str, value: str) -> str:
+    # Shortened hashes hardly ever overflow a sum, and a reading where they do is compared in full.
+    reading = "xxhash64(reading_id, station, ts)"
+    return f"shiftright(xxhash64({reading}, {parameter}, {value}, {value} IS NULL), 8)"
+
+
+def _compare_readings(matched: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each slice's ``n_missing`` and ``n_surplus``, which hold unless it is ``altered``."""
+    place = (*FOLDER_COLUMNS, "reading_id")
+    pollutants, weather = (
+        " + ".join(_digest(repr(code), f"get(values, {at})") for at, code in enumerate(codes))
+        for codes in (POLLUTANTS, WEATHER)
+    )
+    of_family = f"if(family = '{POLLUTANT_FAMILY}', {pollutants}, {weather})"
+    expected = matched.selectExpr(*place, "size(values) AS n", f"{of_family} AS digest")
+    stored = landed.selectExpr(*place, "1 AS n", f"{_digest('parameter', 'value')} AS digest")
+    by_reading = (
+        _signed(expected, stored)
+        .groupBy(*place)
         .agg(
-            F.sum(F.greatest(-excess, F.lit(0))).alias("n_missing"),
-            F.sum(F.greatest(excess, F.lit(0))).alias("n_surplus"),
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(sign * n) AS excess"),
+            F.expr("try_sum(if(sign < 0, digest, 0)) AS expected"),
+            F.expr("try_sum(if(sign > 0, digest, 0)) AS stored"),
         )
     )
-    return suspects.join(differences, folder)
+    # Sums that are in the ratio of the row counts mean the same rows, only more or fewer times.
+    same_rows = F.expr(
+        "if(excess = 0, stored = expected, CAST(stored AS decimal(19)) * (n_rows - excess)"
+        " = CAST(expected AS decimal(19)) * (n_rows + excess))"
+    )
+    return by_reading.groupBy(*FOLDER_COLUMNS, _slice().alias("slice")).agg(
+        *_missing_and_surplus(),
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_or(~same_rows.eqNullSafe(True)).alias("altered"),
+    )
+
+
+def _compare_values(signed: DataFrame) -> DataFrame:
+    cells = signed.groupBy(*FOLDER_COLUMNS, *_CELL).agg(F.sum("sign").alias("excess"))
+    return cells.where("excess <> 0").groupBy(*FOLDER_COLUMNS).agg(*_missing_and_surplus())
+
+
+def _missing_and_surplus() -> list[Column]:
+    return [
+        F.sum(F.greatest(-F.col("excess"), F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest("excess", F.lit(0))).alias("n_surplus"),
+    ]
 
 
 def repair_landing(
@@ -59,7 +113,7 @@ def repair_landing(
     zone = LandingZone(readings.sparkSession, root)
     zone.table.recover()
     planned = checkpointed(planned_extracts(stations, schedule))
-    damaged = checkpointed(find_damage(zone, readings, planned))
+    damaged = find_damage(zone, readings, planned)
     findings = damaged.withColumnRenamed("date_from", "month_start").select(
         "landing_key", *_EXTRACT, "n_missing", "n_surplus"
     )
