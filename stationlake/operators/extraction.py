@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
-from stationlake.functions.naming import slug_key, station_slug
+from stationlake.functions.naming import fetched_family, slug_key, station_slug
 from stationlake.operators.cleaning import newest
 from stationlake.operators.layout import MAX_BROADCAST_BYTES, broadcast_if_small
-from stationlake.parameters import POLLUTANT_FAMILY, POLLUTANTS, WEATHER
+from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, POLLUTANTS, WEATHER, value_columns
 from stationlake.schemas import MONTH_FOLDER
 from stationlake.storage.scratch import checkpointed
 
@@ -35,30 +35,45 @@ def as_extracts(requests: DataFrame, named_after: str = "station") -> DataFrame:
     return filed.withColumn("landing_key", slug_key("date_from", "family", "station_slug"))
 
 
-def match_readings(readings: DataFrame, extracts: DataFrame) -> DataFrame:
+def match_readings(readings: DataFrame, extracts: DataFrame, gather: bool = False) -> DataFrame:
     """One row per extract and reading in its range, with the family's ``values`` as an array.
 
     An extract is repeated for each month it touches, which turns the range into an equi-join. If
     one is longer than a year, the readings' months are looked up, and only those are joined.
+
+    ``gather`` brings each station's month together first. That shuffles a wanted reading once,
+    however many extracts hold it, and Spark splits a large month over several tasks.
     """
     bytes_per_month = F.octet_length(F.concat_ws("", *_PLACE, "station")) + _ROW_OVERHEAD
-    first, last, longest, month_bytes = extracts.agg(
+    first, last, longest, month_bytes, families = extracts.agg(
         F.min(clock.month_start("date_from")),
         F.max("date_to"),
         F.max(F.months_between(clock.month_start("date_to"), clock.month_start("date_from")) + 1),
         F.sum(bytes_per_month),
+        F.collect_set(fetched_family("family")),
     ).first()
     if MONTH_FOLDER in readings.columns:
         readings = readings.where(F.col(MONTH_FOLDER).between(first, last))
     readings = readings.withColumn(MONTH_FOLDER, clock.month_start("ts"))
 
-    wanted = monthly_parts(extracts, readings if longest and longest > 12 else None)
+    parts = monthly_parts(extracts, readings if longest and longest > 12 else None)
     surely_small = not longest or longest * month_bytes <= MAX_BROADCAST_BYTES
-    wanted = F.broadcast(wanted) if surely_small else broadcast_if_small(wanted)
+    wanted = F.broadcast(parts) if surely_small else broadcast_if_small(parts)
+    in_range = "ts >= start AND ts < end"
+    # Without a broadcast, the join's own shuffle gathers the months.
+    if gather and wanted is not parts:
+        spans = wanted.selectExpr("station AS whose", f"{MONTH_FOLDER} AS during", "start", "end")
+        is_wanted = F.expr(f"station = whose AND {MONTH_FOLDER} = during AND {in_range}")
+        readings = readings.join(spans, is_wanted, "left_semi")
+        readings = readings.hint("rebalance", "station", MONTH_FOLDER)
+
+    values = _family_array("{column}")
+    if len(families) == 1:
+        values = f"array({', '.join(value_columns(FAMILIES[families[0]]))})"
     return (
         readings.join(wanted, ["station", MONTH_FOLDER])
-        .where("ts >= start AND ts < end")
-        .selectExpr(*_PLACE, *_READING, f"{_family_array('{column}')} AS values")
+        .where(in_range)
+        .selectExpr(*_PLACE, *_READING, f"{values} AS values")
     )
 
 

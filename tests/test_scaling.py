@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.landing.backfill import monthly_backfill
+from stationlake.landing.configured import backfill_configured
 from stationlake.landing.repair import find_damage
 from stationlake.parameters import value_columns
 from stationlake.plans.backfill import Schedule, planned_extracts
@@ -66,3 +67,11 @@ def test_damage_within_a_reading_is_counted_row_by_row(spark, stations, root):
     for name, have, lack in (("n_missing", right, wrong), ("n_surplus", wrong, right)):
         expected = have.exceptAll(lack).groupBy("family").count()
         assert rows_of(damage, "family", name) == rows_of(expected)
+
+
+def test_more_names_for_a_station_shuffle_no_more_readings(spark, stations, root):
+    names = ["Plaza Mayor", "Plaza", "Mayor"]
+    with measured(spark) as traffic:
+        landed = backfill_configured(names, march_readings(spark), stations, root, MARCH)
+    assert rows_of(landed, "n_rows") == [(13 * N,)] * 3
+    assert traffic.rows_shuffled < 2.5 * N
