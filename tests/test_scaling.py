@@ -1,5 +1,7 @@
 """What the landing jobs shuffle, write and hold in a task, in proportion to their readings."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from stationlake.landing.repair import find_damage
 from stationlake.parameters import value_columns
 from stationlake.plans.backfill import Schedule, planned_extracts
 from stationlake.storage.scratch import checkpointed
+from stationlake.streaming import feed, ingest
 from tests.build import catalog, rows_of
 from tests.traffic import measured
 
@@ -31,6 +34,20 @@ def stations(spark):
     return catalog(spark, "Plaza Mayor")
 
 
+@pytest.fixture
+def zone(spark, stations, root):
+    return monthly_backfill(march_readings(spark), stations, root, MARCH)
+
+
+@pytest.fixture
+def stream(stations, root, tmp_path):
+    def run(job, *deliveries):
+        resumed = partial(job, stations=stations, root=root, checkpoint=f"{tmp_path}/progress")
+        feed.replay(resumed, f"{tmp_path}/inbox", {"readings": deliveries})
+
+    return run
+
+
 def test_scattered_damage_is_counted_without_shuffling_every_value(spark, stations, root):
     sound = march_readings(spark)
     damaged = sound.where("reading_id % 100 <> 0").union(sound.where("reading_id % 100 = 1"))
@@ -75,3 +92,11 @@ def test_more_names_for_a_station_shuffle_no_more_readings(spark, stations, root
         landed = backfill_configured(names, march_readings(spark), stations, root, MARCH)
     assert rows_of(landed, "n_rows") == [(13 * N,)] * 3
     assert traffic.rows_shuffled < 2.5 * N
+
+
+def test_a_stream_stores_no_values_that_a_backfill_has_landed(spark, zone, stream):
+    with measured(spark) as traffic:
+        stream(ingest.incremental_landing, march_readings(spark, N + 10))
+    assert zone.read().count() == 13 * (N + 10)
+    # The inbox and the journal take one row per reading each.
+    assert traffic.rows_written < 2.5 * N
