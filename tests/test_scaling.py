@@ -5,14 +5,17 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.landing import corrections
 from stationlake.landing.backfill import monthly_backfill
 from stationlake.landing.configured import backfill_configured
 from stationlake.landing.repair import find_damage
+from stationlake.operators import layout
 from stationlake.parameters import value_columns
 from stationlake.plans.backfill import Schedule, planned_extracts
+from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
 from stationlake.streaming import feed, ingest
-from tests.build import catalog, rows_of
+from tests.build import catalog, correction, rows_of, table
 from tests.traffic import measured
 
 MARCH = Schedule("2024-03", "2024-03")
@@ -100,3 +103,18 @@ def test_a_stream_stores_no_values_that_a_backfill_has_landed(spark, zone, strea
     assert zone.read().count() == 13 * (N + 10)
     # The inbox and the journal take one row per reading each.
     assert traffic.rows_written < 2.5 * N
+
+
+def test_corrections_too_many_to_broadcast_shuffle_a_folder_once(spark, zone, monkeypatch):
+    only_tiny = partial(layout.broadcast_if_small, max_bytes=1000)
+    monkeypatch.setattr(corrections, "broadcast_if_small", only_tiny)
+    monkeypatch.setattr(corrections, "ROWS_PER_TASK", N, raising=False)
+    revised = table(spark, "corrections", [correction(n, n, "NO2", -1.0) for n in range(100)])
+    no_broadcast = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, measured(spark) as traffic:
+        corrections.apply_corrections(zone, revised)
+    changed = rows_of(zone.read().where("value < 0"), "reading_id", "parameter")
+    assert changed == [(n, "NO2") for n in range(100)]
+    assert zone.read().count() == 13 * N
+    assert traffic.rows_shuffled < 10 * N
+    assert traffic.most_rows_in_a_task < 5 * N
