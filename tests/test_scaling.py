@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.landing import corrections
 from stationlake.landing.backfill import monthly_backfill
 from stationlake.landing.configured import backfill_configured
+from stationlake.landing.extracts import land_requests
 from stationlake.landing.repair import find_damage
 from stationlake.operators import layout
 from stationlake.parameters import value_columns
@@ -15,7 +16,7 @@ from stationlake.plans.backfill import Schedule, planned_extracts
 from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
 from stationlake.streaming import feed, ingest
-from tests.build import catalog, correction, rows_of, table
+from tests.build import catalog, correction, request, rows_of, table
 from tests.traffic import measured
 
 MARCH = Schedule("2024-03", "2024-03")
@@ -118,3 +119,15 @@ def test_corrections_too_many_to_broadcast_shuffle_a_folder_once(spark, zone, mo
     assert zone.read().count() == 13 * N
     assert traffic.rows_shuffled < 10 * N
     assert traffic.most_rows_in_a_task < 5 * N
+
+
+def test_overlapping_requests_shuffle_a_reading_once(spark, stations, root):
+    requests = [
+        request(month, "Plaza Mayor", family, f"2024-0{month}-01", "2024-03-31")
+        for month, family in enumerate(["METEO", "METEO", "CONTAMINANTE"], 1)
+    ]
+    requests = table(spark, "requests", requests)
+    with measured(spark) as traffic:
+        zone = land_requests(requests, march_readings(spark), stations, root)
+    assert rows_of(zone.ledger.read(), "n_rows") == [(6 * N,), (6 * N,), (7 * N,)]
+    assert traffic.rows_shuffled < 1.5 * N
