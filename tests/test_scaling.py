@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.landing import corrections
+from stationlake.landing.archive import compact
 from stationlake.landing.backfill import monthly_backfill
 from stationlake.landing.configured import backfill_configured
 from stationlake.landing.extracts import land_requests
@@ -16,7 +17,7 @@ from stationlake.plans.backfill import Schedule, planned_extracts
 from stationlake.session import settings
 from stationlake.storage.scratch import checkpointed
 from stationlake.streaming import feed, ingest
-from tests.build import catalog, correction, request, rows_of, table
+from tests.build import catalog, correction, data_files, request, rows_of, table
 from tests.traffic import measured
 
 MARCH = Schedule("2024-03", "2024-03")
@@ -131,3 +132,11 @@ def test_overlapping_requests_shuffle_a_reading_once(spark, stations, root):
         zone = land_requests(requests, march_readings(spark), stations, root)
     assert rows_of(zone.ledger.read(), "n_rows") == [(6 * N,), (6 * N,), (7 * N,)]
     assert traffic.rows_shuffled < 1.5 * N
+
+
+def test_compaction_shuffles_no_landed_rows(spark, zone, tmp_path):
+    with measured(spark) as traffic:
+        archived = compact(zone, f"{tmp_path}/archive")
+    assert archived.count() == 13 * N
+    assert len(data_files(f"{tmp_path}/archive")) == 2
+    assert traffic.rows_shuffled < 100
