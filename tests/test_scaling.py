@@ -53,6 +53,15 @@ def stream(stations, root, tmp_path):
     return run
 
 
+@pytest.fixture
+def one_partition(spark, monkeypatch):
+    """A session that is set up for a tenth of the readings."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", N // 10, raising=False)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", **unmerged}):
+        yield
+
+
 def test_scattered_damage_is_counted_without_shuffling_every_value(spark, stations, root):
     sound = march_readings(spark)
     damaged = sound.where("reading_id % 100 <> 0").union(sound.where("reading_id % 100 = 1"))
@@ -140,3 +149,10 @@ def test_compaction_shuffles_no_landed_rows(spark, zone, tmp_path):
     assert archived.count() == 13 * N
     assert len(data_files(f"{tmp_path}/archive")) == 2
     assert traffic.rows_shuffled < 100
+
+
+def test_more_readings_go_side_by_side_in_more_tasks(spark, zone, one_partition):
+    with measured(spark) as traffic:
+        wide = rows_of(zone.read_wide())
+    assert wide == rows_of(march_readings(spark).drop("received_at"))
+    assert traffic.most_rows_in_a_task < N / 3
