@@ -156,3 +156,13 @@ def test_more_readings_go_side_by_side_in_more_tasks(spark, zone, one_partition)
         wide = rows_of(zone.read_wide())
     assert wide == rows_of(march_readings(spark).drop("received_at"))
     assert traffic.most_rows_in_a_task < N / 3
+
+
+def test_landing_a_day_again_shuffles_only_that_day(spark, stations, root):
+    first_days = planned_extracts(stations, MARCH).withColumn("date_to", F.col("date_from"))
+    readings, per_day = march_readings(spark, 3 * N), 8640
+    zone = monthly_backfill(readings, stations, root, MARCH)
+    with measured(spark) as traffic:
+        zone.land(readings, first_days)
+    assert zone.read().count() == 13 * per_day
+    assert traffic.rows_shuffled < 1.5 * per_day
