@@ -11,6 +11,7 @@ from stationlake.landing.backfill import monthly_backfill
 from stationlake.landing.configured import backfill_configured
 from stationlake.landing.extracts import land_requests
 from stationlake.landing.repair import find_damage
+from stationlake.landing.zone import LandingZone
 from stationlake.operators import layout
 from stationlake.parameters import value_columns
 from stationlake.plans.backfill import Schedule, planned_extracts
@@ -166,3 +167,11 @@ def test_landing_a_day_again_shuffles_only_that_day(spark, stations, root):
         zone.land(readings, first_days)
     assert zone.read().count() == 13 * per_day
     assert traffic.rows_shuffled < 1.5 * per_day
+
+
+def test_a_stream_shuffles_a_reading_once_for_both_families(spark, root, stream):
+    with measured(spark) as traffic:
+        stream(ingest.incremental_landing, march_readings(spark))
+    assert LandingZone(spark, root).read().count() == 13 * N
+    # The journal shuffles each reading's id as well.
+    assert traffic.rows_shuffled < 2.5 * N
