@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.landing import corrections
 from stationlake.landing.archive import compact
-from stationlake.landing.backfill import monthly_backfill
+from stationlake.landing.backfill import catch_up, monthly_backfill
 from stationlake.landing.configured import backfill_configured
 from stationlake.landing.extracts import land_requests
 from stationlake.landing.repair import find_damage
@@ -175,3 +175,10 @@ def test_a_stream_shuffles_a_reading_once_for_both_families(spark, root, stream)
     assert LandingZone(spark, root).read().count() == 13 * N
     # The journal shuffles each reading's id as well.
     assert traffic.rows_shuffled < 2.5 * N
+
+
+def test_a_landing_task_holds_no_row_per_value(spark, stations, root):
+    n_readings, bytes_per_sorted_row = 20 * N, 100
+    with measured(spark) as traffic:
+        assert catch_up(march_readings(spark, n_readings), stations, root, schedule=MARCH) == 2
+    assert traffic.most_bytes_in_a_task < 13 * n_readings * bytes_per_sorted_row
