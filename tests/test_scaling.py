@@ -1,6 +1,7 @@
 """What the landing jobs shuffle, write and hold in a task, in proportion to their readings."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,3 +183,7 @@ def test_a_landing_task_holds_no_row_per_value(spark, stations, root):
     with measured(spark) as traffic:
         assert catch_up(march_readings(spark, n_readings), stations, root, schedule=MARCH) == 2
     assert traffic.most_bytes_in_a_task < 13 * n_readings * bytes_per_sorted_row
+
+
+def test_an_id_and_a_time_take_no_room_for_each_value(zone, root):
+    assert sum(Path(root, name).stat().st_size for name in data_files(root)) < 20 * N
