@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake import schemas
+from stationlake.operators.layout import BYTES_PER_TASK, bounded_tasks
 from stationlake.session import settings
 from stationlake.storage.scratch import temporary_checkpoints
 from stationlake.storage.tables import write_folders
@@ -71,7 +72,9 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    # A stream keeps the settings that it starts with, and splits each batch's files by them.
+    with bounded_tasks(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def replay(job: Job, inbox: str, deliveries: Mapping[str, Sequence[DataFrame]]) -> None:
@@ -83,6 +86,8 @@ def replay(job: Job, inbox: str, deliveries: Mapping[str, Sequence[DataFrame]])
     for delivery in zip(*deliveries.values(), strict=True):
         feeds = []
         for table, rows in zip(deliveries, delivery):
-            rows.write.mode("append").parquet(f"{inbox}/{table}")
+            # A task reads whole row groups.
+            writer = rows.write.mode("append").option("parquet.block.size", BYTES_PER_TASK // 2)
+            writer.parquet(f"{inbox}/{table}")
             feeds.append(read_feed(rows.sparkSession, f"{inbox}/{table}", table))
         job(*feeds).awaitTermination()

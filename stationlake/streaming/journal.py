@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.clock import day_of, month_start
 from stationlake.operators.days import STATION_DAY, StationDays, touched_days
+from stationlake.operators.layout import bounded_tasks
 from stationlake.storage.tables import StoredTable, by_folder
 from stationlake.streaming.feed import Batch
 
@@ -37,7 +38,8 @@ class Journal:
         """
         days, identity = StationDays(touched_days(readings)), ["reading_id", "station"]
         seen = self.read(days).where(F.col("batch") < self._number)
-        self.add(readings.dropDuplicates(identity).join(seen, identity, "left_anti"))
+        with bounded_tasks(self._table.spark, readings.count() + seen.count()):
+            self.add(readings.dropDuplicates(identity).join(seen, identity, "left_anti"))
         return days
 
     def read(self, days: StationDays) -> DataFrame:

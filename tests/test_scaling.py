@@ -187,3 +187,11 @@ def test_a_landing_task_holds_no_row_per_value(spark, stations, root):
 
 def test_an_id_and_a_time_take_no_room_for_each_value(zone, root):
     assert sum(Path(root, name).stat().st_size for name in data_files(root)) < 20 * N
+
+
+def test_a_larger_batch_is_deduplicated_in_more_tasks(spark, root, stream, one_partition):
+    stream(ingest.deduplicate, march_readings(spark))
+    with measured(spark) as traffic:
+        stream(ingest.deduplicate, march_readings(spark, N + 10))
+    assert ingest.unique_readings(spark, root).count() == N + 10
+    assert traffic.most_rows_in_a_task < N / 3
