@@ -1,6 +1,6 @@
 """Answering many extract requests in one pass over the readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import clock
@@ -17,6 +17,9 @@ _PLACE = ("landing_key", *FOLDER_COLUMNS)
 _READING = ("reading_id", "station", "ts")
 _PRECEDENCE = ("request_id", "date_to", "time_to", "date_from", "time_from", "station")
 _ROW_OVERHEAD = 128
+_STATION_MONTH = ["station", MONTH_FOLDER]
+_IN_RANGE = "ts >= start AND ts < end"
+_EXTRACTS_PER_LANE = 6
 
 
 def as_extracts(requests: DataFrame, named_after: str = "station") -> DataFrame:
@@ -41,8 +44,7 @@ def match_readings(readings: DataFrame, extracts: DataFrame, gather: bool = Fals
     An extract is repeated for each month it touches, which turns the range into an equi-join. If
     one is longer than a year, the readings' months are looked up, and only those are joined.
 
-    ``gather`` brings each station's month together first. That shuffles a wanted reading once,
-    however many extracts hold it, and Spark splits a large month over several tasks.
+    ``gather`` brings each station's month together first, for a writer; see :func:`_gathered`.
     """
     bytes_per_month = F.octet_length(F.concat_ws("", *_PLACE, "station")) + _ROW_OVERHEAD
     first, last, longest, month_bytes, families = extracts.agg(
@@ -59,21 +61,41 @@ def match_readings(readings: DataFrame, extracts: DataFrame, gather: bool = Fals
     parts = monthly_parts(extracts, readings if longest and longest > 12 else None)
     surely_small = not longest or longest * month_bytes <= MAX_BROADCAST_BYTES
     wanted = F.broadcast(parts) if surely_small else broadcast_if_small(parts)
-    in_range = "ts >= start AND ts < end"
     # Without a broadcast, the join's own shuffle gathers the months.
     if gather and wanted is not parts:
-        spans = wanted.selectExpr("station AS whose", f"{MONTH_FOLDER} AS during", "start", "end")
-        is_wanted = F.expr(f"station = whose AND {MONTH_FOLDER} = during AND {in_range}")
-        readings = readings.join(spans, is_wanted, "left_semi")
-        readings = readings.hint("rebalance", "station", MONTH_FOLDER)
+        pairs = _gathered(readings, parts)
+    else:
+        pairs = readings.join(wanted, _STATION_MONTH)
 
     values = _family_array("{column}")
     if len(families) == 1:
         values = f"array({', '.join(value_columns(FAMILIES[families[0]]))})"
+    return pairs.where(_IN_RANGE).selectExpr(*_PLACE, *_READING, f"{values} AS values")
+
+
+def _gathered(readings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Shuffle the wanted readings, then join them to :func:`monthly_parts` that can be broadcast.
+
+    A few extracts of one station's month share a numbered lane, and a reading is shuffled once for
+    each lane that wants it. However many extracts overlap, a task thus makes only a few rows of
+    each that it receives. Spark splits a large lane over several tasks.
+    """
+    by_start = Window.partitionBy(_STATION_MONTH).orderBy("start", "end", "landing_key")
+    turn = F.ceil(F.row_number().over(by_start) / _EXTRACTS_PER_LANE)
+    parts = checkpointed(
+        parts.withColumn("turn", turn)
+        .withColumn("lane", F.monotonically_increasing_id())
+        .withColumn("lane", F.min("lane").over(Window.partitionBy(*_STATION_MONTH, "turn")))
+    )
+    lanes = parts.select(*_STATION_MONTH, "lane").distinct()
+    spans = parts.selectExpr("lane AS wanted_in", "start", "end")
     return (
-        readings.join(wanted, ["station", MONTH_FOLDER])
-        .where(in_range)
-        .selectExpr(*_PLACE, *_READING, f"{values} AS values")
+        readings.drop("lane", "wanted_in")
+        .join(F.broadcast(lanes), _STATION_MONTH)
+        .join(F.broadcast(spans), F.expr(f"lane = wanted_in AND {_IN_RANGE}"), "left_semi")
+        .drop(*_STATION_MONTH)
+        .hint("rebalance", "lane")
+        .join(F.broadcast(parts), "lane")
     )
 
 

@@ -195,3 +195,18 @@ def test_a_larger_batch_is_deduplicated_in_more_tasks(spark, root, stream, one_p
         stream(ingest.deduplicate, march_readings(spark, N + 10))
     assert ingest.unique_readings(spark, root).count() == N + 10
     assert traffic.most_rows_in_a_task < N / 3
+
+
+def test_more_overlapping_requests_are_written_in_more_tasks(spark, stations, root):
+    starts = [f"{year}-{month:02}-01" for year in (2021, 2022, 2023) for month in range(1, 13)]
+    requests = [
+        request(n, "Plaza Mayor", "METEO", start, "2024-03-31" if n % 2 else "2024-03-01")
+        for n, start in enumerate(starts)
+    ]
+    requests, per_day = table(spark, "requests", requests), 8640
+    with measured(spark) as traffic:
+        zone = land_requests(requests, march_readings(spark), stations, root)
+    expected = [(n, 6 * (N if n % 2 else per_day)) for n in range(len(starts))]
+    assert rows_of(zone.ledger.read(), "request_id", "n_rows") == expected
+    assert traffic.most_rows_from_a_task < 0.6 * traffic.rows_written
+    assert traffic.rows_shuffled < 6.5 * N

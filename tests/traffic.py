@@ -15,11 +15,14 @@ class Traffic:
     rows_shuffled: int = 0
     rows_written: int = 0
     most_rows_in_a_task: int = 0
+    most_rows_from_a_task: int = 0
     most_bytes_in_a_task: int = 0
 
     def add(self, task: dict) -> None:
         self.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
-        self.rows_written += task["Output Metrics"]["Records Written"]
+        written = task["Output Metrics"]["Records Written"]
+        self.rows_written += written
+        self.most_rows_from_a_task = max(self.most_rows_from_a_task, written)
         received = task["Shuffle Read Metrics"]["Total Records Read"]
         self.most_rows_in_a_task = max(self.most_rows_in_a_task, received)
         self.most_bytes_in_a_task = max(self.most_bytes_in_a_task, task["Peak Execution Memory"])
