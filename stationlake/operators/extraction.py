@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import clock
 from stationlake.functions.naming import fetched_family, slug_key, station_slug
 from stationlake.operators.cleaning import newest
-from stationlake.operators.layout import MAX_BROADCAST_BYTES, broadcast_if_small
+from stationlake.operators.layout import MAX_BROADCAST_BYTES, broadcast_if_small, shuffle_tasks
 from stationlake.parameters import FAMILIES, POLLUTANT_FAMILY, POLLUTANTS, WEATHER, value_columns
 from stationlake.schemas import MONTH_FOLDER
 from stationlake.storage.scratch import checkpointed
@@ -20,6 +20,8 @@ _ROW_OVERHEAD = 128
 _STATION_MONTH = ["station", MONTH_FOLDER]
 _IN_RANGE = "ts >= start AND ts < end"
 _EXTRACTS_PER_LANE = 6
+# Spark writes a shuffle of up to this many partitions without holding or spilling its rows.
+_LANE_PARTITIONS = 200
 
 
 def as_extracts(requests: DataFrame, named_after: str = "station") -> DataFrame:
@@ -89,12 +91,14 @@ def _gathered(readings: DataFrame, parts: DataFrame) -> DataFrame:
     )
     lanes = parts.select(*_STATION_MONTH, "lane").distinct()
     spans = parts.selectExpr("lane AS wanted_in", "start", "end")
+    # Each piece of a split partition writes a file to all its lanes' folders, so keep lanes apart.
+    n_partitions = max(shuffle_tasks(parts.sparkSession), min(parts.count(), _LANE_PARTITIONS))
     return (
         readings.drop("lane", "wanted_in")
         .join(F.broadcast(lanes), _STATION_MONTH)
         .join(F.broadcast(spans), F.expr(f"lane = wanted_in AND {_IN_RANGE}"), "left_semi")
         .drop(*_STATION_MONTH)
-        .hint("rebalance", "lane")
+        .hint("rebalance", n_partitions, "lane")
         .join(F.broadcast(parts), "lane")
     )
 

@@ -210,3 +210,27 @@ def test_more_overlapping_requests_are_written_in_more_tasks(spark, stations, ro
     assert rows_of(zone.ledger.read(), "request_id", "n_rows") == expected
     assert traffic.most_rows_from_a_task < 0.6 * traffic.rows_written
     assert traffic.rows_shuffled < 6.5 * N
+
+
+def scattered_readings(spark, n):
+    """Readings of 2023 and 2024, of which each of eight partitions holds every month."""
+    return spark.range(n, numPartitions=8).selectExpr(
+        "id AS reading_id",
+        "'Plaza Mayor' AS station",
+        "TIMESTAMP_NTZ '2023-01-01' + make_interval(0, id % 24, 0, 0, 0, 0, id) AS ts",
+        *(f"pmod(hash(id, {at}), 500) / 10 AS {name}" for at, name in enumerate(value_columns())),
+        "ts AS received_at",
+    )
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Tasks that take a few thousand readings."""
+    monkeypatch.setattr(layout, "BYTES_PER_TASK", 16 * N)
+
+
+def test_a_folder_that_fits_in_a_task_is_not_cut_into_files(spark, stations, root, small_tasks):
+    zone, n_folders = LandingZone(spark, root), 2 * 24
+    zone.land(scattered_readings(spark, 4 * N), planned_extracts(stations, Schedule("2015-01")))
+    assert zone.read().count() == 13 * 4 * N
+    assert len(data_files(root)) < 1.5 * n_folders
