@@ -88,6 +88,6 @@ def replay(job: Job, inbox: str, deliveries: Mapping[str, Sequence[DataFrame]])
         for table, rows in zip(deliveries, delivery):
             # A task reads whole row groups.
             writer = rows.write.mode("append").option("parquet.block.size", BYTES_PER_TASK // 2)
-            writer.parquet(f"{inbox}/{table}")
+            writer.parquet(f"{inbox}/{table}", compression="zstd")
             feeds.append(read_feed(rows.sparkSession, f"{inbox}/{table}", table))
         job(*feeds).awaitTermination()

@@ -36,7 +36,9 @@ def incremental_landing(
 
     def land(batch: Batch) -> None:
         sent = batch.rows.select("reading_id", "station", "ts").where(schedule.covers(F.col("ts")))
-        journal = Journal(replace(batch, rows=sent), meta_path(root, f"streams/{batch.stream}"))
+        # The journal is searched by station and day, so it need not keep the time.
+        entry = replace(batch, rows=sent.drop("ts"))
+        journal = Journal(entry, meta_path(root, f"streams/{batch.stream}"))
         journal.add(sent)
 
         def sent_before() -> DataFrame:

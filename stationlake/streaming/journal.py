@@ -14,6 +14,7 @@ from stationlake.storage.tables import StoredTable, by_folder
 from stationlake.streaming.feed import Batch
 
 _FOLDERS = ("month_start", "batch")
+_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary#reading_id": "false"}
 
 
 class Journal:
@@ -22,7 +23,7 @@ class Journal:
     def __init__(self, batch: Batch, path: str) -> None:
         self._number = F.lit(batch.number).cast("bigint")
         schema = f"{batch.rows.schema.toDDL()}, day date, month_start date, batch bigint"
-        self._table = StoredTable(batch.spark, path, schema, _FOLDERS)
+        self._table = StoredTable(batch.spark, path, schema, _FOLDERS, options=_OPTIONS)
 
     def add(self, readings: DataFrame) -> None:
         """Store readings as this batch's entry. A replay writes the same entry again."""

@@ -12,7 +12,7 @@ from stationlake.landing.backfill import catch_up, monthly_backfill
 from stationlake.landing.configured import backfill_configured
 from stationlake.landing.extracts import land_requests
 from stationlake.landing.repair import find_damage
-from stationlake.landing.zone import LandingZone
+from stationlake.landing.zone import LandingZone, meta_path
 from stationlake.operators import layout
 from stationlake.parameters import value_columns
 from stationlake.plans.backfill import Schedule, planned_extracts
@@ -234,3 +234,11 @@ def test_a_folder_that_fits_in_a_task_is_not_cut_into_files(spark, stations, roo
     zone.land(scattered_readings(spark, 4 * N), planned_extracts(stations, Schedule("2015-01")))
     assert zone.read().count() == 13 * 4 * N
     assert len(data_files(root)) < 1.5 * n_folders
+
+
+def test_a_stream_remembers_a_reading_in_a_few_bytes(spark, root, stream):
+    stream(ingest.incremental_landing, march_readings(spark))
+    files = list(Path(meta_path(root, "streams")).rglob("*.parquet"))
+    remembered = spark.read.parquet(*map(str, files))
+    assert rows_of(remembered, "reading_id") == [(n,) for n in range(N)]
+    assert sum(file.stat().st_size for file in files) < 3 * N
