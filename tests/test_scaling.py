@@ -1,6 +1,7 @@
 """What the landing jobs shuffle, write and hold in a task, in proportion to their readings."""
 
 from functools import partial
+from hashlib import sha512
 from pathlib import Path
 
 import pytest
@@ -242,3 +243,18 @@ def test_a_stream_remembers_a_reading_in_a_few_bytes(spark, root, stream):
     remembered = spark.read.parquet(*map(str, files))
     assert rows_of(remembered, "reading_id") == [(n,) for n in range(N)]
     assert sum(file.stat().st_size for file in files) < 3 * N
+
+
+def test_a_backfill_does_not_shuffle_a_label_with_each_reading(spark, root):
+    def bytes_shuffled(label_length):
+        # The labels are made up for the test, so that they do not compress.
+        labels = [sha512(bytes([n])).hexdigest()[:label_length] for n in range(200)]
+        label = F.get(F.lit(labels), (F.col("reading_id") % len(labels)).cast("int"))
+        readings = march_readings(spark, 20 * N).withColumn("station", label)
+        stations = catalog(spark, *labels)
+        with measured(spark) as traffic:
+            zone = monthly_backfill(readings, stations, f"{root}/{label_length}", MARCH)
+        assert zone.read().count() == 13 * 20 * N
+        return traffic.bytes_shuffled
+
+    assert bytes_shuffled(128) < 1.4 * bytes_shuffled(8)

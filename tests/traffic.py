@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 @dataclass
 class Traffic:
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     rows_written: int = 0
     most_rows_in_a_task: int = 0
     most_rows_from_a_task: int = 0
@@ -20,6 +21,7 @@ class Traffic:
 
     def add(self, task: dict) -> None:
         self.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         written = task["Output Metrics"]["Records Written"]
         self.rows_written += written
         self.most_rows_from_a_task = max(self.most_rows_from_a_task, written)
